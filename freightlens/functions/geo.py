@@ -1,5 +1,6 @@
 """Geometry on latitude and longitude in degrees."""
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 EARTH_RADIUS_MILES = 3958.7613
 
+_HALF_A_DEGREE = math.radians(0.5)
+
 
 class Point(NamedTuple):
     """A position given by two columns."""
@@ -24,13 +27,18 @@ class Point(NamedTuple):
         return self.lat.isNotNull() & self.lon.isNotNull()
 
 
+def haversine(start: Point, end: Point) -> Column:
+    """The haversine of the angle between two points. It orders pairs as their distance does."""
+    north = F.sin((end.lat - start.lat) * _HALF_A_DEGREE)
+    east = F.sin((end.lon - start.lon) * _HALF_A_DEGREE)
+    return north * north + F.cos(F.radians(start.lat)) * F.cos(F.radians(end.lat)) * (east * east)
+
+
 def great_circle_miles(start: Point, end: Point) -> Column:
-    """Haversine distance; null if a coordinate is."""
-    north = F.sin(F.radians(end.lat - start.lat) / 2)
-    east = F.sin(F.radians(end.lon - start.lon) / 2)
-    haversine = north**2 + F.cos(F.radians(start.lat)) * F.cos(F.radians(end.lat)) * east**2
+    """The distance along the surface of the earth; null if a coordinate is."""
+    term = haversine(start, end)
     # Rounding can push the term just outside [0, 1], where the root and the arcsine are undefined.
-    half_angle = F.atan2(F.sqrt(F.abs(haversine)), F.sqrt(F.abs(1 - haversine)))
+    half_angle = F.atan2(F.sqrt(F.abs(term)), F.sqrt(F.abs(1 - term)))
     return 2 * EARTH_RADIUS_MILES * half_angle
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from freightlens.finance.cost import STANDARD_RATES
-from freightlens.functions.geo import Point, great_circle_miles
+from freightlens.functions.geo import Point, great_circle_miles, haversine
 from freightlens.ml.clustering import cluster
 from freightlens.operators.ranking import top
 from freightlens.shipments.prepare import REGION_LANE
@@ -56,19 +56,23 @@ def with_nearest_hub(shipments: DataFrame, hubs: DataFrame) -> DataFrame:
     """
     origin = Point.named("origin")
     id_type = hubs.schema["hub_id"].dataType.simpleString()
-    hub_type = f"struct<distance_to_hub double, hub_id {id_type}, hub_lat double, hub_lon double>"
+    hub_type = f"struct<haversine double, hub_id {id_type}, hub_lat double, hub_lon double>"
 
     def candidate(hub: Row) -> Column:
         site = Point(F.lit(hub.lat), F.lit(hub.lon))
-        return F.struct(great_circle_miles(origin, site), F.lit(hub.hub_id), *site).cast(hub_type)
+        return F.struct(haversine(origin, site), F.lit(hub.hub_id), *site).cast(hub_type)
 
     rows = shipments.withColumn("nearest", F.lit(None).cast(hub_type))
     for number, some_hubs in enumerate(batched(hubs.toLocalIterator(), HUBS_PER_PASS)):
         if number:
             rows = materialize(rows)
-        nearest = F.least("nearest", *map(candidate, some_hubs))
-        rows = rows.withColumn("nearest", F.when(origin.is_known(), nearest))
-    return rows.select(*shipments.columns, "nearest.*")
+        rows = rows.withColumn("nearest", F.least("nearest", *map(candidate, some_hubs)))
+    found = F.when(F.isnotnull("nearest.haversine"), F.col("nearest"))
+    return (
+        rows.withColumn("nearest", found)
+        .select(*shipments.columns, "nearest.hub_id", "nearest.hub_lat", "nearest.hub_lon")
+        .withColumn("distance_to_hub", great_circle_miles(origin, Point.named("hub")))
+    )
 
 
 def hub_savings(shipments: DataFrame, hubs: DataFrame) -> DataFrame:

@@ -71,30 +71,27 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     Each pair uses the rows where both are present. Its coefficient is null where either is
     constant on those rows.
     """
-    pairs = [
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), *_pearson(a, b))
-        for a, b in combinations_with_replacement(columns, 2)
-    ]
-    both_orders = F.explode(F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a"))))
-    return (
-        rows.agg(F.array(*pairs).alias("pairs"))
-        .select(F.inline("pairs"))
-        .withColumn("names", both_orders)
-        .selectExpr("names[0] AS column_a", "names[1] AS column_b", "pair_count", "correlation")
+    pairs = list(combinations_with_replacement(columns, 2))
+    samples = ", ".join(
+        f"{number}, double(nvl2(`{b}`, `{a}`, NULL)), double(nvl2(`{a}`, `{b}`, NULL))"
+        for number, (a, b) in enumerate(pairs)
     )
-
-
-def _pearson(first: str, second: str) -> list[Column]:
-    x, y = f"`{first}`", f"`{second}`"
-    both = f"FILTER (WHERE {x} IS NOT NULL AND {y} IS NOT NULL)"
     # A constant column can keep a trace of variance from rounding, so its range decides.
-    both_vary = f"min({x}) {both} < max({x}) {both} AND min({y}) {both} < max({y}) {both}"
+    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     # Unlike corr(), this does not raise on a constant column in ANSI mode.
-    coefficient = f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))"
-    return [
-        F.expr(f"count({x}, {y}) AS pair_count"),
-        F.expr(f"CASE WHEN {both_vary} THEN {coefficient} END AS correlation"),
-    ]
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.sqrt(F.var_pop("x") * F.var_pop("y")))
+    names = F.lit([list(pair) for pair in pairs])[F.col("pair")]
+    # A row of nulls counts for nothing, but gives every pair its group even without input.
+    blank_row = rows.sparkSession.range(1, numPartitions=1).select()
+    return (
+        rows.select(*columns)
+        .unionByName(blank_row, allowMissingColumns=True)
+        .selectExpr(f"stack({len(pairs)}, {samples}) AS (pair, x, y)")
+        .groupBy("pair")
+        .agg(F.count("x").alias("pair_count"), F.when(both_vary, pearson).alias("correlation"))
+        .withColumn("names", F.explode(F.array_distinct(F.array(names, F.reverse(names)))))
+        .selectExpr("names[0] AS column_a", "names[1] AS column_b", "pair_count", "correlation")
+    )
 
 
 def with_z_scores(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

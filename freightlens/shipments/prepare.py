@@ -6,6 +6,7 @@ Each ``*_columns`` function names a family of derived columns and can be applied
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,17 +42,17 @@ def fill_missing(records: DataFrame, as_of: datetime) -> DataFrame:
     An undated shipment is dated ``as_of``. ``is_dated`` remembers which dates are real, because
     forecasts and models must not learn from filled ones.
     """
-    shipped = F.col("shipment_date").try_cast("timestamp")
+    shipped = "try_cast(shipment_date AS timestamp)"
     filled = {
-        "weight": F.zeroifnull(F.col("weight").try_cast("double")),
-        "dimensions": F.coalesce("dimensions", F.lit("0x0x0")),
-        "customer_id": F.coalesce("customer_id", F.lit("UNKNOWN")),
-        "shipment_date": F.coalesce(shipped, F.lit(as_of)),
-        "delivery_date": F.col("delivery_date").try_cast("timestamp"),
+        "weight": "coalesce(try_cast(weight AS double), 0)",
+        "dimensions": "coalesce(dimensions, '0x0x0')",
+        "customer_id": "coalesce(customer_id, 'UNKNOWN')",
+        "shipment_date": f"coalesce({shipped}, timestamp '{as_of.isoformat()}')",
+        "delivery_date": "try_cast(delivery_date AS timestamp)",
     }
     if "is_dated" not in records.columns:
-        filled["is_dated"] = shipped.isNotNull()
-    return records.withColumns(filled)
+        filled["is_dated"] = f"{shipped} IS NOT NULL"
+    return records.withColumns({name: F.expr(sql) for name, sql in filled.items()})
 
 
 def clean_shipments(raw: DataFrame, as_of: datetime) -> DataFrame:
@@ -113,8 +114,9 @@ def load_columns() -> dict[str, Column]:
     }
 
 
+@cache
 def derived_columns() -> dict[str, Column]:
-    """All columns that follow from a shipment's own row. Spark prunes the unused ones."""
+    """All columns that follow from a shipment's own row, built once. Spark prunes unused ones."""
     return (
         place_columns()
         | delivery_columns()
@@ -141,12 +143,9 @@ def prepare_shipments(raw: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def store_prepared(prepared: DataFrame, folder: str) -> DataFrame:
-    """Replace ``<folder>/prepared_shipments``, partitioned by month, and return it as stored.
-
-    Rebalancing gives each month a few well-sized files and spreads a busy month over many tasks.
-    """
+    """Replace ``<folder>/prepared_shipments``, partitioned by month, and return it as stored."""
     path, month = f"{folder}/{PREPARED_TABLE}", ["shipment_year", "shipment_month"]
-    writer = prepared.hint("rebalance", *month).write.option("partitionOverwriteMode", "static")
+    writer = prepared.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=month)
     return prepared.sparkSession.read.schema(prepared.schema).parquet(path)
 

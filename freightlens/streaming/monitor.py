@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from freightlens.functions.time import period_number
 from freightlens.sources.schemas import ALERTS, DASHBOARD_METRICS
 from freightlens.sources.streams import write_batches
 from freightlens.streaming.dashboard import as_alerts, dashboard_rows, is_anomaly
@@ -37,10 +36,11 @@ class LiveMonitor:
     ) -> None:
         self.dashboard = KeyedStore(spark, f"{folder}/dashboard", keys=("message_id", "timestamp"))
         self.alerts = KeyedStore(spark, f"{folder}/alerts", keys=("message_id", EVENT_TIME))
-        self._history = History(spark, f"{folder}/events")
+        self._history = History(
+            spark, f"{folder}/events", EVENT_TIME, window_seconds * _WINDOWS_PER_PERIOD
+        )
         self._checkpoint = f"{folder}/checkpoint"
         self._window_seconds = window_seconds
-        self._period_seconds = window_seconds * _WINDOWS_PER_PERIOD
         self._echo = echo
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -50,28 +50,25 @@ class LiveMonitor:
         return write_batches(events, self._process, self._checkpoint, every=every)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        filed = batch.withColumn(PERIOD, period_number(EVENT_TIME, self._period_seconds))
-        with cached(filed):
-            periods = periods_of(filed)
-            if not periods:
+        with cached(batch):
+            own_periods = periods_of(self._history.with_period(batch))
+            if not own_periods:
                 return
-            self._history.append(filed, batch_id)
+            self._history.append(batch, batch_id)
 
         # A window is shorter than a period, so it reaches no further than the adjacent ones.
-        nearby = self._history.read({period + step for period in periods for step in (-1, 0, 1)})
-        kpis = with_trailing_kpis(nearby, self._window_seconds, also_max=[LOAD_ID])
-        changed = kpis.where(F.col(f"max_{LOAD_ID}") == batch_id)
-        rows = dashboard_rows(
-            changed, EVENT_TIME, "message_id", "vehicle_type", is_anomaly().alias("is_anomaly")
+        periods = {period + step for period in own_periods for step in (-1, 0, 1)}
+        kpis = with_trailing_kpis(self._history.read(periods), self._window_seconds, [LOAD_ID])
+        changed = dashboard_rows(
+            kpis.where(F.col(f"max_{LOAD_ID}") == batch_id),
+            EVENT_TIME,
+            "message_id",
+            "vehicle_type",
+            is_anomaly().alias("is_anomaly"),
         )
-        self._update_alerts(self.dashboard.upsert(rows, batch_id), min(periods), batch_id)
+        stored = self.dashboard.upsert(changed, batch_id)
 
-    def _update_alerts(self, changed: DataFrame, first_period: int, batch_id: int) -> None:
-        since = F.timestamp_seconds(F.lit(first_period * self._period_seconds))
-        standing = self.alerts.read(before=batch_id).where(F.col(EVENT_TIME) >= since)
-        verdicts = as_alerts(changed, (F.col("is_anomaly") == 0).alias(WITHDRAWN))
-        withdrawn = verdicts.where(WITHDRAWN).join(standing, "message_id", "left_semi")
-        raised = verdicts.where(~F.col(WITHDRAWN))
-        stored = self.alerts.upsert(raised.unionByName(withdrawn), batch_id)
+        verdicts = as_alerts(stored, (F.col("is_anomaly") == 0).alias(WITHDRAWN))
+        news = self.alerts.revise(verdicts, batch_id, among=self._history.during(periods))
         if self._echo:
-            stored.show(truncate=False)
+            news.show(truncate=False)

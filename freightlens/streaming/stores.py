@@ -7,10 +7,11 @@ then costs what it holds, not what the table holds, and replaying it after a fai
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from freightlens.functions.time import period_number
 from freightlens.operators.versions import latest
 from freightlens.workspace import matching_paths
 
@@ -80,10 +81,24 @@ class KeyedStore(AppendStore):
             self._write(self._merged_up_to(load_id), "snapshot", load_id)
         return stored
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a given load."""
-        last = max(self._complete("load")) if before is None else before - 1
-        return self._merged_up_to(last).drop(LOAD_ID, WITHDRAWN)
+    def revise(self, verdicts: DataFrame, load_id: int, among: Column) -> DataFrame:
+        """Apply a load of verdicts, each with ``is_withdrawn``, and return the changes as stored.
+
+        A withdrawal is only recorded for a key that the table holds. ``among`` is a condition on
+        the keys that all verdicts meet; it spares reading the rest of the table.
+        """
+        held = self._merged_up_to(load_id - 1).where(among)
+        marked = held.select(*self.keys, F.lit(True).alias("_is_held"))
+        changes = verdicts.join(marked, list(self.keys), "left").where(f"_is_held OR NOT {WITHDRAWN}")
+        return self.upsert(changes.select(*verdicts.columns), load_id)
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._merged_up_to(max(self._complete("load"))).drop(LOAD_ID, WITHDRAWN)
+
+    def changes(self, after: int = _EMPTY_LOAD) -> DataFrame:
+        """The inserts, updates and withdrawals since a load, each with its ``load_id``."""
+        return self._merge(self._complete("load").values()).where(F.col(LOAD_ID) > after)
 
     def _merged_up_to(self, last: int) -> DataFrame:
         """Merge the newest earlier snapshot with the loads that follow it."""
@@ -100,7 +115,7 @@ class KeyedStore(AppendStore):
 
 @dataclass(frozen=True)
 class History:
-    """All events of a stream, in folders by their numbered ``period`` of event time.
+    """All events of a stream, in a folder for each numbered period of their ``time`` column.
 
     A late event changes the results of its neighbours in time. The folders let a batch look those
     up without reading the rest of the history.
@@ -108,10 +123,16 @@ class History:
 
     spark: SparkSession
     path: str
+    time: str
+    period_seconds: int
+
+    def with_period(self, events: DataFrame) -> DataFrame:
+        """Add the ``period`` that each event belongs to."""
+        return events.withColumn(PERIOD, period_number(self.time, self.period_seconds))
 
     def append(self, events: DataFrame, load_id: int) -> None:
         """Add the events of a batch. Loading the same batch again replaces it."""
-        numbered = events.withColumn(LOAD_ID, F.lit(load_id)).hint("rebalance", PERIOD)
+        numbered = self.with_period(events).withColumn(LOAD_ID, F.lit(load_id))
         writer = numbered.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=[PERIOD, LOAD_ID])
 
@@ -121,6 +142,17 @@ class History:
         reader = self.spark.read.option("basePath", self.path)
         return reader.parquet(f"{self.path}/{PERIOD}={{{any_of}}}")
 
+    def during(self, periods: Collection[int]) -> Column:
+        """Whether ``time`` lies in one of these periods, as ranges that a Parquet scan can use."""
+        starts = sorted(period for period in periods if period - 1 not in periods)
+        ends = sorted(period + 1 for period in periods if period + 1 not in periods)
+        ranges = (
+            f"{self.time} >= timestamp_seconds({start * self.period_seconds}) "
+            f"AND {self.time} < timestamp_seconds({end * self.period_seconds})"
+            for start, end in zip(starts, ends, strict=True)
+        )
+        return F.expr(" OR ".join(ranges))
+
 
 def periods_of(rows: DataFrame) -> set[int]:
     """The distinct periods of some rows. Their number is bounded by the calendar."""

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from freightlens.delivery import tracking
 from freightlens.delivery.tracking import SCAN_COLUMNS, SCAN_ORDER
-from freightlens.functions.time import SECONDS_PER_DAY, period_number
+from freightlens.functions.time import SECONDS_PER_DAY
 from freightlens.sources.schemas import SCAN_ANOMALIES, SHIPMENT_STATUSES
 from freightlens.sources.streams import state_on_disk, write_batches
 from freightlens.streaming.stores import LOAD_ID, PERIOD, WITHDRAWN, History, KeyedStore, periods_of
@@ -45,17 +45,17 @@ class AnomalyTracker:
     """
 
     def __init__(self, spark: SparkSession, folder: str, period_days: int = 28) -> None:
-        self.anomalies = KeyedStore(spark, f"{folder}/anomalies", keys=("event_id",))
-        self._history = History(spark, f"{folder}/scans")
+        self.anomalies = KeyedStore(spark, f"{folder}/anomalies", keys=SCAN_ORDER)
+        self._history = History(
+            spark, f"{folder}/scans", "event_timestamp", period_days * SECONDS_PER_DAY
+        )
         self._spark = spark
         self._folder = folder
-        self._period_seconds = period_days * SECONDS_PER_DAY
 
     def start(self, scans: DataFrame, every: str | None = None) -> StreamingQuery:
         """Create the table if it is absent and follow a stream of scans."""
         self.anomalies.create(SCAN_ANOMALIES)
-        period = period_number("event_timestamp", self._period_seconds)
-        arrivals = tracking.usable_scans(scans).select(*SCAN_COLUMNS, period.alias(PERIOD))
+        arrivals = self._history.with_period(tracking.usable_scans(scans).select(*SCAN_COLUMNS))
         index = arrivals.groupBy("shipment_id").agg(F.collect_set(PERIOD).alias("periods"))
         # Each batch brings its scans together with the updated index rows of their shipments.
         both = arrivals.unionByName(index, allowMissingColumns=True)
@@ -65,21 +65,28 @@ class AnomalyTracker:
             )
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off in the session of a stateful stream. Writing the batch
-        # out updates the state once and moves the joins to the session that can split their skew.
-        inbox = f"{self._folder}/last_batch"
-        batch.write.parquet(inbox, mode="overwrite")
-        received = self._spark.read.schema(batch.schema).parquet(inbox)
+        received = self._set_down(batch, "received")
         arrivals = received.where(F.isnull("periods")).drop("periods")
         index = received.where(F.isnotnull("periods")).select("shipment_id", "periods")
-
-        wanted = _neighbourhoods(arrivals, index)
+        wanted = self._set_down(_neighbourhoods(arrivals, index), "wanted")
         periods = periods_of(wanted)
         if not periods:
             return
+
         self._history.append(arrivals, batch_id)
         nearby = self._history.read(periods).join(wanted, ["shipment_id", PERIOD], "left_semi")
-        self.anomalies.upsert(_changed_verdicts(nearby, batch_id), batch_id)
+        verdicts = _verdicts(self._set_down(nearby, "nearby"), batch_id)
+        self.anomalies.revise(verdicts, batch_id, among=self._history.during(periods))
+
+    def _set_down(self, rows: DataFrame, name: str) -> DataFrame:
+        """Compute a step once, in place of the same step of the batch before.
+
+        It is read back in the caller's session, because Spark turns adaptive execution, and with
+        it the splitting of skewed joins, off in the session of a stateful stream.
+        """
+        path = f"{self._folder}/last_batch/{name}"
+        rows.write.parquet(path, mode="overwrite")
+        return self._spark.read.schema(rows.schema).parquet(path)
 
 
 def _neighbourhoods(arrivals: DataFrame, index: DataFrame) -> DataFrame:
@@ -87,24 +94,22 @@ def _neighbourhoods(arrivals: DataFrame, index: DataFrame) -> DataFrame:
     own = F.col(PERIOD)
     before = F.array_max(F.filter("periods", lambda period: period < own))
     after = F.array_min(F.filter("periods", lambda period: period > own))
-    return (
-        arrivals.select("shipment_id", PERIOD)
-        .distinct()
-        .join(index, "shipment_id")
-        .select("shipment_id", F.explode(F.array_compact(F.array(before, own, after))).alias(PERIOD))
-    )
+    around = F.explode(F.array_compact(F.array(before, own, after)))
+    touched = arrivals.select("shipment_id", PERIOD).distinct()
+    return touched.join(index, "shipment_id").select("shipment_id", around.alias(PERIOD))
 
 
-def _changed_verdicts(nearby: DataFrame, batch_id: int) -> DataFrame:
-    """Flags for new scans, and a new flag or a withdrawal for old ones with a new predecessor."""
-    scans = nearby.groupBy(*SCAN_COLUMNS).agg((F.min(LOAD_ID) == batch_id).alias("is_new"))
+def _verdicts(nearby: DataFrame, batch_id: int) -> DataFrame:
+    """Judge the scans that are new or follow a new one. An unflagged scan is withdrawn."""
     is_delay, is_regression = tracking.is_delay(), tracking.is_status_regression()
-    is_flagged = is_delay | is_regression
+    flags = {
+        "is_delay": is_delay,
+        "is_status_regression": is_regression,
+        WITHDRAWN: ~(is_delay | is_regression),
+    }
     return (
-        tracking.timeline(scans, also_previous={"follows_new": "is_new"})
-        .where(F.when(F.col("is_new"), is_flagged).otherwise(F.col("follows_new")))
-        .withColumns(
-            {"is_delay": is_delay, "is_status_regression": is_regression, WITHDRAWN: ~is_flagged}
-        )
+        tracking.timeline(nearby, also_previous={"prev_load_id": LOAD_ID})
+        .where(F.greatest(LOAD_ID, "prev_load_id") == batch_id)
+        .withColumns(flags)
         .select(*SCAN_ANOMALIES.names, WITHDRAWN)
     )

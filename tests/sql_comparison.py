@@ -1,10 +1,11 @@
 """Comparing a Spark result with the same result stated in SQL and computed by DuckDB."""
 
-import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from freightlens.sources.schemas import TABLES
@@ -28,20 +29,24 @@ def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert result.column_names == expected.column_names
     assert list(map(_type_name, result.schema)) == list(map(_type_name, expected.schema))
     assert result.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_rows(result), _sorted_rows(expected), strict=True):
-        assert all(_is_close(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
+    result, expected = _sorted(result), _sorted(expected)
+    for name in result.column_names:
+        wrong = np.flatnonzero(~_agree(result[name], expected[name].cast(result[name].type)))[:1]
+        assert result.take(wrong).to_pylist() == expected.take(wrong).to_pylist()
 
 
 def _type_name(field: pa.Field) -> str:
     return "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)
 
 
-def _sorted_rows(table: pa.Table) -> list[dict]:
+def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
-def _is_close(got, wanted) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
-    return got == wanted
+def _agree(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if pa.types.is_floating(got.type):
+        equal = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9)
+    else:
+        equal = pc.equal(got, wanted).fill_null(False).to_numpy()
+    return equal | pc.and_(got.is_null(), wanted.is_null()).to_numpy()
