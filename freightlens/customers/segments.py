@@ -67,6 +67,6 @@ def segmentation_report(shipments: DataFrame, segments: int = SEGMENTS) -> Repor
         "profiles": profiles,
         "summary": profiles.agg(
             F.count("*").alias("segment_count"),
-            F.lit(clustering.silhouette()).cast("double").alias("silhouette"),
+            F.lit(clustering.silhouette(metrics)).cast("double").alias("silhouette"),
         ),
     }

@@ -6,12 +6,11 @@ from dataclasses import dataclass
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.rules import all_present
 from freightlens.ml import SEED
-from freightlens.workspace import checkpoint
 
 _MAX_ITERATIONS = 100
 
@@ -22,49 +21,54 @@ _SEEDING_STEPS = (2, 8, 32)
 
 @dataclass(frozen=True)
 class Clustering:
-    """Clusters of the rows that have all of ``columns``. ``model`` is None if there are none."""
+    """The centres of some clusters, by cluster number, in the space of ``columns``."""
 
     columns: Sequence[str]
-    points: DataFrame
-    model: KMeansModel | None
-
-    @property
-    def centres(self) -> list[list[float]]:
-        """The centre of each cluster, by cluster number."""
-        return [centre.tolist() for centre in self.model.clusterCenters()] if self.model else []
+    centres: list[list[float]]
 
     def assign(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the number of the nearest centre; null for rows that lack a column."""
-        if self.model is None:
-            return rows.withColumn(output, F.lit(None).cast("int"))
-        nearest = F.when(all_present(self.columns), F.col("prediction"))
-        assigned = self.model.transform(rows.withColumn("features", _vector(self.columns)))
-        return assigned.select(*rows.columns, nearest.alias(output))
+        squares = ", ".join(map(self._squared_distance, self.centres))
+        distances = F.expr(f"array({squares})").cast("array<double>")
+        nearest = F.array_position(distances, F.array_min(distances)) - 1
+        return rows.withColumn(output, nearest.cast("int"))
 
-    def silhouette(self) -> float | None:
+    def silhouette(self, rows: DataFrame) -> float | None:
         """How well the clusters stand apart, from -1 to 1 by squared distance; None below two."""
-        if self.model is None or _filled_clusters(self.model) < 2:
+        if len(self.centres) < 2:
             return None
-        return ClusteringEvaluator().evaluate(self.model.transform(self.points))
+        members = self.assign(rows.where(all_present(self.columns)), "prediction")
+        return ClusteringEvaluator().evaluate(_with_vector(members, self.columns))
+
+    def _squared_distance(self, centre: list[float]) -> str:
+        gaps = (f"(`{name}` - {value!r}D)" for name, value in zip(self.columns, centre, strict=True))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
 def cluster(rows: DataFrame, columns: Sequence[str], count: int) -> Clustering:
-    """Form ``count`` non-empty clusters, or as many as there are distinct points."""
-    complete = rows.where(all_present(columns))
-    points = checkpoint(complete.select(_vector(columns).alias("features")))
-    if points.isEmpty():
-        return Clustering(columns, points, None)
+    """Form ``count`` non-empty clusters of the complete rows, or one for each distinct point.
+
+    The rows are read several times, so pass a stored table or a cheap projection of one.
+    """
+    points = rows.where(all_present(columns)).select(*columns)
+    lowest, highest = points.agg(F.array(*map(F.min, columns)), F.array(*map(F.max, columns))).first()
+    if lowest == highest:
+        # MLlib cannot fit a single centre.
+        return Clustering(columns, [] if None in lowest else [lowest])
+
+    vectors = _with_vector(points, columns)
     for steps in _SEEDING_STEPS:
-        model = KMeans(k=count, seed=SEED, initSteps=steps, maxIter=_MAX_ITERATIONS).fit(points)
-        filled = _filled_clusters(model)
-        if filled == count or filled == complete.select(*columns).distinct().count():
+        model = KMeans(k=count, seed=SEED, initSteps=steps, maxIter=_MAX_ITERATIONS).fit(vectors)
+        centres = _filled_centres(model)
+        if len(centres) == count or len(centres) == points.distinct().count():
             break
-    return Clustering(columns, points, model)
+    return Clustering(columns, sorted(centres))
 
 
-def _vector(columns: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*(F.zeroifnull(name).cast("double") for name in columns)))
+def _with_vector(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumn("features", array_to_vector(F.array(*columns).cast("array<double>")))
 
 
-def _filled_clusters(model: KMeansModel) -> int:
-    return sum(size > 0 for size in model.summary.clusterSizes)
+def _filled_centres(model: KMeansModel) -> list[list[float]]:
+    sized = zip(model.clusterCenters(), model.summary.clusterSizes, strict=False)
+    return [centre.tolist() for centre, size in sized if size]

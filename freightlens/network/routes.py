@@ -139,6 +139,6 @@ def route_report(shipments: DataFrame, zones: int = ZONES) -> Report:
         ),
         "vehicle_allocation": allocation,
         "summary": zone_summary(allocation, "shipment_count").withColumn(
-            "silhouette", F.lit(clustering.silhouette()).cast("double")
+            "silhouette", F.lit(clustering.silhouette(stops)).cast("double")
         ),
     }
