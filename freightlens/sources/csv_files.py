@@ -12,6 +12,8 @@ from freightlens.sources.schema_checks import SchemaDrift
 
 _DIALECT = {
     "escape": '"',
+    # Left unset, this one is the NUL character, which then goes missing from quoted cells.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",

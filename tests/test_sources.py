@@ -1,9 +1,10 @@
 import json
 import uuid
 from datetime import UTC, datetime
+from itertools import chain, product
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
@@ -44,13 +45,22 @@ def test_csv_round_trip_changes_no_value(strained_spark, tmp_path):
     assert in_order(read_csv(strained_spark, str(tmp_path / "csv"), rows.schema)) == in_order(rows)
 
 
-@settings(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text(st.sampled_from('a ,"\\\r\n\t#é')) | st.text(), min_size=150, max_size=200))
+def assert_texts_survive_csv(spark, folder, texts):
+    rows = [(text, number, text) for number, text in enumerate(texts)]
+    original = frame(spark, "first string, id long, last string", rows)
+    write_csv(original, str(folder / "csv"))
+    assert in_order(read_csv(spark, str(folder / "csv"), original.schema)) == in_order(original)
+
+
+def test_every_short_mix_of_special_characters_survives_csv(spark, tmp_path):
+    mixes = (product('a ,"\\\r\n\0#', repeat=length) for length in range(5))
+    assert_texts_survive_csv(spark, tmp_path, map("".join, chain(*mixes)))
+
+
+@settings(max_examples=6, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
+@given(st.lists(st.text(), min_size=150, max_size=200))
 def test_any_text_survives_csv(spark, tmp_path_factory, texts):
-    path = str(tmp_path_factory.mktemp("texts") / "csv")
-    rows = frame(spark, "first string, id long, last string", [(t, n, t) for n, t in enumerate(texts)])
-    write_csv(rows, path)
-    assert in_order(read_csv(spark, path, rows.schema)) == in_order(rows)
+    assert_texts_survive_csv(spark, tmp_path_factory.mktemp("texts"), texts)
 
 
 def test_csv_cells_that_do_not_fit_become_null(spark, tmp_path):
