@@ -82,8 +82,8 @@ def worst_lanes(lanes: DataFrame) -> DataFrame:
 def delivery_trends(shipments: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     """The measures per UTC month, ISO week or day of shipping, all grains in one pass."""
     day = utc_day("shipment_date")
-    date_text = day.cast("string")
-    periods = {"month": F.substring_index(date_text, "-", 2), "week": iso_week(day), "day": date_text}
+    text = day.cast("string")
+    periods = {"month": F.substring_index(text, "-", 2), "week": iso_week(day), "day": text}
     dated = shipments.withColumns({grain: periods[grain] for grain in grains})
     return by_sections(dated, {grain: (grain,) for grain in grains}, delivery_measures()).select(
         F.col("section").alias("grain"),

@@ -6,19 +6,33 @@ from pyspark.sql import functions as F
 from freightlens.concurrency import map_concurrently
 from freightlens.delivery import performance, tracking, transit, weather
 from freightlens.operators.ranking import REPORT_ROWS
-from freightlens.shipments.prepare import CITY_LANE, prepare_shipments, store_prepared
+from freightlens.shipments.prepare import (
+    CITY_LANE,
+    prepare_shipments,
+    read_prepared,
+    store_prepared,
+)
 from freightlens.sources.reports import publish
 from freightlens.tables import Tables
 from freightlens.workspace import materialize, new_folder
 
 
 def performance_report(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
-    """Store the prepared shipments, export their performance report as JSON, return its summary."""
-    tables = Tables(spark, data_dir)
+    """Export the performance report on the stored prepared table as JSON; return its summary.
+
+    The table is read from ``prepared_dir``. Without one it is prepared and stored first.
+    """
     folder = output_dir or new_folder(spark, "performance")
-    stored = store_prepared(prepare_shipments(tables.raw("shipments"), tables.as_of), folder)
+    if prepared_dir is None:
+        tables = Tables(spark, data_dir)
+        stored = store_prepared(prepare_shipments(tables.raw("shipments"), tables.as_of), folder)
+    else:
+        stored = read_prepared(spark, prepared_dir)
     return publish(performance.performance_report(stored), folder, as_json=True)["summary"]
 
 
@@ -135,6 +149,18 @@ def facility_scan_gaps_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.scan_gaps_by_facility(tracking_timeline(spark, data_dir))
 
 
+def delivery_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest, likely and latest hours until each scanned shipment is delivered."""
+    return tracking.latest_status(Tables(spark, data_dir).raw("tracking_events")).select(
+        "shipment_id",
+        "status",
+        "event_timestamp",
+        "min_hours_remaining",
+        "estimated_hours_remaining",
+        "max_hours_remaining",
+    )
+
+
 def active_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undelivered shipments as on time, at risk or delayed, by their last scan."""
     return tracking.active_shipments(Tables(spark, data_dir).raw("tracking_events"))

@@ -4,7 +4,8 @@ A shipment's scans are ordered by time and then by ``event_id``. Copies of a sca
 scan without a shipment or a time is ignored. Statuses and places are compared exactly.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from statistics import fmean
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ IN_TRANSIT = "In transit"
 LONG_SILENCE_HOURS = 24
 
 # The band of hours until delivery, by the status of the last scan.
-HOURS_REMAINING = {DELIVERED: (0, 0), OUT_FOR_DELIVERY: (1, 5), AT_FACILITY: (12, 24)}
-OTHER_HOURS_REMAINING = (24, 72)
+HOURS_REMAINING = {DELIVERED: (0.0, 0.0), OUT_FOR_DELIVERY: (1.0, 5.0), AT_FACILITY: (12.0, 24.0)}
+OTHER_HOURS_REMAINING = (24.0, 72.0)
 
 
 def usable_scans(events: DataFrame) -> DataFrame:
@@ -105,11 +106,19 @@ def scan_gaps_by_facility(steps: DataFrame) -> DataFrame:
 
 
 def latest_status(events: DataFrame) -> DataFrame:
-    """The last scan of each shipment, with the middle of its band as the hours remaining."""
-    midpoints = {status: sum(band) / 2 for status, band in HOURS_REMAINING.items()}
-    estimate = lookup(F.col("status"), midpoints, sum(OTHER_HOURS_REMAINING) / 2)
-    last_scans = latest(usable_scans(events), ["shipment_id"], SCAN_ORDER)
-    return last_scans.withColumn("estimated_hours_remaining", estimate)
+    """The last scan of each shipment, with the band of hours remaining and its midpoint."""
+
+    def bound(pick: Callable[[Iterable[float]], float]) -> Column:
+        by_status = {status: pick(band) for status, band in HOURS_REMAINING.items()}
+        return lookup(F.col("status"), by_status, pick(OTHER_HOURS_REMAINING))
+
+    return latest(usable_scans(events), ["shipment_id"], SCAN_ORDER).withColumns(
+        {
+            "min_hours_remaining": bound(min),
+            "estimated_hours_remaining": bound(fmean),
+            "max_hours_remaining": bound(max),
+        }
+    )
 
 
 def active_shipments(events: DataFrame) -> DataFrame:

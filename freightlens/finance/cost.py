@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.rules import holds, lookup
+from freightlens.functions.text import sentence
 from freightlens.operators.ranking import top
 from freightlens.operators.sections import by_sections, section
 from freightlens.operators.statistics import QUARTILES, approximate_quantiles, box_statistics
@@ -115,8 +116,7 @@ def saving_actions(breakdown: DataFrame, rates: RateCard = STANDARD_RATES) -> Da
     and the total cost.
     """
 
-    def actions(groups: DataFrame, kind: str, impact: Column, wording: str, *names: str):
-        labels = (F.coalesce(name, F.lit("(unknown)")) for name in names)
+    def actions(groups: DataFrame, kind: str, impact: Column, action: Column) -> DataFrame:
         return groups.select(
             F.lit(kind).alias("type"),
             "service_level",
@@ -125,7 +125,7 @@ def saving_actions(breakdown: DataFrame, rates: RateCard = STANDARD_RATES) -> Da
             F.col("shipment_count").alias("affected_shipments"),
             "avg_cost",
             impact.alias("impact"),
-            F.format_string(wording, *labels).alias("action"),
+            action.alias("action"),
         )
 
     services = section(breakdown, "service_level")
@@ -134,22 +134,19 @@ def saving_actions(breakdown: DataFrame, rates: RateCard = STANDARD_RATES) -> Da
         services.where(F.col("service_level").isin(*rates.service)),
         "service_level",
         F.col("avg_cost") - services.agg(F.min("avg_cost")).scalar(),
-        "Move %s shipments that can wait to a cheaper service",
-        "service_level",
+        sentence("Move %s shipments that can wait to a cheaper service", "service_level"),
     )
     consolidations = actions(
         vehicles.where(F.col("avg_utilization") < FLEET_UTILIZATION_TARGET),
         "vehicle_utilization",
         F.col("avg_utilization"),
-        "Consolidate loads on %s runs",
-        "vehicle_type",
+        sentence("Consolidate loads on %s runs", "vehicle_type"),
     )
     reroutings = actions(
         top(section(breakdown, "lane"), "total_cost", CITY_LANE, LANES_TO_OPTIMIZE),
         "route_optimization",
         F.col("total_cost"),
-        "Review the routing from %s to %s",
-        *CITY_LANE,
+        sentence("Review the routing from %s to %s", *CITY_LANE),
     )
     return downgrades.unionByName(consolidations).unionByName(reroutings)
 

@@ -52,6 +52,12 @@ def revenue_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     return publish(report, output_dir)["summary"]
 
 
+def shipment_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shipment's profit and margin against its rate-card cost rather than the booked one."""
+    modelled = _costed(spark, data_dir).selectExpr("shipment_id", "revenue", "total_cost AS cost")
+    return revenue.with_profit(modelled)
+
+
 def high_value_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Region lanes whose shipments earn a mean profit margin of at least 30%."""
     return revenue.high_value_lanes(revenue.with_profit(Tables(spark, data_dir).shipments()))

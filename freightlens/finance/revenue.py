@@ -33,7 +33,8 @@ def with_profit(shipments: DataFrame, costs: DataFrame | None = None) -> DataFra
         ledger = costs.select("shipment_id", F.col("total_cost").alias("cost"))
         shipments = shipments.drop("cost").join(ledger, "shipment_id")
     profit = F.col("revenue") - F.col("cost")
-    return shipments.withColumns({"profit": profit, "profit_margin": F.try_divide(profit, "revenue")})
+    margin = F.try_divide(profit, "revenue")
+    return shipments.withColumns({"profit": profit, "profit_margin": margin})
 
 
 def revenue_summary(profits: DataFrame) -> DataFrame:

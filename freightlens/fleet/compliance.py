@@ -5,10 +5,10 @@ What is unknown is not held against a run or a shipment: a test that meets a nul
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freightlens.functions.rules import first_match
+from freightlens.functions.rules import all_present, first_match, holds
 from freightlens.functions.time import SECONDS_PER_HOUR, seconds_between
 from freightlens.operators.joins import attach
 from freightlens.operators.ordered import with_previous
@@ -17,10 +17,12 @@ from freightlens.operators.ordered import with_previous
 DAILY_HOURS, WEEKLY_HOURS, REST_HOURS = 11, 60, 10
 DAYS_PER_WEEK = 7
 
-TRADE_VIOLATIONS = {
-    "export_violation": "Missing export license",
-    "import_violation": "Import restriction violation",
-}
+COUNTRY_PAIR = ("origin_country", "destination_country")
+
+MISSING_LICENSE = "Missing export license"
+RESTRICTED_IMPORT = "Import restriction violation"
+
+_TRADE_SECTION = "international_trade"
 
 
 def hours_of_service(trips: DataFrame) -> DataFrame:
@@ -74,48 +76,42 @@ def hours_of_service(trips: DataFrame) -> DataFrame:
     )
 
 
-def overweight_shipments(shipments: DataFrame) -> DataFrame:
-    """The shipments that are heavier than their vehicle may carry, by whole pounds of excess."""
+def with_weight_check(shipments: DataFrame) -> DataFrame:
+    """Add whole ``excess_pounds`` and a ``weight_violation`` where a vehicle is overloaded."""
     excess = F.col("weight") - F.col("vehicle_max_weight")
-    return shipments.where(excess > 0).select(
-        "shipment_id",
-        "vehicle_type",
-        F.floor(excess).alias("excess_pounds"),
-        F.format_string("Over weight limit by %d lbs", F.floor(excess)).alias("weight_violation"),
-    )
+    pounds = F.when(excess > 0, F.floor(excess))
+    text = F.concat(F.lit("Over weight limit by "), pounds.cast("string"), F.lit(" lbs"))
+    return shipments.withColumns({"excess_pounds": pounds, "weight_violation": text})
 
 
-def hazmat_violations(shipments: DataFrame, rules: DataFrame) -> DataFrame:
-    """Check hazardous shipments against the vehicles and routes allowed for their class."""
+def with_hazmat_check(shipments: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``has_rule`` and the ``hazmat_violation`` of a vehicle or route that its class bars."""
     violations = [
         (~_is_listed("vehicle_type", "allowed_vehicles"), "Vehicle not approved for hazmat"),
         (~_is_listed("route_id", "allowed_routes"), "Route not approved for hazmat"),
     ]
-    hazardous = shipments.where(F.isnotnull("hazmat_class"))
-    return attach(hazardous, rules.withColumn("has_rule", F.lit(True)), ["hazmat_class"]).select(
-        "shipment_id",
-        "hazmat_class",
-        "vehicle_type",
-        "route_id",
-        F.isnotnull("has_rule").alias("has_rule"),
-        first_match(violations).alias("hazmat_violation"),
+    ruled = attach(shipments, rules.withColumn("has_rule", F.lit(True)), ["hazmat_class"])
+    return ruled.withColumns(
+        {"has_rule": F.isnotnull("has_rule"), "hazmat_violation": first_match(violations)}
     )
 
 
-def trade_violations(shipments: DataFrame, rules: DataFrame) -> DataFrame:
-    """Check cross-border shipments for a missing export license and for restricted goods."""
-    countries = ["origin_country", "destination_country"]
-    origin, destination = map(F.col, countries)
-    cross_border = shipments.where((origin != "") & (destination != "") & (origin != destination))
-    is_restricted = _is_listed("commodity_code", "restricted_commodities")
-    broken = {
-        "export_violation": F.col("export_license_required") & ~F.col("has_export_license"),
-        "import_violation": F.isnotnull("import_restrictions") & is_restricted,
-    }
-    return attach(cross_border, rules, countries).select(
-        "shipment_id",
-        *countries,
-        *(F.when(broken[name], text).alias(name) for name, text in TRADE_VIOLATIONS.items()),
+def crosses_border() -> Column:
+    """Whether a shipment names two different countries."""
+    origin, destination = map(F.col, COUNTRY_PAIR)
+    return (origin != "") & (destination != "") & (origin != destination)
+
+
+def with_trade_check(shipments: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the ``export_violation`` and ``import_violation`` of cross-border shipments."""
+    unlicensed = F.col("export_license_required") & ~F.col("has_export_license")
+    listed = _is_listed("commodity_code", "restricted_commodities")
+    restricted = F.isnotnull("import_restrictions") & listed
+    return attach(shipments, rules.where(crosses_border()), COUNTRY_PAIR).withColumns(
+        {
+            "export_violation": F.when(unlicensed, MISSING_LICENSE),
+            "import_violation": F.when(restricted, RESTRICTED_IMPORT),
+        }
     )
 
 
@@ -126,37 +122,44 @@ def violation_counts(
     hazmat_rules: DataFrame | None = None,
     trade_rules: DataFrame | None = None,
 ) -> DataFrame:
-    """How often each violation occurs, by section. A section without its inputs is left out."""
-    sections = {}
+    """How often each violation occurs, by section. A section without its inputs is left out.
+
+    All checks of the shipments share one pass. Both trade violations are listed even at 0.
+    """
+    findings = []
     if trips is not None:
-        sections["hours_of_service"] = _tally(hours_of_service(trips), "violation")
+        findings.append(_findings(hours_of_service(trips), {"violation": "hours_of_service"}))
     if shipments is not None:
-        sections["weight_limits"] = _tally(overweight_shipments(shipments), "weight_violation")
+        checked, sections = with_weight_check(shipments), {"weight_violation": "weight_limits"}
         if hazmat_rules is not None:
-            checked = hazmat_violations(shipments, hazmat_rules)
-            sections["hazardous_materials"] = _tally(checked, "hazmat_violation")
+            checked = with_hazmat_check(checked, hazmat_rules)
+            sections["hazmat_violation"] = "hazardous_materials"
         if trade_rules is not None:
-            sections["international_trade"] = _tally_trade(trade_violations(shipments, trade_rules))
-    if not sections:
+            checked = with_trade_check(checked, trade_rules)
+            sections["export_violation"] = sections["import_violation"] = _TRADE_SECTION
+            findings.append(_no_trade_findings(shipments.sparkSession))
+        findings.append(_findings(checked, sections))
+    if not findings:
         raise ValueError("Compliance needs trips or shipments to check")
-    named = (counts.select(F.lit(name).alias("section"), "*") for name, counts in sections.items())
-    return reduce(DataFrame.unionByName, named)
+    return (
+        reduce(DataFrame.unionByName, findings)
+        .groupBy("section", "violation")
+        .agg(F.sum("times").alias("violation_count"))
+    )
 
 
 def _is_listed(value: str, allowed: str) -> Column:
     """Membership that ignores null items; null if the value or the whole list is."""
-    return F.array_contains(F.array_compact(allowed), F.col(value))
+    return F.when(all_present([value, allowed]), holds(F.array_contains(allowed, F.col(value))))
 
 
-def _tally(checked: DataFrame, violation: str) -> DataFrame:
-    return (
-        checked.where(F.isnotnull(violation))
-        .groupBy(F.col(violation).alias("violation"))
-        .agg(F.count("*").alias("violation_count"))
-    )
+def _findings(checked: DataFrame, section_of_column: dict[str, str]) -> DataFrame:
+    """A row for each violation in these columns."""
+    pairs = ", ".join(f"'{section}', {column}" for column, section in section_of_column.items())
+    stacked = f"stack({len(section_of_column)}, {pairs}) AS (section, violation)"
+    return checked.selectExpr(stacked, "1 AS times").where(F.isnotnull("violation"))
 
 
-def _tally_trade(checked: DataFrame) -> DataFrame:
-    """Both trade violations are always listed, also when they never occur."""
-    counts = checked.agg(*(F.count(name).alias(text) for name, text in TRADE_VIOLATIONS.items()))
-    return counts.unpivot([], None, "violation", "violation_count")
+def _no_trade_findings(spark: SparkSession) -> DataFrame:
+    texts = spark.tvf.explode(F.lit([MISSING_LICENSE, RESTRICTED_IMPORT])).toDF("violation")
+    return texts.withColumns({"section": F.lit(_TRADE_SECTION), "times": F.lit(0)})

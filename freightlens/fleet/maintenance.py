@@ -18,6 +18,8 @@ FEATURES = Features(
     categorical=("last_service_type",),
 )
 
+VEHICLE_DETAILS = ("vehicle_type", "last_service_date")
+
 URGENT_WITHIN_DAYS = 7
 
 
@@ -66,6 +68,7 @@ def schedule(
     return predictions.select(
         "vehicle_id",
         "trip_date",
+        *VEHICLE_DETAILS,
         F.col("odometer").alias("current_mileage"),
         "avg_daily_mileage",
         "is_latest",
@@ -77,10 +80,9 @@ def schedule(
 
 def maintenance_report(trips: DataFrame, today: date) -> Report:
     """Learn the miles left until service; the schedule, and its urgent cases earliest first."""
-    usage = materialize(
-        daily_usage(trips).select("vehicle_id", "trip_date", "is_latest", LABEL, *FEATURES.names)
-    )
+    kept = ("vehicle_id", "trip_date", "is_latest", *VEHICLE_DETAILS, *FEATURES.names, LABEL)
+    usage = materialize(daily_usage(trips).select(*kept))
     model = train(random_forest(), usage, FEATURES, LABEL)
     planned = materialize(schedule(model.score(usage, "prediction"), today))
-    urgent = planned.where("is_urgent").orderBy("recommended_service_date", "vehicle_id", "trip_date")
-    return {"schedule": planned, "urgent": urgent}
+    earliest_first = ("recommended_service_date", "vehicle_id", "trip_date")
+    return {"schedule": planned, "urgent": planned.where("is_urgent").orderBy(*earliest_first)}

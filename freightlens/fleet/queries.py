@@ -40,7 +40,7 @@ def maintenance_schedule(
     """Publish the maintenance report and return the dated services."""
     tables = Tables(spark, data_dir)
     report = maintenance.maintenance_report(tables.raw("trips"), tables.today)
-    return publish(report, output_dir)["schedule"]
+    return publish(report, output_dir)["schedule"].drop(*maintenance.VEHICLE_DETAILS)
 
 
 def hours_of_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,19 +50,29 @@ def hours_of_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overweight_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipments that are heavier than their vehicle may carry."""
-    return compliance.overweight_shipments(Tables(spark, data_dir).shipments())
+    return (
+        compliance.with_weight_check(Tables(spark, data_dir).shipments())
+        .where("excess_pounds IS NOT NULL")
+        .select("shipment_id", "vehicle_type", "excess_pounds", "weight_violation")
+    )
 
 
 def hazmat_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hazardous shipment checked against the rule for its class."""
     tables = Tables(spark, data_dir)
-    return compliance.hazmat_violations(tables.shipments(), tables.rules("hazmat"))
+    hazardous = tables.shipments().where("hazmat_class IS NOT NULL")
+    return compliance.with_hazmat_check(hazardous, tables.rules("hazmat")).select(
+        "shipment_id", "hazmat_class", "vehicle_type", "route_id", "has_rule", "hazmat_violation"
+    )
 
 
 def trade_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cross-border shipment checked against the rule for its pair of countries."""
     tables = Tables(spark, data_dir)
-    return compliance.trade_violations(tables.shipments(), tables.rules("trade"))
+    crossing = tables.shipments().where(compliance.crosses_border())
+    return compliance.with_trade_check(crossing, tables.rules("trade")).select(
+        "shipment_id", *compliance.COUNTRY_PAIR, "export_violation", "import_violation"
+    )
 
 
 def compliance_report(spark: SparkSession, data_dir: str) -> DataFrame:

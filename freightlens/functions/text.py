@@ -18,6 +18,11 @@ def one_decimal(number: Column) -> Column:
     return number.try_cast("decimal(38,1)").cast("string")
 
 
+def sentence(wording: str, *names: str) -> Column:
+    """``wording`` with each ``%s`` filled from a text column; a null reads as "(unknown)"."""
+    return F.format_string(wording, *(F.coalesce(name, F.lit("(unknown)")) for name in names))
+
+
 def json_object(text: Column | str, schema: StructType) -> Column:
     """Decode text that is exactly one complete JSON object; anything else gives null.
 

@@ -41,7 +41,7 @@ class Clustering:
         return ClusteringEvaluator().evaluate(_with_vector(members, self.columns))
 
     def _squared_distance(self, centre: list[float]) -> str:
-        gaps = (f"(`{name}` - {value!r}D)" for name, value in zip(self.columns, centre, strict=True))
+        gaps = (f"(`{name}` - {at!r}D)" for name, at in zip(self.columns, centre, strict=True))
         return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
 
@@ -51,7 +51,8 @@ def cluster(rows: DataFrame, columns: Sequence[str], count: int) -> Clustering:
     The rows are read several times, so pass a stored table or a cheap projection of one.
     """
     points = rows.where(all_present(columns)).select(*columns)
-    lowest, highest = points.agg(F.array(*map(F.min, columns)), F.array(*map(F.max, columns))).first()
+    extent = points.agg(F.array(*map(F.min, columns)), F.array(*map(F.max, columns)))
+    lowest, highest = extent.first()
     if lowest == highest:
         # MLlib cannot fit a single centre.
         return Clustering(columns, [] if None in lowest else [lowest])

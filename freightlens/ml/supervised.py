@@ -115,7 +115,7 @@ def labelled_examples(rows: DataFrame, features: Features, label: str, *keep: st
 
 
 def encode_for(
-    learner: Estimator, examples: DataFrame, features: Features
+    learner: Estimator, examples: DataFrame, features: Features, concurrent_fits: int = 1
 ) -> tuple[PipelineModel, DataFrame]:
     """Learn the encoding that suits ``learner`` and return it with the training vectors.
 
@@ -125,17 +125,19 @@ def encode_for(
     is_linear = isinstance(learner, LinearRegression)
     encoder = (fit_one_hot_encoder if is_linear else fit_mean_label_encoder)(examples, features)
     vectors = encoder.transform(examples).select("features", "label")
-    return encoder, checkpoint(vectors.repartition(_task_count(learner, examples)))
+    tasks = _task_count(learner, examples, concurrent_fits)
+    return encoder, checkpoint(vectors.repartition(tasks))
 
 
-def _task_count(learner: Estimator, examples: DataFrame) -> int:
+def _task_count(learner: Estimator, examples: DataFrame, concurrent_fits: int) -> int:
     """Enough tasks to keep each small, but no more than the work per pass can pay for.
 
-    A forest grows all its trees in a few heavy passes, which fill every core. Boosting makes
-    hundreds of light ones, in which starting a task costs more than a few thousand rows do.
+    A forest grows all its trees in a few heavy passes, which fill its share of the cores. Boosting
+    makes hundreds of light ones, in which starting a task costs more than a few thousand rows do.
     """
     count = examples.count()
-    busy_cores = examples.sparkSession.sparkContext.defaultParallelism
-    if not learner.hasParam("numTrees"):
-        busy_cores = min(busy_cores, math.ceil(count / _MIN_EXAMPLES_PER_TASK))
-    return max(busy_cores, math.ceil(count / _MAX_EXAMPLES_PER_TASK))
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, math.ceil(count / _MIN_EXAMPLES_PER_TASK))
+    if learner.hasParam("numTrees"):
+        worthwhile = max(worthwhile, cores // concurrent_fits)
+    return max(worthwhile, math.ceil(count / _MAX_EXAMPLES_PER_TASK))

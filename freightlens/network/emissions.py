@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.rules import lookup
+from freightlens.functions.text import sentence
 from freightlens.operators.ranking import top
 from freightlens.operators.sections import by_sections, section
 from freightlens.shipments.prepare import REGION_LANE
@@ -42,19 +43,15 @@ def with_emissions(shipments: DataFrame) -> DataFrame:
     ton_miles = miles * pounds / POUNDS_PER_TON
     short_flight = (vehicle == "Air Freight") & (miles < SHORT_FLIGHT_MILES)
     light_load = vehicle.isin("Large Truck", "Trailer") & (pounds < LIGHT_LOAD_POUNDS)
+    suited = F.when(short_flight | light_load, "Medium Truck").otherwise(vehicle)
     factor = F.coalesce("emission_factor", F.lit(DEFAULT_EMISSION_FACTOR))
     new_factor = lookup(F.col("recommended_vehicle"), EMISSION_FACTORS, DEFAULT_EMISSION_FACTOR)
-    return shipments.withColumns(
-        {
-            "emission_factor": lookup(vehicle, EMISSION_FACTORS),
-            "recommended_vehicle": F.when(short_flight | light_load, "Medium Truck").otherwise(vehicle),
-        }
-    ).withColumns(
-        {
-            "co2_emissions_kg": ton_miles * factor,
-            "potential_savings": ton_miles * (factor - new_factor),
-        }
-    )
+    vehicles = {"emission_factor": lookup(vehicle, EMISSION_FACTORS), "recommended_vehicle": suited}
+    amounts = {
+        "co2_emissions_kg": ton_miles * factor,
+        "potential_savings": ton_miles * (factor - new_factor),
+    }
+    return shipments.withColumns(vehicles).withColumns(amounts)
 
 
 def emission_measures() -> list[Column]:
@@ -78,25 +75,41 @@ def emissions_summary(emissions: DataFrame) -> DataFrame:
 def reduction_measures(summary: DataFrame) -> DataFrame:
     """From an emissions summary: lanes to optimize, vehicles to replace, and the mode shift."""
 
-    def measures(groups: DataFrame, kind: str, priority: str, saving: Column) -> DataFrame:
+    def measures(
+        groups: DataFrame, kind: str, priority: str, saving: Column, action: Column
+    ) -> DataFrame:
         return groups.select(
             F.lit(kind).alias("type"),
             *REGION_LANE,
             "vehicle_type",
             F.lit(priority).alias("priority"),
             saving.alias("saving_kg"),
+            action.alias("action"),
         )
 
     total, mean = "total_emissions", "avg_emissions_per_shipment"
-    lanes = top(section(summary, "lane"), total, REGION_LANE, LANES_TO_OPTIMIZE)
-    vehicles = top(section(summary, "vehicle_type"), mean, ["vehicle_type"], VEHICLES_TO_UPGRADE)
-    upgrade_saving = F.col(mean) * F.col("shipment_count") * UPGRADE_SAVING
-    overall = section(summary, "overall")
-    return (
-        measures(lanes, "route_optimization", "High", F.col(total) * ROUTE_SAVING)
-        .unionByName(measures(vehicles, "vehicle_upgrade", "Medium", upgrade_saving))
-        .unionByName(measures(overall, "mode_shift", "High", F.col("mode_shift_savings")))
+    reroutings = measures(
+        top(section(summary, "lane"), total, REGION_LANE, LANES_TO_OPTIMIZE),
+        "route_optimization",
+        "High",
+        F.col(total) * ROUTE_SAVING,
+        sentence("Shorten the routes from %s to %s", *REGION_LANE),
+    )
+    upgrades = measures(
+        top(section(summary, "vehicle_type"), mean, ["vehicle_type"], VEHICLES_TO_UPGRADE),
+        "vehicle_upgrade",
+        "Medium",
+        F.col(mean) * F.col("shipment_count") * UPGRADE_SAVING,
+        sentence("Renew the %s fleet with cleaner vehicles", "vehicle_type"),
+    )
+    mode_shift = measures(
+        section(summary, "overall"),
+        "mode_shift",
+        "High",
+        F.col("mode_shift_savings"),
+        F.lit("Send short flights and light loads by medium truck"),
     )
+    return reroutings.unionByName(upgrades).unionByName(mode_shift)
 
 
 def sustainability_report(shipments: DataFrame) -> Report:

@@ -36,6 +36,11 @@ def zone_vehicle_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.vehicle_allocation(Tables(spark, data_dir).shipments(), "destination_city")
 
 
+def region_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume, mean distance and total weight of every region lane."""
+    return hubs.region_flows(Tables(spark, data_dir).shipments())
+
+
 def nearest_hub_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The existing hub nearest to each origin, and what routing through it would save."""
     tables = Tables(spark, data_dir)
@@ -71,7 +76,7 @@ def sustainability_report(
 ) -> DataFrame:
     """Publish the sustainability report and return the measures that cut the most CO2."""
     report = emissions.sustainability_report(Tables(spark, data_dir).shipments())
-    return publish(report, output_dir)["measures"]
+    return publish(report, output_dir)["measures"].drop("action")
 
 
 def lane_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

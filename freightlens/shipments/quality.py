@@ -14,6 +14,8 @@ from freightlens.sources.schemas import SHIPMENT_RECORD
 
 EARLIEST_VALID_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 
+_METRICS_TYPE = "array<struct<check_type string, check_parameter string, issue_count bigint>>"
+
 
 @dataclass(frozen=True)
 class QualityChecks:
@@ -67,8 +69,7 @@ def quality_metrics(rows: DataFrame, checks: QualityChecks) -> DataFrame:
         counts.append(("delivery_consistency", "delivery_date", early_delivery_count()))
 
     metrics = F.array(*(F.struct(F.lit(kind), F.lit(on), count) for kind, on, count in counts))
-    named = metrics.cast("array<struct<check_type string, check_parameter string, issue_count long>>")
-    return rows.agg(named.alias("metrics")).select(F.inline("metrics"))
+    return rows.agg(metrics.cast(_METRICS_TYPE).alias("metrics")).select(F.inline("metrics"))
 
 
 def quality_report(rows: DataFrame, checks: QualityChecks = SHIPMENT_CHECKS) -> Report:

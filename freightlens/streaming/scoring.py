@@ -39,6 +39,6 @@ def start_scoring(
     else:
         model = train_model()
         model.save(model_path)
-    scored = score_records(model, records, as_of)
+    scored, target = score_records(model, records, as_of), f"{folder}/predictions"
     with state_on_disk(spark):
-        return write_stream(scored, "parquet", checkpoint, every=every, path=f"{folder}/predictions")
+        return write_stream(scored, "parquet", checkpoint, every=every, path=target)

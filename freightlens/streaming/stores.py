@@ -4,8 +4,10 @@ Parquet files cannot be updated, so each batch is written as a numbered load of
 then costs what it holds, not what the table holds, and replaying it after a failure is harmless.
 """
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ class AppendStore:
 
     def create(self, schema: StructType) -> None:
         """Start the table with these columns and no rows, unless it exists."""
-        if not self._complete("load"):
+        if not any(self._newest_first("load")):
             no_rows = self.spark.range(0, numPartitions=1)
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             self.append(no_rows.select(*columns), _EMPTY_LOAD)
@@ -45,17 +47,22 @@ class AppendStore:
 
     def read(self) -> DataFrame:
         """All rows. A column that only later loads have is null in the earlier ones."""
-        return self._merge(self._complete("load").values()).drop(LOAD_ID)
+        return self._merge(self._loads()).drop(LOAD_ID)
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> str:
         folder = f"{self.path}/{kind}_{number}"
         rows.write.options(**_MARK_COMPLETE).parquet(folder, mode="overwrite")
         return folder
 
-    def _complete(self, kind: str) -> dict[int, str]:
-        marks = matching_paths(self.spark, f"{self.path}/{kind}_*/_SUCCESS")
-        folders = (mark.removesuffix("/_SUCCESS") for mark in marks)
-        return {int(folder.rpartition("_")[2]): folder for folder in folders}
+    def _newest_first(self, kind: str) -> Iterator[tuple[int, str]]:
+        """Number and folder of the complete loads or snapshots. Only those taken are inspected."""
+        folders = matching_paths(self.spark, f"{self.path}/{kind}_*")
+        numbered = sorted(((int(f.rpartition("_")[2]), f) for f in folders), reverse=True)
+        return (item for item in numbered if matching_paths(self.spark, f"{item[1]}/_SUCCESS"))
+
+    def _loads(self, after: float = -math.inf, up_to: float = math.inf) -> list[str]:
+        later = takewhile(lambda load: load[0] > after, self._newest_first("load"))
+        return [folder for number, folder in later if number <= up_to]
 
     def _merge(self, folders: Collection[str]) -> DataFrame:
         return self.spark.read.parquet(*folders, mergeSchema=True)
@@ -89,24 +96,23 @@ class KeyedStore(AppendStore):
         """
         held = self._merged_up_to(load_id - 1).where(among)
         marked = held.select(*self.keys, F.lit(True).alias("_is_held"))
-        changes = verdicts.join(marked, list(self.keys), "left").where(f"_is_held OR NOT {WITHDRAWN}")
-        return self.upsert(changes.select(*verdicts.columns), load_id)
+        compared = verdicts.join(marked, list(self.keys), "left")
+        changes = compared.where(f"_is_held OR NOT {WITHDRAWN}").select(*verdicts.columns)
+        return self.upsert(changes, load_id)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._merged_up_to(max(self._complete("load"))).drop(LOAD_ID, WITHDRAWN)
+        return self._merged_up_to(math.inf).drop(LOAD_ID, WITHDRAWN)
 
     def changes(self, after: int = _EMPTY_LOAD) -> DataFrame:
         """The inserts, updates and withdrawals since a load, each with its ``load_id``."""
-        return self._merge(self._complete("load").values()).where(F.col(LOAD_ID) > after)
+        return self._merge(self._loads(after - 1)).where(F.col(LOAD_ID) > after)
 
-    def _merged_up_to(self, last: int) -> DataFrame:
+    def _merged_up_to(self, last: float) -> DataFrame:
         """Merge the newest earlier snapshot with the loads that follow it."""
-        snapshots, loads = self._complete("snapshot"), self._complete("load")
-        base = max((number for number in snapshots if number < last), default=_EMPTY_LOAD - 1)
-        folders = [folder for number, folder in loads.items() if base < number <= last]
-        if base in snapshots:
-            folders.append(snapshots[base])
+        earlier = (snapshot for snapshot in self._newest_first("snapshot") if snapshot[0] < last)
+        base, *snapshot = next(earlier, [-math.inf])
+        folders = [*snapshot, *self._loads(after=base, up_to=last)]
         rows = latest(self._merge(folders), self.keys, self.order)
         if WITHDRAWN in rows.columns:
             rows = rows.where(f"{WITHDRAWN} IS NOT TRUE")

@@ -44,7 +44,7 @@ class AnomalyTracker:
     It lets a batch read only the periods that can hold a neighbour of its scans.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period_days: int = 28) -> None:
+    def __init__(self, spark: SparkSession, folder: str, period_days: int = 14) -> None:
         self.anomalies = KeyedStore(spark, f"{folder}/anomalies", keys=SCAN_ORDER)
         self._history = History(
             spark, f"{folder}/scans", "event_timestamp", period_days * SECONDS_PER_DAY

@@ -7,9 +7,11 @@ from tests.builders import at, by_key, shipments, table
 
 def test_remedies_take_the_first_cause_that_exceeds_its_limit(spark):
     def delivered(region, hours_late):
-        return {"origin_region": region, "promised_delivery_date": at(), "delivery_date": at(hours_late)}
+        times = {"promised_delivery_date": at(), "delivery_date": at(hours_late)}
+        return {"origin_region": region, **times}
 
-    prepared = shipments(spark, *map(delivered, ["late", "broken", "silent", "fine"], [25, 24, 0, 0]))
+    regions = ["late", "broken", "silent", "fine"]
+    prepared = shipments(spark, *map(delivered, regions, [25, 24, 0, 0]))
     answers = [
         {"shipment_id": "S0", "rating": 1, "is_damaged": 1, "complaint": True},
         {"shipment_id": "S1", "rating": 2, "is_damaged": 1, "contact_count": 9},
@@ -28,14 +30,15 @@ def test_remedies_take_the_first_cause_that_exceeds_its_limit(spark):
 
 
 def test_segments_are_a_settled_clustering_of_the_z_scores(spark, awkward_tables, tmp_path):
-    customers = queries.customer_segmentation_report(spark, awkward_tables, str(tmp_path)).toPandas()
+    result = queries.customer_segmentation_report(spark, awkward_tables, str(tmp_path))
+    customers = result.toPandas()
     metrics = queries.customer_metrics(spark, awkward_tables).toPandas().set_index("customer_id")
     assert sorted(customers.customer_id) == sorted(metrics.index)
     assert (customers.cluster.isna() == customers.total_revenue.isna()).all()
 
     members = customers.dropna(subset="cluster")
     labels = members.cluster.to_numpy(dtype=int)
-    points = metrics.loc[members.customer_id, [f"z_{name}" for name in segments.MEASURES]].to_numpy()
+    points = metrics.loc[members.customer_id].filter(regex="^z_").to_numpy()
     assert set(labels) == {0, 1, 2, 3}
     means = np.array([points[labels == label].mean(axis=0) for label in range(4)])
     distances = ((points[:, None] - means) ** 2).sum(axis=2)

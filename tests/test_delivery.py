@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 
 from freightlens.delivery import performance, queries, tracking, weather
 from freightlens.shipments.prepare import CITY_LANE
+from freightlens.shipments.queries import prepared_shipments_job
 from tests.builders import assert_is_quantile, at, by_key, frame, records, shipments, table
 
 
 def test_the_weather_section_is_left_out_without_its_column(spark):
     prepared = shipments(spark, {"service_level": "Express"}).drop("weather_condition")
     summary = performance.performance_summary(prepared)
-    assert by_key(summary, "section", "group_value") == {"overall": None, "service_level": "Express"}
+    groups = by_key(summary, "section", "group_value")
+    assert groups == {"overall": None, "service_level": "Express"}
 
 
 def test_top_lanes_take_their_metric_and_number_as_parameters(spark):
@@ -33,7 +35,9 @@ def test_a_lane_with_exactly_a_thousandth_of_the_volume_is_judged(spark):
 
 
 def test_the_performance_report_exports_every_section_as_json(spark, tiny_tables, tmp_path):
-    overall = queries.performance_report(spark, tiny_tables, str(tmp_path)).where("section = 'overall'")
+    prepared_shipments_job(spark, tiny_tables, str(tmp_path / "stored"))
+    summary = queries.performance_report(spark, "unused", str(tmp_path), str(tmp_path / "stored"))
+    overall = summary.where("section = 'overall'")
 
     def exported(section):
         files = (tmp_path / section).glob("*.json")
@@ -48,8 +52,8 @@ def test_the_performance_report_exports_every_section_as_json(spark, tiny_tables
 
 def test_a_correction_without_a_condition_falls_back_to_the_pickup_note(spark):
     day = date(2025, 1, 6)
-    reports = [(1, "A", day, "snow"), (2, "A", day, "fog"), (3, "B", day, "snow"), (4, "B", day, None)]
-    reports.append((5, None, day, "storm"))
+    reports = [(1, "A", day, "snow"), (2, "A", day, "fog"), (3, "B", day, "snow")]
+    reports += [(4, "B", day, None), (5, None, day, "storm")]
     leaving = {"shipment_date": at(23), "weather_condition": "clear"}
     prepared = shipments(spark, *({**leaving, "origin_address": c} for c in ("A", "B", "a", None)))
     joined = weather.with_observed_weather(prepared, table(spark, "city_weather", reports))

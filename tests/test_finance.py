@@ -36,7 +36,8 @@ def test_a_shipment_can_add_to_both_kinds_of_savings(spark):
     )
     report = cost.cost_report(prepared)
     summary = report["summary"].first()
-    assert summary.service_downgrade_opportunities == summary.vehicle_optimization_opportunities == 1
+    assert summary.service_downgrade_opportunities == 1
+    assert summary.vehicle_optimization_opportunities == 1
     assert summary.potential_savings == pytest.approx(10 + 0.15 * 30)
     assert summary.savings_percentage == pytest.approx(100 * 14.5 / 60)
     for section in ("by_service_level", "by_vehicle_type", "costliest_lanes"):

@@ -65,9 +65,11 @@ def test_daily_and_rest_limits(spark):
 def test_excess_weight_is_truncated(spark):
     loads = [(2010.9, 2000), (2000.5, 2000), (2000, 2000), (5, None), (12_345_678, 0)]
     prepared = shipments(spark, *({"weight": w, "vehicle_max_weight": limit} for w, limit in loads))
-    assert by_key(compliance.overweight_shipments(prepared), "shipment_id", "weight_violation") == {
+    assert by_key(compliance.with_weight_check(prepared), "shipment_id", "weight_violation") == {
         "S0": "Over weight limit by 10 lbs",
         "S1": "Over weight limit by 0 lbs",
+        "S2": None,
+        "S3": None,
         "S4": "Over weight limit by 12345678 lbs",
     }
 
@@ -82,12 +84,14 @@ def test_hazmat_lists_that_are_null_empty_or_hold_nulls(spark):
     )
     classes = ["listed", "unlisted", "no routes", "no rule", None]
     loads = ({"hazmat_class": name, "vehicle_type": "Van", "route_id": "R1"} for name in classes)
-    checked = compliance.hazmat_violations(shipments(spark, *loads, {"hazmat_class": "unlisted"}), allowed)
+    prepared = shipments(spark, *loads, {"hazmat_class": "unlisted"})
+    checked = compliance.with_hazmat_check(prepared, allowed)
     assert by_key(checked, "shipment_id", "has_rule", "hazmat_violation") == {
         "S0": (True, None),
         "S1": (True, "Vehicle not approved for hazmat"),
         "S2": (True, "Route not approved for hazmat"),
         "S3": (False, None),
+        "S4": (False, None),
         "S5": (True, None),
     }
 
@@ -102,16 +106,17 @@ def test_trade_rules_apply_in_one_direction(spark):
         {**outbound, "destination_address": "x,y,A"},
         {**outbound, "destination_address": "x,y,"},
     )
-    checked = compliance.trade_violations(prepared, rules(spark, "trade", ("A", "B", True, "some", ["07"])))
-    assert by_key(checked, "shipment_id", *compliance.TRADE_VIOLATIONS) == {
+    from_a = rules(spark, "trade", *(("A", to, True, "some", ["07"]) for to in ("B", "A", "")))
+    checked = compliance.with_trade_check(prepared, from_a)
+    assert by_key(checked, "shipment_id", "export_violation", "import_violation") == {
         "S0": ("Missing export license", "Import restriction violation"),
-        "S1": (None, None),
-        "S2": (None, None),
+        **dict.fromkeys(["S1", "S2", "S3", "S4"], (None, None)),
     }
 
 
 def test_sections_without_their_inputs_are_left_out(spark):
-    counts = compliance.violation_counts(trips=runs(spark, (0, 12)), trade_rules=rules(spark, "trade"))
+    trips, trade_rules = runs(spark, (0, 12)), rules(spark, "trade")
+    counts = compliance.violation_counts(trips=trips, trade_rules=trade_rules)
     assert list(map(tuple, counts.collect())) == [("hours_of_service", "Daily limit exceeded", 1)]
     with pytest.raises(ValueError, match="trips or shipments"):
         compliance.violation_counts()
@@ -130,7 +135,7 @@ def test_service_dates(spark):
     }
     schema = (
         "vehicle_id string, trip_date date, prediction double, avg_daily_mileage double, "
-        "odometer double, is_latest boolean"
+        "odometer double, is_latest boolean, vehicle_type string, last_service_date date"
     )
     predictions = frame(spark, schema, [(name, today, *case[:2]) for name, case in cases.items()])
     planned = maintenance.schedule(predictions, today)

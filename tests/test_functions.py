@@ -71,7 +71,7 @@ def test_one_decimal_is_plain_text(spark):
 
 
 def test_json_object_accepts_exactly_one_complete_object(spark):
-    good = {'{"a": "x"}': "x", ' {"b": [1], "a": "\\u00e9"}\n': "é", "{}": None, '{"a": null}': None}
+    good = {'{"a": "x"}': "x", ' {"b": [1], "a": "\\u00e9"}\n': "é", "{}": None, '{"a":null}': None}
     # The broken texts are made up for the test.
     bad = ['{"a": "x"', '{"a": "x"} tail', '{"a": "x"}{}', '[{"a": "x"}]', "{'a': 'x'}", "null", ""]
     decode = json_object("x", StructType().add("a", "string"))
@@ -97,7 +97,8 @@ TWO_POINTS = "a_lat double, a_lon double, b_lat double, b_lon double"
 
 def test_great_circle_miles(spark):
     rows = [(0, 0, 0, 1), (12, 34, 12, 34), (10, 20, -10, -160), (None, 0, 0, 1)]
-    miles = evaluate(spark, great_circle_miles(Point.named("a"), Point.named("b")), TWO_POINTS, rows)
+    distance = great_circle_miles(Point.named("a"), Point.named("b"))
+    miles = evaluate(spark, distance, TWO_POINTS, rows)
     assert miles == pytest.approx([69.0934, 0, math.pi * 3958.7613, None], abs=1e-3)
 
 

@@ -53,14 +53,16 @@ def test_the_full_job_publishes_what_the_single_reports_give(spark, config):
     assert published == {*analysis.FULL_REPORTS, "quality", "prepared_shipments", "summary"}
     violations = compliance_report(spark, config.tables_dir)
     assert_same_rows(written(spark, config, "compliance/violations"), violations)
-    assert_same_rows(written(spark, config, "revenue/summary"), revenue_report(spark, config.tables_dir))
+    revenue = revenue_report(spark, config.tables_dir)
+    assert_same_rows(written(spark, config, "revenue/summary"), revenue)
     assert summary.violations == sum(row.violation_count for row in violations.collect())
     assert summary.forecast_rows == written(spark, config, "demand/forecast").count()
     assert None not in summary
 
 
 def test_the_monitor_reads_a_configured_source(spark, tiny_tables, tmp_path):
-    Tables(spark, tiny_tables).raw("status_messages").repartition(2).write.json(str(tmp_path / "in"))
+    messages = Tables(spark, tiny_tables).raw("status_messages")
+    messages.repartition(2).write.json(str(tmp_path / "in"))
     source = StreamSettings("json", {"path": str(tmp_path / "in"), "maxFilesPerTrigger": "1"})
     alerts = run(spark, "streaming", JobConfig(tiny_tables, str(tmp_path / "out"), stream=source))
     assert alerts.count() > 0

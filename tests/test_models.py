@@ -76,10 +76,12 @@ def area_under_curve(label, score):
 
 
 def lacks_risk_numbers(shipments):
-    return shipments.distance_miles.isna() | shipments.declared_value.isna() | (shipments.weight == 0)
+    return shipments.eval("distance_miles.isna() or declared_value.isna() or weight == 0")
 
 
-@pytest.mark.parametrize("query", [delivery.transit_prediction_report, delivery.transit_boosted_model])
+@pytest.mark.parametrize(
+    "query", [delivery.transit_prediction_report, delivery.transit_boosted_model]
+)
 def test_transit_models_beat_the_mean_on_held_out_shipments(result_of, delivered, query):
     result = result_of(query)
     assert sorted(result.shipment_id) == sorted(delivered.index)
@@ -95,7 +97,8 @@ def test_boosted_metrics_describe_the_returned_test_rows(result_of):
     actual, predicted = test.transit_time_hours, test.predicted_transit_time
     [metrics] = result[["rmse", "r2", "mae"]].drop_duplicates().to_numpy()
     r2 = 1 - relative_error(actual, predicted) ** 2
-    assert metrics == pytest.approx([rmse(actual, predicted), r2, (actual - predicted).abs().mean()])
+    mae = (actual - predicted).abs().mean()
+    assert metrics == pytest.approx([rmse(actual, predicted), r2, mae])
 
 
 def test_service_and_distance_matter_more_to_transit_than_the_hour(result_of):
@@ -118,7 +121,8 @@ def test_the_stream_scores_every_record_once(result_of, tables):
     result = result_of(streaming.transit_scoring_stream).set_index("record_id").sort_index()
     versions = tables.raw("shipments").distinct().toPandas().set_index("record_id").sort_index()
     predicted = result.predicted_transit_time
-    assert (predicted.isna() == (versions.distance_miles.isna() | versions.shipment_date.isna())).all()
+    unscorable = versions.distance_miles.isna() | versions.shipment_date.isna()
+    assert (predicted.isna() == unscorable).all()
     hours = (versions.delivery_date - versions.shipment_date) / pd.Timedelta(hours=1)
     known = predicted.notna() & (hours >= 0)
     assert relative_error(hours[known], predicted[known]) <= 0.8
@@ -175,11 +179,13 @@ def test_maintenance_model(result_of, tables):
     result = result_of(fleet.maintenance_schedule).set_index(day).sort_index()
     trips = tables.trips().dropna(subset=day).toPandas().sort_values("trip_id")
     readings = trips.drop_duplicates(day, keep="last").set_index(day).sort_index()
-    numbers = readings[["odometer", "last_service_date", "vehicle_age"]].join(result.avg_daily_mileage)
+    numbers = readings[["odometer", "last_service_date", "vehicle_age"]]
+    numbers = numbers.join(result.avg_daily_mileage)
     assert (result.prediction.isna() == numbers.isna().any(axis=1)).all()
     assert (result.groupby("vehicle_id").is_latest.agg(["sum", "last"]) == 1).all(axis=None)
     known = result.prediction.notna() & readings.miles_until_next_service.notna()
-    assert relative_error(readings.miles_until_next_service[known], result.prediction[known]) <= 0.85
+    miles_left = readings.miles_until_next_service[known]
+    assert relative_error(miles_left, result.prediction[known]) <= 0.85
 
 
 def test_demand_forecast_follows_volume_and_weekends(result_of, spark, small_tables):
@@ -190,14 +196,18 @@ def test_demand_forecast_follows_volume_and_weekends(result_of, spark, small_tab
     assert (result.shipment_day.min() - history.shipment_day.max()).days == 1
 
     busiest = result[result.origin_region == usual.idxmax()]
-    forecast, is_weekend = busiest.forecasted_shipments, pd.to_datetime(busiest.shipment_day).dt.weekday > 4
+    forecast = busiest.forecasted_shipments
+    is_weekend = pd.to_datetime(busiest.shipment_day).dt.weekday > 4
     assert usual.max() / 2 < forecast.mean() < usual.max() * 2
     assert forecast[is_weekend].mean() < forecast[~is_weekend].mean()
 
 
 @pytest.mark.parametrize(
     ("query", "column", "least_area"),
-    [(risk.risk_report, "risk_probability", 0.75), (risk.incident_report, "incident_probability", 0.7)],
+    [
+        (risk.risk_report, "risk_probability", 0.75),
+        (risk.incident_report, "incident_probability", 0.7),
+    ],
 )
 def test_incident_models_rank_and_are_calibrated(result_of, shipments, query, column, least_area):
     result = result_of(query).set_index("shipment_id").sort_index()
@@ -211,5 +221,5 @@ def test_claim_model(result_of, shipments, tables):
     result = result_of(risk.insurance_report).set_index("shipment_id").sort_index()
     assert (result.predicted_claim.isna() == lacks_risk_numbers(shipments).sort_index()).all()
     claims = tables.raw("incidents").dropna(subset=["claim_type", "claim_amount"]).toPandas()
-    examples = claims.join(result.predicted_claim, on="shipment_id").dropna(subset="predicted_claim")
+    examples = claims.join(result.predicted_claim.dropna(), on="shipment_id", how="inner")
     assert relative_error(examples.claim_amount, examples.predicted_claim) <= 0.8

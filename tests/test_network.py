@@ -24,7 +24,8 @@ def stops_at(spark, *positions):
 
 def test_the_sweep_runs_from_south_by_east_to_west(spark):
     stops = stops_at(spark, (0, -1), (1, 0), (0, 1), (0, 0), (-1, 0), (5, None))
-    order = by_key(routes.sweep_sequence(stops, "destination_region"), "sequence_num", "shipment_id")
+    swept = routes.sweep_sequence(stops, "destination_region")
+    order = by_key(swept, "sequence_num", "shipment_id")
     assert order == {0: "S4", 1: "S2", 2: "S3", 3: "S1", 4: "S0"}
 
 
@@ -45,7 +46,8 @@ def test_vehicle_allocation_fills_to_seventy_percent_and_rounds_half_to_even(spa
 
 
 def test_computed_zones_are_settled_and_swept(strained_spark, awkward_tables, tmp_path):
-    stops = queries.route_optimization_report(strained_spark, awkward_tables, str(tmp_path)).toPandas()
+    result = queries.route_optimization_report(strained_spark, awkward_tables, str(tmp_path))
+    stops = result.toPandas()
     located = Tables(strained_spark, awkward_tables).shipments().dropna(subset=routes.POSITION)
     assert stops.shipment_id.is_unique and len(stops) == located.count()
 
@@ -55,7 +57,8 @@ def test_computed_zones_are_settled_and_swept(strained_spark, awkward_tables, tm
     distances = ((points[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == stops.cluster_id).all()
 
-    offsets = points - stops.groupby("cluster_id")[list(routes.POSITION)].transform("mean").to_numpy()
+    means = stops.groupby("cluster_id")[list(routes.POSITION)].transform("mean")
+    offsets = points - means.to_numpy()
     assert (offsets**2).sum() > 0.99 * distances.min(axis=1).sum()
     swept = stops.assign(angle=np.arctan2(*offsets.T)).sort_values(["angle", "shipment_id"])
     assert (swept.sequence_num == swept.groupby("cluster_id").cumcount()).all()
@@ -68,10 +71,12 @@ def test_computed_zones_are_settled_and_swept(strained_spark, awkward_tables, tm
 
 def test_a_network_of_several_passes_gives_the_nearest_hub(spark):
     draw = random.Random(3)
-    sites = [(n, draw.uniform(-80, 80), draw.uniform(-180, 180)) for n in range(hubs.HUBS_PER_PASS + 9)]
+    count = hubs.HUBS_PER_PASS + 9
+    sites = [(n, draw.uniform(-80, 80), draw.uniform(-180, 180)) for n in range(count)]
     origins = [(n, draw.uniform(-90, 90), draw.uniform(-180, 180)) for n in range(300)]
     result = hubs.with_nearest_hub(
-        frame(spark, "id int, origin_lat double, origin_lon double", origins), frame(spark, HUBS, sites)
+        frame(spark, "id int, origin_lat double, origin_lon double", origins),
+        frame(spark, HUBS, sites),
     )
     found = by_key(result, "id", "distance_to_hub", "hub_id")
     for number, lat, lon in origins:
@@ -99,7 +104,8 @@ def test_proposed_hubs_and_their_savings_agree_with_brute_force(spark, awkward_t
     assert [hub["hub_id"] for hub in result] == list(range(5))
     centres = np.array([(hub["lat"], hub["lon"]) for hub in result])
 
-    sites = tables.raw("facilities").select("facility_lat", "facility_lon").dropna().toPandas().values
+    located = tables.raw("facilities").select("facility_lat", "facility_lon").dropna()
+    sites = located.toPandas().to_numpy()
     hub_of_site = ((sites[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     trips = tables.shipments().dropna(subset=["origin_lat", "origin_lon"]).toPandas()
     to_hub = np.array([miles_between(trips.origin_lat, trips.origin_lon, *c) for c in centres])

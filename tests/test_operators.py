@@ -13,8 +13,9 @@ from tests.builders import by_key, executed_plan, frame, records
 
 
 def test_latest_keeps_a_whole_row_and_thins_versions_before_the_shuffle(spark):
-    rows = [("a", 1, "old"), ("a", 2, None), ("a", 2, None), ("a", None, "unnumbered"), (None, 5, "x")]
-    result = latest(frame(spark, "key string, version int, value string", rows), ["key"], ["version"])
+    rows = [("a", 1, "old"), ("a", 2, None), ("a", 2, None), ("a", None, "odd"), (None, 5, "x")]
+    versions = frame(spark, "key string, version int, value string", rows)
+    result = latest(versions, ["key"], ["version"])
     assert by_key(result, "key", "version", "value") == {"a": (2, None), None: (5, "x")}
     before_shuffle = executed_plan(result).split("Exchange")[1]
     assert "WindowGroupLimit" in before_shuffle
@@ -86,14 +87,15 @@ def test_box_statistics_equal_those_of_a_full_sort(strained_spark):
     for key, values in groups.items():
         q1, median, q3 = np.percentile(values, [25, 50, 75])
         inside = [v for v in values if q1 - 1.5 * (q3 - q1) <= v <= q3 + 1.5 * (q3 - q1)]
-        expected = [len(values), q1, median, q3, min(inside), max(inside), len(values) - len(inside)]
+        outliers = len(values) - len(inside)
+        expected = [len(values), q1, median, q3, min(inside), max(inside), outliers]
         assert list(result[key].values()) == pytest.approx(expected)
 
 
 def test_correlations_use_the_rows_that_each_pair_shares(spark):
     rows = [(1.0, 2, 0.1), (2.0, 1, 0.1), (4.0, 7, 0.1), (9.0, None, 5.0), (None, 3, None)]
     result = correlations(frame(spark, "x double, y int, z double", rows), ["x", "y", "z"])
-    cells = {(row.column_a, row.column_b): (row.pair_count, row.correlation) for row in result.collect()}
+    cells = {row[:2]: (row.pair_count, row.correlation) for row in result.collect()}
     assert len(cells) == 9
     assert cells["x", "x"] == pytest.approx((4, 1))
     assert cells["x", "y"] == pytest.approx((3, np.corrcoef([1, 2, 4], [2, 1, 7])[0, 1]))

@@ -82,7 +82,8 @@ def test_ties_share_a_rank(session):
     rows = [(number, None, None if number < 5 else number * 7 % 150, 0) for number in range(400)]
     times = {row[0]: -1 if row[2] is None else row[2] for row in rows}
     expected = {key: 1 + sum(other < own for other in times.values()) for key, own in times.items()}
-    assert by_key(with_rank(frame(session, SCHEMA, rows), ["time"], "rank"), "id", "rank") == expected
+    ranked = with_rank(frame(session, SCHEMA, rows), ["time"], "rank")
+    assert by_key(ranked, "id", "rank") == expected
 
 
 @pytest.mark.parametrize("row_id", ["id", "if(id % 2 = 0, 0, id)"], ids=["ties", "copies"])

@@ -39,13 +39,15 @@ def test_the_keenest_employees_are_assigned_first(spark):
     report = workforce.workforce_report(table(spark, "work_shifts", roster), TODAY)
     assigned = report["schedule"].where("shift_assignment = 'Assigned'")
     assert by_key(assigned, "employee_id", "preference_score") == {9: 1, 3: 0.5}
-    assert by_key(report["staffing_needs"], "facility_id", "staff_needed") == {"F": 2, "unplanned": None}
+    needs = by_key(report["staffing_needs"], "facility_id", "staff_needed")
+    assert needs == {"F": 2, "unplanned": None}
 
 
 def test_overtime_likelihood_compares_exact_tenths(spark):
     shifts = {1: [0.1] * 6, 2: [0.1] * 10 + [0.5] * 4, 3: [0.1] * 5}
     rows = [(who, score, "Assigned") for who, scores in shifts.items() for score in scores]
-    schedule = frame(spark, "employee_id long, preference_score double, shift_assignment string", rows)
+    schema = "employee_id long, preference_score double, shift_assignment string"
+    schedule = frame(spark, schema, rows)
     risk = by_key(workforce.overtime_risk(schedule), "employee_id", "overtime_likelihood")
     assert risk == {1: "High", 2: "Medium", 3: "Low"}
 

@@ -16,7 +16,7 @@ def test_cleaning_keeps_the_last_version_whole_and_is_idempotent(spark):
         {"shipment_id": "A", "record_id": 1, "weight": 5.0, "revenue": 9.0, "shipment_date": at()},
         {"shipment_id": "A", "record_id": 2},
         {"shipment_id": "A", "record_id": 2},
-        {"shipment_id": "a", "record_id": 3, "weight": -1.0, "customer_id": "", "shipment_date": at()},
+        {"shipment_id": "a", "weight": -1.0, "customer_id": "", "shipment_date": at()},
     ]
     cleaned = prepare.clean_shipments(table(spark, "shipments", raw), EXPORT_TIME)
     columns = ("weight", "dimensions", "customer_id", "shipment_date", "is_dated", "revenue")
@@ -51,7 +51,8 @@ def test_punctuality_includes_the_promised_second_and_counts_undelivered_as_late
 
 
 def test_service_flags_match_parts_of_the_name_by_case(spark):
-    prepared = shipments(spark, *({"service_level": s} for s in ("Priority Express", "express", None)))
+    names = ("Priority Express", "express", None)
+    prepared = shipments(spark, *({"service_level": name} for name in names))
     assert by_key(prepared, "service_level", "is_express", "is_priority", "is_standard") == {
         "Priority Express": (1, 1, 0),
         "express": (0, 0, 0),

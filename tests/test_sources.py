@@ -65,7 +65,8 @@ def test_any_text_survives_csv(spark, tmp_path_factory, texts):
 
 def test_csv_cells_that_do_not_fit_become_null(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"weight,id,name\r\nheavy,1,x\r\n2.5,2,y\r\n")
-    loaded = read_csv(spark, str(tmp_path), StructType.fromDDL("id int, weight double, name string"))
+    schema = StructType.fromDDL("id int, weight double, name string")
+    loaded = read_csv(spark, str(tmp_path), schema)
     assert loaded.columns == ["id", "weight", "name"]
     assert by_key(loaded, "id", "weight", "name") == {1: (None, "x"), 2: (2.5, "y")}
 

@@ -52,13 +52,16 @@ def shuffled_feed():
         message(n, draw.randrange(0, 7_200, 30), draw.choice(delays), draw.choice(levels))
         for n in range(300)
     ]
-    feed += [(300, at(), None), (301, at(), "PING"), (302, at(), "{}"), (303, at(), feed[0][2][:-1])]
+    broken = [None, "PING", "{}", feed[0][2][:-1]]
+    feed += [(number, at(), payload) for number, payload in enumerate(broken, start=300)]
     return [feed[start::3] for start in range(3)]
 
 
 @pytest.fixture
 def services(spark):
-    schema = "level_id string, service_level string, baseline_on_time double, baseline_avg_delay double"
+    schema = (
+        "level_id string, service_level string, baseline_on_time double, baseline_avg_delay double"
+    )
     return frame(spark, schema, [("L1", "Express", 0.9, 0.25), ("L2", "Economy", None, None)])
 
 
@@ -88,13 +91,15 @@ def test_an_append_store_takes_new_columns_and_replays(spark, tmp_path):
     for _ in range(2):
         store.create(StructType.fromDDL("other long"))
         store.append(spark.range(1, 2).withColumn("note", F.lit("new")), 1)
-    assert records(store.read().orderBy("id")) == [{"id": 0, "note": None}, {"id": 1, "note": "new"}]
+    assert by_key(store.read(), "id", "note") == {0: None, 1: "new"}
+    assert store.read().columns == ["id", "note"]
 
 
 def test_an_unfinished_load_is_invisible(spark, tmp_path):
     store = AppendStore(spark, str(tmp_path))
     store.append(spark.range(2), 0)
-    unmarked = spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    marking = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    unmarked = spark.range(5).write.option(marking, False)
     unmarked.parquet(str(tmp_path / "load_1"))
     assert store.read().count() == 2
 
@@ -109,7 +114,8 @@ def test_snapshots_spare_readers_the_old_loads_and_change_no_row(spark, tmp_path
         [("b", 4, False)],
     ]
     for number in (0, 1, 2, 3, 3, 4):
-        store.upsert(frame(spark, "key string, value int, is_withdrawn boolean", loads[number]), number)
+        changes = frame(spark, "key string, value int, is_withdrawn boolean", loads[number])
+        store.upsert(changes, number)
     assert by_key(store.read(), "key", "value") == {"a": 1, "b": 4, None: 2}
     assert {file.split("/")[-2] for file in store.read().inputFiles()} == {"snapshot_3", "load_4"}
 
@@ -135,9 +141,11 @@ def test_sliding_periods_overlap(spark, services):
 
 def test_enrichment_survives_broken_payloads_and_restarts(spark, services, tmp_path):
     inbox, folder = Inbox(spark, tmp_path, "status_messages"), str(tmp_path / "out")
-    vehicles = frame(spark, "vehicle_id string, vehicle_type string", [("V1", "Van"), (None, "Ghost")])
+    fleet = [("V1", "Van"), (None, "Ghost")]
+    vehicles = frame(spark, "vehicle_id string, vehicle_type string", fleet)
     for arrival in shuffled_feed():
-        status.start_enrichment(inbox.receive(arrival), vehicles, services, folder).awaitTermination()
+        messages = inbox.receive(arrival)
+        status.start_enrichment(messages, vehicles, services, folder).awaitTermination()
     types = by_key(spark.read.parquet(f"{folder}/events"), "message_id", "vehicle_type")
     assert types == {**dict.fromkeys(range(300), "Van"), 302: None}
 
@@ -151,11 +159,12 @@ def test_late_events_count_in_their_period(spark, services, tmp_path):
     assert_same_rows(kpis.window_kpi_table(spark, folder).read(), at_once)
 
 
-def test_the_monitor_ends_with_the_backfilled_kpis(spark, services, tmp_path, crash_after_next_load):
+def test_the_monitor_ends_with_the_backfill(spark, services, tmp_path, crash_after_next_load):
     def events(messages):
         return status.status_events(messages, services).withColumn("vehicle_type", F.lit("Van"))
 
-    inbox, monitor = Inbox(spark, tmp_path, "status_messages"), LiveMonitor(spark, str(tmp_path / "out"))
+    inbox = Inbox(spark, tmp_path, "status_messages")
+    monitor = LiveMonitor(spark, str(tmp_path / "out"))
     for arrival, fragile in zip(shuffled_feed(), (None, monitor.dashboard, monitor.alerts)):
         stream = events(inbox.receive(arrival))
         if fragile:
@@ -166,7 +175,8 @@ def test_the_monitor_ends_with_the_backfilled_kpis(spark, services, tmp_path, cr
 
     backfill = kpis.with_trailing_kpis(events(spark.read.parquet(inbox.path)))
     expected = dashboard.dashboard_rows(backfill, status.EVENT_TIME, "message_id")
-    assert_same_rows(monitor.dashboard.read().select(*DASHBOARD_METRICS.names, "message_id"), expected)
+    stored = monitor.dashboard.read().select(*DASHBOARD_METRICS.names, "message_id")
+    assert_same_rows(stored, expected)
     alerts = dashboard.as_alerts(expected.where(dashboard.is_anomaly() == 1))
     assert_same_rows(monitor.alerts.read(), alerts)
 
@@ -192,7 +202,7 @@ def test_late_good_news_withdraws_an_alert(spark, services, tmp_path, capsys):
     assert by_key(monitor.alerts.changes(after=0), "message_id", "is_withdrawn") == {1: True}
 
 
-def test_a_late_scan_corrects_its_successor_and_reads_only_nearby_history(spark, tmp_path, monkeypatch):
+def test_a_late_scan_corrects_its_successor_from_nearby_history(spark, tmp_path, monkeypatch):
     inbox = Inbox(spark, tmp_path, "tracking_events")
     tracker = AnomalyTracker(spark, str(tmp_path / "out"), period_days=1)
 
@@ -232,7 +242,8 @@ def test_scans_in_any_order_end_with_the_batch_result(
     assert_same_rows(current, tracking.latest_status(scans).select(current.columns))
     no_moves = frame(strained_spark, "from_location string, to_location string, status string", [])
     at_once = tracking.anomalies(tracking.timeline(scans), no_moves)
-    assert_same_rows(flagged, at_once.where("is_delay OR is_status_regression").select(flagged.columns))
+    expected = at_once.where("is_delay OR is_status_regression").select(flagged.columns)
+    assert_same_rows(flagged, expected)
 
 
 def test_scoring_resumes_with_the_saved_model(spark, tiny_tables, tmp_path):
@@ -242,6 +253,7 @@ def test_scoring_resumes_with_the_saved_model(spark, tiny_tables, tmp_path):
     only_once = [model]
     inbox, versions = Inbox(spark, tmp_path, "shipments"), records(tables.raw("shipments"))
     for arrival in (versions[:300], versions[200:]):
-        scoring.start_scoring(inbox.receive(arrival), only_once.pop, EXPORT_TIME, folder).awaitTermination()
+        stream = inbox.receive(arrival)
+        scoring.start_scoring(stream, only_once.pop, EXPORT_TIME, folder).awaitTermination()
     at_once = scoring.score_records(model, tables.raw("shipments"), EXPORT_TIME)
     assert_same_rows(spark.read.parquet(f"{folder}/predictions"), at_once)
