@@ -71,7 +71,8 @@ def test_one_decimal_is_plain_text(spark):
 
 
 def test_json_object_accepts_exactly_one_complete_object(spark):
-    good = {'{"a": "x"}': "x", ' {"b": [1], "a": "\\u00e9"}\n': "é", "{}": None, '{"a":null}': None}
+    good = {'{"a": "x"}': "x", ' {"b": [1], "a": "\\u00e9"}\n': "é", "{}": None}
+    good['{"a": null}'] = None
     # The broken texts are made up for the test.
     bad = ['{"a": "x"', '{"a": "x"} tail', '{"a": "x"}{}', '[{"a": "x"}]', "{'a': 'x'}", "null", ""]
     decode = json_object("x", StructType().add("a", "string"))

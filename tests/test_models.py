@@ -195,11 +195,13 @@ def test_demand_forecast_follows_volume_and_weekends(result_of, spark, small_tab
     assert result.groupby("origin_region").size().to_dict() == dict.fromkeys(usual.index, 30)
     assert (result.shipment_day.min() - history.shipment_day.max()).days == 1
 
-    busiest = result[result.origin_region == usual.idxmax()]
-    forecast = busiest.forecasted_shipments
-    is_weekend = pd.to_datetime(busiest.shipment_day).dt.weekday > 4
-    assert usual.max() / 2 < forecast.mean() < usual.max() * 2
-    assert forecast[is_weekend].mean() < forecast[~is_weekend].mean()
+    # A region with a shipment every few days has no pattern to learn.
+    for region, volume in usual[usual >= min(5, usual.max())].items():
+        days = result[result.origin_region == region]
+        forecast = days.forecasted_shipments
+        is_weekend = pd.to_datetime(days.shipment_day).dt.weekday > 4
+        assert volume / 2 < forecast.mean() < volume * 2
+        assert forecast[is_weekend].mean() < forecast[~is_weekend].mean()
 
 
 @pytest.mark.parametrize(
