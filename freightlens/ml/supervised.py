@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from freightlens.ml import SEED
 from freightlens.ml.encoding import Features, fit_mean_label_encoder, fit_one_hot_encoder
-from freightlens.workspace import cached, checkpoint
+from freightlens.workspace import cached, checkpoint, matching_paths
 
 log = logging.getLogger(__name__)
 
@@ -86,15 +86,15 @@ class Model:
         schema = "importance_rank int, feature string, importance double"
         return spark.createDataFrame(pa.table(columns), schema)
 
-    def save(self, path: str) -> None:
-        """Store the model as an MLlib pipeline, in place of an earlier one at that path."""
+    def save(self, folder: str) -> None:
+        """Store the model in ``folder`` as its next version, an MLlib pipeline."""
         stages = [] if self.predictor is None else [self.encoder, self.predictor]
-        PipelineModel(stages).write().overwrite().save(path)
+        PipelineModel(stages).save(f"{folder}/version_{_last_version(folder) + 1}")
 
     @classmethod
-    def load(cls, path: str) -> "Model":
-        """Read a model that ``save`` stored."""
-        return cls(*PipelineModel.load(path).stages)
+    def load(cls, folder: str) -> "Model":
+        """Read the version that was saved last."""
+        return cls(*PipelineModel.load(f"{folder}/version_{_last_version(folder)}").stages)
 
 
 def train(learner: Estimator, rows: DataFrame, features: Features, label: str) -> Model:
@@ -141,3 +141,8 @@ def _task_count(learner: Estimator, examples: DataFrame, concurrent_fits: int) -
     if learner.hasParam("numTrees"):
         worthwhile = max(worthwhile, cores // concurrent_fits)
     return max(worthwhile, math.ceil(count / _MAX_EXAMPLES_PER_TASK))
+
+
+def _last_version(folder: str) -> int:
+    versions = matching_paths(SparkSession.active(), f"{folder}/version_*")
+    return max((int(path.rpartition("_")[2]) for path in versions), default=0)

@@ -144,4 +144,6 @@ def _with_slice(rows: DataFrame, cuts: DataFrame, sort_columns: Sequence[str]) -
         further = passed + 2**power
         is_before = F.get(sorted_cuts, further - 1) < place
         rows = rows.withColumn(_SLICE, F.when(is_before, further).otherwise(passed))
-    return rows
+    # The optimizer would inline the steps into any join key or filter on the slice, which triples
+    # that expression with every step. It does not look through a generator.
+    return rows.withColumn(_SLICE, F.explode(F.array(passed)))

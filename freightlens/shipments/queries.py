@@ -130,9 +130,9 @@ def prepared_shipments_job(
 def shipments_json_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the last version of each shipment as JSON lines and return the written records."""
+    """Export each shipment's last version as JSON lines in a new folder; return the records."""
     versions = Tables(spark, data_dir).raw("shipments")
     records = prepare.last_versions(versions).select(*EXPORTED_FIELDS)
-    path = f"{output_dir or new_folder(spark, 'export')}/shipment_records"
-    write_json(records, path, mode="overwrite")
+    path = output_dir or new_folder(spark, "export")
+    write_json(records, path)
     return read_json_records(spark, path, records.schema)

@@ -24,7 +24,7 @@ _WINDOWS_PER_PERIOD = 6
 class LiveMonitor:
     """Keeps the ``dashboard`` and ``alerts`` tables in a folder current.
 
-    With ``echo`` the changes to the alerts are also shown on the console, untruncated.
+    With ``echo`` the first changes to the alerts of each batch are shown in full on the console.
     """
 
     def __init__(

@@ -10,6 +10,7 @@ from freightlens.functions.time import SECONDS_PER_DAY
 from freightlens.sources.schemas import SCAN_ANOMALIES, SHIPMENT_STATUSES
 from freightlens.sources.streams import state_on_disk, write_batches
 from freightlens.streaming.stores import LOAD_ID, PERIOD, WITHDRAWN, History, KeyedStore, periods_of
+from freightlens.workspace import Scratchpad
 
 
 class StatusTracker:
@@ -49,8 +50,8 @@ class AnomalyTracker:
         self._history = History(
             spark, f"{folder}/scans", "event_timestamp", period_days * SECONDS_PER_DAY
         )
-        self._spark = spark
-        self._folder = folder
+        self._checkpoint = f"{folder}/checkpoint"
+        self._scratch = Scratchpad(spark)
 
     def start(self, scans: DataFrame, every: str | None = None) -> StreamingQuery:
         """Create the table if it is absent and follow a stream of scans."""
@@ -59,35 +60,27 @@ class AnomalyTracker:
         index = arrivals.groupBy("shipment_id").agg(F.collect_set(PERIOD).alias("periods"))
         # Each batch brings its scans together with the updated index rows of their shipments.
         both = arrivals.unionByName(index, allowMissingColumns=True)
-        with state_on_disk(self._spark):
+        with state_on_disk(scans.sparkSession):
             return write_batches(
-                both, self._process, f"{self._folder}/checkpoint", output_mode="update", every=every
+                both, self._process, self._checkpoint, output_mode="update", every=every
             )
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        received = self._set_down(batch, "received")
+        # Spark turns adaptive execution off in the session of a stateful stream. Scratch tables are
+        # read back in the caller's session, where skewed joins are split again.
+        received = self._scratch.put("received", batch)
         arrivals = received.where(F.isnull("periods")).drop("periods")
         index = received.where(F.isnotnull("periods")).select("shipment_id", "periods")
-        wanted = self._set_down(_neighbourhoods(arrivals, index), "wanted")
+        wanted = self._scratch.put("wanted", _neighbourhoods(arrivals, index))
         periods = periods_of(wanted)
         if not periods:
             return
 
         self._history.append(arrivals, batch_id)
         nearby = self._history.read(periods).join(wanted, ["shipment_id", PERIOD], "left_semi")
-        verdicts = _verdicts(self._set_down(nearby, "nearby"), batch_id)
+        verdicts = _verdicts(self._scratch.put("nearby", nearby), batch_id)
         self.anomalies.revise(verdicts, batch_id, among=self._history.during(periods))
 
-    def _set_down(self, rows: DataFrame, name: str) -> DataFrame:
-        """Compute a step once, in place of the same step of the batch before.
-
-        It is read back in the caller's session, because Spark turns adaptive execution, and with
-        it the splitting of skewed joins, off in the session of a stateful stream.
-        """
-        path = f"{self._folder}/last_batch/{name}"
-        rows.write.parquet(path, mode="overwrite")
-        return self._spark.read.schema(rows.schema).parquet(path)
-
 
 def _neighbourhoods(arrivals: DataFrame, index: DataFrame) -> DataFrame:
     """Per shipment, the periods of its new scans and its nearest filled period on either side."""

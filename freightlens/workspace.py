@@ -32,18 +32,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/freightlens/{label}-{uuid.uuid4().hex}"
 
 
+class Scratchpad:
+    """Scratch tables in a folder of their own, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def put(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` into a table and read it. Using a name again reuses its room."""
+        table = f"{self._folder}/{name}"
+        rows.write.parquet(table, mode="overwrite")
+        file_system, path = _locate(self._spark, self._folder)
+        file_system.deleteOnExit(path)
+        return self._spark.read.schema(rows.schema).parquet(table)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, which is removed when the application ends.
+    """Compute ``rows`` once into a scratch table.
 
     Later steps read the table instead of repeating the work, see the same values on every retry,
     and are planned with its measured size rather than an estimate.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Scratchpad(rows.sparkSession).put("rows", rows)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ def test_a_model_predicts_held_out_rows_and_survives_storage(spark, planted, tmp
     assert -20 < guesses[1] < 40
     assert guesses[2] is None
 
-    model.save(str(tmp_path / "model"))
+    for version in (Model(), model):
+        version.save(str(tmp_path / "model"))
     loaded = Model.load(str(tmp_path / "model"))
     assert_same_rows(loaded.score(planted, "guess"), model.score(planted, "guess"))
 

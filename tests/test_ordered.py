@@ -96,3 +96,12 @@ def test_no_task_gets_a_whole_hot_group(spark, row_id):
     per_task = by_key(result.groupBy(F.spark_partition_id().alias("task")).count(), "task", "count")
     assert sum(per_task.values()) == rows.distinct().count()
     assert max(per_task.values()) < 0.3 * sum(per_task.values())
+
+
+def test_as_many_slices_as_a_large_cluster_takes_can_be_planned(spark):
+    session = spark.newSession()
+    session.conf.set(SLICE_ROWS_SETTING, "2")
+    session.conf.set("spark.sql.shuffle.partitions", "2000")
+    rows = session.range(40_000).withColumn("key", F.expr("id % 2"))
+    positions = with_position(rows, ["key"], ["id"], "place")
+    assert positions.where("place = id div 2").count() == 40_000

@@ -257,3 +257,4 @@ def test_scoring_resumes_with_the_saved_model(spark, tiny_tables, tmp_path):
         scoring.start_scoring(stream, only_once.pop, EXPORT_TIME, folder).awaitTermination()
     at_once = scoring.score_records(model, tables.raw("shipments"), EXPORT_TIME)
     assert_same_rows(spark.read.parquet(f"{folder}/predictions"), at_once)
+    assert "RocksDB" in (tmp_path / "out/checkpoint/offsets/0").read_text()
