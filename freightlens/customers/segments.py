@@ -52,7 +52,7 @@ def segment_profiles(customers: DataFrame) -> DataFrame:
 
 def segmentation_report(shipments: DataFrame, segments: int = SEGMENTS) -> Report:
     """Each customer's segment by k-means on the z-scores, the profiles and the silhouette."""
-    metrics = customer_metrics(shipments)
+    metrics = materialize(customer_metrics(shipments))
     clustering = cluster(metrics, [f"z_{name}" for name in MEASURES], segments)
     customers = clustering.assign(metrics, "cluster")
     profiles = materialize(segment_profiles(customers))

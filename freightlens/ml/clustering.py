@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.rules import all_present
 from freightlens.ml import SEED
+from freightlens.workspace import checkpoint
 
 _MAX_ITERATIONS = 100
 
@@ -57,7 +58,7 @@ def cluster(rows: DataFrame, columns: Sequence[str], count: int) -> Clustering:
         # MLlib cannot fit a single centre.
         return Clustering(columns, [] if None in lowest else [lowest])
 
-    vectors = _with_vector(points, columns)
+    vectors = checkpoint(_with_vector(points, columns).select("features"))
     for steps in _SEEDING_STEPS:
         model = KMeans(k=count, seed=SEED, initSteps=steps, maxIter=_MAX_ITERATIONS).fit(vectors)
         centres = _filled_centres(model)

@@ -79,15 +79,14 @@ def hub_savings(shipments: DataFrame, hubs: DataFrame) -> DataFrame:
     """The miles and dollars that each shipment saves by way of its nearest hub, often negative."""
     origin, destination = Point.named("origin"), Point.named("destination")
     trips = shipments.select("shipment_id", "distance_miles", *origin, *destination)
-    by_hub = F.col("distance_to_hub") + great_circle_miles(Point.named("hub"), destination)
-    saved = F.col("distance_miles") - by_hub
-    return with_nearest_hub(trips, hubs).select(
-        "shipment_id",
-        "hub_id",
-        "distance_to_hub",
-        by_hub.alias("hub_distance"),
-        saved.alias("distance_savings"),
-        (saved * STANDARD_RATES.per_mile).alias("cost_savings"),
+    onward = great_circle_miles(Point.named("hub"), destination)
+    by_hub = (F.col("distance_to_hub") + onward).alias("hub_distance")
+    return (
+        with_nearest_hub(trips, hubs)
+        .select("shipment_id", "hub_id", "distance_to_hub", by_hub, "distance_miles")
+        .withColumn("distance_savings", F.col("distance_miles") - F.col("hub_distance"))
+        .withColumn("cost_savings", F.col("distance_savings") * STANDARD_RATES.per_mile)
+        .drop("distance_miles")
     )
 
 
@@ -101,7 +100,7 @@ def hub_recommendations(
         F.sum("cost_savings").alias("total_cost_savings"),
     )
     return (
-        hubs.join(totals, "hub_id", "left")
+        hubs.join(materialize(totals), "hub_id", "left")
         .fillna(0, totals.drop("hub_id").columns)
         .withColumn("recommended", F.col("total_cost_savings") >= min_savings)
     )

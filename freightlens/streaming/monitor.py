@@ -15,7 +15,7 @@ from freightlens.sources.streams import write_batches
 from freightlens.streaming.dashboard import as_alerts, dashboard_rows, is_anomaly
 from freightlens.streaming.kpis import WINDOW_SECONDS, with_trailing_kpis
 from freightlens.streaming.status import EVENT_TIME
-from freightlens.streaming.stores import LOAD_ID, PERIOD, WITHDRAWN, History, KeyedStore, periods_of
+from freightlens.streaming.stores import LOAD_ID, WITHDRAWN, History, KeyedStore, periods_of
 from freightlens.workspace import cached
 
 _WINDOWS_PER_PERIOD = 6

@@ -34,7 +34,7 @@ class AppendStore:
 
     def create(self, schema: StructType) -> None:
         """Start the table with these columns and no rows, unless it exists."""
-        if not any(self._newest_first("load")):
+        if not self._complete("load"):
             no_rows = self.spark.range(0, numPartitions=1)
             columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             self.append(no_rows.select(*columns), _EMPTY_LOAD)
@@ -47,22 +47,22 @@ class AppendStore:
 
     def read(self) -> DataFrame:
         """All rows. A column that only later loads have is null in the earlier ones."""
-        return self._merge(self._loads()).drop(LOAD_ID)
+        return self._merge(self._complete("load").values()).drop(LOAD_ID)
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> str:
         folder = f"{self.path}/{kind}_{number}"
         rows.write.options(**_MARK_COMPLETE).parquet(folder, mode="overwrite")
         return folder
 
-    def _newest_first(self, kind: str) -> Iterator[tuple[int, str]]:
-        """Number and folder of the complete loads or snapshots. Only those taken are inspected."""
+    def _complete(self, kind: str, since: int = _EMPTY_LOAD) -> dict[int, str]:
+        """By number, the folders of the loads or snapshots that were written to the end."""
         folders = matching_paths(self.spark, f"{self.path}/{kind}_*")
-        numbered = sorted(((int(f.rpartition("_")[2]), f) for f in folders), reverse=True)
-        return (item for item in numbered if matching_paths(self.spark, f"{item[1]}/_SUCCESS"))
-
-    def _loads(self, after: float = -math.inf, up_to: float = math.inf) -> list[str]:
-        later = takewhile(lambda load: load[0] > after, self._newest_first("load"))
-        return [folder for number, folder in later if number <= up_to]
+        numbered = {int(folder.rpartition("_")[2]): folder for folder in folders}
+        return {
+            number: folder
+            for number, folder in numbered.items()
+            if number >= since and matching_paths(self.spark, f"{folder}/_SUCCESS")
+        }
 
     def _merge(self, folders: Collection[str]) -> DataFrame:
         return self.spark.read.parquet(*folders, mergeSchema=True)
@@ -84,8 +84,9 @@ class KeyedStore(AppendStore):
     def upsert(self, rows: DataFrame, load_id: int) -> DataFrame:
         """Apply a load of changes and return it as stored."""
         stored = self.append(rows, load_id)
-        if (load_id + 1) % self.loads_per_snapshot == 0:
-            self._write(self._merged_up_to(load_id), "snapshot", load_id)
+        parts = self._parts()
+        if len(parts) > self.loads_per_snapshot:
+            self._write(self._resolve(parts), "snapshot", load_id)
         return stored
 
     def revise(self, verdicts: DataFrame, load_id: int, among: Column) -> DataFrame:
@@ -94,7 +95,7 @@ class KeyedStore(AppendStore):
         A withdrawal is only recorded for a key that the table holds. ``among`` is a condition on
         the keys that all verdicts meet; it spares reading the rest of the table.
         """
-        held = self._merged_up_to(load_id - 1).where(among)
+        held = self._resolve(self._parts(before=load_id)).where(among)
         marked = held.select(*self.keys, F.lit(True).alias("_is_held"))
         compared = verdicts.join(marked, list(self.keys), "left")
         changes = compared.where(f"_is_held OR NOT {WITHDRAWN}").select(*verdicts.columns)
@@ -102,18 +103,23 @@ class KeyedStore(AppendStore):
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._merged_up_to(math.inf).drop(LOAD_ID, WITHDRAWN)
+        return self._resolve(self._parts()).drop(LOAD_ID, WITHDRAWN)
 
     def changes(self, after: int = _EMPTY_LOAD) -> DataFrame:
         """The inserts, updates and withdrawals since a load, each with its ``load_id``."""
-        return self._merge(self._loads(after - 1)).where(F.col(LOAD_ID) > after)
-
-    def _merged_up_to(self, last: float) -> DataFrame:
-        """Merge the newest earlier snapshot with the loads that follow it."""
-        earlier = (snapshot for snapshot in self._newest_first("snapshot") if snapshot[0] < last)
-        base, *snapshot = next(earlier, [-math.inf])
-        folders = [*snapshot, *self._loads(after=base, up_to=last)]
-        rows = latest(self._merge(folders), self.keys, self.order)
+        loads = self._complete("load", since=after)
+        return self._merge(loads.values()).where(F.col(LOAD_ID) > after)
+
+    def _parts(self, before: float = math.inf) -> list[str]:
+        """The folders that made up the table before a load: a snapshot and the loads since."""
+        snapshots = self._complete("snapshot")
+        base = max((number for number in snapshots if number < before), default=None)
+        loads = self._complete("load", since=_EMPTY_LOAD if base is None else base + 1)
+        later = [folder for number, folder in loads.items() if number < before]
+        return later if base is None else [snapshots[base], *later]
+
+    def _resolve(self, parts: list[str]) -> DataFrame:
+        rows = latest(self._merge(parts), self.keys, self.order)
         if WITHDRAWN in rows.columns:
             rows = rows.where(f"{WITHDRAWN} IS NOT TRUE")
         return rows

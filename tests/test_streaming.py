@@ -113,6 +113,7 @@ def test_snapshots_spare_readers_the_old_loads_and_change_no_row(spark, tmp_path
         [("c", 3, True)],
         [("b", 4, False)],
     ]
+    store.create(StructType.fromDDL("key string, value int"))
     for number in (0, 1, 2, 3, 3, 4):
         changes = frame(spark, "key string, value int, is_withdrawn boolean", loads[number])
         store.upsert(changes, number)
