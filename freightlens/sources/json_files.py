@@ -19,6 +19,11 @@ class JsonLoad(NamedTuple):
     records: DataFrame
     broken: DataFrame
 
+    def quarantine(self, path: str) -> DataFrame:
+        """Set the broken texts aside in a new Parquet folder, and return the good records."""
+        self.broken.write.parquet(path)
+        return self.records
+
 
 def read_json(
     spark: SparkSession,

@@ -110,8 +110,9 @@ def test_json_documents_may_span_lines(spark, tmp_path):
     (tmp_path / "array.json").write_text(json.dumps([{"id": 2}, {"id": 3}], indent=2))
     (tmp_path / "cut.json").write_text('{\n"id": 4')
     load = read_json(spark, str(tmp_path), multi_line=True)
-    assert [row["id"] for row in in_order(load.records)] == [1, 2, 3]
-    assert load.broken.count() == 1
+    good = load.quarantine(str(tmp_path / "broken"))
+    assert [row["id"] for row in in_order(good)] == [1, 2, 3]
+    assert records(spark.read.parquet(str(tmp_path / "broken"))) == [{"text": '{\n"id": 4'}]
 
 
 def test_json_export_round_trip_leaves_out_nulls(strained_spark, tmp_path):
