@@ -17,6 +17,7 @@ from freightlens.operators.joins import attach
 from freightlens.operators.ordered import with_previous
 from freightlens.operators.statistics import approximate_quantiles
 from freightlens.operators.versions import latest
+from freightlens.sources.reports import Report
 
 SCAN_COLUMNS = ("event_id", "shipment_id", "event_timestamp", "status", "location_id")
 SCAN_ORDER = ("event_timestamp", "event_id")
@@ -165,3 +166,12 @@ def customer_updates(events: DataFrame, shipments: DataFrame) -> DataFrame:
             message.alias("customer_message"),
         )
     )
+
+
+def tracking_report(events: DataFrame, allowed_moves: DataFrame, shipments: DataFrame) -> Report:
+    """The anomalous scans, the shipments that are under way and the messages for customers."""
+    return {
+        "anomalies": anomalies(timeline(events), allowed_moves),
+        "active_shipments": active_shipments(events),
+        "customer_updates": customer_updates(events, shipments),
+    }

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from freightlens.ml.encoding import Features
 from freightlens.ml.supervised import linear_regression, train
 from freightlens.operators.versions import latest
+from freightlens.sources.reports import Report
 from freightlens.workspace import materialize
 
 STOCK = ("product_id", "warehouse_id")
@@ -64,3 +65,12 @@ def replenishment_orders(predictions: DataFrame, lead_time_days: int = LEAD_TIME
         safety_stock.alias("safety_stock"),
         (safety_stock - F.col("current_quantity")).alias("order_quantity"),
     ).where("order_quantity > 0")
+
+
+def inventory_report(entries: DataFrame) -> Report:
+    """The usage statistics and the replenishment orders."""
+    counts = daily_counts(entries)
+    return {
+        "usage": usage_statistics(counts),
+        "orders": replenishment_orders(predicted_usage(counts)),
+    }

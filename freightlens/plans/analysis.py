@@ -6,7 +6,7 @@ job that failed is simply run again.
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -14,20 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.concurrency import map_concurrently
-from freightlens.customers.segments import segmentation_report
-from freightlens.delivery.performance import performance_report
-from freightlens.delivery.transit import prediction_report
-from freightlens.finance.cost import cost_report
-from freightlens.finance.revenue import revenue_report
-from freightlens.fleet.compliance import violation_counts
-from freightlens.fleet.drivers import driver_report
-from freightlens.fleet.fuel import fuel_report
-from freightlens.fleet.maintenance import maintenance_report
-from freightlens.network.routes import route_report
 from freightlens.operators.sections import section
-from freightlens.planning.demand import demand_forecast
 from freightlens.plans.config import JobConfig
-from freightlens.risk.assessment import risk_report
+from freightlens.plans.reports import REPORTS
 from freightlens.shipments.prepare import prepare_shipments, store_prepared
 from freightlens.shipments.quality import quality_report
 from freightlens.sources.csv_files import read_csv
@@ -38,33 +27,6 @@ from freightlens.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-
-def _compliance_report(shipments: DataFrame, tables: Tables) -> Report:
-    counts = violation_counts(
-        trips=tables.raw("trips"),
-        shipments=shipments,
-        hazmat_rules=tables.rules("hazmat"),
-        trade_rules=tables.rules("trade"),
-    )
-    return {"violations": counts}
-
-
-# How each report follows from the prepared shipments and the other tables.
-REPORTS: dict[str, Callable[[DataFrame, Tables], Report]] = {
-    "performance": lambda shipments, _: performance_report(shipments),
-    "routes": lambda shipments, _: route_report(shipments),
-    "transit": lambda shipments, _: prediction_report(shipments),
-    "cost": lambda shipments, _: cost_report(shipments),
-    "segments": lambda shipments, _: segmentation_report(shipments),
-    "revenue": lambda shipments, _: revenue_report(shipments),
-    "demand": lambda shipments, _: {"forecast": demand_forecast(shipments)},
-    "risk": lambda shipments, tables: risk_report(shipments, tables.raw("incidents")),
-    "compliance": _compliance_report,
-    "maintenance": lambda _, tables: maintenance_report(tables.raw("trips"), tables.today),
-    "drivers": lambda _, tables: driver_report(tables.trips()),
-    "fuel": lambda _, tables: fuel_report(tables.trips()),
-}
-
 # Reports that train a model take longest, so they start first.
 BATCH_REPORTS = ("transit", "routes", "segments", "maintenance", "performance", "cost")
 FULL_REPORTS = (
@@ -91,7 +53,7 @@ class Analysis(NamedTuple):
 
 
 def analyze(spark: SparkSession, config: JobConfig, reports: Sequence[str]) -> Analysis:
-    """Check and prepare the shipments, then publish the named reports side by side.
+    """Check and prepare the shipments, then publish these and any extra reports side by side.
 
     Quality findings are published and stop nothing. A failing stage is logged and raised.
     """
@@ -111,7 +73,8 @@ def analyze(spark: SparkSession, config: JobConfig, reports: Sequence[str]) -> A
         with _stage(name):
             return publish(REPORTS[name](prepared, tables), f"{config.output_dir}/{name}")
 
-    delivered = dict(zip(reports, map_concurrently(spark, deliver, reports), strict=True))
+    names = list(dict.fromkeys([*reports, *config.extra_reports]))
+    delivered = dict(zip(names, map_concurrently(spark, deliver, names), strict=True))
     return Analysis(raw, prepared, {"quality": quality, **delivered})
 
 

@@ -1,11 +1,12 @@
 """What a job reads and where it writes."""
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from pathlib import Path
 
+from freightlens.plans.reports import REPORTS
 from freightlens.shipments.quality import SHIPMENT_CHECKS, QualityChecks
 from freightlens.tables import EXPORT_TIME
 
@@ -27,18 +28,25 @@ class StreamSettings:
 
 @dataclass(frozen=True)
 class JobConfig:
-    """The settings of a run. The analysis modes need ``shipments_csv``, a folder of CSV files."""
+    """The settings of a run.
+
+    The analysis modes need ``shipments_csv``, a folder of CSV files. Besides their own reports
+    they publish those named in ``extra_reports``.
+    """
 
     tables_dir: str
     output_dir: str
     shipments_csv: str | None = None
     as_of: datetime = EXPORT_TIME
+    extra_reports: Sequence[str] = ()
     quality: QualityChecks = SHIPMENT_CHECKS
     stream: StreamSettings = field(default_factory=StreamSettings)
 
     def __post_init__(self) -> None:
         if not isinstance(self.as_of, datetime) or self.as_of.tzinfo is None:
             raise ValueError("as_of must be a time with a zone, like 2025-03-03T00:00:00Z")
+        if unknown := [name for name in self.extra_reports if name not in REPORTS]:
+            raise ValueError(f"Unknown reports {unknown}; choose from {', '.join(REPORTS)}")
 
     @classmethod
     def from_toml(cls, path: str | Path) -> "JobConfig":

@@ -7,6 +7,7 @@ from freightlens.functions.rules import indicator
 from freightlens.functions.text import one_decimal
 from freightlens.operators.joins import attach
 from freightlens.sources.schemas import DASHBOARD_METRICS
+from freightlens.streaming.kpis import window_kpis
 from freightlens.streaming.status import EVENT_TIME
 
 BASELINES = ("baseline_on_time", "baseline_avg_delay")
@@ -16,11 +17,6 @@ ON_TIME_TOLERANCE = 0.1
 DELAY_TOLERANCE_HOURS = 0.5
 
 
-def with_baselines(kpis: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Add the baselines from a table with one row per service level."""
-    return attach(kpis, baselines.select("service_level", *BASELINES), ["service_level"])
-
-
 def is_anomaly() -> Column:
     """1 where a KPI is too far behind its baseline, else 0. Without a baseline nothing is."""
     unpunctual = F.col("on_time_percentage") < F.col("baseline_on_time") - ON_TIME_TOLERANCE
@@ -34,6 +30,12 @@ def dashboard_rows(metrics: DataFrame, time: str, *extra: Column | str) -> DataF
     return metrics.withColumnRenamed(time, "timestamp").select(*layout, *extra)
 
 
+def period_rows(events: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Dashboard rows for the end of each period, with baselines given per service level."""
+    by_service = baselines.select("service_level", *BASELINES)
+    return dashboard_rows(attach(window_kpis(events), by_service, ["service_level"]), "window_end")
+
+
 def alert_message() -> Column:
     """The text of an alert; null if one of its figures is."""
     return F.concat(

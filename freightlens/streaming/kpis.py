@@ -40,7 +40,7 @@ def with_trailing_kpis(
     """Give each stored event the KPIs of its service from ``seconds`` before it up to itself.
 
     Events are totalled per service and second, and the frame slides over those totals. Its work
-    therefore depends on the time span and not on the traffic, of which one service has half.
+    therefore depends on the time span and not on the traffic, however busy one service is.
     ``also_max`` names columns whose highest value in the window is added as ``max_<column>``.
     """
     timed = events.withColumn("second", F.unix_seconds(EVENT_TIME))
@@ -99,11 +99,12 @@ def _totals() -> dict[str, Column]:
 
 
 def _kpis() -> list[Column]:
-    total, delayed = F.col("total_shipments"), F.col("delayed_count")
-    mean_seconds = F.try_divide("delay_seconds", "known_delays")
-    return _named(
-        dict(zip(KPIS, (total, delayed, 1 - delayed / total, mean_seconds / SECONDS_PER_HOUR)))
-    )
+    return [
+        F.col("total_shipments"),
+        F.col("delayed_count"),
+        (1 - F.col("delayed_count") / F.col("total_shipments")).alias("on_time_percentage"),
+        (F.try_divide("delay_seconds", "known_delays") / SECONDS_PER_HOUR).alias("avg_delay"),
+    ]
 
 
 def _named(columns: dict[str, Column]) -> list[Column]:

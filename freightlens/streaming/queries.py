@@ -44,7 +44,7 @@ def transit_scoring_stream(
         tables.as_of,
         folder,
     ).awaitTermination()
-    return spark.read.parquet(f"{folder}/predictions")
+    return scoring.prediction_table(spark, folder).read()
 
 
 def trailing_kpis_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,21 +3,27 @@
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freightlens.delivery.transit import PREDICTION, predict_transit_times
 from freightlens.ml.supervised import Model
 from freightlens.shipments.prepare import calendar_columns, fill_missing, place_columns
-from freightlens.sources.streams import state_on_disk, write_stream
+from freightlens.sources.streams import state_on_disk, write_batches
+from freightlens.streaming.stores import AppendStore
 from freightlens.workspace import matching_paths
 
 
 def score_records(model: Model, records: DataFrame, as_of: datetime) -> DataFrame:
-    """Score each version of a shipment once, from its own row, in a stream or a batch."""
+    """Score each version of a shipment from its own row, in a stream or a batch."""
     described = fill_missing(records, as_of).withColumns(place_columns() | calendar_columns())
-    scored = predict_transit_times(model, described).select("record_id", "shipment_id", PREDICTION)
-    return scored.dropDuplicates(["record_id"])
+    return predict_transit_times(model, described).select("record_id", "shipment_id", PREDICTION)
+
+
+def prediction_table(spark: SparkSession, folder: str) -> AppendStore:
+    """The table that ``start_scoring`` appends to in ``folder``."""
+    return AppendStore(spark, f"{folder}/predictions")
 
 
 def start_scoring(
@@ -27,18 +33,36 @@ def start_scoring(
     folder: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the scored records to ``<folder>/predictions``, exactly once.
+    """Append the prediction for each record once, however often and however late it comes.
 
     The first start trains the model and saves it beside the checkpoint. Later starts load it, so
     that all predictions in the folder come from the same model.
     """
     spark = records.sparkSession
-    checkpoint, model_path = f"{folder}/checkpoint", f"{folder}/model"
+    checkpoint, model_folder = f"{folder}/checkpoint", f"{folder}/model"
     if matching_paths(spark, checkpoint):
-        model = Model.load(model_path)
+        model = Model.load(model_folder)
     else:
         model = train_model()
-        model.save(model_path)
-    scored, target = score_records(model, records, as_of), f"{folder}/predictions"
+        model.save(model_folder)
+
+    scored = _first_arrivals(score_records(model, records, as_of))
+    table = prediction_table(spark, folder)
+    table.create(scored.schema)
     with state_on_disk(spark):
-        return write_stream(scored, "parquet", checkpoint, every=every, path=target)
+        return write_batches(scored, table.append, checkpoint, output_mode="update", every=every)
+
+
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """In update mode, each distinct row in the batch that brings it first.
+
+    On a stream, ``dropDuplicates`` sends all copies of a row to one task. An aggregation thins them
+    out before the shuffle. ``current_timestamp`` is the time of the batch, also on a replay.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
+        .where("is_first")
+        .drop("is_first")
+    )

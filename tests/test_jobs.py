@@ -11,6 +11,7 @@ from freightlens.plans import analysis
 from freightlens.plans.config import JobConfig, StreamSettings
 from freightlens.plans.main import run
 from freightlens.plans.queries import live_monitoring_job
+from freightlens.plans.reports import REPORTS
 from freightlens.sources.csv_files import write_csv
 from freightlens.tables import Tables
 from tests.sql_comparison import assert_same_rows
@@ -48,9 +49,9 @@ def test_a_failing_stage_fails_the_batch_job_and_a_rerun_completes_it(spark, con
 
 
 def test_the_full_job_publishes_what_the_single_reports_give(spark, config):
-    summary = run(spark, "full", config).first()
+    summary = run(spark, "full", replace(config, extra_reports=list(REPORTS))).first()
     published = {path.name for path in Path(config.output_dir).iterdir()}
-    assert published == {*analysis.FULL_REPORTS, "quality", "prepared_shipments", "summary"}
+    assert published == {*REPORTS, "quality", "prepared_shipments", "summary"}
     violations = compliance_report(spark, config.tables_dir)
     assert_same_rows(written(spark, config, "compliance/violations"), violations)
     revenue = revenue_report(spark, config.tables_dir)
@@ -80,6 +81,8 @@ def test_the_example_settings_load():
 def test_bad_settings_are_refused(spark):
     with pytest.raises(ValueError, match="with a zone"):
         JobConfig("in", "out", as_of=datetime(2025, 3, 3))
+    with pytest.raises(ValueError, match="Unknown reports"):
+        JobConfig("in", "out", extra_reports=["prices"])
     with pytest.raises(ValueError, match="Unknown mode"):
         run(spark, "api", JobConfig("in", "out"))
     with pytest.raises(ValueError, match="shipments_csv"):

@@ -253,9 +253,9 @@ def test_scoring_resumes_with_the_saved_model(spark, tiny_tables, tmp_path):
     model = train(random_forest(5), delivered, transit.FEATURES, transit.LABEL)
     only_once = [model]
     inbox, versions = Inbox(spark, tmp_path, "shipments"), records(tables.raw("shipments"))
-    for arrival in (versions[:300], versions[200:]):
+    for arrival in (versions[:300] + versions[:1] * 200, versions[200:], versions[:5]):
         stream = inbox.receive(arrival)
         scoring.start_scoring(stream, only_once.pop, EXPORT_TIME, folder).awaitTermination()
     at_once = scoring.score_records(model, tables.raw("shipments"), EXPORT_TIME)
-    assert_same_rows(spark.read.parquet(f"{folder}/predictions"), at_once)
+    assert_same_rows(scoring.prediction_table(spark, folder).read(), at_once.distinct())
     assert "RocksDB" in (tmp_path / "out/checkpoint/offsets/0").read_text()
