@@ -1,4 +1,8 @@
-"""Turning named columns into MLlib feature vectors."""
+"""Turning named columns into MLlib feature vectors.
+
+Categories are known by their hash. That covers null and empty text, and keeps arbitrary text out of
+a stored model.
+"""
 
 from collections import defaultdict
 from dataclasses import dataclass
@@ -47,32 +51,34 @@ class Features:
 
 
 def fit_one_hot_encoder(examples: DataFrame, features: Features) -> PipelineModel:
-    """The encoding for linear models: one indicator per category, and one for null or unseen."""
-    indexes = [f"{name}__index" for name in features.categorical]
-    stages = [
-        StringIndexer(inputCols=features.categorical, outputCols=indexes, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indexes, outputCols=_codes(features), dropLast=False),
-    ]
-    return Pipeline(stages=[*(stages if indexes else ()), _assembler(features)]).fit(examples)
+    """The encoding for linear models: one indicator per category, and one for unseen ones."""
+    stages = []
+    if features.categorical:
+        hashes = {f"{name}__hash": f"string(xxhash64(`{name}`))" for name in features.categorical}
+        indexes = [f"{name}__index" for name in features.categorical]
+        stages = [
+            _adding_columns(hashes),
+            StringIndexer(inputCols=list(hashes), outputCols=indexes, handleInvalid="keep"),
+            OneHotEncoder(inputCols=indexes, outputCols=_codes(features), dropLast=False),
+        ]
+    return Pipeline(stages=[*stages, _assembler(features)]).fit(examples)
 
 
 def fit_mean_label_encoder(examples: DataFrame, features: Features) -> PipelineModel:
     """The encoding for trees: each category becomes the mean ``label`` of its examples.
 
     A column stays a single feature, where indicators would add one for every city, and one split
-    can part all slow cities from all fast ones. Categories are looked up by their hash, which
-    covers null and keeps arbitrary text out of the stored statement.
+    can part all slow cities from all fast ones.
     """
     stages = []
     if features.categorical:
         overall = examples.agg(F.avg("label")).first()[0]
         means = _category_means(examples, features.categorical, overall)
         lookups = [
-            f"coalesce(try_element_at({_map_literal(means[position])}, xxhash64(`{name}`)), "
-            f"{overall!r}D) AS `{name}{_CODE_SUFFIX}`"
-            for position, name in enumerate(features.categorical)
+            f"nvl(try_element_at({_map_literal(means[index])}, xxhash64(`{name}`)), {overall!r}D)"
+            for index, name in enumerate(features.categorical)
         ]
-        stages.append(SQLTransformer(statement=f"SELECT *, {', '.join(lookups)} FROM __THIS__"))
+        stages = [_adding_columns(dict(zip(_codes(features), lookups, strict=True)))]
     return PipelineModel([*stages, _assembler(features)])
 
 
@@ -98,6 +104,11 @@ def _category_means(
     return means
 
 
+def _adding_columns(columns: dict[str, str]) -> SQLTransformer:
+    added = ", ".join(f"{expression} AS `{name}`" for name, expression in columns.items())
+    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
+
+
 def _map_literal(entries: dict[int, float]) -> str:
     return f"map({', '.join(f'{key}L, {value!r}D' for key, value in entries.items())})"
 

@@ -1,11 +1,12 @@
 """JSON files: tolerant loading of archives, and export of rows as records."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from freightlens.functions.text import STRICT_JSON, json_object
 
@@ -36,24 +37,24 @@ def read_json(
 
     Each line is one object; cut-off and other lines are kept apart and blank ones are skipped.
     With ``multi_line`` each file is one document, either an object or an array of objects.
-    ``text_fields`` are always present and read as text, whatever the data suggests.
+    ``text_fields`` are always present and read as text, whatever the data suggests. Of fields that
+    differ only in case, the later ones get a number: ``note`` and ``Note_2``.
     """
-    reader = spark.read.options(**STRICT_JSON, columnNameOfCorruptRecord=_UNREADABLE)
-    discovered = reader.json(path, multiLine=multi_line).schema
+    discovered = _discover_fields(spark, path, multi_line)
     schema = StructType(
         [StructField(name, StringType()) for name in text_fields]
-        + [field for field in discovered if field.name not in (*text_fields, _UNREADABLE)]
+        + [field for field in discovered if field.name not in text_fields]
     )
 
     text = F.col("value")
     objects = F.array_compact(F.array(json_object(text, schema)))
     if multi_line:
-        listed = F.from_json(text, f"array<struct<{schema.toDDL()}>>", STRICT_JSON)
+        listed = F.from_json(text, ArrayType(schema), STRICT_JSON)
         objects = F.when(text.rlike(r"\A\s*\["), listed).otherwise(objects)
     documents = spark.read.text(path, wholetext=multi_line)
     is_broken = F.zeroifnull(F.array_size(objects)) == 0
     return JsonLoad(
-        records=documents.select(F.inline(objects)),
+        records=documents.select(F.inline(objects)).toDF(*_unambiguous(schema.names)),
         broken=documents.where(text.rlike(r"\S") & is_broken).select(text.alias("text")),
     )
 
@@ -68,3 +69,21 @@ def read_json_records(spark: SparkSession, path: str, schema: StructType) -> Dat
     lines = spark.read.text(path).withColumnRenamed("value", "json_record")
     decoded = lines.withColumn("record", F.from_json("json_record", schema, _RECORD_FORMAT))
     return decoded.select("record.*", "json_record")
+
+
+def _discover_fields(spark: SparkSession, path: str, multi_line: bool) -> list[StructField]:
+    # JSON tells "note" from "Note". Only a case-sensitive session accepts both in one schema.
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
+    storage = {key: value for key, value in spark.conf.getAll.items() if key.startswith("fs.")}
+    reader = exact.read.options(**storage, **STRICT_JSON, columnNameOfCorruptRecord=_UNREADABLE)
+    inferred = reader.json(path, multiLine=multi_line).schema
+    return [field for field in inferred if field.name != _UNREADABLE]
+
+
+def _unambiguous(names: Sequence[str]) -> Iterator[str]:
+    spellings = Counter()
+    for name in names:
+        spellings[name.lower()] += 1
+        number = spellings[name.lower()]
+        yield name if number == 1 else f"{name}_{number}"

@@ -22,7 +22,7 @@ from tests.sql_comparison import assert_same_rows
 
 SCHEMA = "id int, x double, noise double, kind string, y double"
 FEATURES = Features(("x", "noise"), ("kind",))
-EFFECTS = {"plain": 0, "it's \\ ${odd} __THIS__": 20, None: -20}
+EFFECTS = {"plain": 0, "": 0, "it's \\ ${odd} __THIS__": 20, None: -20}
 
 
 @pytest.fixture(scope="module")

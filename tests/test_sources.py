@@ -105,6 +105,12 @@ def test_json_lines_keep_broken_lines_apart(spark, tmp_path):
     assert [row["text"] for row in records(load.broken)] == broken
 
 
+def test_json_fields_may_differ_only_in_case(spark, tmp_path):
+    (tmp_path / "a.json").write_text('{"Note": "loud", "note": "quiet", "a.b": 1}')
+    loaded = read_json(spark, str(tmp_path), text_fields=["note"]).records
+    assert records(loaded) == [{"note": "quiet", "Note_2": "loud", "a.b": 1}]
+
+
 def test_json_documents_may_span_lines(spark, tmp_path):
     (tmp_path / "object.json").write_text(json.dumps({"id": 1}, indent=2))
     (tmp_path / "array.json").write_text(json.dumps([{"id": 2}, {"id": 3}], indent=2))
