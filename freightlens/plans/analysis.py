@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from freightlens.concurrency import map_concurrently
 from freightlens.operators.sections import section
 from freightlens.plans.config import JobConfig
-from freightlens.plans.reports import REPORTS
+from freightlens.plans.reports import JSON_REPORTS, REPORTS
 from freightlens.shipments.prepare import prepare_shipments, store_prepared
 from freightlens.shipments.quality import quality_report
 from freightlens.sources.csv_files import read_csv
@@ -71,7 +71,8 @@ def analyze(spark: SparkSession, config: JobConfig, reports: Sequence[str]) -> A
 
     def deliver(name: str) -> Report:
         with _stage(name):
-            return publish(REPORTS[name](prepared, tables), f"{config.output_dir}/{name}")
+            report = REPORTS[name](prepared, tables)
+            return publish(report, f"{config.output_dir}/{name}", as_json=name in JSON_REPORTS)
 
     names = list(dict.fromkeys([*reports, *config.extra_reports]))
     delivered = dict(zip(names, map_concurrently(spark, deliver, names), strict=True))

@@ -69,3 +69,6 @@ REPORTS: dict[str, Callable[[DataFrame, Tables], Report]] = {
         shipments, claims_of(tables.raw("incidents"))
     ),
 }
+
+# Reports that other systems take as JSON records. The rest are published as Parquet.
+JSON_REPORTS = ("performance",)

@@ -17,7 +17,7 @@ from freightlens.ml.supervised import (
     train,
 )
 from freightlens.ml.tuning import Grid, cross_validate
-from tests.builders import by_key, frame, records
+from tests.builders import by_key, frame, in_background, records
 from tests.sql_comparison import assert_same_rows
 
 SCHEMA = "id int, x double, noise double, kind string, y double"
@@ -55,6 +55,18 @@ def test_a_model_predicts_held_out_rows_and_survives_storage(spark, planted, tmp
     assert_same_rows(loaded.score(planted, "guess"), model.score(planted, "guess"))
 
 
+def test_losing_cached_blocks_during_training_changes_no_prediction(spark, planted):
+    def predictions():
+        return train(random_forest(10, 8), planted, FEATURES, "y").score(planted, "guess").toArrow()
+
+    undisturbed = predictions()
+    with in_background({"disturbed": predictions}) as runs:
+        while not runs["disturbed"].done():
+            for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+                rdd.unpersist()
+        assert_same_rows(runs["disturbed"].result(), undisturbed)
+
+
 def test_importances_are_named_and_ranked(spark, planted):
     ranking = records(train(random_forest(20), planted, FEATURES, "y").importances(spark))
     assert [row["feature"] for row in ranking] == ["kind", "x", "noise"]
