@@ -137,6 +137,15 @@ class History:
     time: str
     period_seconds: int
 
+    def __post_init__(self) -> None:
+        begun = matching_paths(self.spark, f"{self.path}/*_seconds")
+        if begun and not matching_paths(self.spark, self._folder):
+            raise ValueError(f"{begun[0]} cannot be resumed with periods of another length")
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.path}/{self.period_seconds}_seconds"
+
     def with_period(self, events: DataFrame) -> DataFrame:
         """Add the ``period`` that each event belongs to."""
         return events.withColumn(PERIOD, period_number(self.time, self.period_seconds))
@@ -145,13 +154,13 @@ class History:
         """Add the events of a batch. Loading the same batch again replaces it."""
         numbered = self.with_period(events).withColumn(LOAD_ID, F.lit(load_id))
         writer = numbered.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy=[PERIOD, LOAD_ID])
+        writer.parquet(self._folder, mode="overwrite", partitionBy=[PERIOD, LOAD_ID])
 
     def read(self, periods: Collection[int]) -> DataFrame:
         """The events of these periods, of which one at least has some, with their ``load_id``."""
         any_of = ",".join(map(str, sorted(periods)))
-        reader = self.spark.read.option("basePath", self.path)
-        return reader.parquet(f"{self.path}/{PERIOD}={{{any_of}}}")
+        reader = self.spark.read.option("basePath", self._folder)
+        return reader.parquet(f"{self._folder}/{PERIOD}={{{any_of}}}")
 
     def during(self, periods: Collection[int]) -> Column:
         """Whether ``time`` lies in one of these periods, as ranges that a Parquet scan can use."""

@@ -160,6 +160,15 @@ def test_late_events_count_in_their_period(spark, services, tmp_path):
     assert_same_rows(kpis.window_kpi_table(spark, folder).read(), at_once)
 
 
+def test_a_lateness_limit_closes_old_periods(spark, services, tmp_path):
+    inbox, folder = Inbox(spark, tmp_path, "status_messages"), str(tmp_path / "out")
+    for arrival in ([message(1, 0), message(2, 9_000)], [message(3, 0), message(4, 9_000)]):
+        events = status.status_events(inbox.receive(arrival), services)
+        kpis.start_window_kpis(events, folder, max_lateness="1 hour").awaitTermination()
+    totals = by_key(kpis.window_kpi_table(spark, folder).read(), "window_start", "total_shipments")
+    assert totals == {at(): 1, at(seconds=9_000): 2}
+
+
 def test_the_monitor_ends_with_the_backfill(spark, services, tmp_path, crash_after_next_load):
     def events(messages):
         return status.status_events(messages, services).withColumn("vehicle_type", F.lit("Van"))
@@ -221,6 +230,23 @@ def test_a_late_scan_corrects_its_successor_from_nearby_history(spark, tmp_path,
     assert len(periods_read) == 3
     assert flags_after((5, None, at(0))) == {3: 210}
 
+    with pytest.raises(ValueError, match="periods of another length"):
+        AnomalyTracker(spark, str(tmp_path / "out"), period_days=2)
+
+
+def test_a_running_stream_takes_in_files_as_they_come(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "tracking_events")
+    tracker = StatusTracker(spark, str(tmp_path / "out"))
+    query = tracker.start(inbox.receive([(2, "P", at(5), "At facility")]), every="1 second")
+    try:
+        query.processAllAvailable()
+        inbox.receive([(3, "P", at(1), "In transit"), (4, "Q", at(1), "Delivered")])
+        query.processAllAvailable()
+        hours = by_key(tracker.statuses.read(), "shipment_id", "estimated_hours_remaining")
+        assert hours == {"P": 18, "Q": 0}
+    finally:
+        query.stop()
+
 
 def test_scans_in_any_order_end_with_the_batch_result(
     strained_spark, awkward_tables, tmp_path, crash_after_next_load
