@@ -1,10 +1,13 @@
 """Delivery analytics, run on a folder of tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.concurrency import map_concurrently
 from freightlens.delivery import performance, tracking, transit, weather
+from freightlens.ml.tuning import Grid
 from freightlens.operators.ranking import REPORT_ROWS
 from freightlens.shipments.prepare import (
     CITY_LANE,
@@ -118,10 +121,13 @@ def transit_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transit_model_tuning(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    grids: Mapping[str, Grid] = transit.TUNING_GRIDS,
 ) -> DataFrame:
     """Cross-validate the transit-time models, save the best of each type, return all candidates."""
-    candidates, best = transit.tune_transit_models(Tables(spark, data_dir).shipments())
+    candidates, best = transit.tune_transit_models(Tables(spark, data_dir).shipments(), grids)
     folder = output_dir or new_folder(spark, "models")
     map_concurrently(spark, lambda kind: best[kind].save(f"{folder}/transit_{kind}"), best)
     return candidates

@@ -4,9 +4,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from freightlens.delivery import performance, queries, tracking, weather
+from freightlens.delivery import performance, queries, tracking, transit, weather
+from freightlens.ml.supervised import Model
+from freightlens.ml.tuning import Grid
 from freightlens.shipments.prepare import CITY_LANE
 from freightlens.shipments.queries import prepared_shipments_job
+from freightlens.tables import Tables
 from tests.builders import assert_is_quantile, at, by_key, frame, records, shipments, table
 
 
@@ -76,6 +79,15 @@ def test_weather_contingencies(spark, condition, prediction, advice):
     assert row.select(weather.contingency(F.lit(prediction))).first()[0] == advice
 
 
+def test_tuning_rates_all_usable_shipments_and_saves_the_best_model(spark, tiny_tables, tmp_path):
+    grids = {"rf": Grid(tree_counts=(5,), depths=(1, 5))}
+    candidates = queries.transit_model_tuning(spark, tiny_tables, str(tmp_path), grids)
+    usable = Tables(spark, tiny_tables).shipments().where(transit.has_transit_time()).count()
+    found = by_key(candidates, "max_depth", "example_count", "is_best")
+    assert found == {1: (usable, False), 5: (usable, True)}
+    assert Model.load(str(tmp_path / "transit_rf")).predictor.getMaxDepth() == 5
+
+
 def test_tracking_anomalies(spark):
     scans = [
         (1, "P", at(0), "At facility", "nowhere"),
