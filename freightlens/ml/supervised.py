@@ -103,7 +103,10 @@ def train(learner: Estimator, rows: DataFrame, features: Features, label: str) -
         if examples.isEmpty():
             log.warning("No examples of %s to learn from; its predictions will be null", label)
             return Model()
-        encoder, vectors = encode_for(learner, examples, features)
+        if isinstance(learner, LinearRegression):
+            encoder = fit_one_hot_encoder(examples, features)
+            return Model(encoder, learner.fit(encoder.transform(examples)))
+        encoder, vectors = encode_for_trees(learner, examples, features)
     return Model(encoder, learner.fit(vectors))
 
 
@@ -114,16 +117,15 @@ def labelled_examples(rows: DataFrame, features: Features, label: str, *keep: st
     )
 
 
-def encode_for(
+def encode_for_trees(
     learner: Estimator, examples: DataFrame, features: Features, concurrent_fits: int = 1
 ) -> tuple[PipelineModel, DataFrame]:
-    """Learn the encoding that suits ``learner`` and return it with the training vectors.
+    """Learn the encoding for a tree learner and return it with the training vectors.
 
     The vectors are checkpointed. Tree learners pair them by position with state from earlier
     passes, so they must come back in the same order when an executor is lost.
     """
-    is_linear = isinstance(learner, LinearRegression)
-    encoder = (fit_one_hot_encoder if is_linear else fit_mean_label_encoder)(examples, features)
+    encoder = fit_mean_label_encoder(examples, features)
     vectors = encoder.transform(examples).select("features", "label")
     tasks = _task_count(learner, examples, concurrent_fits)
     return encoder, checkpoint(vectors.repartition(tasks))

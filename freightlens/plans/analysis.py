@@ -59,7 +59,7 @@ def analyze(spark: SparkSession, config: JobConfig, reports: Sequence[str]) -> A
     """
     if config.shipments_csv is None:
         raise ValueError("The analysis needs shipments_csv in its configuration")
-    tables = Tables(spark, config.tables_dir, config.as_of)
+    tables = Tables(spark, config.tables_dir, config.as_of, check_schemas=True)
 
     with _stage("ingestion"):
         # Parsing CSV is the dearest scan of the job, so it happens once.

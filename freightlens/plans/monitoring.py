@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 
 def live_monitoring(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Run the monitor until its stream ends, and return the alerts that stand then."""
-    tables = Tables(spark, config.tables_dir, config.as_of)
+    tables = Tables(spark, config.tables_dir, config.as_of, check_schemas=True)
     events = status_events(_open_messages(tables, config.stream), tables.rules("service"))
     enriched = with_vehicle(events, current_vehicles(tables.raw("trips")))
     monitor = LiveMonitor(spark, f"{config.output_dir}/monitor", echo=config.stream.echo_alerts)

@@ -65,12 +65,12 @@ class SchemaDrift:
         """The strict verdict: names, types, order and nullability all agree."""
         return _signature(self.expected) == _signature(self.actual)
 
-    def require_compatible(self) -> None:
+    def require_compatible(self, allow_extra: bool = False) -> None:
         """The lenient guard: fail on differing names or types, but not on order or nullability."""
         problems = [
             f"{finding} columns: {', '.join(names)}"
             for finding in ("missing", "extra", "type_mismatch")
-            if (names := self.named(finding))
+            if (names := self.named(finding)) and not (allow_extra and finding == "extra")
         ]
         if problems:
             raise SchemaMismatchError("; ".join(problems))

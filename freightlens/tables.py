@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from freightlens.operators.versions import latest
 from freightlens.shipments.prepare import clean_shipments, derived_columns
 from freightlens.sources import schemas
+from freightlens.sources.schema_checks import SchemaDrift
 from freightlens.sources.streams import read_parquet_stream
 
 # The moment of the export. Jobs take it as the present, so that reruns give the same results.
@@ -41,11 +42,16 @@ RULE_KINDS = {
 
 @dataclass(frozen=True)
 class Tables:
-    """A folder that holds each table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each table as ``<name>.parquet``, a file or a folder of files.
+
+    Spark reads a declared column that the files lack as null. With ``check_schemas`` a missing or
+    retyped column raises an error instead.
+    """
 
     spark: SparkSession
     folder: str
     as_of: datetime = EXPORT_TIME
+    check_schemas: bool = False
 
     @property
     def today(self) -> date:
@@ -58,7 +64,10 @@ class Tables:
 
     def raw(self, name: str) -> DataFrame:
         """A table as exported, with every version and copy, in its declared schema."""
-        return self.spark.read.schema(schemas.TABLES[name]).parquet(self.path(name))
+        declared = schemas.TABLES[name]
+        if self.check_schemas:
+            SchemaDrift(declared, self.as_stored(name).schema).require_compatible(allow_extra=True)
+        return self.spark.read.schema(declared).parquet(self.path(name))
 
     def as_stored(self, name: str) -> DataFrame:
         """A table in the schema that its files really have, for checks of that schema."""

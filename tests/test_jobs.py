@@ -13,6 +13,7 @@ from freightlens.plans.main import run
 from freightlens.plans.queries import live_monitoring_job
 from freightlens.plans.reports import REPORTS
 from freightlens.sources.csv_files import write_csv
+from freightlens.sources.schema_checks import SchemaMismatchError
 from freightlens.tables import Tables
 from tests.sql_comparison import assert_same_rows
 
@@ -70,6 +71,15 @@ def test_the_monitor_reads_a_configured_source(spark, tiny_tables, tmp_path):
     assert_same_rows(alerts, live_monitoring_job(spark, tiny_tables))
 
 
+def test_a_job_refuses_a_table_that_lacks_a_declared_column(spark, tiny_tables, tmp_path):
+    rules = Tables(spark, tiny_tables).raw("operating_rules")
+    drifted = rules.withColumnRenamed("level_id", "level")
+    drifted.write.parquet(f"{tmp_path}/operating_rules.parquet")
+    source = StreamSettings("json", {"path": str(tmp_path)})
+    with pytest.raises(SchemaMismatchError, match="^missing columns: level_id$"):
+        run(spark, "streaming", JobConfig(str(tmp_path), str(tmp_path / "out"), stream=source))
+
+
 def test_the_example_settings_load():
     config = JobConfig.from_toml(EXAMPLES / "job.toml")
     assert config.as_of == datetime(2025, 3, 3, tzinfo=UTC)
