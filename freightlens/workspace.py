@@ -4,7 +4,8 @@ Intermediate results go below the folder named in ``spark.checkpoint.dir``, so t
 executor that computed them.
 """
 
-import tempfile
+import os
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,16 +13,25 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL_SCRATCH_VARIABLE = "FREIGHTLENS_SCRATCH_DIR"
+
+_SCOPE_PROPERTY = "freightlens.scratch.scope"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_shuffle_cleanup_lock = threading.Lock()
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared scratch folder. Only a single-machine session may fall back to a temporary one."""
+    """The shared scratch folder.
+
+    A cluster must name it. A single-machine session that does not falls back to the folder in
+    ``FREIGHTLENS_SCRATCH_DIR``, and then to its warehouse folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root is None:
         if not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="freightlens-")
+        root = os.environ.get(LOCAL_SCRATCH_VARIABLE) or spark.conf.get("spark.sql.warehouse.dir")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
@@ -32,6 +42,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/freightlens/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends, whether it succeeds or fails.
+
+    The scope extends to threads that inherit the caller's job properties. Whatever is to outlive
+    the block must have been written elsewhere.
+    """
+    context = spark.sparkContext
+    folder, outer = new_folder(spark, "scratch"), context.getLocalProperty(_SCOPE_PROPERTY)
+    context.setLocalProperty(_SCOPE_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE_PROPERTY, outer)
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+
+
 class Scratchpad:
     """Scratch tables in a folder of their own, which is removed when the application ends."""
 
@@ -52,9 +80,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 
     Later steps read the table instead of repeating the work, see the same values on every retry,
-    and are planned with its measured size rather than an estimate.
+    and are planned with its measured size rather than an estimate. The table lasts until the
+    enclosing ``scratch_scope`` ends, or else until the application does.
     """
-    return Scratchpad(rows.sparkSession).put("rows", rows)
+    spark = rows.sparkSession
+    scope = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY)
+    table = f"{scope}/{uuid.uuid4().hex}" if scope else new_folder(spark, "scratch")
+    rows.write.parquet(table)
+    if not scope:
+        file_system, path = _locate(spark, table)
+        file_system.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(table)
+
+
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, and free the disk that its shuffles took as soon as it is written.
+
+    Spark otherwise keeps shuffle files until their plan happens to be garbage-collected.
+    """
+    settings = rows.sparkSession.conf
+    with _shuffle_cleanup_lock:
+        before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+        settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            return materialize(rows)
+        finally:
+            settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -79,6 +130,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A path as Spark resolves it, spelled out so that it means the same on every machine."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

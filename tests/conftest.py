@@ -6,16 +6,25 @@ from pyspark.sql import SparkSession
 
 from freightlens.operators.ordered import SLICE_ROWS_SETTING
 from freightlens.plans.main import SESSION_SETTINGS
+from freightlens.workspace import CHECKPOINT_SETTING
 from tests.datasets import write_awkward_tables, write_empty_tables
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=SESSION_SETTINGS)
+        .config(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("scratch")))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "8g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.buffer.pageSize", "1m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -38,12 +47,12 @@ def strained_spark(spark):
 
 @pytest.fixture(scope="session")
 def tiny_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
