@@ -7,11 +7,20 @@ operators themselves return the full texts, tokens and spans.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm import bpe
+from freightlens.llm import bpe, pii
+from freightlens.llm.archive_reader import read_records, with_originals
+from freightlens.llm.archive_writer import PAGE_ID_FIELD, write_packages
 from freightlens.llm.columns import text_bytes
+from freightlens.llm.decontamination import find_leaks
+from freightlens.llm.html_text import extract_main_text
+from freightlens.llm.pii_labelers import CERTAIN_KINDS, KINDS
+from freightlens.llm.quality_model import fit_quality_model, with_signals
 from freightlens.llm.quality_rules import apply_quality_rules
 from freightlens.llm.simhash import near_duplicate_groups
 from freightlens.llm.substring_dedup import remove_repeated_passages
+from freightlens.llm.toxicity import fit_toxicity_model, score_toxicity
+from freightlens.tables import EXPORT_TIME
+from freightlens.workspace import materialize, new_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,6 +46,29 @@ def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the certain ones."""
+    docs = read_table(spark, data_dir, "documents")
+    certain = F.filter("pii_spans", lambda span: span["is_certain"])
+
+    def count_of(kind: str) -> Column:
+        return _count(F.filter(certain, lambda span: span["kind"] == kind)).alias(f"n_{kind}")
+
+    return pii.find_personal_data(docs, pii.fit_span_model(docs)).select(
+        "doc_id",
+        *map(count_of, CERTAIN_KINDS),
+        _sha256(_span_list(certain)).alias("base_sha256"),
+        _span_list(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that never saw the labels of a fifth of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, of=5)
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(score_toxicity(docs, model), F.col("toxicity"), held_out)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's repetition measures, and whether the quality rules keep it."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -59,6 +91,67 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learned from those labelled good outside a held-out third."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    corpus = materialize(with_signals(docs).select("doc_id", "signals"))
+    good = read_table(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1))
+    model = fit_quality_model(corpus.join(good, "doc_id", "semi"), corpus)
+    return _predictions(corpus, model.score(F.col("signals")), held_out)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, with the item, its place and its similarity."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark)
+
+
+def archive_round_trip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Archive every page, and list what reading the packages back finds for each."""
+    pages = read_table(spark, data_dir, "pages")
+    packages = write_packages(pages, output_dir or new_folder(spark, "archive"), EXPORT_TIME)
+    records = materialize(
+        read_records(packages)
+        .withColumn("page_id", F.col("headers")[PAGE_ID_FIELD.lower()].cast("long"))
+        .withColumn("payload_bytes", F.length("payload").cast("long"))
+        .drop("payload")
+    )
+    of_payload = ["payload_bytes", "payload_digest"]
+    return with_originals(records, "page_id", *of_payload).select(
+        "page_id",
+        *(F.coalesce(name, f"original.{name}").alias(name) for name in of_payload),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without the template and furniture of its site."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether a document is in one of some folds by its id. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _predictions(docs: DataFrame, score: Column, held_out: Column) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def _span_list(spans: Column) -> Column:
+    """Spans as comma-separated ``kind:start:end``, by kind and then by start."""
+
+    def entry(span: Column) -> Column:
+        label = F.concat_ws(":", span["kind"], span["start"], span["end"]).alias("label")
+        return F.struct(F.array_position(F.lit(list(KINDS)), span["kind"]), span["start"], label)
+
+    return F.array_join(F.sort_array(F.transform(spans, entry))["label"], ",")
+
+
 def _count(items: Column | str) -> Column:
     return F.size(items).cast("long")
 
