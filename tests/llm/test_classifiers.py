@@ -80,8 +80,8 @@ def test_prior_and_boundary_are_recovered_without_negative_labels():
 
 @pytest.mark.parametrize("max_cells", [40, 10_000])
 def test_junk_is_told_from_trusted_text_on_a_coarse_or_fine_grid(spark, max_cells):
-    trusted = with_signals(documents(spark, [prose(n) for n in range(2_000, 2_200)]))
-    corpus = documents(spark, [junk(n) if n % 4 == 0 else prose(n) for n in range(600)])
+    trusted = with_signals(documents(spark, [prose(n) for n in range(2_000, 3_000)]))
+    corpus = documents(spark, [junk(n) if n % 4 == 0 else prose(n) for n in range(2_000)])
     model = fit_quality_model(trusted, with_signals(corpus), max_cells)
     assert model.class_prior == pytest.approx(0.75, abs=0.05)
 
