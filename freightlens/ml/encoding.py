@@ -1,26 +1,26 @@
 """Turning named columns into MLlib feature vectors.
 
-Categories are known by their hash. That covers null and empty text, and keeps arbitrary text out of
-a stored model.
+Every category seen in training has a code. The codes are a table that is joined to the rows, so
+their number is not bounded by the memory of one machine. Categories are known by a hash of column
+and value, which covers null and empty text and keeps arbitrary text out of a stored model.
 """
 
-from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from freightlens.functions.rules import all_present
-
-# Per column, the most frequent categories get a code of their own and rarer ones share the code of
-# an unseen category. This bounds the size of a model however dirty the column is.
-MAX_CODED_CATEGORIES = 1_000
+from freightlens.operators.joins import attach
+from freightlens.operators.ordered import with_position
+from freightlens.workspace import materialize
 
 # Each category's mean is drawn towards the overall mean as if by this many extra examples.
 _SMOOTHING_EXAMPLES = 10
-_CODE_SUFFIX = "__code"
+_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -30,16 +30,6 @@ class Features:
     numeric: tuple[str, ...]
     categorical: tuple[str, ...] = ()
 
-    @classmethod
-    def of(cls, encoder: PipelineModel) -> "Features":
-        """The columns that a fitted encoder reads."""
-        inputs = encoder.stages[-1].getInputCols()
-        coded = [name for name in inputs if name.endswith(_CODE_SUFFIX)]
-        return cls(
-            numeric=tuple(name for name in inputs if name not in coded),
-            categorical=tuple(name.removesuffix(_CODE_SUFFIX) for name in coded),
-        )
-
     @property
     def names(self) -> tuple[str, ...]:
         """All feature columns, in the order of the vector."""
@@ -50,73 +40,109 @@ class Features:
         return all_present(self.numeric)
 
 
-def fit_one_hot_encoder(examples: DataFrame, features: Features) -> PipelineModel:
-    """The encoding for linear models: one indicator per category, and one for unseen ones."""
-    stages = []
-    if features.categorical:
-        hashes = {f"{name}__hash": f"string(xxhash64(`{name}`))" for name in features.categorical}
-        indexes = [f"{name}__index" for name in features.categorical]
-        stages = [
-            _adding_columns(hashes),
-            StringIndexer(inputCols=list(hashes), outputCols=indexes, handleInvalid="keep"),
-            OneHotEncoder(inputCols=indexes, outputCols=_codes(features), dropLast=False),
-        ]
-    return Pipeline(stages=[*stages, _assembler(features)]).fit(examples)
+@dataclass(frozen=True)
+class Encoder:
+    """A table of each ``category`` and its ``code``, and how codes enter the feature vector.
+
+    With ``indicators`` a code numbers one of that many 0/1 features, and an unseen category sets
+    none. Otherwise the code itself is the feature, and ``unseen_code`` stands in for a missing one.
+    """
+
+    features: Features
+    codes: DataFrame
+    unseen_code: float | None = None
+    indicators: int | None = None
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the vector ``features``."""
+        coded = _with_codes(rows, self.features, self.codes)
+        if self.indicators is None:
+            return _with_dense_vector(coded, self.features, self.unseen_code)
+        return coded.withColumn("features", _sparse_vector(self.features, self.indicators))
 
 
-def fit_mean_label_encoder(examples: DataFrame, features: Features) -> PipelineModel:
-    """The encoding for trees: each category becomes the mean ``label`` of its examples.
+def fit_one_hot_encoder(examples: DataFrame, features: Features) -> Encoder:
+    """The encoding for linear models: one indicator per category."""
+    if not features.categorical:
+        return Encoder(features, examples.sparkSession.range(0).toDF("category"))
+    seen = examples.select(F.posexplode(_categories(features)).alias("column", "category"))
+    seen = materialize(seen.distinct().withColumn("all", F.lit(0)))
+    numbered = with_position(seen, ["all"], ["column", "category"], "code")
+    codes = materialize(numbered.select("category", "code"))
+    return Encoder(features, codes, indicators=codes.count())
+
+
+def fit_mean_label_encoder(examples: DataFrame, features: Features) -> tuple[Encoder, DataFrame]:
+    """The encoding for trees, in which a category is its mean ``label``, and the encoded examples.
 
     A column stays a single feature, where indicators would add one for every city, and one split
-    can part all slow cities from all fast ones.
+    can part all slow cities from all fast ones. An example gets the mean of the other folds, since
+    a code that contains its own label would make any column with many values look informative.
     """
-    stages = []
-    if features.categorical:
-        overall = examples.agg(F.avg("label")).first()[0]
-        means = _category_means(examples, features.categorical, overall)
-        lookups = [
-            f"nvl(try_element_at({_map_literal(means[index])}, xxhash64(`{name}`)), {overall!r}D)"
-            for index, name in enumerate(features.categorical)
-        ]
-        stages = [_adding_columns(dict(zip(_codes(features), lookups, strict=True)))]
-    return PipelineModel([*stages, _assembler(features)])
-
-
-def _category_means(
-    examples: DataFrame, columns: tuple[str, ...], overall: float
-) -> dict[int, dict[int, float]]:
-    """By position of the column, the smoothed mean label for the hash of each category."""
-    size = F.count("*")
-    smoothed = (F.sum("label") + _SMOOTHING_EXAMPLES * overall) / (size + _SMOOTHING_EXAMPLES)
-    most_frequent = Window.partitionBy("position").orderBy(F.desc("size"), "category")
-    hashes = F.posexplode(F.array(*map(F.xxhash64, columns))).alias("position", "category")
-    rows = (
-        examples.select("label", hashes)
-        .groupBy("position", "category")
-        .agg(size.alias("size"), smoothed.alias("mean"))
-        .withColumn("rank", F.row_number().over(most_frequent))
-        .where(F.col("rank") <= MAX_CODED_CATEGORIES)
-        .collect()
+    # Decimal sums do not depend on the order of the rows, and so neither does the model.
+    label_sum = F.sum(F.col("label").try_cast("decimal(28,8)"))
+    overall = examples.agg(F.zeroifnull(label_sum).cast("double") / F.count("*")).first()[0]
+
+    def smoothed(total: Column, size: Column) -> Column:
+        return (total.cast("double") + _SMOOTHING_EXAMPLES * overall) / (size + _SMOOTHING_EXAMPLES)
+
+    folded = examples.withColumn("_fold", F.pmod(F.xxhash64(*features.names), F.lit(_FOLDS)))
+    total, size = (F.sum(name).over(Window.partitionBy("category")) for name in ("total", "size"))
+    means = materialize(
+        folded.select("label", "_fold", F.explode(_categories(features)).alias("category"))
+        .groupBy("category", "_fold")
+        .agg(label_sum.alias("total"), F.count("*").alias("size"))
+        .select(
+            "category",
+            "_fold",
+            smoothed(total - F.col("total"), size - F.col("size")).alias("code"),
+            smoothed(total, size).alias("final_code"),
+            (F.col("_fold") == F.min("_fold").over(Window.partitionBy("category"))).alias("is_first"),
+        )
     )
-    means = defaultdict(dict)
-    for row in sorted(rows, key=lambda row: row.rank):
-        means[row.position][row.category] = row.mean
-    return means
+    codes = means.where("is_first").select("category", F.col("final_code").alias("code"))
+    coded = _with_codes(folded, features, means.select("category", "_fold", "code"), "_fold")
+    return Encoder(features, codes, overall), _with_dense_vector(coded, features, overall)
+
 
+def _category(name: str) -> Column:
+    return F.xxhash64(F.lit(name), name)
 
-def _adding_columns(columns: dict[str, str]) -> SQLTransformer:
-    added = ", ".join(f"{expression} AS `{name}`" for name, expression in columns.items())
-    return SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
 
+def _categories(features: Features) -> Column:
+    return F.array(*map(_category, features.categorical)).cast("array<long>")
 
-def _map_literal(entries: dict[int, float]) -> str:
-    return f"map({', '.join(f'{key}L, {value!r}D' for key, value in entries.items())})"
 
+def _code_names(features: Features) -> list[str]:
+    return [f"{name}__code" for name in features.categorical]
 
-def _codes(features: Features) -> list[str]:
-    return [f"{name}{_CODE_SUFFIX}" for name in features.categorical]
 
+def _with_codes(rows: DataFrame, features: Features, codes: DataFrame, *keys: str) -> DataFrame:
+    for name, code in zip(features.categorical, _code_names(features), strict=True):
+        keyed = rows.withColumn("_category", _category(name))
+        table = codes.withColumnsRenamed({"category": "_category", "code": code})
+        rows = attach(keyed, table, ["_category", *keys])
+    return rows
 
-def _assembler(features: Features) -> VectorAssembler:
-    inputs = [*features.numeric, *_codes(features)]
-    return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
+
+def _with_dense_vector(coded: DataFrame, features: Features, unseen_code: float) -> DataFrame:
+    codes = {name: F.coalesce(name, F.lit(unseen_code)) for name in _code_names(features)}
+    inputs = [*features.numeric, *codes]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
+    return assembler.transform(coded.withColumns(codes))
+
+
+def _sparse_vector(features: Features, indicators: int) -> Column:
+    """Built from its stored form, since MLlib's encoder describes every indicator in the plan."""
+    numbers = [F.zeroifnull(name).cast("double") for name in features.numeric]
+    places = (F.col(name).cast("int") + len(numbers) for name in _code_names(features))
+    indices = F.array_compact(F.array(*map(F.lit, range(len(numbers))), *places))
+    ones = F.array_repeat(F.lit(1.0), F.size(indices) - len(numbers))
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(len(numbers) + indicators).alias("size"),
+        indices.alias("indices"),
+        F.concat(F.array(*numbers), ones).alias("values"),
+    )
+    as_json = F.to_json(F.struct(stored.alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()))["vector"]

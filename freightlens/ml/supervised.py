@@ -2,7 +2,7 @@
 
 import logging
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel, Transformer
@@ -11,16 +11,24 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from freightlens.ml import SEED
-from freightlens.ml.encoding import Features, fit_mean_label_encoder, fit_one_hot_encoder
+from freightlens.ml.encoding import Encoder, Features, fit_mean_label_encoder, fit_one_hot_encoder
 from freightlens.workspace import cached, checkpoint, matching_paths
 
 log = logging.getLogger(__name__)
 
 _MAX_EXAMPLES_PER_TASK = 500_000
-_MIN_EXAMPLES_PER_TASK = 20_000
-_MIN_LEAF_EXAMPLES = 5
+
+# A forest grows in a few heavy passes. Boosting makes hundreds of light ones, in which starting a
+# task costs more than a few thousand rows do.
+_MIN_FOREST_TASKS, _MIN_BOOSTING_TASKS = 8, 2
+
+_DESCRIPTION = (
+    "example_count long, numeric array<string>, categorical array<string>, "
+    "unseen_code double, indicators long"
+)
 
 
 def linear_regression() -> Estimator:
@@ -30,13 +38,7 @@ def linear_regression() -> Estimator:
 
 def random_forest(trees: int = 100, depth: int = 5, seed: int = SEED) -> Estimator:
     """A regression forest."""
-    return RandomForestRegressor(
-        numTrees=trees,
-        maxDepth=depth,
-        minInstancesPerNode=_MIN_LEAF_EXAMPLES,
-        cacheNodeIds=True,
-        seed=seed,
-    )
+    return RandomForestRegressor(numTrees=trees, maxDepth=depth, cacheNodeIds=True, seed=seed)
 
 
 def forest_classifier(trees: int = 100, depth: int = 5) -> Estimator:
@@ -56,8 +58,9 @@ class Model:
     Both are None if there was nothing to learn from; such a model scores every row as null.
     """
 
-    encoder: PipelineModel | None = None
+    encoder: Encoder | None = None
     predictor: Transformer | None = None
+    example_count: int = 0
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the prediction to a batch or a stream. It is null where a numeric feature is."""
@@ -68,7 +71,7 @@ class Model:
             # A classifier that never saw a 1 has no probability for it.
             value = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
         scored = self.predictor.transform(self.encoder.transform(rows))
-        complete = Features.of(self.encoder).are_complete()
+        complete = self.encoder.features.are_complete()
         return scored.select(*rows.columns, F.when(complete, value).alias(output))
 
     def importances(self, spark: SparkSession) -> DataFrame:
@@ -76,7 +79,7 @@ class Model:
         shares = []
         if self.predictor is not None:
             weights = self.predictor.featureImportances.toArray().tolist()
-            shares = zip(weights, Features.of(self.encoder).names, strict=True)
+            shares = zip(weights, self.encoder.features.names, strict=True)
         ranked = sorted(shares, key=lambda share: (-share[0], share[1]))
         columns = {
             "importance_rank": range(1, len(ranked) + 1),
@@ -87,27 +90,50 @@ class Model:
         return spark.createDataFrame(pa.table(columns), schema)
 
     def save(self, folder: str) -> None:
-        """Store the model in ``folder`` as its next version, an MLlib pipeline."""
-        stages = [] if self.predictor is None else [self.encoder, self.predictor]
-        PipelineModel(stages).save(f"{folder}/version_{_last_version(folder) + 1}")
+        """Store the model in ``folder`` as its next version, with the codes of all categories.
+
+        The description is written last and marks the version as complete.
+        """
+        spark = SparkSession.active()
+        path = f"{folder}/version_{max(_versions(spark, folder), default=0) + 1}"
+        description = dict.fromkeys(StructType.fromDDL(_DESCRIPTION).names)
+        description["example_count"] = self.example_count
+        if encoder := self.encoder:
+            PipelineModel([self.predictor]).save(f"{path}/predictor")
+            encoder.codes.write.parquet(f"{path}/codes")
+            description |= asdict(encoder.features)
+            description |= {"unseen_code": encoder.unseen_code, "indicators": encoder.indicators}
+        row = spark.createDataFrame(pa.Table.from_pylist([description]), _DESCRIPTION)
+        row.write.parquet(f"{path}/description")
 
     @classmethod
     def load(cls, folder: str) -> "Model":
-        """Read the version that was saved last."""
-        return cls(*PipelineModel.load(f"{folder}/version_{_last_version(folder)}").stages)
+        """Read the last version that was saved to the end."""
+        spark = SparkSession.active()
+        if not (versions := _versions(spark, folder, "/description/*.parquet")):
+            raise FileNotFoundError(f"No model has been saved in {folder}")
+        path = f"{folder}/version_{max(versions)}"
+        about = spark.read.parquet(f"{path}/description").first()
+        if about.numeric is None:
+            return cls()
+        features = Features(tuple(about.numeric), tuple(about.categorical))
+        codes = spark.read.parquet(f"{path}/codes")
+        encoder = Encoder(features, codes, about.unseen_code, about.indicators)
+        return cls(encoder, PipelineModel.load(f"{path}/predictor").stages[0], about.example_count)
 
 
 def train(learner: Estimator, rows: DataFrame, features: Features, label: str) -> Model:
     """Fit a model on all rows that have the label and every numeric feature."""
     with cached(labelled_examples(rows, features, label)) as examples:
-        if examples.isEmpty():
+        if not (count := examples.count()):
             log.warning("No examples of %s to learn from; its predictions will be null", label)
             return Model()
         if isinstance(learner, LinearRegression):
             encoder = fit_one_hot_encoder(examples, features)
-            return Model(encoder, learner.fit(encoder.transform(examples)))
-        encoder, vectors = encode_for_trees(learner, examples, features)
-    return Model(encoder, learner.fit(vectors))
+            with cached(encoder.transform(examples).select("features", "label")) as vectors:
+                return Model(encoder, learner.fit(vectors), count)
+        encoder, vectors = encode_for_trees(learner, examples, features, count)
+    return Model(encoder, learner.fit(vectors), count)
 
 
 def labelled_examples(rows: DataFrame, features: Features, label: str, *keep: str) -> DataFrame:
@@ -118,33 +144,26 @@ def labelled_examples(rows: DataFrame, features: Features, label: str, *keep: st
 
 
 def encode_for_trees(
-    learner: Estimator, examples: DataFrame, features: Features, concurrent_fits: int = 1
-) -> tuple[PipelineModel, DataFrame]:
-    """Learn the encoding for a tree learner and return it with the training vectors.
-
-    The vectors are checkpointed. Tree learners pair them by position with state from earlier
-    passes, so they must come back in the same order when an executor is lost.
+    learner: Estimator, examples: DataFrame, features: Features, count: int
+) -> tuple[Encoder, DataFrame]:
+    """Learn the encoding from ``count`` examples and return it with the training vectors.
+
+    MLlib draws its samples per partition. The vectors are therefore dealt and ordered by their
+    content, over a number of tasks that only the examples decide, so that the same data gives the
+    same model on any cluster. They are checkpointed, since tree learners pair them by position with
+    state from earlier passes, which must hold when an executor is lost.
     """
-    encoder = fit_mean_label_encoder(examples, features)
-    vectors = encoder.transform(examples).select("features", "label")
-    tasks = _task_count(learner, examples, concurrent_fits)
-    return encoder, checkpoint(vectors.repartition(tasks))
-
-
-def _task_count(learner: Estimator, examples: DataFrame, concurrent_fits: int) -> int:
-    """Enough tasks to keep each small, but no more than the work per pass can pay for.
-
-    A forest grows all its trees in a few heavy passes, which fill its share of the cores. Boosting
-    makes hundreds of light ones, in which starting a task costs more than a few thousand rows do.
-    """
-    count = examples.count()
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(count / _MIN_EXAMPLES_PER_TASK))
-    if learner.hasParam("numTrees"):
-        worthwhile = max(worthwhile, cores // concurrent_fits)
-    return max(worthwhile, math.ceil(count / _MAX_EXAMPLES_PER_TASK))
+    encoder, encoded = fit_mean_label_encoder(examples, features)
+    tasks = max(
+        _MIN_FOREST_TASKS if learner.hasParam("numTrees") else _MIN_BOOSTING_TASKS,
+        math.isqrt(count // 5_000),
+        math.ceil(count / _MAX_EXAMPLES_PER_TASK),
+    )
+    vectors = encoded.select("features", "label", F.xxhash64(*features.names, "label").alias("row"))
+    ordered = vectors.repartition(tasks, "row").sortWithinPartitions("row")
+    return encoder, checkpoint(ordered.drop("row"))
 
 
-def _last_version(folder: str) -> int:
-    versions = matching_paths(SparkSession.active(), f"{folder}/version_*")
-    return max((int(path.rpartition("_")[2]) for path in versions), default=0)
+def _versions(spark: SparkSession, folder: str, holding: str = "") -> list[int]:
+    paths = matching_paths(spark, f"{folder}/version_*{holding}")
+    return [int(path.rpartition("/version_")[2].partition("/")[0]) for path in paths]

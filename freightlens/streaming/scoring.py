@@ -7,18 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from freightlens.delivery.transit import PREDICTION, predict_transit_times
+from freightlens.delivery.transit import FEATURES, PREDICTION, predict_transit_times
 from freightlens.ml.supervised import Model
 from freightlens.shipments.prepare import calendar_columns, fill_missing, place_columns
 from freightlens.sources.streams import state_on_disk, write_batches
 from freightlens.streaming.stores import AppendStore
-from freightlens.workspace import matching_paths
+from freightlens.workspace import Scratchpad, matching_paths
 
 
 def score_records(model: Model, records: DataFrame, as_of: datetime) -> DataFrame:
     """Score each version of a shipment from its own row, in a stream or a batch."""
-    described = fill_missing(records, as_of).withColumns(place_columns() | calendar_columns())
-    return predict_transit_times(model, described).select("record_id", "shipment_id", PREDICTION)
+    return _score(model, _described(records, as_of))
 
 
 def prediction_table(spark: SparkSession, folder: str) -> AppendStore:
@@ -46,11 +45,26 @@ def start_scoring(
         model = train_model()
         model.save(model_folder)
 
-    scored = _first_arrivals(score_records(model, records, as_of))
-    table = prediction_table(spark, folder)
-    table.create(scored.schema)
+    arrivals = _first_arrivals(_described(records, as_of))
+    table, scratch = prediction_table(spark, folder), Scratchpad(spark)
+    table.create(_score(model, arrivals).schema)
+
+    def score_batch(batch: DataFrame, batch_id: int) -> None:
+        # Spark turns adaptive execution off in the session of a stateful stream. A scratch table
+        # is read back in the caller's session, where the joins with category codes can be split.
+        table.append(_score(model, scratch.put("arrivals", batch)), batch_id)
+
     with state_on_disk(spark):
-        return write_batches(scored, table.append, checkpoint, output_mode="update", every=every)
+        return write_batches(arrivals, score_batch, checkpoint, output_mode="update", every=every)
+
+
+def _described(records: DataFrame, as_of: datetime) -> DataFrame:
+    described = fill_missing(records, as_of).withColumns(place_columns() | calendar_columns())
+    return described.select("record_id", "shipment_id", "is_dated", *FEATURES.names)
+
+
+def _score(model: Model, described: DataFrame) -> DataFrame:
+    return predict_transit_times(model, described).select("record_id", "shipment_id", PREDICTION)
 
 
 def _first_arrivals(stream: DataFrame) -> DataFrame:

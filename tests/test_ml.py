@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from freightlens.ml import encoding
@@ -73,12 +74,31 @@ def test_importances_are_named_and_ranked(spark, planted):
     assert sum(row["importance"] for row in ranking) == pytest.approx(1)
 
 
-def test_rare_categories_share_the_code_of_an_unseen_one(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_CODED_CATEGORIES", 1)
-    examples = frame(spark, "kind string, label double", [("a", 0)] * 10 + [("b", 12), ("c", 24)])
-    encoder = encoding.fit_mean_label_encoder(examples, Features((), ("kind",)))
-    encoded = encoder.transform(frame(spark, "kind string", [("a",), ("b",), ("unseen",)]))
-    assert [row.features[0] for row in encoded.collect()] == [1.5, 3, 3]
+def test_each_of_thousands_of_categories_has_its_own_code(spark):
+    cities = spark.range(3_000).select(F.col("id").cast("string").alias("city"))
+    examples = cities.withColumn("label", F.col("city").cast("double"))
+    features, unseen = Features((), ("city",)), frame(spark, "city string", [("unseen",)])
+    by_mean, _ = encoding.fit_mean_label_encoder(examples, features)
+    for encoder in (by_mean, encoding.fit_one_hot_encoder(examples, features)):
+        assert encoder.transform(cities.union(unseen)).select("features").distinct().count() == 3_001
+    assert by_mean.transform(unseen).first().features[0] == 1_499.5
+
+
+def test_a_noise_category_gains_no_importance_from_the_label(spark):
+    draw = random.Random(2)
+    xs = [draw.random() for _ in range(4_000)]
+    rows = [(0, x, draw.random(), str(draw.randrange(800)), x + draw.gauss(0, 0.3)) for x in xs]
+    model = train(random_forest(20), frame(spark, SCHEMA, rows), FEATURES, "y")
+    importance = by_key(model.importances(spark), "feature", "importance")
+    assert importance["kind"] < 2 * importance["noise"] < 0.2
+
+
+def test_the_model_does_not_depend_on_cores_or_partitions(planted, monkeypatch):
+    def predictions(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        return train(random_forest(5), planted.repartition(cores), FEATURES, "y").score(planted, "p")
+
+    assert_same_rows(predictions(2), predictions(13))
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -117,12 +137,13 @@ def test_sharing_trees_gives_the_errors_of_separate_fits(planted):
     assert {row.example_count for row in rows.values()} == {600}
 
     fold = F.floor(stable_draw("id") * 3)
-    errors = []
-    for number in range(3):
-        model = train(boosted_trees(2, 2), planted.where(fold != number), FEATURES, "y")
-        scored = model.score(planted.where(fold == number), "guess")
-        errors.append(regression_metrics(scored, "y", "guess").first().rmse)
-    assert rows["gbt", 2, 2].cv_rmse == pytest.approx(np.mean(errors))
+    for candidate, learner in {("gbt", 2, 2): boosted_trees, ("rf", 4, 6): random_forest}.items():
+        errors = []
+        for number in range(3):
+            model = train(learner(*candidate[1:]), planted.where(fold != number), FEATURES, "y")
+            scored = model.score(planted.where(fold == number), "guess")
+            errors.append(regression_metrics(scored, "y", "guess").first().rmse)
+        assert rows[candidate].cv_rmse == pytest.approx(np.mean(errors))
 
     for kind, model in best_models.items():
         of_kind = [row for row in rows.values() if row.model_type == kind]
