@@ -1,5 +1,7 @@
 """Parsing of addresses and JSON text."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,6 +9,9 @@ from pyspark.sql.types import StructType
 # Spark's JSON parser accepts these two departures from the standard unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A field name that no text being parsed can know.
+_END_MARK = f"end_{uuid.uuid4().hex}"
+
 
 def address_part(address: Column | str, index: int) -> Column:
     """The comma-separated piece at ``index`` (from 0), spaces trimmed; null if there is none."""
@@ -27,14 +32,14 @@ def json_object(text: Column | str, schema: StructType) -> Column:
     """Decode text that is exactly one complete JSON object; anything else gives null.
 
     On its own ``from_json`` keeps the start of a cut-off object and ignores whatever follows a
-    complete one. Parsing the text inside an envelope tells both apart in a single pass: only a
-    clean object lets the parser reach the closing field.
+    complete one. So the syntax is tested first, as the first item of a list whose second the parser
+    reaches only after one clean object. A field that does not fit its type is then null.
     """
-    envelope = StructType().add("body", schema).add("closed", "boolean").add("error", "string")
-    parsed = F.from_json(
-        F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}')),
-        envelope,
-        {**STRICT_JSON, "columnNameOfCorruptRecord": "error"},
+    listed = F.from_json(
+        F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]')),
+        f"array<struct<{_END_MARK}: boolean>>",
+        STRICT_JSON,
     )
-    clean = F.filter(F.array(parsed), lambda item: item["closed"] & item["error"].isNull())
-    return F.get(clean, 0)["body"]
+    # An object without the mark gives false, and anything else that parses gives null or true.
+    marks = F.transform(listed, lambda item: F.when(item.isNotNull(), item[_END_MARK].isNotNull()))
+    return F.when(marks == F.lit([False, True]), F.from_json(text, schema, STRICT_JSON))

@@ -105,6 +105,16 @@ def test_json_lines_keep_broken_lines_apart(spark, tmp_path):
     assert [row["text"] for row in records(load.broken)] == broken
 
 
+def test_a_misfit_json_field_is_null_and_its_line_is_kept(spark, tmp_path):
+    good = ['{"speed": 5, "gps": {"x": 1}, "id": "A"}', '{"speed": "", "gps": "", "id": "B"}']
+    # The broken lines are made up for the test.
+    broken = ['{"id":"E"},"x":1', '{"id":"F"},"closed":true} junk']
+    (tmp_path / "a.json").write_text("\n".join([*good, *broken]))
+    load = read_json(spark, str(tmp_path))
+    assert by_key(load.records, "id", "speed", "gps") == {"A": (5, {"x": 1}), "B": (None, None)}
+    assert [row["text"] for row in records(load.broken)] == broken
+
+
 def test_json_fields_may_differ_only_in_case(spark, tmp_path):
     (tmp_path / "a.json").write_text('{"Note": "loud", "note": "quiet", "a.b": 1}')
     loaded = read_json(spark, str(tmp_path), text_fields=["note"]).records
