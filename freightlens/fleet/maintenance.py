@@ -48,23 +48,25 @@ def daily_usage(trips: DataFrame) -> DataFrame:
     )
 
 
-def service_date(miles_left: Column) -> Column:
-    """The day on which a vehicle at its current pace has driven that far; null if it stands still.
-
-    A crawling pace would date the service beyond the calendar, so it is held at the last day.
-    """
+def days_until_service(miles_left: Column) -> Column:
+    """The whole days in which a vehicle at its current pace drives that far; null if it stands."""
     pace = F.col("avg_daily_mileage")
-    days = F.try_divide(miles_left, pace)
-    earliest, last = (F.datediff(F.lit(str(day)), "trip_date") for day in (date.min, date.max))
-    whole_days = F.greatest(earliest, F.least(days, last)).cast("int")
-    return F.when((pace > 0) & days.isNotNull(), F.date_add("trip_date", whole_days))
+    days = F.when(pace > 0, F.try_divide(miles_left, pace))
+    return days - F.nanvl(days % 1, F.lit(0.0))
+
+
+def service_date(days: Column) -> Column:
+    """That many days after the trip; null if a crawling pace puts it outside the calendar."""
+    first, last = (F.datediff(F.lit(str(day)), "trip_date") for day in (date.min, date.max))
+    return F.when(days.between(first, last), F.date_add("trip_date", days.try_cast("int")))
 
 
 def schedule(
     predictions: DataFrame, today: date, urgent_within_days: int = URGENT_WITHIN_DAYS
 ) -> DataFrame:
     """Date the next service from each ``prediction`` of the miles left. Overdue is urgent too."""
-    due = service_date(F.col("prediction"))
+    days = days_until_service(F.col("prediction"))
+    days_to_deadline = F.datediff(F.lit(today + timedelta(days=urgent_within_days)), "trip_date")
     return predictions.select(
         "vehicle_id",
         "trip_date",
@@ -73,8 +75,8 @@ def schedule(
         "avg_daily_mileage",
         "is_latest",
         "prediction",
-        due.alias("recommended_service_date"),
-        holds(due <= F.lit(today + timedelta(days=urgent_within_days))).alias("is_urgent"),
+        service_date(days).alias("recommended_service_date"),
+        holds(days <= days_to_deadline).alias("is_urgent"),
     )
 
 

@@ -128,7 +128,8 @@ def test_service_dates(spark):
         "due in a week": (799, 100, date(2025, 3, 10), True),
         "due later": (800, 100, date(2025, 3, 11), False),
         "overdue": (-150, 100, date(2025, 3, 2), True),
-        "crawling": (800, 1e-12, date.max, False),
+        "crawling": (800, 1e-12, None, False),
+        "crawling and overdue": (-800, 1e-12, None, True),
         "parked": (800, 0, None, False),
         "odometer typo": (800, -5, None, False),
         "unscored": (None, 100, None, False),
