@@ -23,7 +23,7 @@ from freightlens.sources.csv_files import read_csv
 from freightlens.sources.reports import Report, publish
 from freightlens.sources.schemas import SHIPMENTS
 from freightlens.tables import Tables
-from freightlens.workspace import materialize
+from freightlens.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +45,9 @@ FULL_REPORTS = (
 
 
 class Analysis(NamedTuple):
-    """The raw rows of a run, and its prepared table and reports as they were written."""
+    """How many raw rows a run read, and its prepared table and reports as they were written."""
 
-    raw: DataFrame
+    raw_rows: int
     prepared: DataFrame
     reports: dict[str, Report]
 
@@ -55,15 +55,22 @@ class Analysis(NamedTuple):
 def analyze(spark: SparkSession, config: JobConfig, reports: Sequence[str]) -> Analysis:
     """Check and prepare the shipments, then publish these and any extra reports side by side.
 
-    Quality findings are published and stop nothing. A failing stage is logged and raised.
+    Quality findings are published and stop nothing. A failing stage is logged and raised. Either
+    way the run leaves no scratch table behind.
     """
     if config.shipments_csv is None:
         raise ValueError("The analysis needs shipments_csv in its configuration")
+    with scratch_scope(spark):
+        return _run_stages(spark, config, reports)
+
+
+def _run_stages(spark: SparkSession, config: JobConfig, reports: Sequence[str]) -> Analysis:
     tables = Tables(spark, config.tables_dir, config.as_of, check_schemas=True)
 
     with _stage("ingestion"):
         # Parsing CSV is the dearest scan of the job, so it happens once.
-        raw = materialize(read_csv(spark, config.shipments_csv, SHIPMENTS))
+        rows = read_csv(spark, config.shipments_csv, SHIPMENTS, multi_line=config.multi_line_csv)
+        raw = materialize(rows)
     with _stage("quality"):
         quality = publish(quality_report(raw, config.quality), f"{config.output_dir}/quality")
     with _stage("preparation"):
@@ -76,14 +83,14 @@ def analyze(spark: SparkSession, config: JobConfig, reports: Sequence[str]) -> A
 
     names = list(dict.fromkeys([*reports, *config.extra_reports]))
     delivered = dict(zip(names, map_concurrently(spark, deliver, names), strict=True))
-    return Analysis(raw, prepared, {"quality": quality, **delivered})
+    return Analysis(raw.count(), prepared, {"quality": quality, **delivered})
 
 
 def batch_analysis(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Publish the core reports and return one row of key figures, read from what was written."""
-    raw, prepared, reports = analyze(spark, config, BATCH_REPORTS)
+    raw_rows, prepared, reports = analyze(spark, config, BATCH_REPORTS)
     figures = {
-        "raw_rows": _rows(raw),
+        "raw_rows": F.lit(raw_rows).cast("long"),
         "prepared_rows": _rows(prepared),
         "quality_issues": _total(reports["quality"]["metrics"], "issue_count"),
         "on_time_delivery_rate": _overall(reports["performance"]["summary"], "on_time_rate"),

@@ -17,13 +17,15 @@ class StreamSettings:
 
     ``source`` is a Spark streaming format such as "kafka" or "json", with its ``options``; without
     one the ``status_messages`` table is followed. ``every`` is the interval between batches;
-    without one the monitor works through what has arrived and ends.
+    without one the monitor works through what has arrived and ends. ``baselines`` is a Parquet
+    table of service baselines that take the place of those in the operating rules.
     """
 
     source: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
     every: str | None = None
     echo_alerts: bool = False
+    baselines: str | None = None
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,8 @@ class JobConfig:
     """The settings of a run.
 
     The analysis modes need ``shipments_csv``, a folder of CSV files. Besides their own reports
-    they publish those named in ``extra_reports``.
+    they publish those named in ``extra_reports``. If no cell holds a line break, turning
+    ``multi_line_csv`` off lets many tasks share one large file.
     """
 
     tables_dir: str
@@ -41,6 +44,7 @@ class JobConfig:
     extra_reports: Sequence[str] = ()
     quality: QualityChecks = SHIPMENT_CHECKS
     stream: StreamSettings = field(default_factory=StreamSettings)
+    multi_line_csv: bool = True
 
     def __post_init__(self) -> None:
         if not isinstance(self.as_of, datetime) or self.as_of.tzinfo is None:

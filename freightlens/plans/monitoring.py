@@ -8,9 +8,11 @@ from freightlens.fleet.maintenance import current_vehicles
 from freightlens.plans.config import JobConfig, StreamSettings
 from freightlens.sources.schemas import STATUS_MESSAGES
 from freightlens.sources.streams import messages_from_kafka, read_stream
+from freightlens.streaming.baselines import with_baselines
 from freightlens.streaming.monitor import LiveMonitor
 from freightlens.streaming.status import status_events, with_vehicle
 from freightlens.tables import Tables
+from freightlens.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -18,15 +20,20 @@ log = logging.getLogger(__name__)
 def live_monitoring(spark: SparkSession, config: JobConfig) -> DataFrame:
     """Run the monitor until its stream ends, and return the alerts that stand then."""
     tables = Tables(spark, config.tables_dir, config.as_of, check_schemas=True)
-    events = status_events(_open_messages(tables, config.stream), tables.rules("service"))
-    enriched = with_vehicle(events, current_vehicles(tables.raw("trips")))
+    rules = tables.rules("service")
+    if config.stream.baselines:
+        rules = with_baselines(rules, spark.read.parquet(config.stream.baselines))
     monitor = LiveMonitor(spark, f"{config.output_dir}/monitor", echo=config.stream.echo_alerts)
-    query = monitor.start(enriched, config.stream.every)
-    log.info("Monitoring started; alerts go to %s", monitor.alerts.path)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with scratch_scope(spark):
+        # The rules are stored as they are now, so their tables may be replaced while this runs.
+        events = status_events(_open_messages(tables, config.stream), materialize(rules))
+        enriched = with_vehicle(events, current_vehicles(tables.raw("trips")))
+        query = monitor.start(enriched, config.stream.every)
+        log.info("Monitoring started; alerts go to %s", monitor.alerts.path)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     return monitor.alerts.read()
 
 

@@ -143,10 +143,9 @@ def prepare_shipments(raw: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def store_prepared(prepared: DataFrame, folder: str) -> DataFrame:
-    """Replace ``<folder>/prepared_shipments``, partitioned by month, and return it as stored."""
-    path, month = f"{folder}/{PREPARED_TABLE}", ["shipment_year", "shipment_month"]
-    writer = prepared.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=month)
+    """Replace ``<folder>/prepared_shipments``, a file per task, and return it as stored."""
+    path = f"{folder}/{PREPARED_TABLE}"
+    prepared.write.parquet(path, mode="overwrite")
     return prepared.sparkSession.read.schema(prepared.schema).parquet(path)
 
 

@@ -241,6 +241,10 @@ ALERTS = _schema(
     alert_message=_TEXT,
 )
 
+ALERT_CHANGES = StructType(
+    [*_schema(as_of=_INSTANT, message_id=_ID, change_type=_TEXT), *ALERTS.fields[1:]]
+)
+
 SHIPMENT_STATUSES = _schema(
     shipment_id=_TEXT,
     event_id=_ID,

@@ -16,12 +16,27 @@ BASELINES = ("baseline_on_time", "baseline_avg_delay")
 ON_TIME_TOLERANCE = 0.1
 DELAY_TOLERANCE_HOURS = 0.5
 
+# KPIs that differ by no more than this are equal but for rounding.
+NOISE = 1e-9
 
-def is_anomaly() -> Column:
-    """1 where a KPI is too far behind its baseline, else 0. Without a baseline nothing is."""
-    unpunctual = F.col("on_time_percentage") < F.col("baseline_on_time") - ON_TIME_TOLERANCE
-    slow = F.col("avg_delay") > F.col("baseline_avg_delay") + DELAY_TOLERANCE_HOURS
-    return indicator(unpunctual | slow)
+
+def is_anomaly(kpis: str = "", slack: float = 0.0) -> Column:
+    """1 where a KPI is too far behind its baseline, else 0. Without a baseline nothing is.
+
+    ``kpis`` is a prefix of the KPI columns, and ``slack`` widens both tolerances.
+    """
+    least_on_time = F.col("baseline_on_time") - ON_TIME_TOLERANCE - slack
+    most_delay = F.col("baseline_avg_delay") + DELAY_TOLERANCE_HOURS + slack
+    unpunctual = F.col(f"{kpis}on_time_percentage") < least_on_time
+    return indicator(unpunctual | (F.col(f"{kpis}avg_delay") > most_delay))
+
+
+def strictest_baselines() -> list[Column]:
+    """Aggregates: the baselines under which KPIs are an anomaly if they are for any of the rows."""
+    return [
+        F.max("baseline_on_time").alias("baseline_on_time"),
+        F.min("baseline_avg_delay").alias("baseline_avg_delay"),
+    ]
 
 
 def dashboard_rows(metrics: DataFrame, time: str, *extra: Column | str) -> DataFrame:

@@ -3,7 +3,7 @@
 ``on_time_percentage`` is a fraction from 0 to 1. A null service level is a level of its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,49 +19,83 @@ WINDOW_SECONDS = 300
 
 KPIS = ("total_shipments", "delayed_count", "on_time_percentage", "avg_delay")
 
+# Whole-number totals, which add up to the same KPIs however the events are batched.
+TOTALS = ("events", "delays", "delay_seconds", "known_delays")
+
+SERVICE_SECOND = ("service_level", "second")
+
+
+def with_totals(events: DataFrame) -> DataFrame:
+    """Add each event's epoch ``second``, and what it adds to each of the ``TOTALS``."""
+    delay = seconds_between("expected_status_time", EVENT_TIME)
+    amounts = (F.lit(1), F.col("is_delayed"), delay, delay.isNotNull())
+    totals = {name: amount.cast("long") for name, amount in zip(TOTALS, amounts, strict=True)}
+    return events.withColumns({"second": F.unix_seconds(EVENT_TIME), **totals})
+
+
+def sums(prefix: str) -> dict[str, Column]:
+    """Aggregates: the sum of each of the ``TOTALS``, by its name with a prefix."""
+    return {f"{prefix}{name}": F.sum(name) for name in TOTALS}
+
+
+def kpis(prefix: str = "") -> list[Column]:
+    """The ``KPIS`` from the columns that hold the ``TOTALS`` under a prefix."""
+    events, delays, delay_seconds, known_delays = (F.col(f"{prefix}{name}") for name in TOTALS)
+    mean_delay = F.try_divide(delay_seconds, known_delays) / SECONDS_PER_HOUR
+    figures = (events, delays, 1 - delays / events, mean_delay)
+    return [figure.alias(name) for name, figure in zip(KPIS, figures, strict=True)]
+
+
+def kpis_by(events: DataFrame, *keys: Column | str) -> DataFrame:
+    """The KPIs of each group of events."""
+    totals = _totals_by(with_totals(events), *keys)
+    return totals.select(*totals.drop(*TOTALS).columns, *kpis())
+
 
 def window_kpis(
     events: DataFrame, seconds: int = WINDOW_SECONDS, slide_seconds: int | None = None
 ) -> DataFrame:
     """The KPIs per service level and period, of a batch or a stream. A slide overlaps periods."""
     period = F.window(EVENT_TIME, f"{seconds} seconds", f"{slide_seconds or seconds} seconds")
-    totals = events.groupBy(period, "service_level").agg(*_named(_totals()))
-    return totals.select(
+    return kpis_by(events, period, "service_level").select(
         F.col("window.start").alias("window_start"),
         F.col("window.end").alias("window_end"),
         "service_level",
-        *_kpis(),
+        *KPIS,
     )
 
 
-def with_trailing_kpis(
-    events: DataFrame, seconds: int = WINDOW_SECONDS, also_max: Sequence[str] = ()
+def slide(
+    per_second: DataFrame,
+    keys: Sequence[str],
+    aggregates: Mapping[str, Column],
+    seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
-    """Give each stored event the KPIs of its service from ``seconds`` before it up to itself.
-
-    Events are totalled per service and second, and the frame slides over those totals. Its work
-    therefore depends on the time span and not on the traffic, however busy one service is.
-    ``also_max`` names columns whose highest value in the window is added as ``max_<column>``.
-    """
-    timed = events.withColumn("second", F.unix_seconds(EVENT_TIME))
-    maxima = {f"max_{name}": F.max(name) for name in also_max}
-    per_second = timed.groupBy("service_level", "second").agg(*_named(_totals() | maxima))
-
+    """To each row of a key and ``second``, add aggregates over the ``seconds`` up to it."""
     # Time is cut into blocks. The last seconds of a block are repeated in the next as context.
     block_seconds = 12 * seconds
     own_block = F.floor(F.col("second") / block_seconds)
     blocks = F.sequence(own_block, F.floor((F.col("second") + seconds) / block_seconds))
-    frame = Window.partitionBy("service_level", "block").orderBy("second").rangeBetween(-seconds, 0)
-    trailing = (
+    frame = Window.partitionBy(*keys, "block").orderBy("second").rangeBetween(-seconds, 0)
+    return (
         per_second.withColumn("block", F.explode(blocks))
-        .withColumns(
-            {name: F.sum(name).over(frame) for name in _totals()}
-            | {name: F.max(name).over(frame) for name in maxima}
-        )
+        .withColumns({name: aggregate.over(frame) for name, aggregate in aggregates.items()})
         .where(F.col("block") == own_block)
-        .select("service_level", "second", *_kpis(), *maxima)
+        .drop("block")
     )
-    return attach(timed, trailing, ["service_level", "second"], nulls_match=True).drop("second")
+
+
+def with_trailing_kpis(events: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Give each stored event the KPIs of its service from ``seconds`` before it up to itself.
+
+    Events are totalled per service and second, and the frame slides over those totals. Its work
+    therefore depends on the time span and not on the traffic, however busy one service is.
+    """
+    timed = with_totals(events)
+    per_second = _totals_by(timed, *SERVICE_SECOND)
+    trailing = slide(per_second, ["service_level"], sums("trailing_"), seconds)
+    figures = trailing.select(*SERVICE_SECOND, *kpis("trailing_"))
+    return attach(timed, figures, SERVICE_SECOND, nulls_match=True).drop("second", *TOTALS)
 
 
 def window_kpi_table(spark: SparkSession, folder: str) -> KeyedStore:
@@ -70,7 +104,12 @@ def window_kpi_table(spark: SparkSession, folder: str) -> KeyedStore:
 
 
 def start_window_kpis(
-    events: DataFrame, folder: str, every: str | None = None, max_lateness: str | None = None
+    events: DataFrame,
+    folder: str,
+    every: str | None = None,
+    max_lateness: str | None = None,
+    seconds: int = WINDOW_SECONDS,
+    slide_seconds: int | None = None,
 ) -> StreamingQuery:
     """Keep the KPIs of every period up to date as events arrive.
 
@@ -79,33 +118,13 @@ def start_window_kpis(
     """
     if max_lateness:
         events = events.withWatermark(EVENT_TIME, max_lateness)
-    kpis = window_kpis(events)
+    periods = window_kpis(events, seconds, slide_seconds)
     table = window_kpi_table(events.sparkSession, folder)
-    table.create(kpis.schema)
+    table.create(periods.schema)
     return write_batches(
-        kpis, table.upsert, f"{folder}/checkpoint", output_mode="update", every=every
+        periods, table.upsert, f"{folder}/checkpoint", output_mode="update", every=every
     )
 
 
-def _totals() -> dict[str, Column]:
-    """Whole-number sums, which add up to the same KPIs however the events are batched."""
-    delay = seconds_between("expected_status_time", EVENT_TIME)
-    return {
-        "total_shipments": F.count("*"),
-        "delayed_count": F.sum("is_delayed"),
-        "delay_seconds": F.sum(delay),
-        "known_delays": F.count(delay),
-    }
-
-
-def _kpis() -> list[Column]:
-    return [
-        F.col("total_shipments"),
-        F.col("delayed_count"),
-        (1 - F.col("delayed_count") / F.col("total_shipments")).alias("on_time_percentage"),
-        (F.try_divide("delay_seconds", "known_delays") / SECONDS_PER_HOUR).alias("avg_delay"),
-    ]
-
-
-def _named(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
+def _totals_by(timed: DataFrame, *keys: Column | str) -> DataFrame:
+    return timed.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in TOTALS))

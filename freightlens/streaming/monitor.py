@@ -1,30 +1,66 @@
 """The live monitor: trailing KPIs of every status event, and alerts when a service falls behind.
 
-Spark cannot slide a frame over the rows of a stream, and a watermark would drop late events. So
-each batch is added to a stored history, and the events whose window it touches are worked out
-again from there. Their dashboard rows are updated and their alerts raised, revised or withdrawn.
+Spark cannot slide a frame over the rows of a stream, and a watermark would drop late events. So each
+batch is added to a small table of totals per service and second, and the frame slides over those.
+Events are stored once and meet their second's KPIs when the dashboard is read. A batch reads stored
+events only for the periods in which it raises, revises or withdraws an alert.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from freightlens.sources.schemas import ALERTS, DASHBOARD_METRICS
+from freightlens.functions.time import period_number
+from freightlens.operators.joins import attach
+from freightlens.sources.schemas import ALERTS
 from freightlens.sources.streams import write_batches
-from freightlens.streaming.dashboard import as_alerts, dashboard_rows, is_anomaly
-from freightlens.streaming.kpis import WINDOW_SECONDS, with_trailing_kpis
+from freightlens.streaming import kpis
+from freightlens.streaming.dashboard import (
+    BASELINES,
+    as_alerts,
+    dashboard_rows,
+    is_anomaly,
+    strictest_baselines,
+)
+from freightlens.streaming.kpis import SERVICE_SECOND, WINDOW_SECONDS
 from freightlens.streaming.status import EVENT_TIME
-from freightlens.streaming.stores import LOAD_ID, WITHDRAWN, History, KeyedStore, periods_of
+from freightlens.streaming.stores import PERIOD, WITHDRAWN, History, KeyedStore, periods_of
 from freightlens.workspace import cached
 
-_WINDOWS_PER_PERIOD = 6
+log = logging.getLogger(__name__)
+
+PREVIEW_ROWS = 20
+
+_WINDOWS_PER_PERIOD = 3
+_SECONDS = (
+    "service_level string, second long, events long, delays long, delay_seconds long, "
+    "known_delays long, baseline_on_time double, baseline_avg_delay double, "
+    "total_shipments long, delayed_count long, on_time_percentage double, avg_delay double, "
+    "had_alerts boolean"
+)
+
+
+class Dashboard:
+    """The stored ``events``, and the totals and trailing KPIs of their ``seconds``."""
+
+    def __init__(self, spark: SparkSession, folder: str, window_seconds: int) -> None:
+        self.events = History(
+            spark, f"{folder}/events", EVENT_TIME, window_seconds * _WINDOWS_PER_PERIOD
+        )
+        self.seconds = KeyedStore(spark, f"{folder}/seconds", keys=SERVICE_SECOND)
+
+    def read(self) -> DataFrame:
+        """The current KPIs and the baselines of every event."""
+        return _event_rows(self.events.read(), self.seconds.read())
 
 
 class LiveMonitor:
     """Keeps the ``dashboard`` and ``alerts`` tables in a folder current.
 
-    With ``echo`` the first changes to the alerts of each batch are shown in full on the console.
+    With ``echo`` each batch logs how many alerts it changed and shows a preview on the console.
+    ``alerts.changes`` has all of them.
     """
 
     def __init__(
@@ -34,41 +70,75 @@ class LiveMonitor:
         window_seconds: int = WINDOW_SECONDS,
         echo: bool = False,
     ) -> None:
-        self.dashboard = KeyedStore(spark, f"{folder}/dashboard", keys=("message_id", "timestamp"))
+        self.dashboard = Dashboard(spark, f"{folder}/dashboard", window_seconds)
         self.alerts = KeyedStore(spark, f"{folder}/alerts", keys=("message_id", EVENT_TIME))
-        self._history = History(
-            spark, f"{folder}/events", EVENT_TIME, window_seconds * _WINDOWS_PER_PERIOD
-        )
         self._checkpoint = f"{folder}/checkpoint"
         self._window_seconds = window_seconds
         self._echo = echo
 
     def start(self, events: DataFrame, every: str | None = None) -> StreamingQuery:
         """Create the tables if they are absent and follow a stream of enriched status events."""
-        self.dashboard.create(StructType([*DASHBOARD_METRICS, events.schema["message_id"]]))
+        self.dashboard.events.create(_as_stored(events).schema)
+        self.dashboard.seconds.create(_SECONDS)
         self.alerts.create(ALERTS)
         return write_batches(events, self._process, self._checkpoint, every=every)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
+        history = self.dashboard.events
         with cached(batch):
-            own_periods = periods_of(self._history.with_period(batch))
+            own_periods = periods_of(history.with_period(batch))
             if not own_periods:
                 return
-            self._history.append(batch, batch_id)
+            history.append(_as_stored(batch), batch_id)
+            changed = self._changed_seconds(batch, own_periods, batch_id)
+            changed = self.dashboard.seconds.upsert(changed, batch_id)
 
+        alerting = changed.where(F.col("had_alerts") | (is_anomaly() == 1))
+        period = period_number(F.timestamp_seconds("second"), history.period_seconds)
+        if periods := periods_of(alerting.select(period.alias(PERIOD))):
+            rows = _event_rows(history.read(periods), alerting)
+            verdicts = as_alerts(rows, (F.col("is_anomaly") == 0).alias(WITHDRAWN))
+            news = self.alerts.revise(verdicts, batch_id, among=history.during(periods))
+            if self._echo:
+                log.info("Batch %d changed %d alerts; a preview follows", batch_id, news.count())
+                news.show(PREVIEW_ROWS, truncate=False)
+
+    def _changed_seconds(self, batch: DataFrame, own_periods: set[int], batch_id: int) -> DataFrame:
+        """The seconds whose window the batch touches, with their new totals and KPIs."""
         # A window is shorter than a period, so it reaches no further than the adjacent ones.
         periods = {period + step for period in own_periods for step in (-1, 0, 1)}
-        kpis = with_trailing_kpis(self._history.read(periods), self._window_seconds, [LOAD_ID])
-        changed = dashboard_rows(
-            kpis.where(F.col(f"max_{LOAD_ID}") == batch_id),
-            EVENT_TIME,
-            "message_id",
-            "vehicle_type",
-            is_anomaly().alias("is_anomaly"),
+        earlier = (
+            self.dashboard.seconds.read(before=batch_id)
+            .where(self.dashboard.events.during(periods, seconds="second"))
+            .withColumns({"had_alerts": is_anomaly() == 1, "is_touched": F.lit(False)})
+        )
+        added = kpis.with_totals(batch).withColumn("is_touched", F.lit(True))
+        both = earlier.unionByName(added, allowMissingColumns=True)
+        per_second = both.groupBy(*SERVICE_SECOND).agg(
+            *(F.sum(name).alias(name) for name in kpis.TOTALS),
+            *strictest_baselines(),
+            *(F.bool_or(name).alias(name) for name in ("had_alerts", "is_touched")),
         )
-        stored = self.dashboard.upsert(changed, batch_id)
+        in_window = {**kpis.sums("trailing_"), "is_changed": F.max("is_touched")}
+        return (
+            kpis.slide(per_second, ["service_level"], in_window, self._window_seconds)
+            .where("is_changed")
+            .select(*SERVICE_SECOND, *kpis.TOTALS, *BASELINES, *kpis.kpis("trailing_"), "had_alerts")
+        )
+
+
+def _as_stored(events: DataFrame) -> DataFrame:
+    return events.select("message_id", "service_level", EVENT_TIME, "vehicle_type", *BASELINES)
+
 
-        verdicts = as_alerts(stored, (F.col("is_anomaly") == 0).alias(WITHDRAWN))
-        news = self.alerts.revise(verdicts, batch_id, among=self._history.during(periods))
-        if self._echo:
-            news.show(truncate=False)
+def _event_rows(events: DataFrame, seconds: DataFrame) -> DataFrame:
+    """Dashboard rows for the events of some seconds."""
+    timed = events.withColumn("second", F.unix_seconds(EVENT_TIME))
+    figures = seconds.select(*SERVICE_SECOND, *kpis.KPIS)
+    return dashboard_rows(
+        attach(timed, figures, SERVICE_SECOND, how="inner", nulls_match=True),
+        EVENT_TIME,
+        "message_id",
+        "vehicle_type",
+        is_anomaly().alias("is_anomaly"),
+    )

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.delivery.transit import train_transit_model
 from freightlens.fleet.maintenance import current_vehicles
-from freightlens.streaming import kpis, scoring, status
+from freightlens.sources.reports import publish
+from freightlens.streaming import baselines, kpis, scoring, status
 from freightlens.tables import Tables
 from freightlens.workspace import materialize, new_folder
 
@@ -27,9 +28,21 @@ def window_kpis_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The on-time share and mean delay per service level in five-minute periods."""
+    return sliding_window_kpis_stream(spark, data_dir, output_dir, slide_seconds=kpis.WINDOW_SECONDS)
+
+
+def sliding_window_kpis_stream(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    seconds: int = kpis.WINDOW_SECONDS,
+    slide_seconds: int = 60,
+) -> DataFrame:
+    """The on-time share and mean delay per service level in periods that may overlap."""
     tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "window-kpis")
     events = status.status_events(tables.stream("status_messages"), tables.rules("service"))
-    kpis.start_window_kpis(events, folder).awaitTermination()
+    query = kpis.start_window_kpis(events, folder, seconds=seconds, slide_seconds=slide_seconds)
+    query.awaitTermination()
     return kpis.window_kpi_table(spark, folder).read()
 
 
@@ -54,3 +67,16 @@ def trailing_kpis_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.with_trailing_kpis(materialize(events)).select(
         "message_id", "service_level", status.EVENT_TIME, *kpis.KPIS
     )
+
+
+def monitoring_baselines_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Derive each service's baselines from its history, and count its alerts under old and new.
+
+    The table ``<output_dir>/baselines`` is replaced. The live monitor uses it if its ``baselines``
+    setting names it.
+    """
+    tables = Tables(spark, data_dir)
+    events = status.status_events(tables.raw("status_messages"), tables.rules("service"))
+    return publish(baselines.baseline_report(events), output_dir)["impact"]

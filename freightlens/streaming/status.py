@@ -26,7 +26,7 @@ def decode(messages: DataFrame) -> DataFrame:
     times = {name: zoned_timestamp(F.col(name)) for name in (EVENT_TIME, "expected_status_time")}
     delay = hours_between("expected_status_time", EVENT_TIME)
     return (
-        messages.select("message_id", F.inline(payloads))
+        messages.select("message_id", "received_at", F.inline(payloads))
         .withColumns(times)
         .withColumns({"current_delay": delay, "is_delayed": indicator(delay > DELAYED_ABOVE_HOURS)})
     )

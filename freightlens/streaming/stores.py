@@ -6,7 +6,9 @@ then costs what it holds, not what the table holds, and replaying it after a fai
 
 import math
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,47 +26,88 @@ _EMPTY_LOAD = -1
 _MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
+class _Part(NamedTuple):
+    """A folder that holds the loads from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    folder: str
+
+
 @dataclass(frozen=True)
 class AppendStore:
-    """A table that grows by loads. A load is visible only once it is complete."""
+    """A table that grows by loads with rising numbers. A load is visible only once it is complete.
+
+    Whenever ``loads_per_merge`` single loads have gathered, they are merged into one folder, so that
+    readers open few. ``compact`` merges all folders, and is meant to run beside the stream.
+    """
 
     spark: SparkSession
     path: str
+    _: KW_ONLY
+    loads_per_merge: int = 25
 
-    def create(self, schema: StructType) -> None:
+    def create(self, schema: StructType | str) -> None:
         """Start the table with these columns and no rows, unless it exists."""
-        if not self._complete("load"):
-            no_rows = self.spark.range(0, numPartitions=1)
-            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            self.append(no_rows.select(*columns), _EMPTY_LOAD)
+        if not self._parts():
+            self.append(_no_rows(self.spark, schema), _EMPTY_LOAD)
 
     def append(self, rows: DataFrame, load_id: int) -> DataFrame:
-        """Add a load and return it as stored. Loading the same number again replaces it."""
+        """Add a load and return it as stored. Until it is merged, loading it again replaces it."""
+        parts = self._parts()
+        if any(part.first < part.last >= load_id for part in parts):
+            raise ValueError(f"Load {load_id} of {self.path} is older than a merge")
         numbered = rows.withColumn(LOAD_ID, F.lit(load_id).cast("long"))
-        folder = self._write(numbered, "load", load_id)
+        folder = self._write(numbered, f"load_{load_id}")
+        earlier = (part for part in reversed(parts) if part.last < load_id)
+        singles = list(takewhile(lambda part: part.first == part.last, earlier))
+        if len(singles) >= self.loads_per_merge:
+            self._merge(singles[::-1])
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def read(self) -> DataFrame:
         """All rows. A column that only later loads have is null in the earlier ones."""
-        return self._merge(self._complete("load").values()).drop(LOAD_ID)
+        return self._rows(self._parts()).drop(LOAD_ID)
+
+    def last_load(self) -> int | None:
+        """The number of the last complete load, if there is one."""
+        return max((part.last for part in self._parts() if part.last != _EMPTY_LOAD), default=None)
 
-    def _write(self, rows: DataFrame, kind: str, number: int) -> str:
-        folder = f"{self.path}/{kind}_{number}"
+    def compact(self) -> None:
+        """Merge all loads into one folder, but for the last, which a stream may still replay."""
+        self._merge(self._parts()[:-1])
+
+    def _merge(self, parts: Sequence[_Part]) -> None:
+        if len(parts) > 1:
+            self._write(self._thinned(self._rows(parts)), f"load_{parts[0].first}_{parts[-1].last}")
+
+    def _thinned(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _write(self, rows: DataFrame, name: str) -> str:
+        folder = f"{self.path}/{name}"
         rows.write.options(**_MARK_COMPLETE).parquet(folder, mode="overwrite")
         return folder
 
-    def _complete(self, kind: str, since: int = _EMPTY_LOAD) -> dict[int, str]:
-        """By number, the folders of the loads or snapshots that were written to the end."""
-        folders = matching_paths(self.spark, f"{self.path}/{kind}_*")
-        numbered = {int(folder.rpartition("_")[2]): folder for folder in folders}
-        return {
-            number: folder
-            for number, folder in numbered.items()
-            if number >= since and matching_paths(self.spark, f"{folder}/_SUCCESS")
-        }
+    def _listing(self) -> list[_Part]:
+        folders = matching_paths(self.spark, f"{self.path}/load_*")
+        numbers = (folder.rpartition("/load_")[2].split("_") for folder in folders)
+        return [_Part(int(ids[0]), int(ids[-1]), folder) for ids, folder in zip(numbers, folders)]
 
-    def _merge(self, folders: Collection[str]) -> DataFrame:
-        return self.spark.read.parquet(*folders, mergeSchema=True)
+    def _is_complete(self, part: _Part) -> bool:
+        return bool(matching_paths(self.spark, f"{part.folder}/_SUCCESS"))
+
+    def _parts(self, before: float = math.inf) -> list[_Part]:
+        """In order, the fewest complete folders that hold the loads before a number."""
+        parts = []
+        for part in sorted(self._listing(), key=lambda part: (part.first, -part.last)):
+            is_covered = bool(parts) and part.first <= parts[-1].last
+            if part.last < before and not is_covered and self._is_complete(part):
+                parts.append(part)
+        return parts
+
+    def _rows(self, parts: Sequence[_Part]) -> DataFrame:
+        return self.spark.read.parquet(*(part.folder for part in parts), mergeSchema=True)
 
 
 @dataclass(frozen=True)
@@ -73,20 +116,15 @@ class KeyedStore(AppendStore):
 
     Of the rows of a key, the highest in ``order`` counts: by default the one loaded last. A row
     with a true ``is_withdrawn`` takes its key out of the table. The loads thus double as a feed of
-    changes. Now and then they are merged into a snapshot, so that readers open few of them.
+    changes.
     """
 
     keys: Sequence[str]
     order: Sequence[str] = (LOAD_ID,)
-    loads_per_snapshot: int = 100
 
     def upsert(self, rows: DataFrame, load_id: int) -> DataFrame:
         """Apply a load of changes and return it as stored."""
-        stored = self.append(rows, load_id)
-        parts = self._parts()
-        if len(parts) > self.loads_per_snapshot:
-            self._write(self._resolve(parts), "snapshot", load_id)
-        return stored
+        return self.append(rows, load_id)
 
     def revise(self, verdicts: DataFrame, load_id: int, among: Column) -> DataFrame:
         """Apply a load of verdicts, each with ``is_withdrawn``, and return the changes as stored.
@@ -94,34 +132,27 @@ class KeyedStore(AppendStore):
         A withdrawal is only recorded for a key that the table holds. ``among`` is a condition on
         the keys that all verdicts meet; it spares reading the rest of the table.
         """
-        held = self._resolve(self._parts(before=load_id)).where(among)
+        held = self.read(before=load_id).where(among)
         marked = held.select(*self.keys, F.lit(True).alias("_is_held"))
         compared = verdicts.join(marked, list(self.keys), "left")
         changes = compared.where(f"_is_held OR NOT {WITHDRAWN}").select(*verdicts.columns)
         return self.upsert(changes, load_id)
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._resolve(self._parts()).drop(LOAD_ID, WITHDRAWN)
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The row of every key, as it is now or as it was before a load."""
+        rows = self._thinned(self._rows(self._parts(before)))
+        if WITHDRAWN in rows.columns:
+            rows = rows.where(f"{WITHDRAWN} IS NOT TRUE")
+        return rows.drop(LOAD_ID, WITHDRAWN)
 
     def changes(self, after: int = _EMPTY_LOAD) -> DataFrame:
         """The inserts, updates and withdrawals since a load, each with its ``load_id``."""
-        loads = self._complete("load", since=after)
-        return self._merge(loads.values()).where(F.col(LOAD_ID) > after)
-
-    def _parts(self, before: float = math.inf) -> list[str]:
-        """The folders that made up the table before a load: a snapshot and the loads since."""
-        snapshots = self._complete("snapshot")
-        base = max((number for number in snapshots if number < before), default=None)
-        loads = self._complete("load", since=_EMPTY_LOAD if base is None else base + 1)
-        later = [folder for number, folder in loads.items() if number < before]
-        return later if base is None else [snapshots[base], *later]
-
-    def _resolve(self, parts: list[str]) -> DataFrame:
-        rows = latest(self._merge(parts), self.keys, self.order)
-        if WITHDRAWN in rows.columns:
-            rows = rows.where(f"{WITHDRAWN} IS NOT TRUE")
-        return rows
+        loads = [part for part in self._listing() if part.first == part.last]
+        wanted = [part for part in loads if part.last > after or part.last == _EMPTY_LOAD]
+        return self._rows(list(filter(self._is_complete, wanted)))
+
+    def _thinned(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.keys, self.order)
 
 
 @dataclass(frozen=True)
@@ -146,29 +177,43 @@ class History:
     def _folder(self) -> str:
         return f"{self.path}/{self.period_seconds}_seconds"
 
+    @property
+    def _empty_load(self) -> str:
+        return f"{self._folder}/{PERIOD}=0/{LOAD_ID}={_EMPTY_LOAD}"
+
     def with_period(self, events: DataFrame) -> DataFrame:
         """Add the ``period`` that each event belongs to."""
         return events.withColumn(PERIOD, period_number(self.time, self.period_seconds))
 
+    def create(self, schema: StructType) -> None:
+        """Start the history with these columns and no events, unless it exists."""
+        _no_rows(self.spark, schema).write.parquet(self._empty_load, mode="ignore")
+
     def append(self, events: DataFrame, load_id: int) -> None:
         """Add the events of a batch. Loading the same batch again replaces it."""
         numbered = self.with_period(events).withColumn(LOAD_ID, F.lit(load_id))
         writer = numbered.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder, mode="overwrite", partitionBy=[PERIOD, LOAD_ID])
 
-    def read(self, periods: Collection[int]) -> DataFrame:
-        """The events of these periods, of which one at least has some, with their ``load_id``."""
-        any_of = ",".join(map(str, sorted(periods)))
+    def read(self, periods: Collection[int] | None = None) -> DataFrame:
+        """With their ``load_id``: all events, or those of periods of which one at least has some."""
         reader = self.spark.read.option("basePath", self._folder)
+        if not periods:
+            return reader.parquet(self._folder if periods is None else self._empty_load)
+        any_of = ",".join(map(str, sorted(periods)))
         return reader.parquet(f"{self._folder}/{PERIOD}={{{any_of}}}")
 
-    def during(self, periods: Collection[int]) -> Column:
-        """Whether ``time`` lies in one of these periods, as ranges that a Parquet scan can use."""
+    def during(self, periods: Collection[int], seconds: str | None = None) -> Column:
+        """Whether ``time``, or a column of epoch ``seconds``, lies in one of these periods.
+
+        The condition is a list of ranges, which a Parquet scan can use.
+        """
+        column, bound = (seconds, "{}") if seconds else (self.time, "timestamp_seconds({})")
         starts = sorted(period for period in periods if period - 1 not in periods)
         ends = sorted(period + 1 for period in periods if period + 1 not in periods)
         ranges = (
-            f"{self.time} >= timestamp_seconds({start * self.period_seconds}) "
-            f"AND {self.time} < timestamp_seconds({end * self.period_seconds})"
+            f"{column} >= {bound.format(start * self.period_seconds)} "
+            f"AND {column} < {bound.format(end * self.period_seconds)}"
             for start, end in zip(starts, ends, strict=True)
         )
         return F.expr(" OR ".join(ranges))
@@ -177,3 +222,9 @@ class History:
 def periods_of(rows: DataFrame) -> set[int]:
     """The distinct periods of some rows. Their number is bounded by the calendar."""
     return {row[PERIOD] for row in rows.select(PERIOD).distinct().collect()}
+
+
+def _no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in fields)
+    return spark.range(0, numPartitions=1).select(*columns)

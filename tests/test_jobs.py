@@ -14,7 +14,9 @@ from freightlens.plans.queries import live_monitoring_job
 from freightlens.plans.reports import REPORTS
 from freightlens.sources.csv_files import write_csv
 from freightlens.sources.schema_checks import SchemaMismatchError
+from freightlens.streaming.queries import monitoring_baselines_job
 from freightlens.tables import Tables
+from freightlens.workspace import matching_paths, shared_root
 from tests.sql_comparison import assert_same_rows
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
@@ -32,12 +34,18 @@ def written(spark, config, section):
 
 
 def test_a_failing_stage_fails_the_batch_job_and_a_rerun_completes_it(spark, config, caplog):
+    def scratch_tables():
+        return set(matching_paths(spark, f"{shared_root(spark)}/freightlens/scratch-*"))
+
+    earlier_scratch = scratch_tables()
     without_trips = replace(config, tables_dir=f"{config.tables_dir}/missing")
     with caplog.at_level(logging.ERROR), pytest.raises(Exception, match="PATH_NOT_FOUND"):
         analysis.analyze(spark, without_trips, ["cost", "maintenance"])
     assert "Stage maintenance failed" in caplog.text
 
     summary = run(spark, "batch", config).first()
+    assert scratch_tables() == earlier_scratch
+    assert len(written(spark, config, "prepared_shipments").inputFiles()) <= 8
     raw = Tables(spark, config.tables_dir).raw("shipments")
     cost = cost_optimization_report(spark, config.tables_dir).first()
     assert summary.raw_rows == raw.count()
@@ -71,6 +79,14 @@ def test_the_monitor_reads_a_configured_source(spark, tiny_tables, tmp_path):
     assert_same_rows(alerts, live_monitoring_job(spark, tiny_tables))
 
 
+def test_the_monitor_loads_derived_baselines(spark, tiny_tables, tmp_path):
+    impact = monitoring_baselines_job(spark, tiny_tables, str(tmp_path)).collect()
+    settings = StreamSettings(baselines=f"{tmp_path}/baselines")
+    alerts = run(spark, "streaming", JobConfig(tiny_tables, f"{tmp_path}/out", stream=settings))
+    assert alerts.count() == sum(row.proposed_alerts for row in impact)
+    assert alerts.count() != sum(row.current_alerts for row in impact)
+
+
 def test_a_job_refuses_a_table_that_lacks_a_declared_column(spark, tiny_tables, tmp_path):
     rules = Tables(spark, tiny_tables).raw("operating_rules")
     drifted = rules.withColumnRenamed("level_id", "level")

@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the batching, lateness, restarts and failures."""
 
+import glob
 import json
 import random
 
@@ -12,7 +13,8 @@ from freightlens.delivery import tracking, transit
 from freightlens.ml.supervised import random_forest, train
 from freightlens.sources.schemas import DASHBOARD_METRICS, STATUS_MESSAGES, TABLES
 from freightlens.sources.streams import read_parquet_stream
-from freightlens.streaming import dashboard, kpis, scoring, status
+from freightlens.streaming import dashboard, kpis, scoring, status, stores
+from freightlens.streaming.alert_feed import AlertFeed
 from freightlens.streaming.monitor import LiveMonitor
 from freightlens.streaming.stores import AppendStore, History, KeyedStore
 from freightlens.streaming.tracking import AnomalyTracker, StatusTracker
@@ -33,7 +35,7 @@ class Inbox:
         return read_parquet_stream(self.spark, self.path, TABLES[self.name])
 
 
-def message(number, second, delay_hours=0.0, level="L1"):
+def message(number, second, delay_hours=0.0, level="L1", received=0):
     payload = {
         "vehicle_id": "V1",
         "service_level_id": level,
@@ -41,7 +43,7 @@ def message(number, second, delay_hours=0.0, level="L1"):
     }
     if delay_hours is not None:
         payload["expected_status_time"] = at(-delay_hours, second).isoformat()
-    return number, at(), json.dumps(payload)
+    return number, at(seconds=received), json.dumps(payload)
 
 
 def shuffled_feed():
@@ -52,11 +54,25 @@ def shuffled_feed():
         message(n, draw.randrange(0, 7_200, 30), draw.choice(delays), draw.choice(levels))
         for n in range(300)
     ]
-    broken = [None, "PING", "{}", feed[0][2][:-1]]
+    broken = [None, "PING", "{}", feed[0][2][:-1], feed[0][2] + ',"x":1']
+    broken.append(feed[0][2] + ',"closed":true} junk')
     feed += [(number, at(), payload) for number, payload in enumerate(broken, start=300)]
     return [feed[start::3] for start in range(3)]
 
 
+def folders_read(store):
+    return {file.split("/")[-2] for file in store.read().inputFiles()}
+
+
+def assert_monitor_has_the_backfill(monitor, events):
+    backfill = kpis.with_trailing_kpis(events)
+    expected = dashboard.dashboard_rows(backfill, status.EVENT_TIME, "message_id")
+    stored = monitor.dashboard.read().select(*DASHBOARD_METRICS.names, "message_id")
+    assert_same_rows(stored, expected)
+    alerts = dashboard.as_alerts(expected.where(dashboard.is_anomaly() == 1))
+    assert_same_rows(monitor.alerts.read(), alerts)
+
+
 @pytest.fixture
 def services(spark):
     schema = (
@@ -68,17 +84,17 @@ def services(spark):
 @pytest.fixture
 def crash_after_next_load(monkeypatch):
     """Make a store's next load fail once it is written, before the batch is committed."""
-    upsert = KeyedStore.upsert
+    append = AppendStore.append
 
     def arm(store):
         def failing(self, rows, load_id):
-            stored = upsert(self, rows, load_id)
+            stored = append(self, rows, load_id)
             if self.path != store.path:
                 return stored
-            monkeypatch.setattr(KeyedStore, "upsert", upsert)
+            monkeypatch.setattr(AppendStore, "append", append)
             raise RuntimeError("simulated crash")
 
-        monkeypatch.setattr(KeyedStore, "upsert", failing)
+        monkeypatch.setattr(AppendStore, "append", failing)
 
     return arm
 
@@ -104,8 +120,8 @@ def test_an_unfinished_load_is_invisible(spark, tmp_path):
     assert store.read().count() == 2
 
 
-def test_snapshots_spare_readers_the_old_loads_and_change_no_row(spark, tmp_path):
-    store = KeyedStore(spark, str(tmp_path), keys=["key"], loads_per_snapshot=2)
+def test_merges_spare_readers_the_old_loads_and_change_no_row(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path), keys=["key"], loads_per_merge=2)
     loads = [
         [("a", 0, False), ("b", 0, False), (None, 0, False)],
         [("a", 1, False), ("b", 1, True)],
@@ -118,7 +134,32 @@ def test_snapshots_spare_readers_the_old_loads_and_change_no_row(spark, tmp_path
         changes = frame(spark, "key string, value int, is_withdrawn boolean", loads[number])
         store.upsert(changes, number)
     assert by_key(store.read(), "key", "value") == {"a": 1, "b": 4, None: 2}
-    assert {file.split("/")[-2] for file in store.read().inputFiles()} == {"snapshot_3", "load_4"}
+    assert folders_read(store) == {"load_-1_0", "load_1_2", "load_3", "load_4"}
+    assert by_key(store.read(before=4), "key", "value") == {"a": 1, None: 2}
+
+    store.compact()
+    assert by_key(store.read(), "key", "value") == {"a": 1, "b": 4, None: 2}
+    assert folders_read(store) == {"load_-1_3", "load_4"}
+    assert store.changes(after=1).count() == 4
+    with pytest.raises(ValueError, match="older than a merge"):
+        store.upsert(changes, 2)
+
+
+def test_a_batch_merges_only_recent_loads(spark, tmp_path, monkeypatch):
+    def write_marker(self, rows, name):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "_SUCCESS").touch()
+        return str(tmp_path / name)
+
+    opened = []
+    monkeypatch.setattr(AppendStore, "_write", write_marker)
+    monkeypatch.setattr(AppendStore, "_rows", lambda _, parts: opened.append(len(parts)) or rows)
+    monkeypatch.setattr(stores, "matching_paths", lambda _, pattern: glob.glob(pattern))
+    store, rows = AppendStore(spark, str(tmp_path)), spark.range(1)
+    for number in range(300):
+        store.append(rows, number)
+    store.read()
+    assert opened == [25] * 11 + [11 + 25]
 
 
 def test_the_trailing_window_includes_both_ends(spark, services):
@@ -175,7 +216,7 @@ def test_the_monitor_ends_with_the_backfill(spark, services, tmp_path, crash_aft
 
     inbox = Inbox(spark, tmp_path, "status_messages")
     monitor = LiveMonitor(spark, str(tmp_path / "out"))
-    for arrival, fragile in zip(shuffled_feed(), (None, monitor.dashboard, monitor.alerts)):
+    for arrival, fragile in zip(shuffled_feed(), (None, monitor.dashboard.seconds, monitor.alerts)):
         stream = events(inbox.receive(arrival))
         if fragile:
             crash_after_next_load(fragile)
@@ -183,12 +224,53 @@ def test_the_monitor_ends_with_the_backfill(spark, services, tmp_path, crash_aft
                 monitor.start(stream).awaitTermination()
         monitor.start(stream).awaitTermination()
 
-    backfill = kpis.with_trailing_kpis(events(spark.read.parquet(inbox.path)))
-    expected = dashboard.dashboard_rows(backfill, status.EVENT_TIME, "message_id")
-    stored = monitor.dashboard.read().select(*DASHBOARD_METRICS.names, "message_id")
-    assert_same_rows(stored, expected)
-    alerts = dashboard.as_alerts(expected.where(dashboard.is_anomaly() == 1))
-    assert_same_rows(monitor.alerts.read(), alerts)
+    assert_monitor_has_the_backfill(monitor, events(spark.read.parquet(inbox.path)))
+
+
+def test_the_monitor_reads_stored_events_only_where_alerts_change(
+    spark, services, tmp_path, monkeypatch
+):
+    inbox = Inbox(spark, tmp_path, "status_messages")
+    for n in range(16):
+        # Every batch brings a message that is hours late, and one brings a delayed vehicle.
+        fresh = message(2 * n, 1_000 * n, delay_hours=2 * (n == 9), received=1_000 * n)
+        inbox.receive([fresh, message(2 * n + 1, 10 * n, received=1_000 * n)])
+    reads, read = [], History.read
+    monkeypatch.setattr(History, "read", lambda self, ps=None: reads.append(ps) or read(self, ps))
+
+    files = spark.readStream.schema(STATUS_MESSAGES).option("maxFilesPerTrigger", 1)
+    events = status.status_events(files.parquet(inbox.path), services)
+    monitor = LiveMonitor(spark, str(tmp_path / "out"))
+    monitor.start(events.withColumn("vehicle_type", F.lit("Van"))).awaitTermination()
+    assert monitor.dashboard.seconds.last_load() == 15
+    assert [len(periods) for periods in reads] == [1]
+    stored = status.status_events(spark.read.parquet(inbox.path), services)
+    assert_monitor_has_the_backfill(monitor, stored)
+
+
+def test_the_feed_publishes_each_change_once_as_its_quarter_closes(
+    spark, services, tmp_path, crash_after_next_load
+):
+    inbox, feed = Inbox(spark, tmp_path, "status_messages"), AlertFeed(spark, f"{tmp_path}/out")
+
+    def deliver(*messages):
+        feed.start(inbox.receive(list(messages)), services).awaitTermination()
+
+    def published():
+        rows = feed.changes.read().select("as_of", "message_id", "change_type", "avg_delay")
+        return sorted(tuple(row.values()) for row in records(rows))
+
+    deliver(message(1, 100, 1.0, received=899))
+    assert published() == []
+    crash_after_next_load(feed.changes)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        deliver(message(2, 90, 0.75, received=900), message(3, 80, None, received=1_800))
+    deliver(message(4, 70, -0.25, received=3_000))
+    expected = [(at(0.25), 1, "raised", 1.0), (at(0.5), 1, "revised", 0.875)]
+    assert published() == expected
+    for _ in range(2):
+        feed.close()
+    assert published() == [*expected, (at(1), 1, "withdrawn", 0.5)]
 
 
 def test_late_good_news_withdraws_an_alert(spark, services, tmp_path, capsys):

@@ -4,7 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from freightlens.concurrency import map_concurrently
-from freightlens.workspace import CHECKPOINT_SETTING, cached, materialize, shared_root
+from freightlens.workspace import (
+    CHECKPOINT_SETTING,
+    LOCAL_SCRATCH_VARIABLE,
+    cached,
+    matching_paths,
+    materialize,
+    scratch_scope,
+    shared_root,
+)
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
@@ -20,6 +28,25 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_single_machine_falls_back_to_a_named_folder_and_then_its_warehouse(monkeypatch):
+    context = SimpleNamespace(master="local", getCheckpointDir=lambda: None, setCheckpointDir=str)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "/warehouse"})
+    monkeypatch.setenv(LOCAL_SCRATCH_VARIABLE, "/named")
+    assert shared_root(session) == "/named"
+    monkeypatch.delenv(LOCAL_SCRATCH_VARIABLE)
+    assert shared_root(session) == "/warehouse"
+
+
+def test_a_scope_removes_its_own_scratch_tables_also_after_a_failure(spark):
+    outside = materialize(spark.range(1))
+    with pytest.raises(RuntimeError), scratch_scope(spark):
+        [inside] = map_concurrently(spark, materialize, [spark.range(1)])
+        assert matching_paths(spark, inside.inputFiles()[0])
+        raise RuntimeError
+    assert not matching_paths(spark, inside.inputFiles()[0])
+    assert outside.count() == 1
+
+
 def test_cached_rows_are_released_after_a_failure(spark):
     rows = spark.range(3)
     with pytest.raises(RuntimeError), cached(rows):
