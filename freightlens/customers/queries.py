@@ -20,6 +20,12 @@ def customer_segmentation_report(
     return publish(report, output_dir)["customers"]
 
 
+def customer_segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each customer segment and the means of its customers' measures."""
+    customers = segments.segmented_customers(Tables(spark, data_dir).shipments())
+    return segments.segment_profiles(customers)
+
+
 def feedback_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings, perceived delay and complaints by service level."""
     return satisfaction.feedback_by_service(Tables(spark, data_dir).feedback())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.ml.clustering import cluster
+from freightlens.ml.clustering import Clustering, cluster
 from freightlens.operators.joins import attach
 from freightlens.operators.statistics import with_z_scores
 from freightlens.sources.reports import Report
@@ -43,6 +43,7 @@ def segment_profiles(customers: DataFrame) -> DataFrame:
             F.count("*").alias("customer_count"),
             F.avg("shipment_count").alias("avg_shipments"),
             F.avg("total_revenue").alias("avg_revenue"),
+            F.avg("avg_revenue").alias("avg_revenue_per_shipment"),
             F.avg("avg_weight").alias("avg_weight"),
             F.avg("service_levels_used").alias("avg_service_levels"),
             F.avg("on_time_rate").alias("avg_on_time_rate"),
@@ -50,10 +51,15 @@ def segment_profiles(customers: DataFrame) -> DataFrame:
     )
 
 
+def segmented_customers(shipments: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+    """Each customer's measures and ``cluster``, by k-means on the z-scores."""
+    metrics, clustering = _clustered(shipments, segments)
+    return clustering.assign(metrics, "cluster")
+
+
 def segmentation_report(shipments: DataFrame, segments: int = SEGMENTS) -> Report:
     """Each customer's segment by k-means on the z-scores, the profiles and the silhouette."""
-    metrics = materialize(customer_metrics(shipments))
-    clustering = cluster(metrics, [f"z_{name}" for name in MEASURES], segments)
+    metrics, clustering = _clustered(shipments, segments)
     customers = clustering.assign(metrics, "cluster")
     profiles = materialize(segment_profiles(customers))
     of_segment = profiles.select(
@@ -70,3 +76,8 @@ def segmentation_report(shipments: DataFrame, segments: int = SEGMENTS) -> Repor
             F.lit(clustering.silhouette(metrics)).cast("double").alias("silhouette"),
         ),
     }
+
+
+def _clustered(shipments: DataFrame, segments: int) -> tuple[DataFrame, Clustering]:
+    metrics = materialize(customer_metrics(shipments))
+    return metrics, cluster(metrics, [f"z_{name}" for name in MEASURES], segments)

@@ -1,6 +1,7 @@
 """Delivery analytics, run on a folder of tables."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from freightlens.shipments.prepare import (
     store_prepared,
 )
 from freightlens.sources.reports import publish
-from freightlens.tables import Tables
+from freightlens.tables import HISTORY_END, Tables
 from freightlens.workspace import materialize, new_folder
 
 
@@ -138,6 +139,19 @@ def open_shipment_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transit.open_shipment_predictions(Tables(spark, data_dir).shipments())
 
 
+def saved_transit_model_job(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    history_end: datetime = HISTORY_END,
+) -> DataFrame:
+    """Save a transit-time forest trained on the history, then score all other shipments from it."""
+    history, new = Tables(spark, data_dir).history_and_new(history_end)
+    model_dir = model_dir or new_folder(spark, "transit-model")
+    transit.train_transit_model(history).save(model_dir)
+    return transit.score_with_saved_model(model_dir, new)
+
+
 def tracking_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scan with the previous status and place and the hours between."""
     return tracking.timeline(Tables(spark, data_dir).raw("tracking_events"))

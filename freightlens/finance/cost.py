@@ -173,7 +173,10 @@ def approximate_cost_quartiles(costed: DataFrame) -> DataFrame:
 
 def cost_report(shipments: DataFrame, rates: RateCard = STANDARD_RATES) -> Report:
     """The cost summary, cost by service and vehicle, the costliest lanes and the saving actions."""
-    costed = with_costs(shipments, rates)
+    groups = ("service_level", "vehicle_type", *CITY_LANE)
+    figures = ("total_cost", *COMPONENTS, "distance_miles", "weight_utilization")
+    flags = ("can_downgrade", "is_underutilized")
+    costed = materialize(with_costs(shipments, rates).select(*groups, *figures, *flags))
     breakdown = materialize(cost_breakdown(costed))
     lanes = section(breakdown, "lane").drop("service_level", "vehicle_type")
     return {

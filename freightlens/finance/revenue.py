@@ -77,7 +77,9 @@ def fitted_revenue(shipments: DataFrame) -> DataFrame:
 
 def revenue_report(shipments: DataFrame, costs: DataFrame | None = None) -> Report:
     """The revenue summary and the high-value lanes with the most revenue."""
-    profits = with_profit(shipments, costs)
+    groups = ("service_level", "shipment_year", "shipment_month", *REGION_LANE)
+    figures = ("revenue", "cost", "profit", "profit_margin")
+    profits = materialize(with_profit(shipments, costs).select(*groups, *figures))
     return {
         "summary": revenue_summary(profits),
         "high_value_lanes": top(high_value_lanes(profits), "total_revenue", REGION_LANE),

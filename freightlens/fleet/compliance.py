@@ -39,11 +39,9 @@ def hours_of_service(trips: DataFrame) -> DataFrame:
         "drive_end_time",
         F.isnull("drive_start_time").alias("lacks_start"),
     )
-    runs = with_previous(
-        logged,
-        ["driver_id"],
-        ["trip_date", "lacks_start", "drive_start_time", "trip_id"],
-        {"prev_drive_end": "drive_end_time"},
+    order = ["trip_date", "lacks_start", "drive_start_time", "trip_id"]
+    runs = materialize(
+        with_previous(logged, ["driver_id"], order, {"prev_drive_end": "drive_end_time"})
     )
 
     driven = seconds_between("drive_start_time", "drive_end_time")

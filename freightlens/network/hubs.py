@@ -123,6 +123,8 @@ def flow_measures() -> list[Column]:
 def network_report(facilities: DataFrame, shipments: DataFrame, count: int = HUBS) -> Report:
     """Proposed hubs with their savings, each facility's hub and the busiest region flows."""
     hubs, members = place_hubs(facilities, count)
+    ends = (*Point.named("origin"), *Point.named("destination"), *REGION_LANE)
+    shipments = materialize(shipments.select("shipment_id", "distance_miles", "weight", *ends))
     sizes = members.groupBy("hub_id").agg(F.count("*").alias("facility_count"))
     return {
         "hubs": hub_recommendations(hubs.join(sizes, "hub_id"), hub_savings(shipments, hubs)),

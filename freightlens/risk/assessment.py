@@ -5,23 +5,20 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.rules import lookup, tier
 from freightlens.ml.encoding import Features
-from freightlens.ml.supervised import forest_classifier, train
+from freightlens.ml.supervised import Model, forest_classifier, train
 from freightlens.operators.ranking import top
-from freightlens.risk.factors import HIGH_RISK, MEDIUM_RISK, with_incident_label, with_risk_factors
+from freightlens.risk.factors import (
+    HIGH_RISK,
+    MEDIUM_RISK,
+    RISK_FACTORS,
+    with_incident_label,
+    with_risk_factors,
+)
 from freightlens.shipments.prepare import REGION_LANE
 from freightlens.sources.reports import Report
 from freightlens.workspace import materialize
 
-FEATURES = Features(
-    numeric=(
-        "distance_miles",
-        "value_density",
-        "fragility_risk",
-        "high_value_risk",
-        "weather_risk",
-    ),
-    categorical=("origin_region", "service_level"),
-)
+FEATURES = Features(("distance_miles", *RISK_FACTORS), ("origin_region", "service_level"))
 
 # The handling advised for each level of risk.
 HANDLING = {
@@ -46,19 +43,35 @@ def lane_risk(scored: DataFrame) -> DataFrame:
     )
 
 
-def risk_report(shipments: DataFrame, incidents: DataFrame) -> Report:
-    """Every shipment's risk and handling, and the riskiest shipments and lanes.
+def train_risk_model(history: DataFrame, incidents: DataFrame) -> Model:
+    """Learn the chance of an incident from past shipments and their incidents."""
+    return _train(with_incident_label(with_risk_factors(history), incidents))
+
 
-    Only delivered shipments are learned from, since the others may yet have an incident.
+def assess_with_saved_model(model_folder: str, shipments: DataFrame) -> Report:
+    """The risk and handling of new shipments, those with a high risk, and their riskiest lanes.
+
+    Nothing is fitted, and neither incidents nor delivery dates are needed.
     """
-    labelled = with_incident_label(with_risk_factors(shipments), incidents)
-    delivered = labelled.where(F.isnotnull("delivery_date"))
-    model = train(forest_classifier(), delivered, FEATURES, "had_incident")
-    scored = materialize(
-        model.score(labelled, "risk_probability").select(
-            "shipment_id", *REGION_LANE, "had_incident", "risk_probability"
+    scored = Model.load(model_folder).score(with_risk_factors(shipments), "risk_probability")
+    kept = scored.select("shipment_id", *REGION_LANE, *RISK_FACTORS, "risk_probability")
+    assessed = with_handling(materialize(kept))
+    return {
+        "shipments": assessed,
+        "high_risk": assessed.where("risk_level = 'High'"),
+        "riskiest_lanes": top(lane_risk(assessed), "avg_risk", REGION_LANE),
+    }
+
+
+def risk_report(shipments: DataFrame, incidents: DataFrame) -> Report:
+    """Every shipment's risk and handling, and the riskiest shipments and lanes."""
+    labelled = materialize(
+        with_incident_label(with_risk_factors(shipments), incidents).select(
+            "shipment_id", "destination_region", "delivery_date", "had_incident", *FEATURES.names
         )
     )
+    scored = _train(labelled).score(labelled, "risk_probability")
+    scored = materialize(scored.select("shipment_id", *REGION_LANE, "had_incident", "risk_probability"))
     assessed = with_handling(scored).drop(*REGION_LANE)
     high_risk = assessed.where("risk_level = 'High'")
     return {
@@ -66,3 +79,9 @@ def risk_report(shipments: DataFrame, incidents: DataFrame) -> Report:
         "riskiest_shipments": top(high_risk, "risk_probability", ["shipment_id"]),
         "riskiest_lanes": top(lane_risk(scored), "avg_risk", REGION_LANE),
     }
+
+
+def _train(labelled: DataFrame) -> Model:
+    """Only delivered shipments are learned from, since the others may yet have an incident."""
+    delivered = labelled.where(F.isnotnull("delivery_date"))
+    return train(forest_classifier(), delivered, FEATURES, "had_incident")

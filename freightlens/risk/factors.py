@@ -14,6 +14,8 @@ from freightlens.operators.joins import attach
 from freightlens.shipments.prepare import REGION_LANE
 from freightlens.workspace import materialize
 
+RISK_FACTORS = ("value_density", "fragility_risk", "high_value_risk", "weather_risk")
+
 HIGH_VALUE_DOLLARS = 1_000
 
 # The risk of each weather condition, spelled exactly; all others have none.

@@ -41,6 +41,7 @@ def incident_report(shipments: DataFrame, incidents: DataFrame) -> Report:
     labelled = factors.with_incident_history(
         factors.with_incident_label(factors.with_risk_factors(shipments), incidents), incidents
     )
+    labelled = materialize(labelled.select("shipment_id", "had_incident", *FEATURES.names))
     model = train(forest_classifier(), labelled, FEATURES, "had_incident")
     probability = F.col("incident_probability")
     scored = materialize(

@@ -40,9 +40,8 @@ def claim_patterns(claims: DataFrame) -> DataFrame:
 
 def predicted_claims(shipments: DataFrame, claims: DataFrame) -> DataFrame:
     """The size that a claim on each shipment would have, learned from one example per claim."""
-    exposure = with_claim_history(with_risk_factors(shipments), claims).select(
-        "shipment_id", *FEATURES.names
-    )
+    exposure = with_claim_history(with_risk_factors(shipments), claims)
+    exposure = materialize(exposure.select("shipment_id", *FEATURES.names))
     amounts = claims.select("shipment_id", "claim_amount")
     examples = attach(amounts, exposure, ["shipment_id"], how="inner")
     model = train(boosted_trees(), examples, FEATURES, "claim_amount")

@@ -1,10 +1,13 @@
 """Risk, incident and insurance analytics, run on a folder of tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.risk import assessment, factors, incidents, insurance
 from freightlens.sources.reports import publish
-from freightlens.tables import Tables
+from freightlens.tables import HISTORY_END, Tables
+from freightlens.workspace import new_folder
 
 
 def shipment_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +39,19 @@ def risk_report(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     return publish(report, output_dir)["shipments"]
 
 
+def new_shipment_risk_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    history_end: datetime = HISTORY_END,
+) -> DataFrame:
+    """Save a risk model trained on the history, then assess all other shipments from it."""
+    tables, folder = Tables(spark, data_dir), output_dir or new_folder(spark, "new-risk")
+    history, new = tables.history_and_new(history_end)
+    assessment.train_risk_model(history, tables.raw("incidents")).save(f"{folder}/model")
+    return publish(assessment.assess_with_saved_model(f"{folder}/model", new), folder)["shipments"]
+
+
 def incident_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequency, severity and cost of incidents by type and region."""
     return incidents.incident_trends(Tables(spark, data_dir).raw("incidents"))

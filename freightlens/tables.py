@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlens.functions.rules import holds
 from freightlens.operators.versions import latest
 from freightlens.shipments.prepare import clean_shipments, derived_columns
 from freightlens.sources import schemas
@@ -17,6 +18,9 @@ from freightlens.sources.streams import read_parquet_stream
 # The moment of the export. Jobs take it as the present, so that reruns give the same results.
 EXPORT_TIME = datetime(2025, 3, 3, tzinfo=UTC)
 
+# Jobs that learn once and score later take what was delivered before this moment as their history.
+HISTORY_END = datetime(2025, 1, 1, tzinfo=UTC)
+
 
 class RuleKind(NamedTuple):
     """The columns that say what a rule applies to, and those that say what it lays down."""
@@ -81,6 +85,11 @@ class Tables:
         """One cleaned row per shipment with its derived columns, as the analytics expect it."""
         return clean_shipments(self.raw("shipments"), self.as_of).withColumns(derived_columns())
 
+    def history_and_new(self, history_end: datetime) -> tuple[DataFrame, DataFrame]:
+        """The shipments that were delivered before a moment, and all others."""
+        shipments, is_history = self.shipments(), holds(F.col("delivery_date") < F.lit(history_end))
+        return shipments.where(is_history), shipments.where(~is_history)
+
     def trips(self) -> DataFrame:
         """Each trip once."""
         return self.raw("trips").dropDuplicates(["trip_id"])

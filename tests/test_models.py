@@ -1,17 +1,21 @@
 """The standard models, at full size, learn the sample tables and score exactly the right rows."""
 
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Estimator
 
 from freightlens.customers import queries as customers
 from freightlens.delivery import queries as delivery
 from freightlens.delivery import transit
 from freightlens.finance import queries as finance
 from freightlens.fleet import queries as fleet
+from freightlens.ml import tuning
 from freightlens.planning import queries as planning
+from freightlens.risk import assessment
 from freightlens.risk import queries as risk
 from freightlens.streaming import queries as streaming
 from freightlens.tables import Tables
@@ -33,6 +37,9 @@ MODEL_QUERIES = (
     risk.risk_report,
     risk.incident_report,
     streaming.transit_scoring_stream,
+    delivery.saved_transit_model_job,
+    risk.new_shipment_risk_job,
+    customers.customer_segment_profiles,
 )
 
 
@@ -225,3 +232,59 @@ def test_claim_model(result_of, shipments, tables):
     claims = tables.raw("incidents").dropna(subset=["claim_type", "claim_amount"]).toPandas()
     examples = claims.join(result.predicted_claim.dropna(), on="shipment_id", how="inner")
     assert relative_error(examples.claim_amount, examples.predicted_claim) <= 0.8
+
+
+def test_saved_models_score_just_the_new_shipments(result_of, shipments, delivered, tables):
+    history = shipments.index[shipments.delivery_date < "2025-01-01"]
+    new = shipments.drop(history).sort_index()
+    times, risks = (
+        result_of(job).set_index("shipment_id").sort_index()
+        for job in (delivery.saved_transit_model_job, risk.new_shipment_risk_job)
+    )
+    assert set(times.example_count) == {len(delivered.index.intersection(history))}
+    assert (times.predicted_transit_time.notna() == (new.is_dated & new.distance_miles.notna())).all()
+    actual = delivered.transit_time_hours.drop(history, errors="ignore")
+    assert relative_error(actual, times.predicted_transit_time[actual.index]) <= 0.8
+
+    assert (risks.risk_probability.isna() == lacks_risk_numbers(new)).all()
+    chances = risks.risk_probability.dropna()
+    had_incident = chances.index.to_series().isin(tables.raw("incidents").toPandas().shipment_id)
+    assert area_under_curve(had_incident, chances) >= 0.75
+    assert chances.mean() == pytest.approx(had_incident.mean(), abs=0.05)
+
+
+def test_segment_profiles_add_up_to_all_customers(result_of, shipments):
+    profiles = result_of(customers.customer_segment_profiles)
+    billed = shipments.groupby("customer_id").revenue.mean().dropna()
+    assert (sorted(profiles.cluster), profiles.customer_count.sum()) == ([0, 1, 2, 3], len(billed))
+    mean = np.average(profiles.avg_revenue_per_shipment, weights=profiles.customer_count)
+    assert mean == pytest.approx(billed.mean())
+
+
+def test_the_whole_grid_is_tuned_and_saved_models_score_without_fitting(
+    spark, tiny_tables, tmp_path, monkeypatch
+):
+    def smallest_is_best(model_type, grid, *_):
+        return {(n, depth): float(n * depth) for n, depth in product(grid.tree_counts, grid.depths)}
+
+    monkeypatch.setattr(tuning, "_mean_errors", smallest_is_best)
+    candidates = delivery.transit_model_tuning(spark, tiny_tables, str(tmp_path)).collect()
+    assert sorted(row[:3] for row in candidates) == [
+        *product(["gbt"], [50, 100], [3, 5, 7]),
+        *product(["rf"], [50, 100, 150], [5, 10, 15]),
+    ]
+    assert {row[:3] for row in candidates if row.is_best} == {("gbt", 50, 3), ("rf", 50, 5)}
+
+    tiny = Tables(spark, tiny_tables)
+    assessment.train_risk_model(tiny.shipments(), tiny.raw("incidents")).save(f"{tmp_path}/risk")
+    monkeypatch.delattr(Estimator, "fit")
+    bookings = tiny.shipments().drop("delivery_date", transit.LABEL)
+    for kind in ("rf", "gbt"):
+        scored = transit.score_with_saved_model(f"{tmp_path}/transit_{kind}", bookings).dropna()
+        assert scored.first().example_count == candidates[0].example_count
+    report = assessment.assess_with_saved_model(f"{tmp_path}/risk", bookings)
+    assessed = report["shipments"].toPandas()
+    assert report["high_risk"].count() == (assessed.risk_probability > 0.7).sum()
+    lanes = assessed.groupby(["origin_region", "destination_region"], dropna=False).risk_probability
+    riskiest = [row.avg_risk for row in report["riskiest_lanes"].collect()]
+    assert riskiest == pytest.approx(list(lanes.mean().nlargest(10)))
