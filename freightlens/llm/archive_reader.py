@@ -1,8 +1,9 @@
 """Reading WARC records out of ZIP packages, such as WACZ files, without extracting them.
 
 A first stage reads only each package's directory and indexes, and cuts its WARC members into byte
-ranges at record bounds. A second stage reads the ranges, so one large package is read by many tasks.
-Executors open packages through ``pyarrow.fs``, which knows local, HDFS, S3, GCS and Azure URIs.
+ranges at record bounds. A second stage reads the ranges, so one large package is read by many
+tasks. Executors open packages through ``pyarrow.fs``, which knows local, HDFS, S3, GCS and Azure
+URIs.
 """
 
 import gzip
@@ -68,9 +69,9 @@ def read_records(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFra
     them. A task holds a few megabytes of records, or one larger record.
 
     Ranges cover their members whole, so records that an index omits are read too. A member that has
-    no index, or is deflated, is streamed as one range. Null URIs are skipped, a repeated one is read
-    once, other columns are ignored, and no packages give no rows. A broken package fails the job
-    with its name.
+    no index, or is deflated, is streamed as one range. Null URIs are skipped, a repeated one is
+    read once, other columns are ignored, and no packages give no rows. A broken package fails the
+    job with its name.
     """
     tasks = packages.sparkSession.sparkContext.defaultParallelism
     listed = packages.select("package").dropna().repartition(tasks, "package").distinct()
@@ -84,16 +85,19 @@ def read_records(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFra
 def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     """Add ``original``: for a revisit, the ``columns`` of the record that it refers to, else null.
 
-    ``records`` is read twice, so it should be a stored table. Adaptive execution splits the join
-    where many revisits refer to one record.
+    ``records`` is read three times, so it should be a stored table. Only the revisits are joined,
+    and adaptive execution splits the join where many of them refer to one record.
     """
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits, others = (records.drop("original").where(kind) for kind in (is_revisit, ~is_revisit))
     originals = materialize(
-        records.where("record_type != 'revisit'")
-        .select(F.col("record_id").alias("original_id"), F.struct(*columns).alias("original"))
+        others.select(F.col("record_id").alias("original_id"), F.struct(*columns).alias("original"))
+        .dropna(subset="original_id")
         .dropDuplicates(["original_id"])
     )
     refers = F.col("headers")["warc-refers-to"] == originals["original_id"]
-    return records.drop("original").join(originals, refers, "left").drop(originals["original_id"])
+    resolved = revisits.join(originals, refers, "left").drop(originals["original_id"])
+    return resolved.unionByName(others, allowMissingColumns=True)
 
 
 def file_system_of(uri: str) -> tuple[fs.FileSystem, str]:
@@ -114,8 +118,8 @@ def _ranges_of(file: pa.NativeFile, range_bytes: int) -> Iterator[tuple[str, int
     # Of the indexed offsets of a member, one per stretch of ``range_bytes`` is kept as a cut.
     cuts = defaultdict(dict)
     for index in (member for member in members if re.search(r"\.cdxj?(\.gz)?$", member.name)):
-        start = data_offset(file, index)
-        for name, offset in parse_index(_stream(file, index.name, index.method, start, index.stored_size)):
+        lines = _stream(file, index.name, index.method, data_offset(file, index), index.stored_size)
+        for name, offset in parse_index(lines):
             cuts[posixpath.basename(name)].setdefault(offset // range_bytes, offset)
 
     archives = [member for member in members if member.name.endswith((".warc", ".warc.gz"))]

@@ -25,7 +25,9 @@ PACKAGE_BYTES = 1 << 30
 # A package's index is sorted in memory, so its records are bounded too.
 _PACKAGE_RECORDS = 200_000
 _MEMBER = "data.warc.gz"
-_HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def write_packages(
@@ -38,16 +40,17 @@ def write_packages(
     """Write a record for every row of ``page_id``, ``url`` and ``html`` into a new folder.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is a
-    response and the others are revisits that refer to it. The result lists each ``package`` with its
-    ``records`` and is stored as ``manifest`` in the folder. Only it says which packages count: each
-    attempt of a task writes files of its own, and those of a lost attempt are not listed.
+    response and the others are revisits that refer to it. The result lists each ``package`` with
+    its ``records`` and is stored as ``manifest`` in the folder. Only it says which packages count:
+    each attempt of a task writes files of its own, and those of a lost attempt are not listed.
 
     Null html is an empty payload, and html of any length is stored whole. A missing URL is written
-    as ``about:blank``. A null id ranks below all others. Repeated rows each get a record, all of the
-    same type. Other columns are ignored, and an empty table gives no packages.
+    as ``about:blank``. A null id ranks below all others. Repeated rows each get a record, all of
+    the same type. Other columns are ignored, and an empty table gives no packages.
     """
-    rows = pages.select("page_id", whole_text("url").alias("url"), text_bytes("html").alias("payload"))
-    rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
+    url, payload = whole_text("url").alias("url"), text_bytes("html").alias("payload")
+    content = F.unhex(F.sha2("payload", 256))
+    rows = pages.select(payload, "page_id", url).withColumn("content", content)
     # Only payloads that occur more than once are joined back, which is mostly a small table.
     shared = materialize(
         rows.where(F.length("payload") >= min_revisit_bytes)
@@ -55,7 +58,7 @@ def write_packages(
         .agg(F.max("page_id").alias("original_id"), F.count("*").alias("copies"))
         .where("copies > 1")
     )
-    captures = rows.join(shared, "content", "left").select("payload", "page_id", "url", "original_id")
+    captures = rows.join(shared, "content", "left").drop("content", "copies")
     spark = pages.sparkSession
     write = partial(_write, full_uri(spark, folder), captured_at.astimezone(UTC), package_bytes)
     listed = captures.mapInArrow(write, "package string, records long")

@@ -65,10 +65,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """
 
     def widen(totals: Column, step: Column) -> Column:
-        return F.transform(
-            totals,
-            lambda total, at: F.when(at >= step, combine(totals[at - step], total)).otherwise(total),
-        )
+        def widened(total: Column, at: Column) -> Column:
+            return F.when(at >= step, combine(totals[at - step], total)).otherwise(total)
+
+        return F.transform(totals, widened)
 
     def scan(array: Column) -> Column:
         last_pass = F.log2(F.greatest(F.size(array), F.lit(1))).cast("int")

@@ -64,8 +64,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRul
 
     Null texts and texts without words match nothing. A text with too few words for a shingle is one
     shingle, so such an item matches only documents with just its words. Texts of any length are
-    searched whole, in bounded groups. Repeated rows count once, null ids are reported as null, other
-    columns are ignored, and if either table is empty there are no rows.
+    searched whole, in bounded groups. Repeated rows count once, null ids are reported as null,
+    other columns are ignored, and if either table is empty there are no rows.
     """
     matches = _matches(docs, benchmark, rule)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness"))).alias("best")
@@ -82,7 +82,8 @@ def drop_contaminated(
     """The rows in whose own text ``find_leaks`` finds nothing, unchanged and with their repeats."""
     key = unused_name(docs, "key")
     leaky = materialize(_matches(docs, benchmark, rule).select(F.col("key").alias(key)).distinct())
-    return docs.join(_broadcast_if_small(leaky, leaky.count()), document_key() == leaky[key], "anti")
+    leaky = _broadcast_if_small(leaky, leaky.count())
+    return docs.join(leaky, document_key() == F.col(key), "anti")
 
 
 def simhash(tokens: Column) -> Column:
@@ -187,7 +188,8 @@ def _shingles(docs: DataFrame, rule: MatchRule) -> DataFrame:
     return (
         with_fields(docs, parts, docs.columns)
         .withColumn("position", F.explode(F.sequence(F.lit(0), count - 1)))
-        .select("key", count.alias("shingle_count"), "position", F.xxhash64(*words).alias("shingle"))
+        .withColumns({"shingle_count": count, "shingle": F.xxhash64(*words)})
+        .drop("words")
     )
 
 

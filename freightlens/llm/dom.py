@@ -34,7 +34,7 @@ _FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
     breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus
     footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
+    related replies share sharing sidebar social sponsor sponsored subscribe toolbar""".split()
 )
 _DESCRIPTIVE_CLASS = re.compile("(?:category|has|is|no|tag|with)[-_]")
 
@@ -56,8 +56,9 @@ _OVERLONG_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 class Node:
     """An element or a run of text.
 
-    ``is_furniture`` says that the markup declares it no part of an article, ``looks_like_furniture``
-    that only its name suggests so. The sizes count its text outside declared furniture.
+    ``is_furniture`` says that the markup declares it no part of an article,
+    ``looks_like_furniture`` that only its name suggests so. The sizes count its text outside
+    declared furniture.
     """
 
     tag: str

@@ -24,8 +24,8 @@ def extract_main_text(
     """Per row of ``page_id``, ``url`` and ``html``: its id and URL, ``text`` and ``n_chars``.
 
     The text is the article's blocks in page order, each with its references decoded and its white
-    space collapsed, joined by spaces. Menus, headers, footers, sidebars, notices, adverts, forms and
-    comments are left out, whether the markup names them or the site's wrapper exposes them.
+    space collapsed, joined by spaces. Menus, headers, footers, sidebars, notices, adverts, forms
+    and comments are left out, whether the markup names them or the site's wrapper exposes them.
 
     A large host is dealt by hash into cohorts of about ``cohort_pages`` pages and ``cohort_bytes``
     at most, each of which induces a wrapper from all its pages. So every page is parsed once and

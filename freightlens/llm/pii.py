@@ -55,9 +55,8 @@ def fit_span_model(docs: DataFrame) -> SpanModel:
 
     Without candidates, as in an empty table, the labelers keep their presumed accuracies.
     """
-    patterns = sorted(
-        docs.select(F.inline(_candidates(whole_text()))).groupBy("votes", "traits").count().collect()
-    )
+    candidates = docs.select(F.inline(_candidates(whole_text())))
+    patterns = sorted(candidates.groupBy("votes", "traits").count().collect())
     ballots = np.array([row.votes for row in patterns]).reshape(-1, len(PRESUMED_ACCURACY))
     counts = np.array([row["count"] for row in patterns], float)
     accuracies, soft_labels = estimate_accuracies(ballots, counts)
@@ -153,7 +152,8 @@ def _found_by(number: int, text: Column, has_digit: Column) -> Column:
             return Mention(values[at], F.right(gaps[at], reach), F.left(gaps[at + 1], reach))
 
         advances = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        return F.transform(running(advances, operator.add), lambda end, at: describe(mention(at), end))
+        ends = running(advances, operator.add)
+        return F.transform(ends, lambda end, at: describe(mention(at), end))
 
     def if_any(values: Column) -> Column:
         located = let(F.split(text, finder.pattern), lambda gaps: locate(values, gaps))

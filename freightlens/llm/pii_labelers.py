@@ -76,7 +76,8 @@ def _digits(value: Column) -> Column:
 
 
 def _is_ip(value: Column) -> Column:
-    return F.forall(F.split(value, r"\."), lambda part: F.nvl(part.try_cast("int"), F.lit(256)) < 256)
+    parts = F.split(value, r"\.")
+    return F.forall(parts, lambda part: F.nvl(part.try_cast("int"), F.lit(256)) < 256)
 
 
 def _is_card(value: Column) -> Column:
@@ -173,7 +174,7 @@ FINDERS = (
         "phone",
         r"(?<![\w+.-])(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w|[ .-]\d)",
         _PHONE_CUES,
-        well_formed=_matching(r"^\([2-9]\d\d\) ?\d{3}[ .-]\d{4}$|^[2-9]\d\d([.-])\d{3}\1\d{4}$|^\(?0"),
+        well_formed=_matching(r"^(?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])\d{3}[.-]\d{4}$|^\(?0"),
         impersonal=r"^\(?8(?:00|33|44|55|66|77|88)\D",
     ),
     Finder(
@@ -266,7 +267,8 @@ def votes(finder: Finder, mention: Mention) -> dict[str, Column]:
         return mention.before.rlike(rf"(?iu){_whole_word(words)}\.?[^.!?\n]{{0,{distance}}}\z")
 
     cued = preceded_by(finder.cues, 16)
-    discounted = preceded_by(_COUNTER_CUES, 10) | mention.after.rlike(f"(?i)^ ?{_whole_word(_UNITS)}")
+    has_unit = mention.after.rlike(f"(?i)^ ?{_whole_word(_UNITS)}")
+    discounted = preceded_by(_COUNTER_CUES, 10) | has_unit
     well_formed = finder.well_formed and F.when(finder.well_formed(mention.value), 1).otherwise(-1)
     return {
         "regex_format": F.lit(0) if well_formed is None else well_formed,

@@ -16,7 +16,8 @@ import numpy as np
 
 # Classes. An apostrophe opens a contraction of one or two more letters, the last white space
 # before a word is a plain space or some other blank, and END stands between two texts.
-OTHER, LETTER, NUMBER, BLANK, END, SHORT_APOSTROPHE, LONG_APOSTROPHE, LAST_SPACE, LAST_BLANK = range(9)
+OTHER, LETTER, NUMBER, BLANK, END = range(5)
+SHORT_APOSTROPHE, LONG_APOSTROPHE, LAST_SPACE, LAST_BLANK = range(5, 9)
 
 # States. The first four are runs of the class with the same number.
 CLOSED, AFTER_SPACE, ONE_MORE_LETTER, TWO_MORE_LETTERS = range(4, 8)

@@ -78,8 +78,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the ``signals`` of all ``trusted`` documents and of an unlabelled ``corpus``.
 
-    The trusted documents should be typical of the corpus's good ones and may be among them. Repeated
-    rows each count. Both tables are read twice. If either is empty, every score is one half.
+    The trusted documents should be typical of the corpus's good ones and may be among them.
+    Repeated rows each count. Both tables are read twice. If either is empty, every score is one
+    half.
     """
     means, positives, unlabelled = _cells(trusted, corpus, max_cells)
     if not (positives.any() and unlabelled.any()):
@@ -94,7 +95,7 @@ def fit_quality_model(
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``signals`` as ``with_signals`` does, and the ``quality`` that the model reads in them."""
+    """Add ``signals`` as ``with_signals`` does, and the model's ``quality`` for them."""
     return with_signals(docs).withColumn("quality", model.score(F.col("signals")))
 
 

@@ -34,7 +34,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+def token_round_trip(
+    spark: SparkSession, data_dir: str, vocabulary: str | None = None
+) -> DataFrame:
     """Every document's token count, with digests of its ids and of the bytes they decode to."""
     ranks = bpe.read_ranks(vocabulary)
     encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks)

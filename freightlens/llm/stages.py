@@ -51,7 +51,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     """
     masked = pii.mask_personal_data(docs, pii.fit_span_model(docs))
     if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        masked = masked.withColumn("n_chars", length)
     return masked
 
 
@@ -61,7 +62,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
-def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str) -> DataFrame:
+def run_stages(
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str
+) -> DataFrame:
     """Pass the ``documents`` table through named stages. An empty table passes as empty.
 
     Each stage reads its input from Parquet in the shared scratch folder, so a lost executor repeats

@@ -49,8 +49,8 @@ def remove_repeated_passages(
     Texts count as UTF-8 bytes and are judged as given, not as they are left. Matches may overlap
     but never cross documents. Every row gains ``kept_bytes``, which are binary since a cut can fall
     inside a character, and ``removed_spans``, the maximal byte ranges cut, ends excluded.
-    ``block_bytes`` is the text that a task sorts or merges at once, at some 30 times that in memory.
-    Neither it nor ``max_fan_out``, the runs that one block is cut into, affects the result.
+    ``block_bytes`` is the text that a task sorts or merges at once, at some 30 times that in
+    memory. Neither it nor ``max_fan_out``, the runs that one block is cut into, affects the result.
 
     A null text is empty, and a long one is sorted in overlapping stretches. Rows with the same
     ``doc_id`` remove nothing from each other, nor does a text from itself. A row with a null id

@@ -61,8 +61,8 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` labelled documents, chosen by hash.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Labels with a null are ignored, and copies of a
-    text count once, as toxic if any is labelled so. With no examples every score is one half.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Labels with a null are ignored, and copies of
+    a text count once, as toxic if any is labelled so. With no examples every score is one half.
     """
     chosen = (
         labels.dropna(subset=["doc_id", "toxic"])

@@ -76,7 +76,9 @@ class _Wrapper:
             template |= {run for run in plain if self._holders(run) >= _MIN_PAGES_FOR_PLAIN_TEXT}
         return " ".join(run.text for run in runs if run not in template)
 
-    def _align(self, page: Node, node: Node, model: Shape | None, slot: _Slot, outer: _Slot) -> None:
+    def _align(
+        self, page: Node, node: Node, model: Shape | None, slot: _Slot, outer: _Slot
+    ) -> None:
         """Give slots to a node and all below it; those that the model lacks get theirs by name."""
         self._slots[node] = slot
         slot.pages.add(page)
@@ -135,11 +137,12 @@ class _Wrapper:
         loose = sum(self._prose(p) for p in parts if p.tag not in CONTAINERS and not p.holds("h1"))
         if not boxes or loose > total / 5 or (loose and any(p.tag in HEADINGS for p in parts)):
             return None
-        titled = [box for box in boxes if self._prose(box) >= total / 4 and box.holds("h1")]
-        best = max(titled or boxes, key=self._prose)
+        marked = [b for b in boxes if self._prose(b) >= total / 4 and b.holds("h1", "article")]
+        best = max(marked or boxes, key=self._prose)
         peers = [box for box in boxes if (box.tag, box.names) == (best.tag, best.names)]
         is_one_of_series = len(peers) > 1 and bool(best.names or best.tag == "section")
-        needed = 0.25 if titled and not is_one_of_series else 0.9 if is_one_of_series else 0.5
+        # The parts of a series, such as an article's sections, belong together unless one is all.
+        needed = 0.9 if is_one_of_series else 0.25 if marked else 0.5
         return best if total and self._prose(best) >= needed * total else None
 
     def _runs(self, node: Node) -> Iterator[Node]:

@@ -48,4 +48,5 @@ def with_clashing_columns(rows: DataFrame, *names: str) -> DataFrame:
 
 def stored_texts(data_dir: str, table: str = "documents", key: str = "doc_id") -> dict:
     """The texts of a sample table by their id."""
-    return {row[key]: row["text"] for row in pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()}
+    rows = pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+    return {row[key]: row["text"] for row in rows}

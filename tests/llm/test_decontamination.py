@@ -63,7 +63,7 @@ def test_the_index_finds_each_fingerprint_within_the_radius_once(spark, radius):
     index = hamming_index(table("item_print", items), rule)
     pairs = within_radius(table("window_print", windows), index, rule).collect()
     assert sorted((row.window_print + 2**63, row.item_print + 2**63) for row in pairs) == sorted(
-        (window, item) for window in windows for item in items if (window ^ item).bit_count() <= radius
+        (bits, item) for bits in windows for item in items if (bits ^ item).bit_count() <= radius
     )
 
 

@@ -23,9 +23,10 @@ LAYOUTS = [
     "<header><h1>{title}</h1></header>{body}<div class=adSlot>{advert}</div><footer>Tags</footer>"
     "</article><section id=comments><article><p>{comment}</article></section></main>"
     "<aside>{advert}</aside></div><form><label>Mail<input></label></form>",
-    "<div class=a>{links}</div><div class=b>{advert}</div><div class=c><div class=d><h1>{title}</h1>"
-    "{body}<p>{notice}</p><ul>{links}</ul></div><div class=e><div class=f><p>{comment}</div>"
-    "<div class=f><p>{advert}</div></div></div><div class=g><p>{notice}<p>{notice} {notice}</div>",
+    "<div class=a>{links}</div><div class=b>{advert}</div><div class=c><div class=d>"
+    "<h1>{title}</h1>{body}<p>{notice}</p><ul>{links}</ul></div><div class=e>"
+    "<div class=f><p>{comment}</div><div class=f><p>{advert}</div></div></div>"
+    "<div class=g><p>{notice}<p>{notice} {notice}</div>",
     "<table><tr><td>{links}<tr><td>{advert}<td><h2>{title}</h2>{body}<tr><td>{notice}</table>",
     "<form><div><div>{links}</div><div><h1>{title}</h1></div><div>{body}"
     "<div class=x>{notice}</div></div><div><p>{comment}</div></div></form>",
@@ -73,7 +74,8 @@ def test_the_template_is_learned_from_the_other_pages():
 
 
 def test_copies_of_an_article_are_not_taken_for_template():
-    pages = [f"<div>{prose(n, 5)}</div><div><h1>Title</h1><p>{prose(0, 200)}</div>" for n in range(9)]
+    article = f"<div><h1>Title</h1><p>{prose(0, 200)}</div>"
+    pages = [f"<div>{prose(n, 5)}</div>{article}" for n in range(9)]
     assert main_texts([parse(page) for page in pages]) == [f"Title {prose(0, 200)}"] * 9
 
 
@@ -101,7 +103,7 @@ def test_markup_is_read_like_a_browser_shows_it(markup, text):
 @given(st.data())
 def test_any_tag_soup_gives_trimmed_text(data):
     tags = "p div a article h1 main nav td tr li span form svg".split()
-    tokens = [f"<{slash}{tag}{name}>" for tag in tags for slash in ("", "/") for name in ("", " id=ad")]
+    tokens = [form.format(tag) for tag in tags for form in ("<{}>", "<{} id=ad>", "</{}>")]
     soups = st.lists(st.sampled_from(tokens) | st.text("ab <>&\n"), max_size=30).map("".join)
     for text in main_texts([parse(soup) for soup in data.draw(st.lists(soups, max_size=4))]):
         assert text == " ".join(text.split())
@@ -109,7 +111,8 @@ def test_any_tag_soup_gives_trimmed_text(data):
 
 def test_a_large_host_is_split_and_odd_rows_keep_their_place(spark):
     long = prose(1, 200_000)
-    cases = [(n, f"https://Big.example:80/{n}", *page) for n, page in enumerate(site(LAYOUTS[1], 90))]
+    numbered = enumerate(site(LAYOUTS[1], 90))
+    cases = [(n, f"https://Big.example:80/{n}", *page) for n, page in numbered]
     cases += [cases[0], (None, None, None, ""), (None, "no host", f"<p>{long}", long)]
     pages = with_clashing_columns(frame(spark, PAGES, cases), "host", "text", "cohort", "cohorts")
     found = map(tuple, extract_main_text(pages, cohort_pages=30).collect())

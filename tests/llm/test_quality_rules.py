@@ -65,7 +65,8 @@ def test_each_rule_rejects_what_it_is_for_and_a_limit_itself_passes(spark):
         " ".join([long_words, *numbered, long_words]),
         " ".join(numbered) + f"\n{'x' * 150}" * 3,
     ]
-    verdicts = by_key(apply_quality_rules(documents(spark, texts)), "doc_id", "broken_rules", "kept")
+    judged = apply_quality_rules(documents(spark, texts))
+    verdicts = by_key(judged, "doc_id", "broken_rules", "kept")
     assert verdicts[0] == ([], True)
     assert verdicts[1] == (["too_short"], False)
     assert "repeated_words" in verdicts[2][0]

@@ -55,7 +55,9 @@ def test_a_text_of_several_passes_is_hashed_whole():
     assert fingerprint(text.encode()) == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize("distance, agreeing_parts", [(0, 1), (2, 0), (4, 0), (4, 1), (4, 2), (7, 0)])
+@pytest.mark.parametrize(
+    "distance, agreeing_parts", [(0, 1), (2, 0), (4, 0), (4, 1), (4, 2), (7, 0)]
+)
 def test_a_fingerprint_visits_a_home_of_each_of_its_neighbours(distance, agreeing_parts):
     draw, cover = random.Random(distance), AnchorCover(distance, agreeing_parts)
     for _ in range(200):
@@ -87,7 +89,8 @@ def test_links_connect_what_all_pairs_would(spark, tile_size):
 
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(n, n + 1) for n in range(40)] + [(100, n) for n in range(50, 90)] + [(200, 200)]
-    labels = by_key(connected_components(frame(spark, "a long, b long", links)), "node", "component")
+    components = connected_components(frame(spark, "a long, b long", links))
+    labels = by_key(components, "node", "component")
     assert set(labels) == {*range(41), *range(50, 90), 100}
     assert {labels[n] for n in range(41)} == {labels[0]} != {labels[100]}
     assert {labels[n] for n in range(50, 90)} == {labels[100]}

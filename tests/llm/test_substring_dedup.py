@@ -48,8 +48,8 @@ def assert_like_brute_force(docs, length=50, **options):
 def patchwork(seed, count=60):
     """Texts pieced together from a common source, with pieces around the match length."""
     draw, source = random.Random(seed), prose(seed, 400)
-    starts = lambda: draw.choices(range(len(source)), k=draw.randint(0, 6))
-    return ["".join(source[at : at + draw.randint(30, 70)] for at in starts()) for _ in range(count)]
+    plans = [draw.choices(range(len(source)), k=draw.randint(0, 6)) for _ in range(count)]
+    return ["".join(source[at : at + draw.randint(30, 70)] for at in starts) for starts in plans]
 
 
 def sorted_runs(runs):
