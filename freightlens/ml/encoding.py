@@ -87,7 +87,8 @@ def fit_mean_label_encoder(examples: DataFrame, features: Features) -> tuple[Enc
         return (total.cast("double") + _SMOOTHING_EXAMPLES * overall) / (size + _SMOOTHING_EXAMPLES)
 
     folded = examples.withColumn("_fold", F.pmod(F.xxhash64(*features.names), F.lit(_FOLDS)))
-    total, size = (F.sum(name).over(Window.partitionBy("category")) for name in ("total", "size"))
+    category = Window.partitionBy("category")
+    total, size = (F.sum(name).over(category) for name in ("total", "size"))
     means = materialize(
         folded.select("label", "_fold", F.explode(_categories(features)).alias("category"))
         .groupBy("category", "_fold")
@@ -97,7 +98,7 @@ def fit_mean_label_encoder(examples: DataFrame, features: Features) -> tuple[Enc
             "_fold",
             smoothed(total - F.col("total"), size - F.col("size")).alias("code"),
             smoothed(total, size).alias("final_code"),
-            (F.col("_fold") == F.min("_fold").over(Window.partitionBy("category"))).alias("is_first"),
+            (F.col("_fold") == F.min("_fold").over(category)).alias("is_first"),
         )
     )
     codes = means.where("is_first").select("category", F.col("final_code").alias("code"))

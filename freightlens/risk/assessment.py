@@ -70,8 +70,8 @@ def risk_report(shipments: DataFrame, incidents: DataFrame) -> Report:
             "shipment_id", "destination_region", "delivery_date", "had_incident", *FEATURES.names
         )
     )
-    scored = _train(labelled).score(labelled, "risk_probability")
-    scored = materialize(scored.select("shipment_id", *REGION_LANE, "had_incident", "risk_probability"))
+    kept = ("shipment_id", *REGION_LANE, "had_incident", "risk_probability")
+    scored = materialize(_train(labelled).score(labelled, "risk_probability").select(*kept))
     assessed = with_handling(scored).drop(*REGION_LANE)
     high_risk = assessed.where("risk_level = 'High'")
     return {

@@ -35,7 +35,7 @@ def baseline_report(events: DataFrame) -> Report:
 
 
 def with_baselines(service_rules: DataFrame, baselines: DataFrame) -> DataFrame:
-    """The rules with the baselines of every service that the table lists replaced by the table's."""
+    """The rules, with new baselines for every service that the table lists."""
     derived = baselines.select("service_level", F.struct(*BASELINES).alias("derived"))
     chosen = F.coalesce("derived", F.struct(*BASELINES))
     replaced = {name: chosen[name] for name in BASELINES}

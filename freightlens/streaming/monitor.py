@@ -1,9 +1,9 @@
 """The live monitor: trailing KPIs of every status event, and alerts when a service falls behind.
 
-Spark cannot slide a frame over the rows of a stream, and a watermark would drop late events. So each
-batch is added to a small table of totals per service and second, and the frame slides over those.
-Events are stored once and meet their second's KPIs when the dashboard is read. A batch reads stored
-events only for the periods in which it raises, revises or withdraws an alert.
+Spark cannot slide a frame over the rows of a stream, and a watermark would drop late events. So
+each batch is added to a small table of totals per service and second, and the frame slides over
+those. Events are stored once and meet their second's KPIs when the dashboard is read. A batch reads
+stored events only for the periods in which it raises, revises or withdraws an alert.
 """
 
 import logging
@@ -120,10 +120,9 @@ class LiveMonitor:
             *(F.bool_or(name).alias(name) for name in ("had_alerts", "is_touched")),
         )
         in_window = {**kpis.sums("trailing_"), "is_changed": F.max("is_touched")}
-        return (
-            kpis.slide(per_second, ["service_level"], in_window, self._window_seconds)
-            .where("is_changed")
-            .select(*SERVICE_SECOND, *kpis.TOTALS, *BASELINES, *kpis.kpis("trailing_"), "had_alerts")
+        trailing = kpis.slide(per_second, ["service_level"], in_window, self._window_seconds)
+        return trailing.where("is_changed").select(
+            *SERVICE_SECOND, *kpis.TOTALS, *BASELINES, *kpis.kpis("trailing_"), "had_alerts"
         )
 
 

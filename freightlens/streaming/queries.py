@@ -28,7 +28,8 @@ def window_kpis_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The on-time share and mean delay per service level in five-minute periods."""
-    return sliding_window_kpis_stream(spark, data_dir, output_dir, slide_seconds=kpis.WINDOW_SECONDS)
+    length = kpis.WINDOW_SECONDS
+    return sliding_window_kpis_stream(spark, data_dir, output_dir, length, slide_seconds=length)
 
 
 def sliding_window_kpis_stream(

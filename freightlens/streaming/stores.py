@@ -38,8 +38,8 @@ class _Part(NamedTuple):
 class AppendStore:
     """A table that grows by loads with rising numbers. A load is visible only once it is complete.
 
-    Whenever ``loads_per_merge`` single loads have gathered, they are merged into one folder, so that
-    readers open few. ``compact`` merges all folders, and is meant to run beside the stream.
+    Whenever ``loads_per_merge`` single loads have gathered, they are merged into one folder, so
+    that readers open few. ``compact`` merges all folders, and is meant to run beside the stream.
     """
 
     spark: SparkSession
@@ -196,7 +196,7 @@ class History:
         writer.parquet(self._folder, mode="overwrite", partitionBy=[PERIOD, LOAD_ID])
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
-        """With their ``load_id``: all events, or those of periods of which one at least has some."""
+        """With their ``load_id``: all events, or those of some periods, not all empty."""
         reader = self.spark.read.option("basePath", self._folder)
         if not periods:
             return reader.parquet(self._folder if periods is None else self._empty_load)

@@ -75,7 +75,8 @@ def test_json_object_accepts_exactly_one_complete_object(spark):
     good['{"a": null}'] = None
     # The broken texts are made up for the test.
     bad = ['{"a": "x"', '{"a": "x"} tail', '{"a": "x"}{}', '[{"a": "x"}]', "{'a': 'x'}", "null", ""]
-    bad += ['{"a": "x"},"b":1', '{"a": "x"},"closed":true} junk', "{},{}", "{}]", "{},{}] x", '""', "7"]
+    bad += ['{"a": "x"},"b":1', '{"a": "x"},"closed":true} junk']
+    bad += ["{},{}", "{}]", "{},{}] x", '""', "7"]
     decode = json_object("x", StructType().add("a", "string"))
     decoded = evaluate(spark, decode, "x string", [*good, *bad, None])
     assert decoded == [{"a": value} for value in good.values()] + [None] * (len(bad) + 1)

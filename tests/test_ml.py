@@ -80,7 +80,8 @@ def test_each_of_thousands_of_categories_has_its_own_code(spark):
     features, unseen = Features((), ("city",)), frame(spark, "city string", [("unseen",)])
     by_mean, _ = encoding.fit_mean_label_encoder(examples, features)
     for encoder in (by_mean, encoding.fit_one_hot_encoder(examples, features)):
-        assert encoder.transform(cities.union(unseen)).select("features").distinct().count() == 3_001
+        vectors = encoder.transform(cities.union(unseen)).select("features")
+        assert vectors.distinct().count() == 3_001
     assert by_mean.transform(unseen).first().features[0] == 1_499.5
 
 
@@ -96,7 +97,8 @@ def test_a_noise_category_gains_no_importance_from_the_label(spark):
 def test_the_model_does_not_depend_on_cores_or_partitions(planted, monkeypatch):
     def predictions(cores):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
-        return train(random_forest(5), planted.repartition(cores), FEATURES, "y").score(planted, "p")
+        model = train(random_forest(5), planted.repartition(cores), FEATURES, "y")
+        return model.score(planted, "p")
 
     assert_same_rows(predictions(2), predictions(13))
 

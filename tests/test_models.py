@@ -242,7 +242,8 @@ def test_saved_models_score_just_the_new_shipments(result_of, shipments, deliver
         for job in (delivery.saved_transit_model_job, risk.new_shipment_risk_job)
     )
     assert set(times.example_count) == {len(delivered.index.intersection(history))}
-    assert (times.predicted_transit_time.notna() == (new.is_dated & new.distance_miles.notna())).all()
+    scorable = new.is_dated & new.distance_miles.notna()
+    assert (times.predicted_transit_time.notna() == scorable).all()
     actual = delivered.transit_time_hours.drop(history, errors="ignore")
     assert relative_error(actual, times.predicted_transit_time[actual.index]) <= 0.8
 

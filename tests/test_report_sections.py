@@ -49,8 +49,10 @@ def test_revenue_report_lists_the_richest_of_the_high_value_lanes(spark):
     lanes = [{"origin_region": g, "revenue": 10.0 * w, "cost": 5.0 * w} for g, w in WEIGHTS.items()]
     thin = {"origin_region": "thin", "revenue": 1_000.0, "cost": 900.0, "service_level": "Express"}
     uncosted = {"origin_region": "G00", "revenue": 500.0, "service_level": "Express"}
-    report = revenue.revenue_report(shipments(spark, *lanes, thin | {"shipment_date": at()}, uncosted))
-    found = listed(report["high_value_lanes"], "origin_region", "total_revenue", "avg_profit_margin")
+    rows = shipments(spark, *lanes, thin | {"shipment_date": at()}, uncosted)
+    report = revenue.revenue_report(rows)
+    best = report["high_value_lanes"]
+    found = listed(best, "origin_region", "total_revenue", "avg_profit_margin")
     assert found == [(name, 10 * weight, 0.5) for name, weight in TOP_TEN]
 
     figures = ("shipment_count", "total_revenue", "avg_revenue", "avg_profit_margin")
@@ -71,8 +73,8 @@ def test_pricing_report_lists_elasticities_and_full_lane_weeks(spark, predicting
         [(name, "D", 2, 0.05 if name == "G00" else 2.0) for name in WEIGHTS],
     )
     report = pricing.pricing_report(rows, plan)
-    elasticities = listed(report["highest_elasticities"], "origin_region", "avg_price", "elasticity")
-    assert elasticities == [(name, 4, weight / 4) for name, weight in TOP_TEN]
+    found = listed(report["highest_elasticities"], "origin_region", "avg_price", "elasticity")
+    assert found == [(name, 4, weight / 4) for name, weight in TOP_TEN]
     # A null lane matches no plan, and the smallest lane has the tightest one.
     fullest = [("G00", 20), *((name, weight / 2) for name, weight in TOP_TEN[1:])]
     assert listed(report["most_utilized"], "origin_region", "utilization") == fullest
@@ -107,7 +109,10 @@ def test_satisfaction_report_totals_the_feedback(spark):
 
 
 def test_network_report_lists_the_busiest_flows(spark):
-    loads = ({"origin_region": g, "distance_miles": 8.0, "weight": 6.0 / WEIGHTS[g]} for g in ONE_PER_WEIGHT)
+    loads = (
+        {"origin_region": name, "distance_miles": 8.0, "weight": 6.0 / WEIGHTS[name]}
+        for name in ONE_PER_WEIGHT
+    )
     sites = table(spark, "facilities", [("F1", "hub", "City", 0.0, 0.0)])
     flows = hubs.network_report(sites, shipments(spark, *loads))["busiest_flows"]
     assert listed(flows) == [(name, None, weight, 8, 6) for name, weight in TOP_TEN]
@@ -115,7 +120,10 @@ def test_network_report_lists_the_busiest_flows(spark):
 
 def test_sustainability_report_totals_emissions_and_ranks_lanes_and_measures(spark):
     # A ton by an unknown vehicle emits 0.2 kg a mile, by air 0.6 and by medium truck 0.18.
-    tons = [{"origin_region": g, "weight": 2_000.0, "distance_miles": 5.0 * w} for g, w in WEIGHTS.items()]
+    tons = [
+        {"origin_region": name, "weight": 2_000.0, "distance_miles": 5.0 * weight}
+        for name, weight in WEIGHTS.items()
+    ]
     flight = {"weight": 2_000.0, "distance_miles": 5.0, "vehicle_type": "Air Freight"}
     rows = shipments(spark, *tons, {"origin_region": "G04", **flight}, {"origin_region": "G10"})
     report = emissions.sustainability_report(rows)
@@ -224,7 +232,8 @@ def test_trends_vehicle_use_and_invalid_dates(spark):
     assert set(listed(use)) == {(None, 2, 0.5, 0.25), ("Van", 1, None, None)}
 
     epoch = datetime(1970, 1, 1, tzinfo=UTC)
-    times = frame(spark, "t timestamp", [(epoch,), (epoch - timedelta(seconds=1),), (None,), (None,)])
+    too_early = epoch - timedelta(seconds=1)
+    times = frame(spark, "t timestamp", [(epoch,), (too_early,), (None,), (None,)])
     assert listed(invalid_dates(times, ["t"])) == [("t", 2, 1, 3)]
 
 
