@@ -10,7 +10,6 @@ logarithmically many array operations gives the state before every code point at
 """
 
 import unicodedata
-from functools import cache
 
 import numpy as np
 
@@ -25,6 +24,9 @@ CLOSED, AFTER_SPACE, ONE_MORE_LETTER, TWO_MORE_LETTERS = range(4, 8)
 _CLASSES, _STATES = range(9), range(8)
 _CONTRACTIONS = {SHORT_APOSTROPHE: ("s", "t", "m", "d"), LONG_APOSTROPHE: ("re", "ve", "ll")}
 
+# Unicode has letters and numbers in its first four planes only.
+_ASSIGNED_PLANES = 4
+
 # Hexadecimal code point ranges: Unicode's White_Space, and the letters and numbers that are new in
 # Unicode 16, which Python's own tables lack before 3.14.
 _LISTED_CLASSES = {
@@ -109,11 +111,11 @@ def _look_ahead(classes: np.ndarray, points: np.ndarray) -> None:
             classes[found] = kind
 
 
-@cache
 def _code_point_classes() -> np.ndarray:
     by_category = {"L": LETTER, "N": NUMBER}
-    categories = map(unicodedata.category, map(chr, range(0x110000)))
-    classes = np.array([by_category.get(category[0], OTHER) for category in categories], np.uint8)
+    categories = map(unicodedata.category, map(chr, range(_ASSIGNED_PLANES << 16)))
+    classes = np.full(0x110000, OTHER, np.uint8)
+    classes[: _ASSIGNED_PLANES << 16] = [by_category.get(name[0], OTHER) for name in categories]
     for kind, listed in _LISTED_CLASSES.items():
         for first, _, last in (span.partition("-") for span in listed.split()):
             classes[int(first, 16) : int(last or first, 16) + 1] = kind

@@ -1,4 +1,6 @@
 import hashlib
+import subprocess
+import sys
 from itertools import accumulate
 
 import pyarrow as pa
@@ -7,6 +9,7 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from freightlens.llm import bpe
 from freightlens.llm.batches import flat_bytes
@@ -61,6 +64,11 @@ def test_every_code_point_is_classed_like_the_published_tokenizer(encoder, publi
     assert encoder(pa.array([text]))[0][0].as_py() == published.encode_ordinary(text)
 
 
+def test_the_encoder_reaches_executors_that_lack_the_package(encoder):
+    load = "import pickle, sys; sys.modules['freightlens'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(encoder), check=True)
+
+
 def test_equal_ranks_merge_from_the_left():
     assert bpe.merge_pairs(b"aaa", {b"a": 0, b"aa": 1}) == (1, 0)
 
