@@ -45,17 +45,21 @@ def start_scoring(
         model = train_model()
         model.save(model_folder)
 
-    arrivals = _first_arrivals(_described(records, as_of))
+    described = _described(records, as_of)
     table, scratch = prediction_table(spark, folder), Scratchpad(spark)
-    table.create(_score(model, arrivals).schema)
+    table.create(_score(model, described).schema)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off in the session of a stateful stream. A scratch table
         # is read back in the caller's session, where the joins with category codes can be split.
-        table.append(_score(model, scratch.put("arrivals", batch)), batch_id)
+        table.append(_score(model, _first_arrivals(scratch.put("received", batch))), batch_id)
 
+    # On a stream, ``dropDuplicates`` sends all copies of a row to one task. A count thins them out
+    # before the shuffle, so each batch brings its rows and how often their records have been seen.
+    counts = described.groupBy("record_id").agg(F.count("*").alias("times_seen"))
+    both = described.unionByName(counts, allowMissingColumns=True)
     with state_on_disk(spark):
-        return write_batches(arrivals, score_batch, checkpoint, output_mode="update", every=every)
+        return write_batches(both, score_batch, checkpoint, output_mode="update", every=every)
 
 
 def _described(records: DataFrame, as_of: datetime) -> DataFrame:
@@ -67,16 +71,14 @@ def _score(model: Model, described: DataFrame) -> DataFrame:
     return predict_transit_times(model, described).select("record_id", "shipment_id", PREDICTION)
 
 
-def _first_arrivals(stream: DataFrame) -> DataFrame:
-    """In update mode, each distinct row in the batch that brings it first.
-
-    On a stream, ``dropDuplicates`` sends all copies of a row to one task. An aggregation thins them
-    out before the shuffle. ``current_timestamp`` is the time of the batch, also on a replay.
-    """
+def _first_arrivals(received: DataFrame) -> DataFrame:
+    """Once each, the records that have been seen only as often as this batch holds them."""
+    is_row = F.isnull("times_seen")
+    row = F.when(is_row, F.struct(*received.drop("times_seen").columns))
+    is_new = F.count_if(is_row) == F.max("times_seen")
     return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
-        .where("is_first")
-        .drop("is_first")
+        received.groupBy("record_id")
+        .agg(F.first(row, ignorenulls=True).alias("row"), is_new.alias("is_new"))
+        .where("is_new")
+        .select("row.*")
     )
