@@ -288,4 +288,4 @@ def test_the_whole_grid_is_tuned_and_saved_models_score_without_fitting(
     assert report["high_risk"].count() == (assessed.risk_probability > 0.7).sum()
     lanes = assessed.groupby(["origin_region", "destination_region"], dropna=False).risk_probability
     riskiest = [row.avg_risk for row in report["riskiest_lanes"].collect()]
-    assert riskiest == pytest.approx(list(lanes.mean().nlargest(10)))
+    assert riskiest == pytest.approx(sorted(lanes.mean().dropna(), reverse=True)[:10])
