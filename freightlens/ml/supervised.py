@@ -21,9 +21,10 @@ log = logging.getLogger(__name__)
 
 _MAX_EXAMPLES_PER_TASK = 500_000
 
-# A forest grows in a few heavy passes. Boosting makes hundreds of light ones, in which starting a
-# task costs more than a few thousand rows do.
-_MIN_FOREST_TASKS, _MIN_BOOSTING_TASKS = 8, 2
+# Each task sends statistics for each growing node, so the best number of tasks rises with the root
+# of the examples, counted in these units. Boosting's many light passes pay for fewer tasks.
+_FOREST_UNIT, _BOOSTING_UNIT = 1_000, 5_000
+_MIN_TASKS = 2
 
 _DESCRIPTION = (
     "example_count long, numeric array<string>, categorical array<string>, "
@@ -154,11 +155,8 @@ def encode_for_trees(
     state from earlier passes, which must hold when an executor is lost.
     """
     encoder, encoded = fit_mean_label_encoder(examples, features)
-    tasks = max(
-        _MIN_FOREST_TASKS if learner.hasParam("numTrees") else _MIN_BOOSTING_TASKS,
-        math.isqrt(count // 5_000),
-        math.ceil(count / _MAX_EXAMPLES_PER_TASK),
-    )
+    unit = _FOREST_UNIT if learner.hasParam("numTrees") else _BOOSTING_UNIT
+    tasks = max(_MIN_TASKS, math.isqrt(count // unit), math.ceil(count / _MAX_EXAMPLES_PER_TASK))
     vectors = encoded.select("features", "label", F.xxhash64(*features.names, "label").alias("row"))
     ordered = vectors.repartition(tasks, "row").sortWithinPartitions("row")
     return encoder, checkpoint(ordered.drop("row"))
