@@ -14,7 +14,7 @@ from freightlens.llm.decontamination import drop_contaminated
 from freightlens.llm.quality_rules import apply_quality_rules
 from freightlens.llm.queries import read_table
 from freightlens.llm.simhash import drop_near_duplicates
-from freightlens.workspace import materialize
+from freightlens.workspace import Scratchpad, scratch_scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -68,9 +68,11 @@ def run_stages(
     """Pass the ``documents`` table through named stages. An empty table passes as empty.
 
     Each stage reads its input from Parquet in the shared scratch folder, so a lost executor repeats
-    part of one stage and never an earlier one.
+    part of one stage and never an earlier one. Two tables take turns as input and output.
     """
-    docs = read_table(spark, data_dir, "documents")
-    for number, (_, stage) in enumerate(stages):
-        docs = stage(spark, materialize(docs) if number else docs, data_dir)
-    return docs
+    docs, scratch = read_table(spark, data_dir, "documents"), Scratchpad(spark)
+    *earlier, last = (stage for _, stage in stages)
+    for number, stage in enumerate(earlier):
+        with scratch_scope(spark):
+            docs = scratch.put(f"documents_{number % 2}", stage(spark, docs, data_dir))
+    return last(spark, docs, data_dir)
