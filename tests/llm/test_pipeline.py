@@ -40,6 +40,24 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder):
         assert row["kept"] == row["row"] == row["fingerprint"] == row["key"] == "mine"
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_rules", [prose(1)] * 2),
+        ("simhash_near_dedup", [None, *ODD_TEXTS[3:], prose(1)]),
+        ("benchmark_decontamination", [*ODD_TEXTS, prose(1), prose(1)]),
+        ("pii_masking", [*ODD_TEXTS, prose(1), prose(1)]),
+        ("bpe_encoding", [*ODD_TEXTS, prose(1), prose(1)]),
+    ],
+)
+def test_each_stage_takes_odd_and_repeated_rows_on_its_own(spark, folder, name, kept):
+    docs = documents(spark, [*ODD_TEXTS, prose(1), prose(1)], [*range(len(ODD_TEXTS)), None, None])
+    docs = with_clashing_columns(docs.withColumn("n_chars", F.lit(None).cast("long")))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert result.dtypes[: len(docs.columns)] == docs.dtypes
+    assert sorted((row.text for row in result.collect()), key=str) == sorted(kept, key=str)
+
+
 def test_an_empty_table_passes_every_stage(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
