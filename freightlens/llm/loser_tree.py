@@ -100,9 +100,9 @@ def _tournament(
         swap = (a ^ b) * b_wins
         return a ^ swap, np.maximum(a_known, b_known), b ^ swap, loser_known
 
-    values = strings.values[rows]
     step = _LANE_SIZE // _SAMPLE_EVERY
-    lanes = np.searchsorted(np.sort(values[::_SAMPLE_EVERY])[step::step], values)
+    bounds = np.sort(strings.values[rows[::_SAMPLE_EVERY]])[step::step]
+    lanes = np.searchsorted(bounds, strings.values)[rows]
     lane_sizes = np.bincount(lanes)
     lane_starts = np.cumsum(lane_sizes) - lane_sizes
 

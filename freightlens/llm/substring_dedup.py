@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,12 @@ MATCH_LENGTH = 50
 BLOCK_BYTES = 8 << 20
 MAX_FAN_OUT = 4_096
 
+# A block is sampled in pieces, since periodic text briefly takes a suffix for every byte.
+_PIECES_PER_BLOCK = 16
+
 # Crowded seeds are estimated from a sample, like the bounds of a range partitioning, and the most
 # crowded are sent to every task. That steers where suffixes go, never what is found.
-_SURVEYED_SHARE = 1 / 64
+_SAMPLED_SHARE = 1 / 64
 _MAX_CROWDED_SEEDS = 1_000_000
 
 # A parcel is a run, or with no ``tails`` the fields of suffixes already known to be repeats.
@@ -49,7 +53,7 @@ def remove_repeated_passages(
     Texts count as UTF-8 bytes and are judged as given, not as they are left. Matches may overlap
     but never cross documents. Every row gains ``kept_bytes``, which are binary since a cut can fall
     inside a character, and ``removed_spans``, the maximal byte ranges cut, ends excluded.
-    ``block_bytes`` is the text that a task sorts or merges at once, at some 30 times that in
+    ``block_bytes`` is the text that a task sorts or merges at once, at some 20 times that in
     memory. Neither it nor ``max_fan_out``, the runs that one block is cut into, affects the result.
 
     A null text is empty, and a long one is sorted in overlapping stretches. Rows with the same
@@ -111,7 +115,8 @@ def repeated_spans(
         suffixes, known = _merge(sampler, received)
         repeats = np.concatenate([known, _repeated_windows(suffixes, sampler.length)])
         anchors = repeats["anchor"].astype(np.int64)
-        starts, ends = anchors - repeats["max_lead"], anchors - repeats["min_lead"] + sampler.length
+        starts = anchors - repeats["max_lead"]
+        ends = anchors + repeats["extent"] - repeats["min_lead"] + sampler.length
         owners = {name: repeats[name].copy() for name in ("doc_id", "variant")}
         return pa.table({**owners, "span": starts << 32 | ends})
 
@@ -122,58 +127,65 @@ def _crowded_seeds(texts: DataFrame, sampler: Sampler, block_bytes: int) -> np.n
     """The hashes of the seeds that would each fill a quarter of a bucket."""
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, sampler.length, block_bytes):
-            suffixes, hashes = sampler.sample(block)
+        for piece in _pieces(batches, sampler.length, block_bytes):
+            suffixes, hashes = sampler.sample(piece)
             _, distinct = np.unique(Strings(suffixes.rows).values, return_index=True)
             yield pa.record_batch({"seed": hashes[distinct].view(np.int64)})
 
     suffixes_per_bucket = 2 * block_bytes / (sampler.max_lead + 2)
     crowded = (
-        texts.sample(_SURVEYED_SHARE, seed=0)
+        texts.sample(_SAMPLED_SHARE, seed=0)
         .mapInArrow(seeds, "seed long")
         .groupBy("seed")
         .count()
-        .where(F.col("count") > max(1, _SURVEYED_SHARE * suffixes_per_bucket / 4))
+        .where(F.col("count") > max(1, _SAMPLED_SHARE * suffixes_per_bucket / 4))
         .orderBy(F.desc("count"))
         .limit(_MAX_CROWDED_SEEDS)
     )
     return crowded.toArrow()["seed"].to_numpy().view(np.uint64)
 
 
-def _blocks(
+def _pieces(
     batches: Iterable[pa.RecordBatch], length: int, block_bytes: int
 ) -> Iterator[list[Stretch]]:
-    """The texts in blocks of bounded size, such that each window lies in exactly one stretch."""
-    block, size, step = [], 0, max(1, block_bytes // 8)
+    """The texts in pieces of bounded size, such that each window lies in exactly one stretch.
+
+    A row that repeats the one before it would add nothing and is skipped.
+    """
+    piece, size, piece_bytes = [], 0, math.ceil(block_bytes / _PIECES_PER_BLOCK)
+    step, previous = math.ceil(piece_bytes / 4), None
     for batch in batches:
         ids = zip(batch["doc_id"].to_pylist(), batch["variant"].to_pylist(), strict=True)
-        for (doc_id, variant), value in zip(ids, batch["text"], strict=True):
-            text = value.as_py()
+        for identity, value in zip(ids, batch["text"], strict=True):
+            if identity == previous:
+                continue
+            text, previous = value.as_py(), identity
             for offset in range(0, len(text) - length + 1, step):
                 data = text[offset : offset + step + length - 1]
-                block.append(Stretch(doc_id, variant, offset, data))
+                piece.append(Stretch(*identity, offset, data))
                 size += len(data)
-                if size >= block_bytes:
-                    yield block
-                    block, size = [], 0
-    if block:
-        yield block
+                if size >= piece_bytes:
+                    yield piece
+                    piece, size = [], 0
+    if piece:
+        yield piece
 
 
 def _sort_blocks(
     sampler: Sampler, block_bytes: int, width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches, sampler.length, block_bytes):
-        source = scramble(np.array([block[0].doc_id ^ block[0].offset]).view(np.uint64)).item()
-        suffixes = _sorted(sampler.sample(block)[0])
-        yield from _send(sampler, suffixes, np.empty(0, FIELDS), width, source)
-
-
-def _sorted(suffixes: Suffixes) -> Suffixes:
-    strings = Strings(suffixes.rows)
-    order = np.argsort(strings.values)
-    suffixes = suffixes.take(order)
-    suffixes.fields["prefix"] = strings.adjacent_prefixes(order)
+    pieces = _pieces(batches, sampler.length, block_bytes)
+    for block in batched(pieces, _PIECES_PER_BLOCK):
+        first = block[0][0]
+        source = scramble(np.array([first.doc_id ^ first.offset]).view(np.uint64)).item()
+        yield from _send(sampler, _sorted(sampler, block), np.empty(0, FIELDS), width, source)
+
+
+def _sorted(sampler: Sampler, block: Iterable[list[Stretch]]) -> Suffixes:
+    suffixes = Suffixes(*map(np.concatenate, zip(*(sampler.sample(piece)[0] for piece in block))))
+    suffixes = suffixes.take(np.argsort(Strings(suffixes.rows).values))
+    order = np.arange(len(suffixes.rows))
+    suffixes.fields["prefix"] = Strings(suffixes.rows).adjacent_prefixes(order)
     return suffixes
 
 
@@ -210,9 +222,9 @@ def _send(
     addresses = fields["bucket"][remaining] // width
     order = np.argsort(addresses, kind="stable")
     bucket_ranges, starts = np.unique(addresses[order], return_index=True)
-    runs = sampler.encode(suffixes.take(remaining[order]), starts)
+    runs = np.split(remaining[order], starts)[1:]
     for bucket_range, run in zip(bucket_ranges.tolist(), runs, strict=True):
-        yield parcel(bucket_range, *run)
+        yield parcel(bucket_range, *sampler.encode(suffixes.take(run)))
 
 
 def _merge(sampler: Sampler, received: pa.Table) -> tuple[Suffixes, np.ndarray]:

@@ -8,8 +8,9 @@ stands for all of them. It carries their bytes before the anchor too, so that ma
 bytes and never on hashes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,12 +21,14 @@ from freightlens.llm.batches import ranges, scramble
 from freightlens.llm.loser_tree import Strings, unaligned_words
 
 # A suffix starts at ``anchor`` in its text and stands for the windows whose lead is from
-# ``min_lead`` to ``max_lead``. It shares ``prefix`` bytes with the suffix before it.
+# ``min_lead`` to ``max_lead``. In periodic text it also stands for its overlapping copies, the last
+# of which starts ``extent`` bytes later. It shares ``prefix`` bytes with the suffix before it.
 FIELDS = np.dtype(
     [
         ("doc_id", "<i8"),
         ("variant", "<i8"),
         ("anchor", "<i4"),
+        ("extent", "<i4"),
         ("bucket", "<i4"),
         ("min_lead", "<i2"),
         ("max_lead", "<i2"),
@@ -84,7 +87,7 @@ class Sampler:
         return self.length - self.seed_length
 
     def sample(self, stretches: Sequence[Stretch]) -> tuple[Suffixes, np.ndarray]:
-        """The suffixes of some stretches in text order, and the hashes that they are dealt by."""
+        """The suffixes of some stretches, and the hashes that they are dealt by."""
         doc_ids, variants, offsets, texts = zip(*stretches, strict=True)
         margin = bytes(self.length + 8)
         data = np.frombuffer(b"".join([margin, *texts, margin]), np.uint8)
@@ -111,19 +114,21 @@ class Sampler:
         before = sliding_window_view(data, self.max_lead)[anchors - self.max_lead]
         rows = np.hstack([after, before])
         rows *= self._stored_bytes(fields)
-        return Suffixes(rows, fields), hashes
 
-    def encode(self, suffixes: Suffixes, run_starts: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
-        """Per sorted run, its fields and its bytes without the prefixes that neighbours share."""
-        rows, fields = suffixes.rows, suffixes.fields.copy()
+        # Text with a short period has the same suffix in every period, and the first serves.
+        alike = (np.diff([owners, counts, leads, hashes.view(np.int64)]) == 0).all(axis=0)
+        copies = 1 + np.flatnonzero(alike & (np.diff(first) == counts[1:]))
+        kept = np.delete(np.arange(len(rows)), copies[(rows[copies] == rows[copies - 1]).all(1)])
+        fields["extent"][kept] = anchors[np.append(kept[1:], len(rows)) - 1] - anchors[kept]
+        return Suffixes(rows, fields).take(kept), hashes[kept]
+
+    def encode(self, run: Suffixes) -> tuple[bytes, bytes]:
+        """A sorted run's fields, and its bytes without the prefixes that neighbours share."""
+        rows, fields = run.rows, run.fields.copy()
         fields["prefix"] = Strings(rows).adjacent_prefixes(np.arange(len(rows)))
-        fields["prefix"][run_starts] = 0
-        compress = zstandard.ZstdCompressor().compress
-        for start, stop in zip(run_starts, [*run_starts[1:], len(rows)]):
-            run = fields[start:stop]
-            # Grouping the bytes of the fields by significance leaves long stretches of zeros.
-            planes = run.view(np.uint8).reshape(-1, FIELDS.itemsize).T
-            yield compress(planes.tobytes()), compress(rows[start:stop][self._stored_bytes(run)])
+        # Grouping the bytes of the fields by significance leaves long stretches of zeros.
+        planes = fields.view(np.uint8).reshape(-1, FIELDS.itemsize).T.tobytes()
+        return zstandard.compress(planes), zstandard.compress(rows[self._stored_bytes(fields)])
 
     def decode(self, runs: Sequence[tuple[bytes, bytes]]) -> tuple[Suffixes, list[int]]:
         """The suffixes of encoded runs end to end, and the size of each run."""
@@ -132,8 +137,10 @@ class Sampler:
         planes = [plane.reshape(FIELDS.itemsize, -1) for plane in planes]
         fields = np.ascontiguousarray(np.hstack(planes).T).view(FIELDS).ravel()
         rows = np.zeros((len(fields), self.length + self.max_lead), np.uint8)
-        tails = b"".join(decompress(tails) for _, tails in runs)
-        rows[self._stored_bytes(fields)] = np.frombuffer(tails, np.uint8)
+        sizes = [plane.shape[1] for plane in planes]
+        for (_, tails), (start, stop) in zip(runs, pairwise(np.cumsum([0, *sizes])), strict=True):
+            stored = self._stored_bytes(fields[start:stop])
+            rows[start:stop][stored] = np.frombuffer(decompress(tails), np.uint8)
 
         heirs, prefixes = np.arange(len(rows)), fields["prefix"].copy()
         for column in range(rows.shape[1]):
@@ -141,7 +148,7 @@ class Sampler:
             follows_source = np.diff(heirs, prepend=-1) != 1
             sources = np.maximum.accumulate((heirs - 1) * follows_source)
             rows[heirs, column] = rows[sources, column]
-        return Suffixes(rows, fields), [plane.shape[1] for plane in planes]
+        return Suffixes(rows, fields), sizes
 
     def _stored_bytes(self, fields: np.ndarray) -> np.ndarray:
         """Which bytes of each row belong to one of its windows and lie past its shared prefix."""

@@ -99,13 +99,19 @@ def test_front_coded_runs_come_back_whole():
     assert windows.sum() == sum(len(text) - 49 for text in texts)
 
     suffixes = suffixes.take(np.argsort(Strings(suffixes.rows).values))
-    decoded, sizes = sampler.decode(list(sampler.encode(suffixes, np.array([0, 7]))))
+    runs = np.split(np.arange(len(suffixes.rows)), [7])
+    decoded, sizes = sampler.decode([sampler.encode(suffixes.take(run)) for run in runs])
     assert sizes == [7, len(suffixes.rows) - 7]
     assert (decoded.rows == suffixes.rows).all()
     assert (decoded.fields["anchor"] == suffixes.fields["anchor"]).all()
     assert decoded.fields["prefix"].max() >= sampler.seed_length
 
 
+def test_periodic_text_needs_only_a_few_suffixes():
+    stretches = [Stretch(0, 0, 0, b"a" * 100_000), Stretch(1, 0, 0, b"spam " * 20_000)]
+    assert len(Sampler(50, 1, np.empty(0, np.uint64)).sample(stretches)[0].rows) <= 4
+
+
 def test_a_match_needs_the_whole_length_and_the_earlier_document_keeps_it(spark):
     passage = "".join(chr(48 + n) for n in range(50))
     docs = documents(spark, [f"!{passage}!", f"#{passage}#", f"${passage[:49]}$"], ids=[7, -3, 9])
