@@ -73,9 +73,10 @@ def drop_near_duplicates(
     key, place = unused_name(docs, "key"), unused_name(docs, "place")
     rest = F.struct(F.col("text").isNull(), *other_columns(docs, ["text"])).cast("string")
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(rest))
-    # Spark thins repeated rows before the shuffle, and the join reuses its partitioning.
+    # Spark thins repeated rows before the shuffle. With both keys of exactly the same type, the
+    # join reuses that partitioning and the texts move once.
     return (
-        docs.withColumn(key, document_key())
+        docs.withColumn(key, document_key().cast(leaders.schema["leader"].dataType))
         .withColumn(place, F.row_number().over(repeats))
         .where(F.col(place) == 1)
         .join(leaders.where("leads").select(F.col("leader").alias(key)), key)
