@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 
 REPORT_ROWS = 10
 
@@ -16,3 +17,12 @@ def highest_first(measure: str, ties: Sequence[str]) -> list[Column]:
 def top(rows: DataFrame, measure: str, ties: Sequence[str], count: int = REPORT_ROWS) -> DataFrame:
     """The ``count`` rows with the highest ``measure``. Each task keeps only its own best."""
     return rows.orderBy(*highest_first(measure, ties)).limit(count)
+
+
+def largest(value: Column, count: int) -> Column:
+    """An aggregate: the ``count`` largest values of a group, repeats included, the largest first.
+
+    Its buffer never holds more, so it can be the state of a stream, where windows are not allowed.
+    Spark has this aggregate for MLlib and its pandas API, but not among its public functions.
+    """
+    return InternalFunction.collect_top_k(value, count, False)

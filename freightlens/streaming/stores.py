@@ -130,7 +130,7 @@ class KeyedStore(AppendStore):
         """Apply a load of verdicts, each with ``is_withdrawn``, and return the changes as stored.
 
         A withdrawal is only recorded for a key that the table holds. ``among`` is a condition on
-        the keys that all verdicts meet; it spares reading the rest of the table.
+        the keys that all such withdrawals meet; it spares reading the rest of the table.
         """
         held = self.read(before=load_id).where(among)
         marked = held.select(*self.keys, F.lit(True).alias("_is_held"))
@@ -216,7 +216,7 @@ class History:
             f"AND {column} < {bound.format(end * self.period_seconds)}"
             for start, end in zip(starts, ends, strict=True)
         )
-        return F.expr(" OR ".join(ranges))
+        return F.expr(" OR ".join(ranges) or "false")
 
 
 def periods_of(rows: DataFrame) -> set[int]:

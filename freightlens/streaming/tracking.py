@@ -1,17 +1,21 @@
 """Tables that follow the stream of parcel scans: current statuses, and anomalies."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freightlens.delivery import tracking
 from freightlens.delivery.tracking import SCAN_COLUMNS, SCAN_ORDER
-from freightlens.functions.time import SECONDS_PER_DAY
+from freightlens.functions.time import SECONDS_PER_DAY, hours_between
+from freightlens.operators.ranking import largest
 from freightlens.sources.schemas import SCAN_ANOMALIES, SHIPMENT_STATUSES
 from freightlens.sources.streams import state_on_disk, write_batches
 from freightlens.streaming.stores import LOAD_ID, PERIOD, WITHDRAWN, History, KeyedStore, periods_of
 from freightlens.workspace import Scratchpad
 
+# Several times the scans of an ordinary journey.
+RECENT_SCANS = 32
+
 
 class StatusTracker:
     """Keeps the ``statuses`` table current: each shipment's last scan and delivery estimate.
@@ -39,17 +43,27 @@ class StatusTracker:
 class AnomalyTracker:
     """Keeps the ``anomalies`` table current: scans after a long silence or a step back.
 
-    A scan is judged against the one before it, which may arrive at any later time. So all scans go
-    to a history, and each batch judges its own scans and again those that now follow one of them.
-    The stream's state is an index into that history: the periods in which each shipment has scans.
-    It lets a batch read only the periods that can hold a neighbour of its scans.
+    A scan is judged against the one before it, which may arrive at any later time. The stream's
+    state holds the ``recent_scans`` newest scans of each shipment. New scans that fall after or
+    among those are judged from the state alone, so a batch costs what it holds.
+
+    All scans also go to a history, which is read only for a shipment whose new scans reach further
+    back. The state lists the periods in which the shipment has scans, so that only those that can
+    hold a neighbour are opened. Neither ``recent_scans`` nor ``period_days`` affects the result.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period_days: int = 14) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        period_days: int = 14,
+        recent_scans: int = RECENT_SCANS,
+    ) -> None:
         self.anomalies = KeyedStore(spark, f"{folder}/anomalies", keys=SCAN_ORDER)
         self._history = History(
             spark, f"{folder}/scans", "event_timestamp", period_days * SECONDS_PER_DAY
         )
+        self._recent_scans = recent_scans
         self._checkpoint = f"{folder}/checkpoint"
         self._scratch = Scratchpad(spark)
 
@@ -57,9 +71,15 @@ class AnomalyTracker:
         """Create the table if it is absent and follow a stream of scans."""
         self.anomalies.create(SCAN_ANOMALIES)
         arrivals = self._history.with_period(tracking.usable_scans(scans).select(*SCAN_COLUMNS))
-        index = arrivals.groupBy("shipment_id").agg(F.collect_set(PERIOD).alias("periods"))
-        # Each batch brings its scans together with the updated index rows of their shipments.
-        both = arrivals.unionByName(index, allowMissingColumns=True)
+        states = arrivals.groupBy("shipment_id").agg(
+            F.struct(
+                F.count("*").alias("scan_count"),
+                largest(F.struct(*SCAN_ORDER, "status"), self._recent_scans).alias("recent"),
+                F.collect_set(PERIOD).alias("periods"),
+            ).alias("state")
+        )
+        # Each batch brings its scans together with the updated states of their shipments.
+        both = arrivals.unionByName(states, allowMissingColumns=True)
         with state_on_disk(scans.sparkSession):
             return write_batches(
                 both, self._process, self._checkpoint, output_mode="update", every=every
@@ -69,40 +89,85 @@ class AnomalyTracker:
         # Spark turns adaptive execution off in the session of a stateful stream. Scratch tables are
         # read back in the caller's session, where skewed joins are split again.
         received = self._scratch.put("received", batch)
-        arrivals = received.where(F.isnull("periods")).drop("periods")
-        index = received.where(F.isnotnull("periods")).select("shipment_id", "periods")
-        wanted = self._scratch.put("wanted", _neighbourhoods(arrivals, index))
-        periods = periods_of(wanted)
-        if not periods:
+        if received.isEmpty():
             return
-
+        arrivals = received.where(F.isnull("state")).drop("state")
+        states = received.where(F.isnotnull("state")).select("shipment_id", "state.*")
+        shipments = self._scratch.put("shipments", _with_arrivals(states, arrivals))
         self._history.append(arrivals, batch_id)
-        nearby = self._history.read(periods).join(wanted, ["shipment_id", PERIOD], "left_semi")
-        verdicts = _verdicts(self._scratch.put("nearby", nearby), batch_id)
-        self.anomalies.revise(verdicts, batch_id, among=self._history.during(periods))
 
+        verdicts = _verdicts(_recent_steps(shipments.where("is_remembered")))
+        wanted = _neighbourhoods(shipments.where("NOT is_remembered"))
+        if periods := periods_of(wanted):
+            nearby = self._history.read(periods).join(wanted, ["shipment_id", PERIOD], "left_semi")
+            steps = _stored_steps(self._scratch.put("nearby", nearby), batch_id)
+            verdicts = verdicts.unionByName(_verdicts(steps))
+
+        # Only a scan that arrives out of order can undo an earlier verdict.
+        unsettled = periods_of(_neighbourhoods(shipments.where("NOT is_in_order")))
+        self.anomalies.revise(verdicts, batch_id, among=self._history.during(unsettled))
 
-def _neighbourhoods(arrivals: DataFrame, index: DataFrame) -> DataFrame:
+
+def _place(scan: Column) -> Column:
+    return F.struct(*(scan[name].alias(name) for name in SCAN_ORDER))
+
+
+def _with_arrivals(states: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Add to each state how its new scans lie: their ``earliest`` and their ``new_periods``.
+
+    A shipment ``is_remembered`` if its recent scans hold the new ones and their predecessors, and
+    ``is_in_order`` if the new ones also come after all that it had before.
+    """
+    news = arrivals.groupBy("shipment_id").agg(
+        F.count("*").alias("new_count"),
+        F.min(F.struct(*SCAN_ORDER)).alias("earliest"),
+        F.collect_set(PERIOD).alias("new_periods"),
+    )
+    held = F.size("recent")
+    affected = F.size(F.filter("recent", lambda scan: _place(scan) >= F.col("earliest")))
+    is_remembered = (affected < held) | (held == F.col("scan_count"))
+    is_in_order = is_remembered & (affected == F.col("new_count"))
+    flags = {"is_remembered": is_remembered, "is_in_order": is_in_order}
+    return states.join(news, "shipment_id").withColumns(flags)
+
+
+def _recent_steps(shipments: DataFrame) -> DataFrame:
+    """The timeline of each shipment from its earliest new scan on, taken from its state."""
+    scan, previous = F.col("scan"), F.col("previous")
+    older = F.slice("recent", 2, F.size("recent")).alias("previous")
+    pairs = F.inline(F.arrays_zip(F.col("recent").alias("scan"), older))
+    is_copy = scan["event_id"].eqNullSafe(previous["event_id"])
+    gap = hours_between(previous["event_timestamp"], scan["event_timestamp"])
+    return (
+        shipments.select("shipment_id", "earliest", pairs)
+        .where((_place(scan) >= F.col("earliest")) & ~is_copy)
+        .withColumns({"prev_status": previous["status"], "time_since_last_event": gap})
+        .select("shipment_id", "scan.*", "prev_status", "time_since_last_event")
+    )
+
+
+def _neighbourhoods(shipments: DataFrame) -> DataFrame:
     """Per shipment, the periods of its new scans and its nearest filled period on either side."""
-    own = F.col(PERIOD)
+    own = F.col("own")
     before = F.array_max(F.filter("periods", lambda period: period < own))
     after = F.array_min(F.filter("periods", lambda period: period > own))
     around = F.explode(F.array_compact(F.array(before, own, after)))
-    touched = arrivals.select("shipment_id", PERIOD).distinct()
-    return touched.join(index, "shipment_id").select("shipment_id", around.alias(PERIOD))
+    touched = shipments.select("shipment_id", "periods", F.explode("new_periods").alias("own"))
+    return touched.select("shipment_id", around.alias(PERIOD))
 
 
-def _verdicts(nearby: DataFrame, batch_id: int) -> DataFrame:
-    """Judge the scans that are new or follow a new one. An unflagged scan is withdrawn."""
+def _stored_steps(nearby: DataFrame, batch_id: int) -> DataFrame:
+    """Of the timeline of some stored scans, those that are new or follow a new one."""
+    steps = tracking.timeline(nearby, also_previous={"prev_load_id": LOAD_ID})
+    return steps.where(F.greatest(LOAD_ID, "prev_load_id") == batch_id)
+
+
+def _verdicts(steps: DataFrame) -> DataFrame:
+    """Flag the scans of a timeline. An unflagged scan is withdrawn."""
     is_delay, is_regression = tracking.is_delay(), tracking.is_status_regression()
     flags = {
         "is_delay": is_delay,
         "is_status_regression": is_regression,
         WITHDRAWN: ~(is_delay | is_regression),
     }
-    return (
-        tracking.timeline(nearby, also_previous={"prev_load_id": LOAD_ID})
-        .where(F.greatest(LOAD_ID, "prev_load_id") == batch_id)
-        .withColumns(flags)
-        .select(*SCAN_ANOMALIES.names, WITHDRAWN)
-    )
+    return steps.withColumns(flags).select(*SCAN_ANOMALIES.names, WITHDRAWN)

@@ -17,7 +17,7 @@ from freightlens.streaming import dashboard, kpis, scoring, status, stores
 from freightlens.streaming.alert_feed import AlertFeed
 from freightlens.streaming.monitor import LiveMonitor
 from freightlens.streaming.stores import AppendStore, History, KeyedStore
-from freightlens.streaming.tracking import AnomalyTracker, StatusTracker
+from freightlens.streaming.tracking import RECENT_SCANS, AnomalyTracker, StatusTracker
 from freightlens.tables import EXPORT_TIME, Tables
 from tests.builders import at, by_key, frame, records, table
 from tests.sql_comparison import assert_same_rows
@@ -294,9 +294,27 @@ def test_late_good_news_withdraws_an_alert(spark, services, tmp_path, capsys):
     assert by_key(monitor.alerts.changes(after=0), "message_id", "is_withdrawn") == {1: True}
 
 
+def test_scans_after_or_among_the_recent_ones_need_no_history(spark, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path, "tracking_events")
+    tracker = AnomalyTracker(spark, str(tmp_path / "out"), period_days=1, recent_scans=4)
+    monkeypatch.delattr(History, "read")
+    searched, during = [], History.during
+    monkeypatch.setattr(History, "during", lambda self, ps: searched.extend(ps) or during(self, ps))
+
+    def flags_after(*scans):
+        tracker.start(inbox.receive(list(scans))).awaitTermination()
+        return by_key(tracker.anomalies.read(), "event_id", "time_since_last_event")
+
+    assert flags_after((1, "P", at(0)), (2, "P", at(30), "Out for delivery")) == {2: 30}
+    assert flags_after((3, "P", at(30), "In transit"), (4, "P", at(40))) == {2: 30, 3: 0}
+    assert flags_after((6, "P", at(80)), (6, "P", at(80))) == {2: 30, 3: 0, 6: 40}
+    assert not searched
+    assert flags_after((5, "P", at(60)), (7, "Q", at(0))) == {2: 30, 3: 0}
+
+
 def test_a_late_scan_corrects_its_successor_from_nearby_history(spark, tmp_path, monkeypatch):
     inbox = Inbox(spark, tmp_path, "tracking_events")
-    tracker = AnomalyTracker(spark, str(tmp_path / "out"), period_days=1)
+    tracker = AnomalyTracker(spark, str(tmp_path / "out"), period_days=1, recent_scans=2)
 
     def flags_after(*scans):
         tracker.start(inbox.receive(list(scans))).awaitTermination()
@@ -330,13 +348,14 @@ def test_a_running_stream_takes_in_files_as_they_come(spark, tmp_path):
         query.stop()
 
 
+@pytest.mark.parametrize("recent_scans", [3, RECENT_SCANS])
 def test_scans_in_any_order_end_with_the_batch_result(
-    strained_spark, awkward_tables, tmp_path, crash_after_next_load
+    strained_spark, awkward_tables, tmp_path, crash_after_next_load, recent_scans
 ):
     scans = Tables(strained_spark, awkward_tables).raw("tracking_events")
     inbox = Inbox(strained_spark, tmp_path, "tracking_events")
     statuses = StatusTracker(strained_spark, str(tmp_path / "statuses"))
-    anomalies = AnomalyTracker(strained_spark, str(tmp_path / "anomalies"), period_days=120)
+    anomalies = AnomalyTracker(strained_spark, str(tmp_path / "anomalies"), 120, recent_scans)
     rows = records(scans)
     for number in range(3):
         stream = inbox.receive(rows[number::3])
