@@ -26,6 +26,7 @@ from freightlens.llm.warc import Record, parse_index, parse_records, payload_dig
 from freightlens.llm.zip_directory import STORED, data_offset, open_range, read_directory
 from freightlens.workspace import materialize
 
+MANIFEST = "manifest"
 RANGE_BYTES = 32 << 20
 
 _BATCH_BYTES = 4 << 20
@@ -54,10 +55,26 @@ _RECORDS = pa.schema(
 
 
 def find_packages(spark: SparkSession, path: str) -> DataFrame:
-    """A ``package`` row for each ``.wacz`` or ``.zip`` file below a path. Nothing is opened."""
-    listing = spark.read.format("binaryFile")
-    files = listing.load(path, pathGlobFilter="*.{wacz,zip}", recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("package"))
+    """A ``package`` row for each ``.wacz`` or ``.zip`` file below a path. None is opened.
+
+    In a folder with a manifest, only the packages that it lists count. Any others were left by lost
+    attempts of the writer's tasks, and are cut off or repeat records. Such a folder may be moved.
+    """
+    uri, package = F.col("_metadata.file_path"), F.col("package")
+    files = spark.read.format("binaryFile").load(
+        path, pathGlobFilter="*.{wacz,zip}", recursiveFileLookup=True
+    )
+    tables = spark.read.schema("package string").parquet(
+        path, pathGlobFilter="*.parquet", recursiveFileLookup=True
+    )
+    in_manifest = f"/{MANIFEST}/[^/]*$"
+    folder = F.regexp_replace(uri, in_manifest, "/")
+    name = F.substring_index(package, "/", -1)
+    listed = tables.where(uri.rlike(in_manifest) & package.isNotNull()).select(
+        folder.alias("folder"), F.concat(folder, name).alias("package")
+    )
+    found = files.select(F.regexp_replace(uri, "[^/]+$", "").alias("folder"), uri.alias("package"))
+    return found.join(listed, "folder", "anti").unionByName(listed).select("package")
 
 
 def read_records(packages: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:

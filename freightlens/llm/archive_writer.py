@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.llm.archive_reader import file_system_of
+from freightlens.llm.archive_reader import MANIFEST, file_system_of
 from freightlens.llm.batches import chunks
 from freightlens.llm.columns import text_bytes, whole_text
 from freightlens.llm.warc import REVISIT_PROFILE, format_index_line, format_record, payload_digest
@@ -62,8 +62,8 @@ def write_packages(
     spark = pages.sparkSession
     write = partial(_write, full_uri(spark, folder), captured_at.astimezone(UTC), package_bytes)
     listed = captures.mapInArrow(write, "package string, records long")
-    listed.write.parquet(f"{folder}/manifest")
-    return spark.read.schema(listed.schema).parquet(f"{folder}/manifest")
+    listed.write.parquet(f"{folder}/{MANIFEST}")
+    return spark.read.schema(listed.schema).parquet(f"{folder}/{MANIFEST}")
 
 
 def _write(

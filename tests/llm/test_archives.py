@@ -2,6 +2,7 @@ import base64
 import gzip
 import hashlib
 import io
+import shutil
 import zipfile
 
 import pyarrow as pa
@@ -122,3 +123,22 @@ def test_the_query_reads_back_every_sample_page(spark, tiny_tables):
     pages = pq.read_table(f"{tiny_tables}/pages.parquet").to_pylist()
     found = archive_round_trip(spark, tiny_tables).select("page_id", "payload_digest").collect()
     assert sorted(map(tuple, found)) == sorted((p["page_id"], digest(p["html"])) for p in pages)
+
+
+def test_packages_left_by_lost_attempts_are_passed_over(spark, tmp_path):
+    pages = frame(spark, PAGES, [(1, "a", "x"), (2, "b", "y")])
+    write_packages(pages.coalesce(1), str(tmp_path / "written"), START)
+    crawls = tmp_path / "all crawls"
+    ours = shutil.copytree(tmp_path / "written", crawls / "ours")
+    (package,) = ours.glob("*.zip")
+    # Leftovers made up for the test: one attempt was lost after its package, one halfway through.
+    (ours / "repeated.zip").write_bytes(package.read_bytes())
+    (ours / "cut-off.zip").write_bytes(package.read_bytes()[:100])
+    (crawls / "theirs.wacz").write_bytes(package.read_bytes())
+    (crawls / "unrelated.parquet").write_text("never opened")
+
+    records = read_records(find_packages(spark, str(crawls))).collect()
+    expected = {package.name, "theirs.wacz"}
+    assert sorted((row.package.rpartition("/")[2], row.url) for row in records) == sorted(
+        (name, url) for name in expected for url in "ab"
+    )
