@@ -27,6 +27,7 @@ _SLICES_PER_PARTITION = 16
 _MAX_CUTS = 65_535
 _MIN_CUTS_PER_GROUP = 4
 _SLICE = "_slice"
+_TASK = "_task"
 
 
 def with_previous(
@@ -49,7 +50,8 @@ def with_previous(
         edges = cuts.withColumn("_lent", F.explode(F.lit([0, 1])))
         both = inner.withColumn("_lent", F.lit(0)).unionByName(edges)
         sliced = _with_slice(both, cuts, [*keys, *order])
-        window = Window.partitionBy(*keys, F.col(_SLICE) + F.col("_lent")).orderBy(*order)
+        sliced = _dealt(sliced.withColumn(_SLICE, F.col(_SLICE) + F.col("_lent")), keys)
+        window = Window.partitionBy(*keys, _SLICE, _TASK).orderBy(*order)
 
     lagged = {name: F.lag(source).over(window) for name, source in previous.items()}
     is_copy = F.equal_null(F.lag(row_id).over(window), row_id)
@@ -84,7 +86,8 @@ def with_total_before(
         .where("_offset != 0")
     )
     return (
-        sliced.withColumn(name, _total_before(amount, [*keys, _SLICE], order))
+        _dealt(sliced, keys)
+        .withColumn(name, _total_before(amount, [*keys, _SLICE, _TASK], order))
         .join(F.broadcast(offsets), slice_key == F.col("_slice_key"), "left")
         .select(*rows.columns, (F.col(name) + F.zeroifnull("_offset")).alias(name))
     )
@@ -147,3 +150,14 @@ def _with_slice(rows: DataFrame, cuts: DataFrame, sort_columns: Sequence[str]) -
     # The optimizer would inline the steps into any join key or filter on the slice, which triples
     # that expression with every step. It does not look through a generator.
     return rows.withColumn(_SLICE, F.explode(F.array(passed)))
+
+
+def _dealt(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal the slices of each group to the tasks in turn; hashing would pile several on one.
+
+    A window that has the added task number among its keys needs no further shuffle.
+    """
+    tasks = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first = F.hash(F.lit(0), *keys).cast("long")
+    task = F.pmod(first + F.col(_SLICE), F.lit(tasks)).cast("int")
+    return sliced.withColumn(_TASK, task).repartitionById(tasks, _TASK)

@@ -13,7 +13,7 @@ from freightlens.operators.ordered import (
     with_rank,
     with_total_before,
 )
-from tests.builders import by_key, frame
+from tests.builders import by_key, executed_plan, frame
 
 SCHEMA = "id long, key string, time int, value int"
 
@@ -105,3 +105,9 @@ def test_as_many_slices_as_a_large_cluster_takes_can_be_planned(spark):
     rows = session.range(40_000).withColumn("key", F.expr("id % 2"))
     positions = with_position(rows, ["key"], ["id"], "place")
     assert positions.where("place = id div 2").count() == 40_000
+
+
+def test_a_sliced_window_shuffles_its_rows_once(strained_spark):
+    rows = strained_spark.range(2_000).selectExpr("id", "'hot' AS key")
+    plan = executed_plan(with_previous(rows, ["key"], ["id"], {"prev_id": "id"}))
+    assert "shufflepartitionidpassthrough" in plan and "hashpartitioning" not in plan
