@@ -52,6 +52,11 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64(text_bytes()).alias("text_hash"))
 
 
+def text_key() -> Column:
+    """What exact copies of a text have in common: 96 bits of two unrelated hashes."""
+    return F.struct(F.xxhash64(text_bytes()).alias("hash"), F.crc32(text_bytes()).alias("checksum"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, which Spark does not see to inside lambdas."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

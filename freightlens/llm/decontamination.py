@@ -7,6 +7,7 @@ similarity of their shingles decides.
 Fingerprints are taken over the benchmark's vocabulary: a shingle that no item of the window's size
 holds would add only noise. A window that has too few shingles of that vocabulary to reach the
 similarity is not fingerprinted at all. That loses no match, and clean text never reaches a shuffle.
+Exact copies of a text collapse before that shuffle, so their windows are fingerprinted once.
 """
 
 import operator
@@ -17,7 +18,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.llm.columns import document_key, let, running, unused_name, whole_text, with_fields
+from freightlens.llm.columns import (
+    document_key,
+    let,
+    running,
+    text_key,
+    unused_name,
+    whole_text,
+    with_fields,
+)
 from freightlens.workspace import materialize
 
 # A shingle that one item holds has the full weight; it falls as more items share the shingle.
@@ -67,11 +76,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRul
     searched whole, in bounded groups. Repeated rows count once, null ids are reported as null,
     other columns are ignored, and if either table is empty there are no rows.
     """
-    matches = _matches(docs, benchmark, rule)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("earliness"))).alias("best")
+    by_text = matching_windows(docs, benchmark, rule).groupBy("key", "item_id").agg(best)
     return (
-        matches.groupBy("key.doc_id", "item_id")
-        .agg(best)
+        docs.select("doc_id", text_key().alias("key"))
+        .join(_as_lookup(by_text), "key")
+        .groupBy("doc_id", "item_id")
+        .agg(F.max("best").alias("best"))
         .select("doc_id", "item_id", "best.similarity", F.abs("best.earliness").alias("start_word"))
     )
 
@@ -81,9 +92,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in whose own text ``find_leaks`` finds nothing, unchanged and with their repeats."""
     key = unused_name(docs, "key")
-    leaky = materialize(_matches(docs, benchmark, rule).select(F.col("key").alias(key)).distinct())
-    leaky = _broadcast_if_small(leaky, leaky.count())
-    return docs.join(leaky, document_key() == F.col(key), "anti")
+    leaky = matching_windows(docs, benchmark, rule).select(F.col("key").alias(key)).distinct()
+    return docs.join(_as_lookup(leaky), text_key() == F.col(key), "anti")
 
 
 def simhash(tokens: Column) -> Column:
@@ -132,7 +142,8 @@ def within_radius(windows: DataFrame, index: DataFrame, rule: MatchRule) -> Data
     )
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+def matching_windows(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    """Each verified window: its text's ``key``, its ``start``, ``item_id`` and ``similarity``."""
     vocabulary, index, items = _prepare(benchmark, rule)
     candidates = within_radius(_windows(docs, vocabulary, rule), index, rule).join(items, "item")
 
@@ -147,7 +158,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFram
 
 def _prepare(benchmark: DataFrame, rule: MatchRule) -> _Benchmark:
     keyed = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
-    shingles = _shingles(keyed.where(F.size(_words()) > 0), rule).withColumnRenamed("key", "item")
+    shingles = _shingles(keyed.where(F.size(_words()) > 0), document_key().alias("item"), rule)
     weight = F.ceil(FULL_WEIGHT / F.sqrt(F.count_distinct("item.text_hash")))
     vocabulary = materialize(
         shingles.groupBy("shingle").agg(
@@ -180,9 +191,9 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _shingles(docs: DataFrame, rule: MatchRule) -> DataFrame:
+def _shingles(docs: DataFrame, key: Column, rule: MatchRule) -> DataFrame:
     """Rows of a text's ``key`` and ``shingle_count``, and a ``shingle`` with its ``position``."""
-    parts = F.struct(document_key().alias("key"), _words().alias("words"))
+    parts = F.struct(key, _words().alias("words"))
     count = F.greatest(F.size("words") - rule.shingle_words + 1, F.lit(1))
     words = (F.get("words", F.col("position") + skip) for skip in range(rule.shingle_words))
     return (
@@ -198,8 +209,11 @@ def _windows(docs: DataFrame, vocabulary: DataFrame, rule: MatchRule) -> DataFra
 
     A window that starts at an unknown shingle is no more similar than the next one, so windows
     start at known ones. Those that start in one tile of ``size`` positions are handled together.
+    Tiles are small but slow to fingerprint, so they are dealt to a set number of tasks; adaptive
+    execution would pack them into a few by their bytes.
     """
     size, length, start = F.col("size"), F.col("length"), F.col("start")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tile_of(position: Column) -> Column:
         return F.floor(position / size)
@@ -211,13 +225,14 @@ def _windows(docs: DataFrame, vocabulary: DataFrame, rule: MatchRule) -> DataFra
     starts = F.filter("hits.position", lambda position: tile_of(position) == F.col("tile"))
     inside = F.filter("hits", lambda hit: hit["position"].between(start, start + size - 1))
     windows = (
-        _shingles(docs, rule)
+        _shingles(docs, text_key().alias("key"), rule)
         .join(vocabulary, "shingle")
         .withColumn("size", F.explode("sizes"))
         .withColumn("tile", F.explode(F.array(own_tile - 1, own_tile)))
         .groupBy("key", "size", "tile", F.least(size, F.col("shingle_count")).alias("length"))
         .agg(F.collect_set(F.struct("position", "token")).alias("hits"))
         .where(could_match("hits"))
+        .repartition(tasks, "key", "size", "tile")
         .withColumn("start", F.explode(starts))
         .select("key", "size", "length", "start", inside["token"].alias("tokens"))
         .where(could_match("tokens"))
@@ -250,6 +265,11 @@ def _total_weight(tokens: Column) -> Column:
     return F.aggregate(tokens, _long(0), lambda total, token: total + _weight(token))
 
 
+def _as_lookup(rows: DataFrame) -> DataFrame:
+    stored = materialize(rows)
+    return _broadcast_if_small(stored, stored.count())
+
+
 def _broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
 

@@ -12,6 +12,7 @@ from freightlens.llm.decontamination import (
     drop_contaminated,
     find_leaks,
     hamming_index,
+    matching_windows,
     within_radius,
 )
 from freightlens.llm.queries import benchmark_leaks
@@ -99,6 +100,16 @@ def test_long_texts_ties_and_null_or_repeated_ids(spark):
     assert [(row.doc_id, row.text) for row in kept.collect()] == [(2, prose(3))]
 
 
+def test_copies_are_fingerprinted_once_without_python_and_each_is_reported(spark):
+    item = prose(1, 20)
+    docs = documents(spark, [f"{prose(2)} {item}"] * 500 + [prose(3)]).repartition(7)
+    items = benchmark(spark, [item])
+    windows = matching_windows(docs, items, MatchRule()).select("start")
+    assert sorted(row.start for row in windows.collect()) == [80, 81]
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", executed_plan(windows))
+    assert similarities(find_leaks(docs, items)) == {(doc_id, 0): 1.0 for doc_id in range(500)}
+
+
 def test_empty_tables_have_no_leaks(spark):
     assert find_leaks(documents(spark, []), benchmark(spark, [prose(1)])).collect() == []
     assert drop_contaminated(documents(spark, ODD_TEXTS), benchmark(spark, [])).count() == 8
