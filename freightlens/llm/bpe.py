@@ -42,8 +42,6 @@ def encode(docs: DataFrame, ranks: Ranks) -> DataFrame:
     any length are encoded whole. Each row is encoded alone, so repeated rows get equal tokens and
     an empty table gives no rows. Other columns pass through unless an added one replaces them.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes")
     schema = "token_ids array<int>, token_offsets array<int>"
     return annotate(docs, whole_text(), schema, Encoder(ranks))
 
@@ -54,23 +52,31 @@ def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
     They are bytes since a stretch of tokens can end inside a character. A null list counts as
     empty, and a list with a null or unknown id decodes to null. Other columns pass through.
     """
-    tokens = _tokens_by_id(ranks)
+    decoder = Decoder(ranks)
+    ids = F.coalesce(F.col("token_ids"), F.array().cast("array<int>"))
+    return annotate(rows, ids, "decoded binary", lambda chunk: [decoder(chunk)])
 
-    def compute(ids: pa.ListArray) -> list[pa.Array]:
-        flat = ids.flatten()
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens)))
-        bounds = pc.subtract(ids.offsets, ids.offsets[0])
-        parts = pa.ListArray.from_arrays(bounds, tokens.take(pc.if_else(known, flat, None)))
-        return [pc.binary_join(parts, b"")]
 
-    ids = F.coalesce(F.col("token_ids"), F.array().cast("array<int>"))
-    return annotate(rows, ids, "decoded binary", compute)
+def round_trip(docs: DataFrame, ranks: Ranks) -> DataFrame:
+    """Add the ``token_ids`` of ``encode`` and the bytes that ``decode`` makes of them.
+
+    Both steps share one Python worker, so the ids travel to the JVM once and never back.
+    """
+    encoder, decoder = Encoder(ranks), Decoder(ranks)
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        ids, _ = encoder(texts)
+        return [ids, decoder(ids)]
+
+    return annotate(docs, whole_text(), "token_ids array<int>, decoded binary", compute)
 
 
 class Encoder:
     """Encodes chunks of texts, merging each distinct piece once."""
 
     def __init__(self, ranks: Ranks) -> None:
+        if any(bytes([byte]) not in ranks for byte in range(256)):
+            raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes")
         self._ranks = dict(ranks)
         self._token_sizes = pc.binary_length(_tokens_by_id(ranks)).fill_null(0).to_numpy()
         self._pretokenizer = PreTokenizer()
@@ -107,6 +113,21 @@ class Encoder:
         return ids
 
 
+class Decoder:
+    """Decodes chunks of id lists by looking all their tokens up at once."""
+
+    def __init__(self, ranks: Ranks) -> None:
+        self._tokens = _tokens_by_id(ranks)
+
+    def __call__(self, ids: pa.ListArray) -> pa.Array:
+        """Per list, the bytes of its tokens, or null if an id has none."""
+        flat = ids.flatten()
+        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._tokens)))
+        bounds = pc.subtract(ids.offsets, ids.offsets[0])
+        parts = pa.ListArray.from_arrays(bounds, self._tokens.take(pc.if_else(known, flat, None)))
+        return pc.binary_join(parts, b"")
+
+
 def merge_pairs(piece: bytes, ranks: Ranks) -> tuple[int, ...]:
     """The tokens of one piece: keep merging the neighbours with the lowest rank, leftmost first.
 

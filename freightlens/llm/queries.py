@@ -38,9 +38,8 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, vocabulary: str | None = None
 ) -> DataFrame:
     """Every document's token count, with digests of its ids and of the bytes they decode to."""
-    ranks = bpe.read_ranks(vocabulary)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), ranks)
-    return bpe.decode(encoded, ranks).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, bpe.read_ranks(vocabulary)).select(
         "doc_id",
         _count("token_ids").alias("n_tokens"),
         _sha256(F.concat_ws(",", F.col("token_ids").cast("array<string>"))).alias("ids_sha256"),

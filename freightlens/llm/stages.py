@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.llm import bpe, pii
+from freightlens.llm.columns import other_columns, text_bytes
 from freightlens.llm.decontamination import drop_contaminated
 from freightlens.llm.quality_rules import apply_quality_rules
 from freightlens.llm.queries import read_table
@@ -57,9 +58,19 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every row. Null and empty texts have no tokens."""
-    encoded = bpe.encode(docs, bpe.read_ranks()).drop("token_offsets")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Add ``token_ids``, ``n_tokens`` and ``is_lossless``: whether the ids decode to the text.
+
+    Null and empty texts have no tokens and lose nothing. Broken UTF-8 is encoded as U+FFFD, which
+    is a loss. Every row stays, and the added columns replace any of the same names.
+    """
+    added = {
+        "token_ids": F.col("token_ids"),
+        "n_tokens": F.size("token_ids").cast("long"),
+        "is_lossless": F.col("decoded") == text_bytes(),
+    }
+    packed = docs.select("text", F.struct(*other_columns(docs, added)).alias("row"))
+    encoded = bpe.round_trip(packed, bpe.read_ranks())
+    return encoded.withColumns(added).select("row.*", *added)
 
 
 def run_stages(

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from freightlens.llm import bpe
-from tests.builders import frame, records
+from tests.builders import by_key, frame, records
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 ITEM = prose(0, 30)
@@ -27,7 +27,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder):
     docs.write.parquet(f"{folder}/documents.parquet")
 
     result = corpus_pipeline.run(spark, folder)
-    assert result.columns == [*docs.columns, "token_ids", "n_tokens"]
+    assert result.columns == [*docs.columns, "token_ids", "n_tokens", "is_lossless"]
     rows = records(bpe.decode(result, bpe.read_ranks()))
     assert sorted(((row["doc_id"], row["text"]) for row in rows), key=str) == [
         (1, long),
@@ -35,7 +35,7 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, folder):
         (None, prose(4)),
     ]
     for row in rows:
-        assert row["decoded"].decode() == row["text"]
+        assert row["decoded"].decode() == row["text"] and row["is_lossless"]
         assert (row["n_chars"], row["n_tokens"]) == (len(row["text"]), len(row["token_ids"]))
         assert row["kept"] == row["row"] == row["fingerprint"] == row["key"] == "mine"
 
@@ -58,6 +58,19 @@ def test_each_stage_takes_odd_and_repeated_rows_on_its_own(spark, folder, name,
     assert sorted((row.text for row in result.collect()), key=str) == sorted(kept, key=str)
 
 
+def test_the_last_stage_tells_which_texts_do_not_survive_decoding(spark, folder):
+    # The broken UTF-8 is made up for the test.
+    raw = frame(spark, "doc_id long, text binary", [(0, None), (1, b"fine"), (2, b"cut \xc3")])
+    docs = raw.withColumn("text", F.col("text").cast("string"))
+    _, tokenize = corpus_pipeline.STAGES[-1]
+    result = tokenize(spark, with_clashing_columns(docs, "decoded", "Is_Lossless"), folder)
+    assert by_key(result, "doc_id", "is_lossless", "decoded") == {
+        0: (True, "mine"),
+        1: (True, "mine"),
+        2: (False, "mine"),
+    }
+
+
 def test_an_empty_table_passes_every_stage(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []
