@@ -1,10 +1,13 @@
 """A forgiving reading of HTML into a tree of blocks, with inline markup folded into their text."""
 
 import html
+import json
 import re
 from collections.abc import Iterator, Set
 from dataclasses import dataclass, field
 
+import xxhash
+
 TEXT = "#text"
 
 # Elements by how they are parsed and what they are for.
@@ -58,7 +61,7 @@ class Node:
 
     ``is_furniture`` says that the markup declares it no part of an article,
     ``looks_like_furniture`` that only its name suggests so. The sizes count its text outside
-    declared furniture.
+    declared furniture. Runs of text are compared by their ``text_hash``.
     """
 
     tag: str
@@ -69,6 +72,7 @@ class Node:
     children: list["Node"] = field(default_factory=list)
     chars: int = 0
     link_chars: int = 0
+    text_hash: int = 0
 
     def walk(self) -> Iterator["Node"]:
         """The node and all below it in page order, leaving out furniture."""
@@ -108,6 +112,39 @@ def parse(markup: str) -> Node:
     return body
 
 
+def digest(text: str) -> int:
+    """A hash that is the same in every process and fits a signed long."""
+    return xxhash.xxh3_64_intdigest(text.encode(errors="surrogatepass")) >> 1
+
+
+def to_outline(page: Node) -> str:
+    """A page as JSON, with hashes for its texts and nothing inside its furniture."""
+
+    def fields(node: Node) -> list:
+        children = None if node.is_furniture else [fields(child) for child in node.children]
+        return [node.tag, sorted(node.names), node.chars, node.link_chars, node.text_hash, children]
+
+    return json.dumps(fields(page), separators=(",", ":"))
+
+
+def from_outline(outline: str) -> Node:
+    """The tree that ``to_outline`` describes."""
+
+    def node(fields: list) -> Node:
+        tag, names, chars, link_chars, text_hash, children = fields
+        return Node(
+            tag,
+            frozenset(names),
+            is_furniture=children is None,
+            children=[node(child) for child in children or ()],
+            chars=chars,
+            link_chars=link_chars,
+            text_hash=text_hash,
+        )
+
+    return node(json.loads(outline))
+
+
 class _TreeBuilder:
     def __init__(self) -> None:
         self._open = [Node("body")]
@@ -178,7 +215,8 @@ class _TreeBuilder:
     def _end_text(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             links = min(self._link_chars, len(text))
-            self._open[-1].children.append(Node(TEXT, text=text, chars=len(text), link_chars=links))
+            run = Node(TEXT, text=text, chars=len(text), link_chars=links, text_hash=digest(text))
+            self._open[-1].children.append(run)
         self._pieces, self._link_chars = [], 0
 
     def _close_nearest(self, tags: Set[str], bounds: Set[str] = frozenset()) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from freightlens.llm.columns import whole_text
 from freightlens.llm.dom import parse
+from freightlens.llm.site_evidence import CohortEvidence, gather_evidence, per_cohort
 from freightlens.llm.wrappers import main_texts
 from freightlens.workspace import materialize
 
@@ -28,8 +29,9 @@ def extract_main_text(
     and comments are left out, whether the markup names them or the site's wrapper exposes them.
 
     A large host is dealt by hash into cohorts of about ``cohort_pages`` pages and ``cohort_bytes``
-    at most, each of which induces a wrapper from all its pages. So every page is parsed once and
-    takes part, no task holds a whole host, and the partitioning of the input does not matter.
+    at most. Their evidence is summed over the host before any text is extracted, for which its
+    pages are parsed twice. So every page is judged on its whole host, no task holds all the host's
+    pages, and neither the cohorts nor the partitioning of the input change a text.
 
     Null html, or a page without an article, has an empty text. Pages of any length and depth are
     read whole. A page without a host is its own site. Repeated rows each get a row but count once
@@ -48,24 +50,26 @@ def extract_main_text(
         host,
     )
     cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
-    return (
-        rows.join(large_hosts, "host", "left")
-        .withColumn("cohort", F.xxhash64("host", cohort))
-        .select("cohort", "host", "page_id", "url", "html")
-        .groupBy("cohort")
-        .applyInArrow(_extract_cohort, "page_id long, url string, text string")
-        .withColumn("n_chars", F.length("text").cast("long"))
-    )
+    dealt = rows.join(large_hosts, "host", "left").withColumn("cohort", F.xxhash64("host", cohort))
+    tables = [dealt.select("cohort", F.struct("host", "page_id", "url", "html").alias("page"))]
+    if not large_hosts.isEmpty():
+        tables += gather_evidence(dealt.where("cohorts > 1"))
+    texts = per_cohort(tables, _extract_cohort, "page_id long, url string, text string")
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def _extract_cohort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    copies, has_host = Counter(), False
-    for batch in batches:
-        has_host = bool(batch["host"][0].as_py())
-        copies.update(zip(*batch.select(["page_id", "url", "html"]).to_pydict().values()))
+    copies, has_host, evidence = Counter(), False, CohortEvidence()
+    for row in evidence.pages_among(batches):
+        has_host = bool(row["host"])
+        copies[row["page_id"], row["url"], row["html"]] += 1
     distinct = sorted({markup for _, _, markup in copies})
-    sites = [distinct] if has_host else [[markup] for markup in distinct]
-    found = (text for site in sites for text in main_texts([parse(markup) for markup in site]))
+    if evidence:
+        pages = [parse(markup) for markup in distinct]
+        found = map(evidence.wrapper(pages).main_text, pages)
+    else:
+        sites = [distinct] if has_host else [[markup] for markup in distinct]
+        found = (text for site in sites for text in main_texts([parse(markup) for markup in site]))
     texts = dict(zip(distinct, found, strict=True))
 
     schema = pa.struct({"page_id": pa.int64(), "url": pa.string(), "text": pa.string()})

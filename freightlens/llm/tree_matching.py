@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
-from freightlens.llm.dom import Node
+from freightlens.llm.dom import Node, digest
 
 # A child is matched among this many on either side of its place, which keeps wide nodes linear.
 _BAND = 48
@@ -17,12 +17,13 @@ _BAND = 48
 
 @dataclass(frozen=True, eq=False, slots=True)
 class Shape:
-    """A subtree without its text."""
+    """A subtree without its text. Equal ones have the same ``key`` in every process."""
 
     tag: str
     names: frozenset[str]
     children: tuple["Shape", ...]
     size: int
+    key: int
 
 
 class Match(NamedTuple):
@@ -47,7 +48,9 @@ class Matcher:
             children = tuple(shape for shape, _ in groupby(map(self.shape, inner)))
             key = (node.tag, node.names, children)
             if key not in self._shapes:
-                self._shapes[key] = Shape(*key, 1 + sum(child.size for child in children))
+                size = 1 + sum(child.size for child in children)
+                spelled = ascii((node.tag, sorted(node.names), [child.key for child in children]))
+                self._shapes[key] = Shape(*key, size, digest(spelled))
             self._shape_of[node] = self._shapes[key]
         return self._shape_of[node]
 

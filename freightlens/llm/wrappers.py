@@ -3,20 +3,24 @@
 Pages are aligned with the commonest page of their layout, which gives every node a slot. Text that
 most pages have in the same slot is template. The article is the slot where the varying prose of the
 site gathers, so it is found even on a page whose own article is shorter than its advert.
+
+All evidence is whole numbers under keys that every process agrees on, so the parts of a site can
+be counted apart and summed.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 
-from freightlens.llm.dom import CONTAINERS, HEADINGS, TEXT, Node
+from freightlens.llm.dom import CONTAINERS, HEADINGS, TEXT, Node, digest
 from freightlens.llm.tree_matching import Matcher, Shape
 
 _SAME_LAYOUT = 0.5
 
 # Text is constant in a slot if this share of the slot's pages has it there.
-_CONSTANT_SHARE = 0.8
+CONSTANT_SHARE = 0.8
+MIN_HOLDERS = 2
 
 # Two or three articles can well share a plain paragraph, so that takes more pages to be template.
 _MIN_PAGES_FOR_PLAIN_TEXT = 5
@@ -28,44 +32,94 @@ _LINK_LIST_SHARE = 0.7
 _LISTS = CONTAINERS | {"ul", "ol"}
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class _Slot:
     """What the pages of a layout have at one place."""
 
-    children: dict = field(default_factory=lambda: defaultdict(_Slot))
-    pages: set[Node] = field(default_factory=set)
-    pages_by_text: dict = field(default_factory=lambda: defaultdict(set))
+    key: int
+    children: dict = field(default_factory=dict)
     nodes: int = 0
-    varying: float = 0.0
+    varying_chars: int = 0
+    constant_chars: int = 0
     chars: int = 0
     link_chars: int = 0
 
 
+WEIGHTS = ("nodes", "varying_chars", "constant_chars", "chars", "link_chars")
+
+
 def main_texts(pages: Sequence[Node]) -> list[str]:
-    """The article of each of some distinct pages of one site."""
-    wrapper = _Wrapper(pages)
+    """The article of each of the distinct pages of a whole site."""
+    matcher, models = Matcher(), []
+    shapes = Counter(map(matcher.shape, pages))
+    ranked = sorted(shapes, key=lambda shape: (-shapes[shape], shape.key))
+    layouts = {shape.key: choose_model(shape, models, matcher) for shape in ranked}
+    wrapper = Wrapper(pages, layouts, matcher)
+    counts = wrapper.count(pages)
+    wrapper.constants = {
+        (slot, text): holders
+        for (slot, text), holders in counts.items()
+        if text is not None and holders >= max(MIN_HOLDERS, CONSTANT_SHARE * counts[slot, None])
+    }
+    wrapper.weigh(pages)
     return [wrapper.main_text(page) for page in pages]
 
 
-class _Wrapper:
-    def __init__(self, pages: Sequence[Node]) -> None:
-        self._matcher = Matcher()
+def choose_model(shape: Shape, models: list[Shape], matcher: Matcher) -> Shape:
+    """The first of ``models`` with the shape's layout. If there is none, it is added to them."""
+    for model in models:
+        if matcher.similarity(shape, model) >= _SAME_LAYOUT:
+            return model
+    models.append(shape)
+    return shape
+
+
+class Wrapper:
+    """Some pages of a site, each aligned with the model that ``layouts`` has for its shape's key.
+
+    ``constants`` has the number of holders of each constant text, by its slot and hash.
+    """
+
+    def __init__(
+        self, pages: Iterable[Node], layouts: Mapping[int, Shape], matcher: Matcher
+    ) -> None:
+        self.constants: dict[tuple[int, int], int] = {}
+        self._matcher = matcher
         self._slots: dict[Node, _Slot] = {}
-        # Per run of text: the slot in which it is compared, and the block that it stands in.
-        self._places: dict[Node, tuple[_Slot, Node]] = {}
-
-        layouts, layout_of = {}, {}
-        for shape, _ in Counter(map(self._matcher.shape, pages)).most_common():
-            similar = (s for s in layouts if self._matcher.similarity(shape, s) >= _SAME_LAYOUT)
-            layout_of[shape] = next(similar, shape)
-            layouts.setdefault(layout_of[shape], _Slot())
+        self._slots_by_key = {model.key: _Slot(model.key) for model in layouts.values()}
+        # Per run of text: the slot and hash by which it is compared, and the block it stands in.
+        self._places: dict[Node, tuple[tuple[int, int], Node]] = {}
+        self._held: dict[Node, set[tuple[int, int | None]]] = defaultdict(set)
         for page in pages:
-            model = layout_of[self._matcher.shape(page)]
-            self._align(page, page, model, layouts[model], layouts[model])
+            model = layouts[matcher.shape(page).key]
+            root = self._slots_by_key[model.key]
+            self._align(page, page, model, root, root)
+
+    def count(self, pages: Iterable[Node]) -> Counter:
+        """How many of the pages have each slot and text hash; under None, the slot at all."""
+        counts = Counter({(slot, None): 0 for slot in self._slots_by_key})
+        for page in pages:
+            counts.update(self._held[page])
+        return counts
+
+    def weigh(self, pages: Iterable[Node]) -> None:
+        """Add the pages to the weights of their slots, given the ``constants``."""
         for page in pages:
             self._weigh(page)
 
+    def weights(self) -> Iterator[dict[str, int]]:
+        """Each ``slot`` with its ``WEIGHTS``."""
+        for key, slot in self._slots_by_key.items():
+            yield {"slot": key, **{name: getattr(slot, name) for name in WEIGHTS}}
+
+    def set_weights(self, weights: Iterable[Mapping[str, int]]) -> None:
+        """Take over ``weights`` that were summed over the whole site."""
+        for totals in weights:
+            for name in WEIGHTS:
+                setattr(self._slots_by_key[totals["slot"]], name, totals[name])
+
     def main_text(self, page: Node) -> str:
+        """The article of one of the pages, given the constants and weights."""
         runs = [run for node in self._article(page) for run in self._runs(node)]
         constant = {run for run in runs if self._is_constant(run)}
         plain = {run for run in constant if self._is_plain(run)}
@@ -81,38 +135,52 @@ class _Wrapper:
     ) -> None:
         """Give slots to a node and all below it; those that the model lacks get theirs by name."""
         self._slots[node] = slot
-        slot.pages.add(page)
+        self._held[page].add((slot.key, None))
         partners = self._matcher.match(self._matcher.shape(node), model).partners if model else {}
         # A block with nothing but text is compared wherever among its siblings it stands.
         scope = outer if len(node.children) == 1 else slot
         for position, (shape, series) in enumerate(groupby(node.children, self._matcher.shape)):
             partner = partners.get(position)
-            inner = slot.children[(shape.tag, shape.names) if partner is None else partner]
+            inner = self._inner(slot, (shape.tag, shape.names) if partner is None else partner)
             for child in series:
                 if child.tag == TEXT:
-                    self._slots[child], self._places[child] = inner, (scope, node)
-                    scope.pages_by_text[child.text].add(page)
+                    place = scope.key, child.text_hash
+                    self._slots[child], self._places[child] = inner, (place, node)
+                    self._held[page].add(place)
                 elif not child.is_furniture:
                     counterpart = None if partner is None else model.children[partner]
                     self._align(page, child, counterpart, inner, slot)
 
-    def _weigh(self, node: Node) -> float:
-        """Add the varying characters outside links, in a node and all below it, to their slots."""
+    def _inner(self, slot: _Slot, step: int | tuple[str, frozenset[str]]) -> _Slot:
+        """The slot below another, at a position of the model or else by tag and names."""
+        if step not in slot.children:
+            spelled = step if isinstance(step, int) else (step[0], sorted(step[1]))
+            key = digest(ascii((slot.key, spelled)))
+            slot.children[step] = self._slots_by_key[key] = _Slot(key)
+        return slot.children[step]
+
+    def _weigh(self, node: Node) -> tuple[int, int]:
+        """Add the varying and constant characters outside links, here and below, to their slots."""
+        varying = constant = 0
         if node.tag == TEXT:
-            weight = _CONSTANT_WEIGHT if self._is_constant(node) else 1
-            varying = weight * (node.chars - node.link_chars)
-        else:
-            varying = sum([self._weigh(child) for child in node.children if not child.is_furniture])
+            prose = node.chars - node.link_chars
+            varying, constant = (0, prose) if self._is_constant(node) else (prose, 0)
+        for child in node.children:
+            if not child.is_furniture:
+                below = self._weigh(child)
+                varying, constant = varying + below[0], constant + below[1]
         slot = self._slots[node]
         slot.nodes += 1
-        slot.varying += varying
+        slot.varying_chars += varying
+        slot.constant_chars += constant
         slot.chars += node.chars
         slot.link_chars += node.link_chars
-        return varying
+        return varying, constant
 
     def _prose(self, node: Node) -> float:
         """How much varying prose the site typically has where this node stands."""
-        return self._slots[node].varying / self._slots[node].nodes
+        slot = self._slots[node]
+        return (slot.varying_chars + _CONSTANT_WEIGHT * slot.constant_chars) / slot.nodes
 
     def _article(self, page: Node) -> list[Node]:
         """The element that holds the article, after any title that stands outside it."""
@@ -156,10 +224,10 @@ class _Wrapper:
                     yield from self._runs(child)
 
     def _holders(self, run: Node) -> int:
-        return len(self._places[run][0].pages_by_text[run.text])
+        return self.constants[self._places[run][0]]
 
     def _is_constant(self, run: Node) -> bool:
-        return self._holders(run) >= max(2, _CONSTANT_SHARE * len(self._places[run][0].pages))
+        return self._places[run][0] in self.constants
 
     def _is_plain(self, run: Node) -> bool:
         block = self._places[run][1]

@@ -121,6 +121,31 @@ def test_a_large_host_is_split_and_odd_rows_keep_their_place(spark):
     assert extract_main_text(frame(spark, PAGES, [])).collect() == []
 
 
+def texts_by_host(spark, hosts, **limits):
+    pages = [(host, markup) for host, markups in hosts.items() for markup in markups]
+    rows = [(n, f"https://{host}.example/{n}", markup) for n, (host, markup) in enumerate(pages)]
+    texts = by_key(extract_main_text(frame(spark, PAGES, rows), **limits), "page_id", "text")
+    return {host: [texts[n] for n, page in enumerate(pages) if page[0] == host] for host in hosts}
+
+
+def test_a_rare_layout_of_a_large_host_is_learned_from_all_its_pages(spark):
+    pages, articles = zip(*site(LAYOUTS[2], 120), *site(LAYOUTS[1], 6))
+    assert texts_by_host(spark, {"big": pages}, cohort_pages=10) == {"big": list(articles)}
+
+
+def test_cohorts_change_no_text_and_copies_count_once_per_host(spark):
+    hosts = {
+        "mixed": [page for layout in LAYOUTS for page, _ in site(layout, 7)],
+        "copied": [page for page, _ in site(LAYOUTS[1], 3)] * 8,
+        "small": ["<p>one", "<p>two"],
+    }
+    found = texts_by_host(spark, hosts, cohort_bytes=4_000)
+    for host, pages in hosts.items():
+        distinct = list(dict.fromkeys(pages))
+        whole = dict(zip(distinct, main_texts([parse(page) for page in distinct])))
+        assert found[host] == [whole[page] for page in pages]
+
+
 def test_the_query_returns_the_article_element_of_every_sample_page(spark, small_tables):
     expected = {}
     for page in pq.read_table(f"{small_tables}/pages.parquet").to_pylist():
