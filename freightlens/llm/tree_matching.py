@@ -9,11 +9,17 @@ from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
+import numpy as np
+
 from freightlens.llm.dom import Node, digest
 
-# A child is matched among this many on either side of its place, which keeps wide nodes linear.
+# A child is first tried among this many on either side of its place. That is linear in wide nodes,
+# and enough if it matches all of one tree.
 _BAND = 48
 
+# Matches are forgotten beyond this many, and worked out again when they are needed.
+_REMEMBERED_MATCHES = 200_000
+
 
 @dataclass(frozen=True, eq=False, slots=True)
 class Shape:
@@ -63,15 +69,45 @@ class Matcher:
         if a.tag != b.tag or (a.names != b.names and a.names.isdisjoint(b.names)):
             return Match(0, {})
         if (a, b) not in self._matches:
-            self._matches[a, b] = self._match_children(a.children, b.children)
+            found = self._match_in_band(a.children, b.children, _BAND)
+            if len(b.children) > _BAND and found.nodes < min(a.size, b.size):
+                found = self._match_fully(a.children, b.children)
+            if len(self._matches) >= _REMEMBERED_MATCHES:
+                self._matches.clear()
+            self._matches[a, b] = found
         return self._matches[a, b]
 
-    def _match_children(self, ours: tuple[Shape, ...], theirs: tuple[Shape, ...]) -> Match:
+    def _match_fully(self, ours: tuple[Shape, ...], theirs: tuple[Shape, ...]) -> Match:
+        """Match at any distance in linear space, by halving ours (Hirschberg, 1975)."""
+        if len(ours) <= 1 or len(theirs) <= _BAND:
+            return self._match_in_band(ours, theirs, len(theirs))
+        half = len(ours) // 2
+        before = self._prefix_totals(ours[:half], theirs)
+        after = self._prefix_totals(ours[half:][::-1], theirs[::-1])[::-1]
+        cut = int(np.argmax(before + after))
+        left = self._match_fully(ours[:half], theirs[:cut])
+        right = self._match_fully(ours[half:], theirs[cut:])
+        shifted = {half + i: cut + j for i, j in right.partners.items()}
+        return Match(left.nodes + right.nodes - 1, left.partners | shifted)
+
+    def _prefix_totals(self, ours: tuple[Shape, ...], theirs: tuple[Shape, ...]) -> np.ndarray:
+        """For each j, the most nodes that our children match with their first j."""
+        kinds: dict[Shape, int] = {}
+        kind_at = np.array([kinds.setdefault(shape, len(kinds)) for shape in theirs])
+        best = np.zeros(len(theirs) + 1, np.int64)
+        for child in ours:
+            gains = np.array([self.match(child, kind).nodes for kind in kinds])[kind_at]
+            best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + gains))
+        return best
+
+    def _match_in_band(
+        self, ours: tuple[Shape, ...], theirs: tuple[Shape, ...], band: int
+    ) -> Match:
         # best[j]: the most nodes matched with their first j children, and its pairs as a chain.
         best = [(0, None)]
         for i, child in enumerate(ours):
             middle = i * len(theirs) // len(ours)
-            first, last = max(0, middle - _BAND), min(len(theirs), middle + _BAND)
+            first, last = max(0, middle - band), min(len(theirs), middle + band)
             best += best[-1:] * (last + 1 - len(best))
             diagonal = best[first]
             for j in range(first, last):

@@ -1,4 +1,5 @@
 import html
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -62,6 +63,36 @@ def test_tree_matching_keeps_order_and_ancestry_and_folds_repeats():
     assert match("<div><p>a</div>", "<div></div><div><p>b</div>") == (4, {0: 1})
 
 
+def test_blocks_are_aligned_however_far_they_have_shifted():
+    matcher, blocks = Matcher(), "<div><p>a</div><ul><li>b</ul>"
+    ours = matcher.shape(parse("<p>c</p><h2>d</h2>" * 100 + blocks))
+    theirs = matcher.shape(parse(blocks + "<pre>e</pre><h3>f</h3>" * 100))
+    assert matcher.match(ours, theirs) == (7, {200: 0, 201: 1})
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_wide_nodes_match_as_many_nodes_as_brute_force(seed):
+    def largest(a, b):
+        if a.tag != b.tag:
+            return 0
+        row = [0] * (len(b.children) + 1)
+        for child in a.children:
+            above, row = row, [0]
+            for j, other in enumerate(b.children):
+                row.append(max(row[j], above[j + 1], above[j] + largest(child, other)))
+        return row[-1] + 1
+
+    draw, matcher = random.Random(seed), Matcher()
+    blocks = ["<p>a</p>", "<h2>b</h2>", "<div>c</div>", "<div><p>d</p>e</div>", "<ul><li>f</ul>"]
+    some = lambda: "".join(draw.choices(blocks, k=draw.randint(60, 150)))
+    padding = "<pre>g</pre><h3>h</h3>" * 20 * seed
+    a, b = (matcher.shape(parse(page)) for page in (some(), padding + some()))
+    nodes, partners = matcher.match(a, b)
+    assert nodes == largest(a, b)
+    assert nodes == 1 + sum(largest(a.children[i], b.children[j]) for i, j in partners.items())
+    assert [partners[i] for i in sorted(partners)] == sorted(set(partners.values()))
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_wrapper_of_a_site_leaves_just_the_articles(layout):
     pages, articles = zip(*site(layout, 8))
