@@ -5,6 +5,8 @@ Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (20
 prior from Garg et al., "Mixture Proportion Estimation and PU Learning" (2021).
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
 from freightlens.llm.logistic import fit_logistic, sigmoid
@@ -26,16 +28,34 @@ def estimate_class_prior(
     times its share of the positives. The part with the lowest upper bound on that ratio is used.
     """
     counts = np.stack([positives, unlabelled])
-    halves = [(counts + (np.arange(len(features)) + odd) % 2) // 2 for odd in (0, 1)]
-    likeness = [
-        features @ fit_logistic(features, half[0] / half.sum(axis=0).clip(1), half.sum(axis=0))
-        for half in reversed(halves)
-    ]
+    halves, totals = split_in_halves(counts), counts.sum(axis=1)
+    likeness = [features @ fit_logistic(features, *as_labels(half)) for half in reversed(halves)]
     ranked = np.hstack(halves)[:, np.argsort(-np.concatenate(likeness), kind="stable")]
-    of_positives, of_unlabelled = np.cumsum(ranked, axis=1) / counts.sum(axis=1, keepdims=True)
-    noise = np.sqrt(np.log(4 / _BOUND_FAILURE_CHANCE) / (2 * counts.sum(axis=1))).sum()
-    best = np.argmax(of_positives / (of_unlabelled + noise))
-    return float(np.clip(of_unlabelled[best] / of_positives[best], *_PRIOR_RANGE))
+    return prior_of(best_top_part(np.cumsum(ranked, axis=1), totals), totals)
+
+
+def split_in_halves(counts: np.ndarray, first_row: int = 0) -> list[np.ndarray]:
+    """Halve the positives and the unlabelled of each row. Odd ones go to the halves in turn."""
+    rows = first_row + np.arange(counts.shape[1])
+    return [(counts + (rows + odd) % 2) // 2 for odd in (0, 1)]
+
+
+def as_labels(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the share of positives and the number of examples."""
+    return counts[0] / counts.sum(axis=0).clip(1), counts.sum(axis=0)
+
+
+def best_top_part(parts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Of the counts in some top parts of a ranking, those that bound the prior lowest."""
+    of_positives, of_unlabelled = parts / totals[:, None]
+    noise = np.sqrt(np.log(4 / _BOUND_FAILURE_CHANCE) / (2 * totals)).sum()
+    return parts[:, np.argmax(of_positives / (of_unlabelled + noise))]
+
+
+def prior_of(part: np.ndarray, totals: np.ndarray) -> float:
+    """The class prior, given the counts in a part that holds no negatives."""
+    of_positives, of_unlabelled = part / totals
+    return float(np.clip(of_unlabelled / of_positives, *_PRIOR_RANGE))
 
 
 def minimise_non_negative_risk(
@@ -47,14 +67,33 @@ def minimise_non_negative_risk(
     the part that the positives among them cause. Below zero the model is fitting noise, so the step
     then raises that estimate instead. The first feature is the constant and is not decayed.
     """
-    positive_mass = prior * positives / positives.sum()
-    negative_mass = unlabelled / unlabelled.sum() - positive_mass
-    weights, momentum, scale = np.zeros((3, features.shape[1]))
+    shares = positives / positives.sum(), unlabelled / unlabelled.sum()
+    return descend(lambda weights: risk_terms(features, *shares, prior, weights), features.shape[1])
+
+
+def risk_terms(
+    features: np.ndarray,
+    of_positives: np.ndarray,
+    of_unlabelled: np.ndarray,
+    prior: float,
+    weights: np.ndarray,
+) -> np.ndarray:
+    """What rows with these shares add to the negatives' risk, its gradient and the whole risk's."""
+    positive_mass = prior * of_positives
+    negative_mass = of_unlabelled - positive_mass
+    scores = sigmoid(features @ weights)
+    masses = np.stack([negative_mass, negative_mass - positive_mass])
+    return np.append(negative_mass @ scores, (masses * scores * (1 - scores)) @ features)
+
+
+def descend(terms_at: Callable[[np.ndarray], np.ndarray], width: int) -> np.ndarray:
+    """Run Adam on ``width`` weights, given the ``risk_terms`` of all rows at any weights."""
+    weights, momentum, scale = np.zeros((3, width))
     decay = np.append(0, np.full(len(weights) - 1, _WEIGHT_DECAY))
     for step in range(1, _STEPS + 1):
-        scores = sigmoid(features @ weights)
-        mass = negative_mass - positive_mass if negative_mass @ scores >= 0 else -negative_mass
-        gradient = features.T @ (mass * scores * (1 - scores)) + decay * weights
+        terms = terms_at(weights)
+        of_negative_risk, of_risk = terms[1:].reshape(2, width)
+        gradient = (of_risk if terms[0] >= 0 else -of_negative_risk) + decay * weights
         momentum = 0.9 * momentum + 0.1 * gradient
         scale = 0.999 * scale + 0.001 * gradient**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.999**step)) + 1e-9)

@@ -1,24 +1,31 @@
 """A quality classifier that needs only trusted documents and a corpus, no examples of bad text.
 
 Every document becomes a few whole-text signals. Spark totals the documents on a grid over those
-signals, as finely as a bound on the number of cells allows, and the risk is minimised over the
-cells' means and counts. So every document takes part in the fit, and none is collected.
+signals, which is the same for a corpus of any size, and the risk is minimised over the cells' means
+and counts. So every document takes part in the fit, and none is collected.
 """
 
+import math
 import string
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from freightlens.llm.batches import annotate, count_bytes, split_lines, split_words
 from freightlens.llm.columns import text_bytes
+from freightlens.llm.pu_blocks import Block, fit_blocks, total
 from freightlens.llm.pu_learning import estimate_class_prior, minimise_non_negative_risk
 from freightlens.llm.quality_rules import SYMBOLS, ngram_coverage, repeated_lines
+from freightlens.workspace import materialize
 
+# So many cells are handled at once. A table with more stays on the executors.
 MAX_CELLS = 1 << 15
 
 # Classes of characters whose share of a text is a signal.
@@ -43,6 +50,7 @@ SIGNALS = (
 
 # A signal is a whole number of this many bits, so that its sums do not depend on their order.
 _SIGNAL_BITS = 10
+_GRID_BITS = 5
 _MIN_SPREAD = 30.0
 
 
@@ -79,19 +87,16 @@ def fit_quality_model(
     """Learn from the ``signals`` of all ``trusted`` documents and of an unlabelled ``corpus``.
 
     The trusted documents should be typical of the corpus's good ones and may be among them.
-    Repeated rows each count. Both tables are read twice. If either is empty, every score is one
-    half.
+    Repeated rows each count. Both tables are read once. If either is empty, every score is one
+    half. Beyond ``max_cells`` cells the same fit runs on the executors, a Spark job for each step.
     """
-    means, positives, unlabelled = _cells(trusted, corpus, max_cells)
-    if not (positives.any() and unlabelled.any()):
+    cells = materialize(_cells(trusted, corpus))
+    size, *totals = cells.agg(F.count("*"), F.sum("trusted"), F.sum("unlabelled")).first()
+    if not all(totals):
         return QualityModel(0.5, centres=(), spreads=(), weights=(0.0,))
-    centres = np.average(means, axis=0, weights=positives)
-    spreads = np.sqrt(np.average((means - centres) ** 2, axis=0, weights=positives)) + _MIN_SPREAD
-    offsets = np.arcsinh((means - centres) / spreads)
-    features = np.column_stack([np.ones(len(means)), offsets, np.abs(offsets)])
-    prior = estimate_class_prior(features, positives, unlabelled)
-    weights = minimise_non_negative_risk(features, positives, unlabelled, prior)
-    return QualityModel(prior, *(tuple(values.tolist()) for values in (centres, spreads, weights)))
+    if size <= max_cells:
+        return _fit([_block(sorted(cells.collect()), 0)], np.array(totals))
+    return _fit(_spread_blocks(cells, size, max_cells), np.array(totals))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -99,27 +104,58 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return with_signals(docs).withColumn("quality", model.score(F.col("signals")))
 
 
-def _cells(
-    trusted: DataFrame, corpus: DataFrame, max_cells: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per cell of the grid: the mean signals, the trusted documents and the unlabelled ones.
-
-    The coarsest grid halves each signal, so it has at most 8,192 cells whatever the data.
-    """
+def _cells(trusted: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Per ``cell`` of the grid: its ``trusted`` and ``unlabelled`` documents, and mean signals."""
     rows = trusted.select("signals", F.lit(True).alias("is_trusted")).union(
         corpus.select("signals", F.lit(False))
     )
     signals = [F.col("signals")[n] for n in range(len(SIGNALS))]
-    grids = [
-        F.xxhash64(*(F.shiftright(signal, dropped_bits) for signal in signals))
-        for dropped_bits in range(_SIGNAL_BITS // 2, _SIGNAL_BITS)
-    ]
-    sizes = rows.agg(*(F.hll_sketch_estimate(F.hll_sketch_agg(grid)) for grid in grids)).first()
-    grid = next((grid for grid, size in zip(grids, sizes) if size <= max_cells), grids[-1])
-    counts = [F.count_if("is_trusted").alias("trusted"), F.count_if(~F.col("is_trusted"))]
-    cells = rows.groupBy(grid.alias("cell")).agg(*counts, *map(F.avg, signals))
-    _, positives, unlabelled, *means = (c.to_numpy() for c in cells.toArrow().sort_by("cell"))
-    return np.column_stack(means), positives, unlabelled
+    cell = F.xxhash64(*(F.shiftright(signal, _SIGNAL_BITS - _GRID_BITS) for signal in signals))
+    return rows.groupBy(cell.alias("cell")).agg(
+        F.count_if("is_trusted").alias("trusted"),
+        F.count_if(~F.col("is_trusted")).alias("unlabelled"),
+        *(F.avg(signal).alias(name) for signal, name in zip(signals, SIGNALS)),
+    )
+
+
+def _block(cells: Sequence[Row], first_row: int) -> Block:
+    _, positives, unlabelled, *means = zip(*cells)
+    return Block(np.column_stack(means), np.array([positives, unlabelled]), first_row)
+
+
+def _spread_blocks(cells: DataFrame, size: int, max_cells: int) -> RDD:
+    def blocks(numbered: Iterator[tuple[Row, int]]) -> Iterator[Block]:
+        for batch in batched(numbered, max_cells):
+            rows, numbers = zip(*batch)
+            yield _block(rows, numbers[0])
+
+    tasks = min(math.ceil(size / max_cells), cells.sparkSession.sparkContext.defaultParallelism)
+    ordered = cells.repartitionByRange(tasks, "cell").sortWithinPartitions("cell")
+    return ordered.rdd.zipWithIndex().mapPartitions(blocks)
+
+
+def _fit(means: RDD | list[Block], totals: np.ndarray) -> QualityModel:
+    """Fit on the cells' mean signals, given as one block in memory or as many in Spark."""
+    centres = total(means, lambda block: block.counts[0] @ block.features) / totals[0]
+    squares = total(means, lambda block: block.counts[0] @ (block.features - centres) ** 2)
+    spreads = np.sqrt(squares / totals[0]) + _MIN_SPREAD
+
+    def with_features(block: Block) -> Block:
+        offsets = np.arcsinh((block.features - centres) / spreads)
+        features = np.column_stack([np.ones(len(offsets)), offsets, np.abs(offsets)])
+        return block._replace(features=features)
+
+    if isinstance(means, RDD):
+        blocks = means.map(with_features).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            prior, weights = fit_blocks(blocks, totals, 1 + 2 * len(SIGNALS))
+        finally:
+            blocks.unpersist()
+    else:
+        features, counts, _ = with_features(*means)
+        prior = estimate_class_prior(features, *counts)
+        weights = minimise_non_negative_risk(features, *counts, prior)
+    return QualityModel(prior, *(tuple(values.tolist()) for values in (centres, spreads, weights)))
 
 
 def _measure(texts: pa.Array) -> list[pa.Array]:

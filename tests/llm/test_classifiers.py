@@ -94,6 +94,15 @@ def test_junk_is_told_from_trusted_text_on_a_coarse_or_fine_grid(spark, max_cell
     assert all(0 <= score <= 1 for score in scores) and scores[6] == scores[7]
 
 
+def test_more_cells_than_are_handled_at_once_give_the_same_model(spark):
+    trusted = with_signals(documents(spark, [prose(n) for n in range(2_000, 2_300)]))
+    texts = [junk(n) if n % 4 == 0 else prose(n) for n in range(600)]
+    corpus = with_signals(documents(spark, texts))
+    whole, in_blocks = fit_quality_model(trusted, corpus), fit_quality_model(trusted, corpus, 60)
+    for part in ("class_prior", "centres", "spreads", "weights"):
+        assert getattr(in_blocks, part) == pytest.approx(getattr(whole, part), abs=1e-6)
+
+
 def test_with_nothing_to_learn_from_every_score_is_one_half(spark):
     empty, one = documents(spark, []), documents(spark, [prose(1)])
     toxicity = fit_toxicity_model(empty, frame(spark, "doc_id long, toxic int", []))
