@@ -61,6 +61,7 @@ class _Benchmark(NamedTuple):
     vocabulary: DataFrame
     index: DataFrame
     items: DataFrame
+    short_widths: list[int]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -71,8 +72,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRul
     is the weight of the shingles that window and item share, repeats counted, over that of the
     item's shingles plus the window's others, each of which has the full weight.
 
-    Null texts and texts without words match nothing. A text with too few words for a shingle is one
-    shingle, so such an item matches only documents with just its words. Texts of any length are
+    Null texts and texts without words match nothing. An item with too few words for a shingle is
+    one shorter shingle, and is found wherever its words stand in a row. Texts of any length are
     searched whole, in bounded groups. Repeated rows count once, null ids are reported as null,
     other columns are ignored, and if either table is empty there are no rows.
     """
@@ -144,8 +145,9 @@ def within_radius(windows: DataFrame, index: DataFrame, rule: MatchRule) -> Data
 
 def matching_windows(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     """Each verified window: its text's ``key``, its ``start``, ``item_id`` and ``similarity``."""
-    vocabulary, index, items = _prepare(benchmark, rule)
-    candidates = within_radius(_windows(docs, vocabulary, rule), index, rule).join(items, "item")
+    vocabulary, index, items, short_widths = _prepare(benchmark, rule)
+    windows = _windows(docs, vocabulary, short_widths, rule)
+    candidates = within_radius(windows, index, rule).join(items, "item")
 
     def similarity(shared: Column) -> Column:
         foreign = FULL_WEIGHT * (F.col("length") - F.size(shared))
@@ -158,7 +160,9 @@ def matching_windows(docs: DataFrame, benchmark: DataFrame, rule: MatchRule) ->
 
 def _prepare(benchmark: DataFrame, rule: MatchRule) -> _Benchmark:
     keyed = benchmark.select(F.col("item_id").alias("doc_id"), "text").distinct()
-    shingles = _shingles(keyed.where(F.size(_words()) > 0), document_key().alias("item"), rule)
+    worded = keyed.where(F.size(_words()) > 0)
+    width = F.least(F.size("words"), F.lit(rule.shingle_words))
+    shingles = _shingles(worded, document_key().alias("item"), width, rule)
     weight = F.ceil(FULL_WEIGHT / F.sqrt(F.count_distinct("item.text_hash")))
     vocabulary = materialize(
         shingles.groupBy("shingle").agg(
@@ -168,22 +172,26 @@ def _prepare(benchmark: DataFrame, rule: MatchRule) -> _Benchmark:
     )
     items = materialize(
         shingles.join(vocabulary, "shingle")
-        .groupBy("item")
+        .groupBy("item", "width")
         .agg(F.collect_list("token").alias("tokens"))
         .select(
             "item",
+            "width",
             F.size("tokens").alias("size"),
             simhash(F.col("tokens")).alias("item_print"),
             _numbered(F.col("tokens")).alias("item_tokens"),
         )
     )
-    item_count, token_count = items.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
-    index = hamming_index(items.drop("item_tokens"), rule)
+    item_count, token_count, widths = items.agg(
+        F.count("*"), F.zeroifnull(F.sum("size")), F.collect_set("width")
+    ).first()
+    index = hamming_index(items.drop("item_tokens", "width"), rule)
     contents = items.select("item", F.col("item.doc_id").alias("item_id"), "item_tokens")
     return _Benchmark(
         _broadcast_if_small(vocabulary, token_count),
         _broadcast_if_small(index, item_count * (64 + len(rule.blocks()))),
         _broadcast_if_small(contents, token_count),
+        sorted(set(widths) - {rule.shingle_words}),
     )
 
 
@@ -191,20 +199,30 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _shingles(docs: DataFrame, key: Column, rule: MatchRule) -> DataFrame:
-    """Rows of a text's ``key`` and ``shingle_count``, and a ``shingle`` with its ``position``."""
-    parts = F.struct(key, _words().alias("words"))
-    count = F.greatest(F.size("words") - rule.shingle_words + 1, F.lit(1))
-    words = (F.get("words", F.col("position") + skip) for skip in range(rule.shingle_words))
+def _shingles(docs: DataFrame, key: Column, widths: Column, rule: MatchRule) -> DataFrame:
+    """Rows of a text's ``key`` and a ``shingle`` of ``width`` words with its ``position``.
+
+    ``widths`` yields one width for a text or several. ``shingle_count`` is that of the width.
+    """
+    parts, width = F.struct(key, _words().alias("words")), F.col("width")
+    count = F.size("words") - width + 1
+    words = (
+        F.when(width > skip, F.get("words", F.col("position") + skip))
+        for skip in range(rule.shingle_words)
+    )
     return (
         with_fields(docs, parts, docs.columns)
+        .withColumn("width", widths)
+        .where(count > 0)
         .withColumn("position", F.explode(F.sequence(F.lit(0), count - 1)))
         .withColumns({"shingle_count": count, "shingle": F.xxhash64(*words)})
         .drop("words")
     )
 
 
-def _windows(docs: DataFrame, vocabulary: DataFrame, rule: MatchRule) -> DataFrame:
+def _windows(
+    docs: DataFrame, vocabulary: DataFrame, short_widths: list[int], rule: MatchRule
+) -> DataFrame:
     """The item-sized windows that could match, with their known ``tokens`` and ``window_print``.
 
     A window that starts at an unknown shingle is no more similar than the next one, so windows
@@ -221,15 +239,18 @@ def _windows(docs: DataFrame, vocabulary: DataFrame, rule: MatchRule) -> DataFra
     def could_match(known: str) -> Column:
         return F.size(known) / length >= rule.min_similarity
 
+    widths = F.lit(rule.shingle_words)
+    if short_widths:
+        widths = F.explode(F.lit([*short_widths, rule.shingle_words]))
     own_tile = tile_of(F.col("position"))
     starts = F.filter("hits.position", lambda position: tile_of(position) == F.col("tile"))
     inside = F.filter("hits", lambda hit: hit["position"].between(start, start + size - 1))
     windows = (
-        _shingles(docs, text_key().alias("key"), rule)
+        _shingles(docs, text_key().alias("key"), widths, rule)
         .join(vocabulary, "shingle")
         .withColumn("size", F.explode("sizes"))
         .withColumn("tile", F.explode(F.array(own_tile - 1, own_tile)))
-        .groupBy("key", "size", "tile", F.least(size, F.col("shingle_count")).alias("length"))
+        .groupBy("key", "width", "size", "tile", F.least(size, "shingle_count").alias("length"))
         .agg(F.collect_set(F.struct("position", "token")).alias("hits"))
         .where(could_match("hits"))
         .repartition(tasks, "key", "size", "tile")

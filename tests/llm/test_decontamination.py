@@ -24,9 +24,10 @@ def benchmark(spark, texts, ids=None):
     return documents(spark, texts, ids).withColumnRenamed("doc_id", "item_id")
 
 
-def shingles(text):
+def shingles(text, width=5):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return [tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1) if words else 0)]
+    count = max(len(words) - width + 1, 1) if words else 0
+    return [tuple(words[at : at + width]) for at in range(count)]
 
 
 def brute_force(texts, items):
@@ -35,7 +36,8 @@ def brute_force(texts, items):
     weight = lambda bag: sum(n * math.ceil(FULL_WEIGHT / holders[s] ** 0.5) for s, n in bag.items())
     found = {}
     for item_id, wanted in enumerate(map(Counter, map(shingles, items))):
-        for doc_id, held in enumerate(map(shingles, texts)):
+        width = max(map(len, wanted), default=5)
+        for doc_id, held in enumerate(shingles(text, width) for text in texts):
             for start in range(max(len(held) - wanted.total(), 0) + 1 if wanted else 0):
                 window = Counter(held[start : start + wanted.total()])
                 score = weight(window & wanted) / (
@@ -85,6 +87,24 @@ def test_edited_copies_are_judged_like_brute_force(spark):
     assert 20 < sum(score < 1 for score in expected.values()) < len(expected) < 120
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    words = "alpha beta gamma delta epsilon".split()
+    items = benchmark(spark, [" ".join(words[:count]) for count in range(1, 6)])
+    texts = [
+        f"{prose(1, 30)} Alpha, beta gamma DELTA epsilon {prose(2)}",
+        f"{prose(3, 10)} alpha beta",
+        "alpha beta gamma",
+        f"alphabet beta gamma {prose(4)}",
+    ]
+    docs = documents(spark, texts)
+    assert sorted(map(tuple, find_leaks(docs, items).collect())) == [
+        (doc_id, item_id, 1.0, start)
+        for doc_id, held, start in [(0, 5, 30), (1, 2, 10), (2, 3, 0)]
+        for item_id in range(held)
+    ]
+    assert [row.doc_id for row in drop_contaminated(docs, items).collect()] == [3]
+
+
 def test_long_texts_ties_and_null_or_repeated_ids(spark):
     item = prose(1, 20)
     texts = [f"{prose(2, 100_000)} {(item + ' ') * 300}", item, item, item, prose(3)]
