@@ -12,6 +12,7 @@ from freightlens.ml.encoding import Features
 from freightlens.ml.evaluation import regression_metrics, stable_draw
 from freightlens.ml.supervised import boosted_trees, random_forest, train
 from freightlens.ml.tuning import Grid, cross_validate
+from freightlens.sources.streams import write_stream
 from tests.builders import by_key, frame
 
 SCHEMA = "id int, x double, noise double, kind string, y double"
@@ -61,3 +62,11 @@ def test_one_fit_per_fold_gives_the_errors_of_separate_fits(planted, in_blocks):
 
     refitted = {(k, len(m.predictor.trees), m.predictor.depth) for k, m in best_models.items()}
     assert refitted == {candidate for candidate, row in rows.items() if row.is_best}
+
+
+def test_a_stream_is_scored_like_a_batch(spark, planted, in_blocks, tmp_path):
+    model = train(random_forest(5, 3), planted, FEATURES, "y")
+    planted.write.parquet(f"{tmp_path}/in")
+    scored = model.score(spark.readStream.schema(SCHEMA).parquet(f"{tmp_path}/in"), "guess")
+    write_stream(scored, "parquet", f"{tmp_path}/state", path=f"{tmp_path}/out").awaitTermination()
+    assert by_key(spark.read.parquet(f"{tmp_path}/out"), "id", "guess") == guesses(model, planted)
