@@ -70,3 +70,9 @@ def test_a_stream_is_scored_like_a_batch(spark, planted, in_blocks, tmp_path):
     scored = model.score(spark.readStream.schema(SCHEMA).parquet(f"{tmp_path}/in"), "guess")
     write_stream(scored, "parquet", f"{tmp_path}/state", path=f"{tmp_path}/out").awaitTermination()
     assert by_key(spark.read.parquet(f"{tmp_path}/out"), "id", "guess") == guesses(model, planted)
+
+
+def test_importances_follow_the_planted_effects(spark, planted, in_blocks):
+    ranking = train(random_forest(20), planted, FEATURES, "y").importances(spark).collect()
+    assert [row.feature for row in ranking] == ["kind", "x", "noise"]
+    assert sum(row.importance for row in ranking) == pytest.approx(1)
