@@ -76,3 +76,10 @@ def test_importances_follow_the_planted_effects(spark, planted, in_blocks):
     ranking = train(random_forest(20), planted, FEATURES, "y").importances(spark).collect()
     assert [row.feature for row in ranking] == ["kind", "x", "noise"]
     assert sum(row.importance for row in ranking) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("learner", [random_forest, boosted_trees])
+def test_a_saved_ensemble_predicts_the_same(planted, in_blocks, tmp_path, learner):
+    model = train(learner(3, 2), planted, FEATURES, "y")
+    model.save(str(tmp_path))
+    assert guesses(supervised.Model.load(str(tmp_path)), planted) == guesses(model, planted)
