@@ -83,3 +83,13 @@ def test_a_saved_ensemble_predicts_the_same(planted, in_blocks, tmp_path, learne
     model = train(learner(3, 2), planted, FEATURES, "y")
     model.save(str(tmp_path))
     assert guesses(supervised.Model.load(str(tmp_path)), planted) == guesses(model, planted)
+
+
+def test_a_forest_is_as_accurate_as_that_of_mllib(planted, request):
+    def held_out_error():
+        model = train(random_forest(60, 6), planted.where("id >= 300"), FEATURES, "y")
+        return rmse(model, planted.where("id < 300"))
+
+    row_by_row = held_out_error()
+    request.getfixturevalue("in_blocks")
+    assert held_out_error() < row_by_row + 0.1 * np.std(list(EFFECTS.values()))
