@@ -93,3 +93,12 @@ def test_a_forest_is_as_accurate_as_that_of_mllib(planted, request):
     row_by_row = held_out_error()
     request.getfixturevalue("in_blocks")
     assert held_out_error() < row_by_row + 0.1 * np.std(list(EFFECTS.values()))
+
+
+def test_a_forest_does_not_depend_on_how_the_work_is_divided(planted, in_blocks, monkeypatch):
+    whole = guesses(train(random_forest(4, 3), planted, FEATURES, "y"), planted)
+    monkeypatch.setattr(ensembles, "_MAX_ROWS_PER_TASK", 400)
+    monkeypatch.setattr(ensembles, "_MAX_NODES_PER_JOB", 6)
+    monkeypatch.setattr(ensembles, "_MAX_UNSHUFFLED_CELLS", 0)
+    divided = train(random_forest(4, 3), planted.repartition(5), FEATURES, "y")
+    assert guesses(divided, planted) == whole
