@@ -102,3 +102,12 @@ def test_a_forest_does_not_depend_on_how_the_work_is_divided(planted, in_blocks,
     monkeypatch.setattr(ensembles, "_MAX_UNSHUFFLED_CELLS", 0)
     divided = train(random_forest(4, 3), planted.repartition(5), FEATURES, "y")
     assert guesses(divided, planted) == whole
+
+
+def test_unseen_rows_are_scored_within_the_training_range(spark, planted, in_blocks):
+    model = train(random_forest(5, 4), planted, FEATURES, "y")
+    rows = frame(spark, SCHEMA, [(1, 1e9, 0, "unseen"), (2, -1e9, 0, None), (3, None, 0, "slow")])
+    found = guesses(model, rows.drop("y"))
+    assert found.pop(3) is None
+    lowest, highest = planted.agg(F.min("y"), F.max("y")).first()
+    assert all(lowest <= guess <= highest for guess in found.values())
