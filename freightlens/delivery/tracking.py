@@ -56,15 +56,21 @@ def timeline(scans: DataFrame, also_previous: Mapping[str, str] | None = None) -
     return steps.withColumn("time_since_last_event", gap).drop("prev_timestamp")
 
 
-def is_delay() -> Column:
-    """On a timeline: whether the scan follows a long silence."""
-    return holds(F.col("time_since_last_event") > LONG_SILENCE_HOURS)
+def is_delay(gap: Column | str = "time_since_last_event") -> Column:
+    """Whether a scan, by default on a timeline, follows a long silence."""
+    return holds(_column(gap) > LONG_SILENCE_HOURS)
 
 
-def is_status_regression() -> Column:
-    """On a timeline: whether a parcel that was out for delivery went back into the network."""
-    went_back = F.col("status").isin(IN_TRANSIT, AT_FACILITY)
-    return holds((F.col("prev_status") == OUT_FOR_DELIVERY) & went_back)
+def is_status_regression(
+    previous: Column | str = "prev_status", status: Column | str = "status"
+) -> Column:
+    """Whether a parcel that was out for delivery went back into the network."""
+    went_back = _column(status).isin(IN_TRANSIT, AT_FACILITY)
+    return holds((_column(previous) == OUT_FOR_DELIVERY) & went_back)
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
 
 def anomalies(steps: DataFrame, allowed_moves: DataFrame) -> DataFrame:

@@ -334,6 +334,20 @@ def test_a_late_scan_corrects_its_successor_from_nearby_history(spark, tmp_path,
         AnomalyTracker(spark, str(tmp_path / "out"), period_days=2)
 
 
+def test_unflagged_scans_in_order_are_not_compared_with_the_table(spark, tmp_path, monkeypatch):
+    compared, revise = [], KeyedStore.revise
+
+    def noting(self, verdicts, load_id, among):
+        compared.extend(row.event_id for row in verdicts.collect())
+        return revise(self, verdicts, load_id, among)
+
+    monkeypatch.setattr(KeyedStore, "revise", noting)
+    scans = [(1, "P", at(0)), (2, "P", at(1)), (3, "P", at(40)), (4, "Q", at(0))]
+    stream = Inbox(spark, tmp_path, "tracking_events").receive(scans)
+    AnomalyTracker(spark, str(tmp_path / "out")).start(stream).awaitTermination()
+    assert compared == [3]
+
+
 def test_a_running_stream_takes_in_files_as_they_come(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "tracking_events")
     tracker = StatusTracker(spark, str(tmp_path / "out"))
