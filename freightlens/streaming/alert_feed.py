@@ -33,6 +33,7 @@ from freightlens.workspace import cached, materialize, scratch_scope
 QUARTER_SECONDS = 900
 
 _ALERT_KPIS = ("on_time_percentage", "avg_delay")
+_MIN_MESSAGES_PER_TASK = 20_000
 
 
 class AlertFeed:
@@ -55,12 +56,12 @@ class AlertFeed:
 
         def process(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                open_quarter = batch.agg(F.max(_quarter_received())).first()[0]
+                open_quarter, size = batch.agg(F.max(_quarter_received()), F.count("*")).first()
                 if open_quarter is None:
                     return
                 # A replayed batch that was stored whole keeps the quarters that it was given.
                 if self._totals.last_load() != batch_id:
-                    self._store(batch, service_rules, batch_id)
+                    self._store(_spread(batch, size), service_rules, batch_id)
             self._publish(through=open_quarter - 1)
 
         self.changes.create(ALERT_CHANGES)
@@ -100,6 +101,17 @@ class AlertFeed:
             self.changes.append(_changes(events, seconds.drop(PERIOD)), through)
 
 
+def _spread(messages: DataFrame, size: int) -> DataFrame:
+    """Decoding costs far more than a shuffle, and a backlog may come as a single file."""
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _MIN_MESSAGES_PER_TASK)
+    if tasks < 2:
+        return messages
+    # The splits of a file may be empty, so only the partitions with rows count.
+    filled = messages.select(F.spark_partition_id()).distinct().count()
+    return messages.repartition(tasks) if filled < tasks else messages
+
+
 def _quarter_received() -> Column:
     return period_number("received_at", QUARTER_SECONDS) + 1
 
@@ -121,10 +133,11 @@ def _alerting_seconds(totals: DataFrame, closing: DataFrame, touched: Collection
             *strictest_baselines(),
         )
     )
-    in_window = kpis.sums("now_") | {f"then_{name}": F.sum(f"old_{name}") for name in kpis.TOTALS}
+    in_window = {f"now_{name}": name for name in kpis.TOTALS}
+    in_window |= {f"then_{name}": f"old_{name}" for name in kpis.TOTALS}
     then = F.struct(*kpis.kpis("then_")).alias("then")
     return (
-        kpis.slide(per_second, ["service_level", "as_of"], in_window)
+        kpis.slide_sums(per_second, ["service_level", "as_of"], in_window)
         .where(~F.equal_null("now_events", "then_events"))
         .select(*SERVICE_SECOND, PERIOD, "as_of", *BASELINES, *kpis.kpis("now_"), then)
         .where(is_anomaly() + is_anomaly(kpis="then.") > 0)

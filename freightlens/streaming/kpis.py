@@ -5,7 +5,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -72,14 +72,47 @@ def slide(
     seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
     """To each row of a key and ``second``, add aggregates over the ``seconds`` up to it."""
+    frame = _by_second(keys).rangeBetween(-seconds, 0)
+    columns = {name: aggregate.over(frame) for name, aggregate in aggregates.items()}
+    return _in_blocks(per_second, columns, seconds)
+
+
+def slide_sums(
+    per_second: DataFrame,
+    keys: Sequence[str],
+    amounts: Mapping[str, str],
+    seconds: int = WINDOW_SECONDS,
+) -> DataFrame:
+    """Like ``slide`` for sums of whole-number columns, at a cost that the window does not affect.
+
+    Spark adds up a sliding frame anew for each row, but extends a growing one. Each sum is thus
+    taken as the difference of two running totals. It is null if the window holds no value.
+    """
+    so_far, expired = (
+        _by_second(keys).rangeBetween(Window.unboundedPreceding, end) for end in (0, -seconds - 1)
+    )
+
+    def in_window(amount: str) -> Column:
+        total, known = F.sum(amount), F.count(amount)
+        has_value = known.over(so_far) > known.over(expired)
+        return F.when(has_value, total.over(so_far) - F.coalesce(total.over(expired), F.lit(0)))
+
+    columns = {name: in_window(amount) for name, amount in amounts.items()}
+    return _in_blocks(per_second, columns, seconds)
+
+
+def _by_second(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys, "block").orderBy("second")
+
+
+def _in_blocks(per_second: DataFrame, columns: dict[str, Column], seconds: int) -> DataFrame:
     # Time is cut into blocks. The last seconds of a block are repeated in the next as context.
     block_seconds = 12 * seconds
     own_block = F.floor(F.col("second") / block_seconds)
     blocks = F.sequence(own_block, F.floor((F.col("second") + seconds) / block_seconds))
-    frame = Window.partitionBy(*keys, "block").orderBy("second").rangeBetween(-seconds, 0)
     return (
         per_second.withColumn("block", F.explode(blocks))
-        .withColumns({name: aggregate.over(frame) for name, aggregate in aggregates.items()})
+        .withColumns(columns)
         .where(F.col("block") == own_block)
         .drop("block")
     )

@@ -175,6 +175,17 @@ def test_the_trailing_window_includes_both_ends(spark, services):
     }
 
 
+def test_running_totals_give_the_sums_of_a_sliding_frame(spark):
+    draw = random.Random(5)
+    seconds = sorted({0, 300, 301, 3_300, 3_599, 3_600, *draw.sample(range(-4_000, 8_000), 60)})
+    rows = [(key, second, draw.choice([None, -7, 0, 7])) for key in "ab" for second in seconds]
+    amounts = frame(spark, "key string, second long, amount long", rows)
+    assert_same_rows(
+        kpis.slide_sums(amounts, ["key"], {"total": "amount"}),
+        kpis.slide(amounts, ["key"], {"total": F.sum("amount")}),
+    )
+
+
 def test_sliding_periods_overlap(spark, services):
     events = status.status_events(frame(spark, STATUS_MESSAGES, [message(1, 300)]), services)
     periods = kpis.window_kpis(events, slide_seconds=150)
