@@ -180,7 +180,7 @@ def grow_forest(learner: Estimator, examples: Examples) -> Ensemble:
     """Grow the forest that an MLlib learner describes.
 
     For a 0/1 label, variance is half the Gini impurity and a mean is the probability of 1. So a
-    classifier differs only in how many features each node tries.
+    classifier differs only in how many features each node tries, and in being pruned as in MLlib.
     """
     size, depth, features = learner.getNumTrees(), learner.getMaxDepth(), len(examples.edges)
     share = math.sqrt(features) if isinstance(learner, RandomForestClassifier) else features / 3
@@ -193,6 +193,8 @@ def grow_forest(learner: Estimator, examples: Examples) -> Ensemble:
     shards = math.ceil(shards * teams / cores) * cores // teams
     with _dealt(examples.blocks, shards, teams) as dealt:
         grown = _grow(dealt, teams, seeds, [depth] * size, features, tried)
+    if isinstance(learner, RandomForestClassifier):
+        grown = [trees.pruned(tree) for tree in grown]
     return Ensemble(examples.edges, grown, depth, is_forest=True)
 
 

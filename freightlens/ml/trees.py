@@ -151,5 +151,17 @@ def split(tree: np.ndarray, tried: np.ndarray, parts: Iterable[tuple]) -> np.nda
     return np.concatenate([tree, leaves(len(tree), tree["level"][-1] + 1, children)])
 
 
+def pruned(tree: np.ndarray) -> np.ndarray:
+    """For a 0/1 label: from the bottom up, merge sibling leaves that predict the same class."""
+    tree, classes = tree.copy(), tree["value"] > 0.5
+    for level in reversed(range(tree["level"][-1])):
+        is_leaf = tree["cut"] == BINS
+        parents = np.flatnonzero((tree["level"] == level) & ~is_leaf)
+        left = tree["left"][parents]
+        merged = parents[is_leaf[left] & is_leaf[left + 1] & (classes[left] == classes[left + 1])]
+        tree["cut"][merged], tree["left"][merged], tree["gain"][merged] = BINS, merged, 0
+    return tree
+
+
 def _mean(amounts: np.ndarray) -> np.ndarray:
     return amounts.imag / np.maximum(amounts.real, 1)

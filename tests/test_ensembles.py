@@ -111,3 +111,23 @@ def test_unseen_rows_are_scored_within_the_training_range(spark, planted, in_blo
     assert found.pop(3) is None
     lowest, highest = planted.agg(F.min("y"), F.max("y")).first()
     assert all(lowest <= guess <= highest for guess in found.values())
+
+
+def test_boosting_gives_the_predictions_of_mllib(planted, request, monkeypatch):
+    row_by_row = guesses(train(boosted_trees(5, 3), planted, FEATURES, "y"), planted)
+    request.getfixturevalue("in_blocks")
+    monkeypatch.setattr(ensembles, "_ROUNDS_PER_CHECKPOINT", 2)
+    model = train(boosted_trees(5, 3), planted, FEATURES, "y")
+    assert guesses(model, planted) == pytest.approx(row_by_row)
+
+
+def test_a_classifier_gives_the_probabilities_of_mllib(planted, request):
+    labelled = planted.withColumn("y", (F.col("y") + F.col("id") % 30 > 25).cast("int"))
+
+    def chances():
+        learner = supervised.forest_classifier(60, 4)
+        return guesses(train(learner, labelled, FEATURES, "y"), labelled)
+
+    row_by_row = chances()
+    request.getfixturevalue("in_blocks")
+    assert np.mean([abs(chance - row_by_row[key]) for key, chance in chances().items()]) < 0.03
