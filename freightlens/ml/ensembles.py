@@ -281,9 +281,11 @@ def _add_level(
     nodes = sum(len(trees.open_nodes(tree)) for tree, _ in growing.values())
 
     def total(task: int, blocks: Iterator[tuple], plan: dict[int, tuple]) -> Iterator[tuple]:
-        blocks = list(blocks)
-        for number, (tree, seed) in list(plan.items())[task % teams :: teams]:
-            own = ((name, bins, y if y.ndim == 1 else y[number]) for name, bins, y in blocks)
+        of_team = list(plan.items())[task % teams :: teams]
+        steps = sum(int(tree["level"][-1]) for _, (tree, _) in of_team)
+        blocks = [(name, bins, trees.bin_masks(bins, steps), y) for name, bins, y in blocks]
+        for number, (tree, seed) in of_team:
+            own = ((*block, y if y.ndim == 1 else y[number]) for *block, y in blocks)
             candidates = trees.candidates(tree, seed, features, tried)
             yield number, trees.totals(tree, seed, candidates, own)
 

@@ -26,6 +26,13 @@ NODE = np.dtype(
 # The Poisson(1) distribution as a table, which is ten times quicker to draw from.
 _POISSON = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 _DRAWS = 2**16
+_SHARES = np.diff(np.round(_POISSON * _DRAWS), prepend=0).astype(int)
+_REPEATS = np.arange(len(_SHARES), dtype=np.uint8).repeat(_SHARES)
+
+# With masks a level costs a bit per node and example, so below these levels lookups are cheaper.
+_MASKED_LEVELS = 6
+# Making the masks pays once the trees that share them take this many steps in all.
+_MIN_MASKED_STEPS = 30
 
 
 def bin_edges(values: np.ndarray) -> np.ndarray:
@@ -55,29 +62,99 @@ def leaves(first: int, level: int, values: Sequence[float]) -> np.ndarray:
     return nodes
 
 
-def links(tree: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The part of a tree that ``descend`` needs."""
-    return tree["feature"].astype(np.intp), tree["cut"].copy(), tree["left"].astype(np.intp)
-
+def bin_masks(bins: np.ndarray, steps: int) -> np.ndarray | None:
+    """For each feature and cut, a bit per example that says whether its bin is above the cut.
 
-def descend(
-    paths: Sequence[np.ndarray], bins: np.ndarray, starts: np.ndarray, nodes: np.ndarray, steps: int
-) -> np.ndarray:
-    """Move examples down from their ``nodes``. ``starts`` says where each begins in ``bins``."""
-    feature, cut, left = paths
-    for _ in range(steps):
-        goes_right = bins.take(feature.take(nodes) + starts) > cut.take(nodes)
-        nodes = left.take(nodes) + goes_right
-    return nodes
+    None if the examples are to take too few ``steps`` down trees to make up for the work.
+    """
+    if steps < _MIN_MASKED_STEPS:
+        return None
+    columns = np.ascontiguousarray(bins.T)
+    masks = np.zeros((len(columns), BINS + 1, math.ceil(len(bins) / 8)), np.uint8)
+    # Bins and cuts are compared by binary digits, where a higher digit overrules the lower ones.
+    for digit in (2**place for place in range((BINS - 1).bit_length())):
+        is_set = np.packbits(columns & digit, axis=1)[:, None]
+        np.bitwise_and(masks[:, :digit], is_set, out=masks[:, digit : 2 * digit])
+        masks[:, :digit] |= is_set
+    return masks.reshape(len(columns) * (BINS + 1), -1)
+
+
+class Buffers:
+    """Arrays that serve block after block, since fresh memory costs as much as the work in it."""
+
+    def __init__(self) -> None:
+        self._arrays = {}
+
+    def get(self, name: str, size: int, dtype: np.dtype | type = np.intp) -> np.ndarray:
+        """An array of any content, which holds until the name is used again."""
+        if len(self._arrays.get(name, ())) <= size:
+            self._arrays[name] = np.empty(size * 5 // 4 + 1, dtype)
+        return self._arrays[name][:size]
+
+    def take(self, name: str, values: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """``values[places]``. NumPy's default mode would fill a fresh array first."""
+        return values.take(places, out=self.get(name, len(places), values.dtype), mode="wrap")
+
+
+class Walk:
+    """Moves examples down a tree. Its results live in ``buffers``, until their next use."""
+
+    def __init__(self, tree: np.ndarray, depth: int, buffers: Buffers) -> None:
+        self._feature, self._left = tree["feature"].astype(np.intp), tree["left"].astype(np.intp)
+        self._cut, self._depth, self._buffers = tree["cut"].copy(), int(depth), buffers
+        # The upper levels as a complete tree, where bit n of a place is the turn taken on level n.
+        self._tests, self._reached = [], np.zeros(1, np.intp)
+        for _ in range(min(depth, _MASKED_LEVELS)):
+            cut, left = self._cut[self._reached], self._left[self._reached]
+            self._tests.append(self._feature[self._reached] * (BINS + 1) + cut)
+            self._reached = np.concatenate([left, left + (cut < BINS)])
+
+    def from_root(
+        self, bins: np.ndarray, masks: np.ndarray | None, rows: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """The nodes that the rising ``rows`` reach at the walk's depth."""
+        nodes, steps = self._buffers.get("nodes", len(rows)), self._depth
+        if masks is None:
+            nodes.fill(0)
+        else:
+            places, steps = self._places(masks, len(bins)), steps - len(self._tests)
+            own = self._buffers.get("index", len(rows))
+            own[:] = places if len(rows) == len(bins) else places.take(rows, mode="wrap")
+            self._reached.take(own, out=nodes, mode="wrap")
+        return self.descend(bins, starts, nodes, steps)
+
+    def descend(
+        self, bins: np.ndarray, starts: np.ndarray, nodes: np.ndarray, steps: int
+    ) -> np.ndarray:
+        """Move ``nodes`` down in place. ``starts`` says where each example begins in ``bins``."""
+        buffers = self._buffers
+        for _ in range(steps):
+            own = _own_bins(bins, starts, self._feature, nodes, buffers)
+            goes_right = own > buffers.take("cuts", self._cut, nodes)
+            np.add(buffers.take("index", self._left, nodes), goes_right.view(np.uint8), out=nodes)
+        return nodes
+
+    def _places(self, masks: np.ndarray, count: int) -> np.ndarray:
+        """Each example's place below the upper levels, found by halving bit sets of examples."""
+        shape = len(self._reached), masks.shape[1]
+        members = self._buffers.get("members", math.prod(shape), np.uint8).reshape(shape)
+        members[0], places = 0xFF, np.zeros(count, np.uint8)
+        for tests in self._tests:
+            left, right = members[: len(tests)], members[len(tests) : 2 * len(tests)]
+            masks.take(tests, axis=0, out=right, mode="wrap")
+            right &= left
+            if tests is not self._tests[-1]:
+                left ^= right
+            places += np.unpackbits(np.bitwise_or.reduce(right), count=count) * np.uint8(len(tests))
+        return places
 
 
 def predict(tree: np.ndarray, bins: np.ndarray, depths: Sequence[int]) -> np.ndarray:
     """For each of the rising ``depths``, the predictions of the tree as grown to that depth."""
-    paths, starts = links(tree), np.arange(0, bins.size, bins.shape[1])
+    walk, starts = Walk(tree, 0, Buffers()), np.arange(0, bins.size, bins.shape[1])
     nodes, predictions = np.zeros(len(bins), np.intp), []
     for steps in np.diff([0, *depths]):
-        nodes = descend(paths, bins, starts, nodes, steps)
-        predictions.append(tree["value"].take(nodes))
+        predictions.append(tree["value"].take(walk.descend(bins, starts, nodes, steps)))
     return np.array(predictions)
 
 
@@ -98,35 +175,32 @@ def candidates(tree: np.ndarray, seed: tuple | None, features: int, tried: int)
 def totals(
     tree: np.ndarray, seed: tuple | None, tried: np.ndarray, blocks: Iterable[tuple]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Total (name, bins, targets) blocks by open node, tried feature and bin: the filled cells.
+    """Total (name, bins, masks, targets) blocks by open node, tried feature and bin: filled cells.
 
     With a ``seed`` the examples are weighted as a bootstrap sample, the same on every level.
     """
-    level, first, paths = int(tree["level"][-1]), open_nodes(tree).start, links(tree)
-    cells, columns = np.zeros(tried.size * BINS, complex), np.ascontiguousarray(tried.T)
-    shares = np.diff(np.round(_POISSON * _DRAWS), prepend=0).astype(int)
-    repeats = np.arange(len(shares), dtype=np.uint8).repeat(shares)
-    for name, bins, targets in blocks:
-        if seed is None:
-            rows, amounts = np.arange(len(bins)), np.ones(len(bins), complex)
-            amounts.imag = targets
-        else:
-            draw = np.random.default_rng([*seed, 1, *name])
-            weights = repeats.take(draw.integers(_DRAWS, size=len(bins), dtype=np.uint16))
-            rows = np.flatnonzero(weights > 0)
-            amounts = weights.take(rows).astype(complex)
-            amounts.imag = amounts.real * targets.take(rows)
-        starts = rows * bins.shape[1]
-        nodes = descend(paths, bins, starts, np.zeros(len(rows), np.intp), level) - first
-        if not (is_open := nodes >= 0).all():
-            nodes, starts, amounts = nodes[is_open], starts[is_open], amounts[is_open]
-        places = nodes * (len(columns) * BINS)
+    first, buffers, per_node = open_nodes(tree).start, Buffers(), tried.shape[1] * BINS
+    walk, columns = Walk(tree, tree["level"][-1], buffers), np.pad(tried, [(first, 0), (0, 0)])
+    columns = np.ascontiguousarray(columns.T)
+    # Examples that ended at an earlier leaf go to spare cells in front, which saves filtering them.
+    cells = np.zeros((1 + len(tried)) * per_node, complex)
+    first_cells = np.maximum(np.arange(len(tree)) - first + 1, 0) * per_node
+    for name, bins, masks, targets in blocks:
+        rows, weights = _sample(seed, name, len(bins))
+        amounts = buffers.get("amounts", len(rows), complex)
+        amounts.real = weights
+        np.multiply(amounts.real, buffers.take("targets", targets, rows), out=amounts.imag)
+        starts = np.multiply(rows, bins.shape[1], out=buffers.get("starts", len(rows)))
+        nodes = walk.from_root(bins, masks, rows, starts)
+        places, index = buffers.take("places", first_cells, nodes), buffers.get("index", len(rows))
         for slot, feature in enumerate(columns):
-            is_whole_column = bins.shape == (len(nodes), len(columns))
-            own = bins[:, slot] if is_whole_column else bins.take(feature.take(nodes) + starts)
-            np.add.at(cells[slot * BINS :], places + own, amounts)
-    filled = cells.real > 0
-    return np.packbits(filled), cells[filled]
+            if bins.shape == (len(rows), len(columns)):
+                own = bins[:, slot]
+            else:
+                own = _own_bins(bins, starts, feature, nodes, buffers)
+            np.add.at(cells[slot * BINS :], np.add(places, own, out=index), amounts)
+    filled = cells.real[per_node:] > 0
+    return np.packbits(filled), cells[per_node:][filled]
 
 
 def split(tree: np.ndarray, tried: np.ndarray, parts: Iterable[tuple]) -> np.ndarray:
@@ -163,5 +237,24 @@ def pruned(tree: np.ndarray) -> np.ndarray:
     return tree
 
 
+def _sample(seed: tuple | None, name: Sequence[int], count: int) -> tuple:
+    """The rows of a block that a tree learns from, and how often each counts."""
+    if seed is None:
+        return np.arange(count), 1
+    bits = np.random.PCG64([*seed, 1, *name]).random_raw(math.ceil(count / 4))
+    draws = bits.astype("<u8", copy=False).view("<u2")[:count]
+    rows = np.flatnonzero(draws >= int(_SHARES[0]))
+    return rows, _REPEATS.take(draws.take(rows, mode="wrap"), mode="wrap")
+
+
+def _own_bins(
+    bins: np.ndarray, starts: np.ndarray, feature: np.ndarray, nodes: np.ndarray, buffers: Buffers
+) -> np.ndarray:
+    """Each example's bin of the ``feature`` of its node."""
+    index = buffers.take("index", feature, nodes)
+    index += starts
+    return buffers.take("bins", bins, index)
+
+
 def _mean(amounts: np.ndarray) -> np.ndarray:
     return amounts.imag / np.maximum(amounts.real, 1)

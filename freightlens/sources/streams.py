@@ -14,8 +14,11 @@ from pyspark.sql.types import StructType
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 _KAFKA_OFFSET_BITS = 48
 
 
@@ -74,16 +77,17 @@ def write_batches(
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started in this block keep their state in RocksDB, unless a store is configured.
 
-    Spark's default holds state on the heap, which a key per shipment would outgrow.
+    Spark's default holds state on the heap, which a key per shipment would outgrow. Progress
+    reports count the state's rows only if the session asks for it, as that costs a read per write.
     """
-    is_configured = spark.conf.get(_STATE_STORE_SETTING, None) is not None
-    if not is_configured:
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        if not is_configured:
-            spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def _writer(

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from freightlens.delivery import tracking, transit
 from freightlens.ml.supervised import random_forest, train
 from freightlens.sources.schemas import DASHBOARD_METRICS, STATUS_MESSAGES, TABLES
-from freightlens.sources.streams import read_parquet_stream
+from freightlens.sources.streams import read_parquet_stream, state_on_disk
 from freightlens.streaming import dashboard, kpis, scoring, status, stores
 from freightlens.streaming.alert_feed import AlertFeed
 from freightlens.streaming.monitor import LiveMonitor
@@ -411,3 +411,16 @@ def test_scoring_resumes_with_the_saved_model(spark, tiny_tables, tmp_path):
     at_once = scoring.score_records(model, tables.raw("shipments"), EXPORT_TIME)
     assert_same_rows(scoring.prediction_table(spark, folder).read(), at_once.distinct())
     assert "RocksDB" in (tmp_path / "out/checkpoint/offsets/0").read_text()
+
+
+def test_state_rows_are_counted_only_on_request(spark):
+    session = spark.newSession()
+    setting = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    with state_on_disk(session):
+        assert session.conf.get(setting, None) == "false"
+    assert session.conf.get(setting, None) is None
+
+    session.conf.set(setting, "true")
+    with state_on_disk(session):
+        assert session.conf.get(setting) == "true"
+    assert session.conf.get(setting) == "true"
