@@ -131,3 +131,14 @@ def test_a_classifier_gives_the_probabilities_of_mllib(planted, request):
     row_by_row = chances()
     request.getfixturevalue("in_blocks")
     assert np.mean([abs(chance - row_by_row[key]) for key, chance in chances().items()]) < 0.03
+
+
+def test_blocks_are_built_without_vectors_and_share_tasks(spark, planted, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(ensembles, "_BLOCK_ROWS", 600 // cores)
+    monkeypatch.delattr("freightlens.ml.encoding.VectorAssembler")
+    examples = supervised.labelled_examples(planted, FEATURES, "y")
+    blocks = supervised.encode_in_blocks(examples, FEATURES, 1_200)[1].blocks
+    names, _, labels = zip(*blocks.collect(), strict=True)
+    assert blocks.getNumPartitions() == cores < len(set(map(tuple, names))) == len(names)
+    assert sorted(np.concatenate(labels)) == pytest.approx(sorted(r.y for r in planted.collect()))
