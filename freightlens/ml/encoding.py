@@ -83,8 +83,8 @@ def fit_mean_label_encoder(
     a code that contains its own label would make any column with many values look informative.
     """
     # Decimal sums do not depend on the order of the rows, and so neither does the model.
-    label_sum = F.sum(F.col("label").try_cast("decimal(28,8)"))
-    overall = examples.agg(F.zeroifnull(label_sum).cast("double") / F.count("*")).first()[0]
+    label = F.col("label").try_cast("decimal(28,8)")
+    overall = examples.agg(F.zeroifnull(F.sum(label)).cast("double") / F.count("*")).first()[0]
 
     def smoothed(total: Column, size: Column) -> Column:
         return (total.cast("double") + _SMOOTHING_EXAMPLES * overall) / (size + _SMOOTHING_EXAMPLES)
@@ -93,9 +93,10 @@ def fit_mean_label_encoder(
     category = Window.partitionBy("category")
     total, size = (F.sum(name).over(category) for name in ("total", "size"))
     means = materialize(
-        folded.select("label", "_fold", F.explode(_categories(features)).alias("category"))
+        folded.withColumn("label", label)
+        .select("label", "_fold", F.explode(_categories(features)).alias("category"))
         .groupBy("category", "_fold")
-        .agg(label_sum.alias("total"), F.count("*").alias("size"))
+        .agg(F.sum("label").alias("total"), F.count("*").alias("size"))
         .select(
             "category",
             "_fold",

@@ -18,7 +18,7 @@ from freightlens.ml.supervised import (
     train,
 )
 from freightlens.ml.tuning import Grid, cross_validate
-from tests.builders import by_key, frame, in_background, records
+from tests.builders import by_key, executed_plan, frame, in_background, records
 from tests.sql_comparison import assert_same_rows
 
 SCHEMA = "id int, x double, noise double, kind string, y double"
@@ -167,3 +167,18 @@ def test_every_distinct_spot_can_get_a_cluster_however_rare(spark, spots, cluste
     found = by_key(assigned, "x", "cluster")
     assert found.pop(None) is None
     assert sorted(found.values()) == list(range(clusters))
+
+
+def test_a_label_becomes_a_decimal_once_for_all_its_categories(spark, monkeypatch):
+    plans = []
+
+    def planned(rows):
+        plans.append(executed_plan(rows))
+        return rows
+
+    monkeypatch.setattr(encoding, "materialize", planned)
+    examples = frame(spark, "a string, b string, label double", [("x", "y", 1), ("x", None, 4)])
+    encoder, _ = encoding.fit_mean_label_encoder(examples, Features((), ("a", "b")))
+    per_category, _ = plans[0].split("Generate explode")
+    assert "as decimal(28,8)" not in per_category
+    assert sorted(row.code for row in encoder.codes.collect()) == [26 / 11, 2.5, 29 / 11]
