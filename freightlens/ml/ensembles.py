@@ -65,17 +65,27 @@ class Ensemble:
         return DenseVector(shares / (shares.sum() or 1))
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the ``prediction`` for the vector ``features``, to a batch or a stream."""
-        edges, shared, depth = self.edges, self.shared_trees, self.depth
+        """Add the ``prediction`` for the vector or array ``features``, to a batch or a stream."""
+        edges, shared, enough = self.edges, self.shared_trees, _BLOCK_ROWS
         divisor = len(self.trees) if self.is_forest else 1
 
+        def blocks(batches: Iterator[pa.Array]) -> Iterator[np.ndarray]:
+            held = []
+            for batch in batches:
+                numbers = batch.flatten().to_numpy().reshape(-1, len(edges))
+                held.append(trees.to_bins(numbers, edges))
+                if sum(map(len, held)) >= enough:
+                    yield np.concatenate(held)
+                    held = []
+            if held:
+                yield np.concatenate(held)
+
         @F.arrow_udf("double")
-        def predict(vectors: pa.Array) -> pa.Array:
-            bins = trees.to_bins(vectors.flatten().to_numpy().reshape(-1, len(edges)), edges)
-            votes = (trees.predict(tree, bins, [depth])[0] for tree in shared.value)
-            return pa.array(sum(votes) / divisor)
+        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for votes in trees.votes(shared.value, blocks(batches)):
+                yield pa.array(votes / divisor)
 
-        return rows.withColumn("prediction", predict(vector_to_array(F.col("features"))))
+        return rows.withColumn("prediction", predict(_numbers(rows)))
 
     def errors(
         self, held_out: DataFrame, sizes: Sequence[int], depths: Sequence[int]

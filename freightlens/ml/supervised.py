@@ -77,7 +77,8 @@ class Model:
         if isinstance(self.predictor, ProbabilisticClassificationModel):
             # A classifier that never saw a 1 has no probability for it.
             value = F.zeroifnull(F.get(vector_to_array(F.col("probability")), 1))
-        scored = self.predictor.transform(self.encoder.transform(rows))
+        encoded = self.encoder.transform(rows, as_array=isinstance(self.predictor, Ensemble))
+        scored = self.predictor.transform(encoded)
         complete = self.encoder.features.are_complete()
         return scored.select(*rows.columns, F.when(complete, value).alias(output))
 

@@ -6,7 +6,7 @@ A total is a complex number, weight and weighted target, so that one addition se
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -158,6 +158,19 @@ def predict(tree: np.ndarray, bins: np.ndarray, depths: Sequence[int]) -> np.nda
     return np.array(predictions)
 
 
+def votes(grown: Sequence[np.ndarray], blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each block of bins, the sum of the predictions of all trees."""
+    buffers, depths = Buffers(), [int(tree["level"][-1]) for tree in grown]
+    walks = [Walk(tree, depth, buffers) for tree, depth in zip(grown, depths, strict=True)]
+    values = [tree["value"].copy() for tree in grown]
+    for bins in blocks:
+        rows, masks = np.arange(len(bins)), bin_masks(bins, sum(depths))
+        starts, total = rows * bins.shape[1], np.zeros(len(bins))
+        for walk, value in zip(walks, values, strict=True):
+            total += buffers.take("votes", value, walk.from_root(bins, masks, rows, starts))
+        yield total
+
+
 def open_nodes(tree: np.ndarray) -> range:
     """The numbers of the nodes on the last level."""
     return range(int(np.searchsorted(tree["level"], tree["level"][-1])), len(tree))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import Estimator
 from pyspark.sql import functions as F
 
-from freightlens.ml import ensembles, supervised
+from freightlens.ml import ensembles, supervised, trees
 from freightlens.ml.encoding import Features
 from freightlens.ml.evaluation import regression_metrics, stable_draw
 from freightlens.ml.supervised import boosted_trees, random_forest, train
@@ -142,3 +142,20 @@ def test_blocks_are_built_without_vectors_and_share_tasks(spark, planted, monkey
     names, _, labels = zip(*blocks.collect(), strict=True)
     assert blocks.getNumPartitions() == cores < len(set(map(tuple, names))) == len(names)
     assert sorted(np.concatenate(labels)) == pytest.approx(sorted(r.y for r in planted.collect()))
+
+
+def test_scores_need_no_vectors_and_equal_those_of_single_trees(spark, planted, in_blocks, request):
+    model = train(random_forest(6, 8), planted, FEATURES, "y")
+    odd = frame(spark, SCHEMA, [(-1, float("nan"), -0.0, "unseen"), (-2, 3, float("inf"), None)])
+    rows, forest = planted.union(odd).repartition(1), model.predictor
+    ids, vectors = zip(*model.encoder.transform(rows).select("id", "features").collect())
+    bins = trees.to_bins(np.array([vector.toArray() for vector in vectors]), forest.edges)
+    expected = dict(zip(ids, sum(trees.predict(tree, bins, [8])[0] for tree in forest.trees) / 6))
+    assert by_key(forest.transform(model.encoder.transform(rows)), "id", "prediction") == expected
+
+    batch_size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    request.addfinalizer(lambda: spark.conf.unset(batch_size))
+    spark.conf.set(batch_size, 70)
+    request.getfixturevalue("monkeypatch").delattr("freightlens.ml.encoding.VectorAssembler")
+    assert guesses(model, rows) == expected
+    assert guesses(model, rows.where("id < -2")) == {}
