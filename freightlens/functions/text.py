@@ -15,7 +15,12 @@ _END_MARK = f"end_{uuid.uuid4().hex}"
 
 def address_part(address: Column | str, index: int) -> Column:
     """The comma-separated piece at ``index`` (from 0), spaces trimmed; null if there is none."""
-    return F.trim(F.get(F.split(address, ",", index + 2), index))
+    # Unlike ``split``, this works on the stored bytes and builds no array.
+    head = F.substring_index(address, ",", index + 1)
+    if not index:
+        return F.trim(head)
+    exists = F.substring_index(address, ",", index) != head
+    return F.when(exists, F.trim(F.substring_index(head, ",", -1)))
 
 
 def one_decimal(number: Column) -> Column:

@@ -1,5 +1,6 @@
 import math
 from datetime import UTC, date, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from freightlens.functions.geo import Point, great_circle_miles, mean_coordinate
 from freightlens.functions.rules import first_match, lookup, tier
 from freightlens.functions.text import address_part, json_object, one_decimal
 from freightlens.functions.time import hours_between, iso_week, utc_day, utc_hour, zoned_timestamp
-from tests.builders import at, frame, records
+from tests.builders import at, by_key, executed_plan, frame, records
 
 
 def evaluate(spark, expression, schema, rows):
@@ -113,3 +114,12 @@ def test_sweep_angle_puts_due_west_last_and_the_centre_at_zero(spark):
 
 def test_the_mean_of_equal_coordinates_is_that_coordinate(spark):
     assert evaluate(spark, mean_coordinate(F.col("x")), "x double", [40.1] * 1_000) == [40.1]
+
+
+def test_address_parts_are_those_of_a_split_without_building_one(spark):
+    texts = ["".join(letters) for size in range(7) for letters in product("é, ", repeat=size)]
+    parts = F.array(*(address_part("x", index) for index in range(4))).alias("parts")
+    found = frame(spark, "x string", [(text,) for text in texts]).repartition(2).select("x", parts)
+    pieces = {text: [piece.strip(" ") for piece in text.split(",")] for text in texts}
+    assert by_key(found, "x", "parts") == {x: (own + [None] * 3)[:4] for x, own in pieces.items()}
+    assert "split(" not in executed_plan(found)
