@@ -35,6 +35,8 @@ _BLOCK_ROWS = 40_000
 _EDGE_SAMPLE = 10_000
 
 _MAX_ROWS_PER_TASK = 2_000_000
+# A shard of a forest pays for the totals that it sends with this many rows, in all and per leaf.
+_MIN_SHARD_ROWS, _MIN_SHARD_ROWS_PER_LEAF = 600_000, 500
 _MAX_NODES_PER_JOB = 500_000
 # Totals of no more cells than this, over all tasks, are not worth a shuffle.
 _MAX_UNSHUFFLED_CELLS = 1_000_000
@@ -206,11 +208,7 @@ def grow_forest(learner: Estimator, examples: Examples) -> Ensemble:
     share = math.sqrt(features) if isinstance(learner, RandomForestClassifier) else features / 3
     tried = math.ceil(share) if size > 1 else features
     seeds = [(learner.getSeed() % 2**64, number) for number in range(size)]
-    # Each shard sends totals for each node, so spare cores share out the trees, not the examples.
-    shards = max(2, math.ceil(examples.count / _MAX_ROWS_PER_TASK))
-    cores = examples.blocks.context.defaultParallelism
-    teams = min(size, math.ceil(cores / shards))
-    shards = math.ceil(shards * teams / cores) * cores // teams
+    shards, teams = _layout(examples.count, size, depth, examples.blocks.context.defaultParallelism)
     with _dealt(examples.blocks, shards, teams) as dealt:
         grown = _grow(dealt, teams, seeds, [depth] * size, features, tried)
     if isinstance(learner, RandomForestClassifier):
@@ -253,6 +251,18 @@ def boost(learner: Estimator, examples: Examples, depths: Sequence[int]) -> list
     return [Ensemble(examples.edges, grown, depth, is_forest=False) for grown, depth in by_depth]
 
 
+def _layout(count: int, size: int, depth: int, cores: int) -> tuple[int, int]:
+    """Into how many shards to part a forest's examples, and into how many teams its trees.
+
+    Each shard sends totals for each node. Each team stores, reads and masks its own copy of the
+    examples, so teams only take the cores for which no further shard is worthwhile.
+    """
+    worthwhile = count // max(_MIN_SHARD_ROWS, _MIN_SHARD_ROWS_PER_LEAF * 2**depth)
+    shards = max(2, min(cores, worthwhile), math.ceil(count / _MAX_ROWS_PER_TASK))
+    teams = min(size, max(1, cores // shards))
+    return math.ceil(shards * teams / cores) * cores // teams, teams
+
+
 def _numbers(rows: DataFrame) -> Column:
     """The ``features`` as an array, whether they are one already or a vector."""
     is_vector = isinstance(rows.schema["features"].dataType, VectorUDT)

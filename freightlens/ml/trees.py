@@ -97,46 +97,48 @@ class Buffers:
 
 
 class Walk:
-    """Moves examples down a tree. Its results live in ``buffers``, until their next use."""
+    """Moves examples down a tree, from stop to stop. ``nodes`` gives the node of each stop.
+
+    The first stops are the places below the upper levels, laid out as in a complete tree: bit n of
+    a place is the turn taken on level n. A stop for each node follows, beginning with ``root``.
+    """
 
     def __init__(self, tree: np.ndarray, depth: int, buffers: Buffers) -> None:
-        self._feature, self._left = tree["feature"].astype(np.intp), tree["left"].astype(np.intp)
-        self._cut, self._depth, self._buffers = tree["cut"].copy(), int(depth), buffers
-        # The upper levels as a complete tree, where bit n of a place is the turn taken on level n.
-        self._tests, self._reached = [], np.zeros(1, np.intp)
+        feature, left = tree["feature"].astype(np.intp), tree["left"].astype(np.intp)
+        cut, reached, self._tests = tree["cut"], np.zeros(1, np.intp), []
         for _ in range(min(depth, _MASKED_LEVELS)):
-            cut, left = self._cut[self._reached], self._left[self._reached]
-            self._tests.append(self._feature[self._reached] * (BINS + 1) + cut)
-            self._reached = np.concatenate([left, left + (cut < BINS)])
+            self._tests.append(feature[reached] * (BINS + 1) + cut[reached])
+            reached = np.concatenate([left[reached], left[reached] + (cut[reached] < BINS)])
+        self.root, self.nodes = len(reached), np.concatenate([reached, np.arange(len(tree))])
+        self._feature, self._cut = feature[self.nodes], cut[self.nodes]
+        self._left, self._depth, self._buffers = left[self.nodes] + self.root, int(depth), buffers
 
     def from_root(
         self, bins: np.ndarray, masks: np.ndarray | None, rows: np.ndarray, starts: np.ndarray
     ) -> np.ndarray:
-        """The nodes that the rising ``rows`` reach at the walk's depth."""
-        nodes, steps = self._buffers.get("nodes", len(rows)), self._depth
+        """The stops that the rising ``rows`` reach at the walk's depth, in a shared buffer."""
+        stops = self._buffers.get("stops", len(rows))
         if masks is None:
-            nodes.fill(0)
-        else:
-            places, steps = self._places(masks, len(bins)), steps - len(self._tests)
-            own = self._buffers.get("index", len(rows))
-            own[:] = places if len(rows) == len(bins) else places.take(rows, mode="wrap")
-            self._reached.take(own, out=nodes, mode="wrap")
-        return self.descend(bins, starts, nodes, steps)
+            stops.fill(self.root)
+            return self.descend(bins, starts, stops, self._depth)
+        places = self._places(masks, len(bins))
+        stops[:] = places if len(rows) == len(bins) else places.take(rows, mode="wrap")
+        return self.descend(bins, starts, stops, self._depth - len(self._tests))
 
     def descend(
-        self, bins: np.ndarray, starts: np.ndarray, nodes: np.ndarray, steps: int
+        self, bins: np.ndarray, starts: np.ndarray, stops: np.ndarray, steps: int
     ) -> np.ndarray:
-        """Move ``nodes`` down in place. ``starts`` says where each example begins in ``bins``."""
+        """Move ``stops`` down in place. ``starts`` says where each example begins in ``bins``."""
         buffers = self._buffers
         for _ in range(steps):
-            own = _own_bins(bins, starts, self._feature, nodes, buffers)
-            goes_right = own > buffers.take("cuts", self._cut, nodes)
-            np.add(buffers.take("index", self._left, nodes), goes_right.view(np.uint8), out=nodes)
-        return nodes
+            own = _own_bins(bins, starts, self._feature, stops, buffers)
+            goes_right = own > buffers.take("cuts", self._cut, stops)
+            np.add(buffers.take("index", self._left, stops), goes_right.view(np.uint8), out=stops)
+        return stops
 
     def _places(self, masks: np.ndarray, count: int) -> np.ndarray:
         """Each example's place below the upper levels, found by halving bit sets of examples."""
-        shape = len(self._reached), masks.shape[1]
+        shape = self.root, masks.shape[1]
         members = self._buffers.get("members", math.prod(shape), np.uint8).reshape(shape)
         members[0], places = 0xFF, np.zeros(count, np.uint8)
         for tests in self._tests:
@@ -152,9 +154,9 @@ class Walk:
 def predict(tree: np.ndarray, bins: np.ndarray, depths: Sequence[int]) -> np.ndarray:
     """For each of the rising ``depths``, the predictions of the tree as grown to that depth."""
     walk, starts = Walk(tree, 0, Buffers()), np.arange(0, bins.size, bins.shape[1])
-    nodes, predictions = np.zeros(len(bins), np.intp), []
+    stops, values, predictions = np.full(len(bins), walk.root), tree["value"][walk.nodes], []
     for steps in np.diff([0, *depths]):
-        predictions.append(tree["value"].take(walk.descend(bins, starts, nodes, steps)))
+        predictions.append(values.take(walk.descend(bins, starts, stops, steps)))
     return np.array(predictions)
 
 
@@ -162,7 +164,7 @@ def votes(grown: Sequence[np.ndarray], blocks: Iterable[np.ndarray]) -> Iterator
     """For each block of bins, the sum of the predictions of all trees."""
     buffers, depths = Buffers(), [int(tree["level"][-1]) for tree in grown]
     walks = [Walk(tree, depth, buffers) for tree, depth in zip(grown, depths, strict=True)]
-    values = [tree["value"].copy() for tree in grown]
+    values = [tree["value"][walk.nodes] for tree, walk in zip(grown, walks, strict=True)]
     for bins in blocks:
         rows, masks = np.arange(len(bins)), bin_masks(bins, sum(depths))
         starts, total = rows * bins.shape[1], np.zeros(len(bins))
@@ -193,25 +195,26 @@ def totals(
     With a ``seed`` the examples are weighted as a bootstrap sample, the same on every level.
     """
     first, buffers, per_node = open_nodes(tree).start, Buffers(), tried.shape[1] * BINS
-    walk, columns = Walk(tree, tree["level"][-1], buffers), np.pad(tried, [(first, 0), (0, 0)])
-    columns = np.ascontiguousarray(columns.T)
+    walk = Walk(tree, tree["level"][-1], buffers)
     # Examples that ended at an earlier leaf go to spare cells in front, which saves filtering them.
-    cells = np.zeros((1 + len(tried)) * per_node, complex)
-    first_cells = np.maximum(np.arange(len(tree)) - first + 1, 0) * per_node
+    opened = np.maximum(walk.nodes - first, -1)
+    cells, columns = np.zeros((1 + len(tried)) * per_node, complex), tried.T.take(opened, axis=1)
+    first_cells = ((1 + opened) * per_node).astype(np.min_scalar_type(len(cells)))
     for name, bins, masks, targets in blocks:
         rows, weights = _sample(seed, name, len(bins))
         amounts = buffers.get("amounts", len(rows), complex)
         amounts.real = weights
         np.multiply(amounts.real, buffers.take("targets", targets, rows), out=amounts.imag)
         starts = np.multiply(rows, bins.shape[1], out=buffers.get("starts", len(rows)))
-        nodes = walk.from_root(bins, masks, rows, starts)
-        places, index = buffers.take("places", first_cells, nodes), buffers.get("index", len(rows))
+        stops = walk.from_root(bins, masks, rows, starts)
+        places, index = buffers.take("places", first_cells, stops), buffers.get("index", len(rows))
         for slot, feature in enumerate(columns):
             if bins.shape == (len(rows), len(columns)):
                 own = bins[:, slot]
             else:
-                own = _own_bins(bins, starts, feature, nodes, buffers)
-            np.add.at(cells[slot * BINS :], np.add(places, own, out=index), amounts)
+                own = _own_bins(bins, starts, feature, stops, buffers)
+            index[:] = places + own
+            np.add.at(cells[slot * BINS :], index, amounts)
     filled = cells.real[per_node:] > 0
     return np.packbits(filled), cells[per_node:][filled]
 
@@ -261,10 +264,10 @@ def _sample(seed: tuple | None, name: Sequence[int], count: int) -> tuple:
 
 
 def _own_bins(
-    bins: np.ndarray, starts: np.ndarray, feature: np.ndarray, nodes: np.ndarray, buffers: Buffers
+    bins: np.ndarray, starts: np.ndarray, feature: np.ndarray, stops: np.ndarray, buffers: Buffers
 ) -> np.ndarray:
-    """Each example's bin of the ``feature`` of its node."""
-    index = buffers.take("index", feature, nodes)
+    """Each example's bin of the ``feature`` of its stop."""
+    index = buffers.take("index", feature, stops)
     index += starts
     return buffers.take("bins", bins, index)
 

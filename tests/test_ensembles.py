@@ -159,3 +159,13 @@ def test_scores_need_no_vectors_and_equal_those_of_single_trees(spark, planted,
     request.getfixturevalue("monkeypatch").delattr("freightlens.ml.encoding.VectorAssembler")
     assert guesses(model, rows) == expected
     assert guesses(model, rows.where("id < -2")) == {}
+
+
+def test_a_forest_fills_the_cores_with_few_copies_of_many_examples():
+    def shards_and_copies(count, depth):
+        return ensembles._layout(count, size=100, depth=depth, cores=12)
+
+    assert shards_and_copies(200_000, 10) == (2, 6)
+    assert shards_and_copies(5_000_000, 10) == (12, 1)
+    assert shards_and_copies(30_000_000, 10) == (24, 1)
+    assert shards_and_copies(5_000_000, 15) == (3, 4)
