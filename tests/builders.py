@@ -66,6 +66,13 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows are read from the files to collect a filter or projection of one table."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 @contextmanager
 def in_background(tasks: Mapping[Hashable, Callable]) -> Iterator[dict[Hashable, Future]]:
     """Start slow Spark work side by side, so that each test only waits for its own part."""

@@ -19,7 +19,7 @@ from freightlens.streaming.monitor import LiveMonitor
 from freightlens.streaming.stores import AppendStore, History, KeyedStore
 from freightlens.streaming.tracking import RECENT_SCANS, AnomalyTracker, StatusTracker
 from freightlens.tables import EXPORT_TIME, Tables
-from tests.builders import at, by_key, frame, records, table
+from tests.builders import at, by_key, frame, records, rows_scanned, table
 from tests.sql_comparison import assert_same_rows
 
 
@@ -359,6 +359,32 @@ def test_unflagged_scans_in_order_are_not_compared_with_the_table(spark, tmp_pat
     assert compared == [3]
 
 
+def test_the_scans_of_a_batch_are_read_without_its_states(spark, tmp_path, monkeypatch):
+    scanned, append = [], History.append
+
+    def noting(self, events, load_id):
+        scanned.append(rows_scanned(events))
+        append(self, events, load_id)
+
+    monkeypatch.setattr(History, "append", noting)
+    scans = [(number, f"P{number % 3}", at(number)) for number in range(7)]
+    stream = Inbox(spark, tmp_path, "tracking_events").receive(scans)
+    AnomalyTracker(spark, str(tmp_path / "out")).start(stream).awaitTermination()
+    assert scanned == [len(scans)]
+
+
+def test_unusable_scans_add_no_load_and_copies_count_once(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "tracking_events")
+    tracker = AnomalyTracker(spark, str(tmp_path / "out"))
+    unusable = [(1, None, at(0)), (2, "P", None)]
+    tracker.start(inbox.receive(unusable)).awaitTermination()
+    assert tracker.anomalies.last_load() is None
+
+    copies = [(3, "P", at(0)), (4, "P", at(30))] * 2
+    tracker.start(inbox.receive(unusable + copies)).awaitTermination()
+    assert by_key(tracker.anomalies.read(), "event_id", "time_since_last_event") == {4: 30}
+
+
 def test_a_running_stream_takes_in_files_as_they_come(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "tracking_events")
     tracker = StatusTracker(spark, str(tmp_path / "out"))
