@@ -4,7 +4,7 @@ Patterns propose spans, and regex, gazetteer and context labelers vote on them.
 often each combination of votes and span shape occurs in the corpus; the labelers bound that table,
 not the data. On it, expectation-maximisation estimates how reliable each labeler is, and the
 resulting soft labels train a logistic span classifier. A second pass applies the classifier. No
-text is shuffled.
+text is shuffled, and with stored ``candidate_spans`` the two passes share one search of it.
 """
 
 import operator
@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightlens.llm.columns import let, running, whole_text, with_fields
+from freightlens.llm.columns import let, named, running, whole_text, with_fields
 from freightlens.llm.logistic import fit_logistic, sigmoid
 from freightlens.llm.pii_labelers import FINDERS, PRESUMED_ACCURACY, Mention, votes
 
@@ -50,13 +50,19 @@ class SpanModel:
         return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)))
 
 
-def fit_span_model(docs: DataFrame) -> SpanModel:
+def candidate_spans() -> Column:
+    """The spans that the patterns propose in a row's ``text``, with the labelers' votes on each."""
+    return _candidates(whole_text())
+
+
+def fit_span_model(docs: DataFrame, candidates: str | None = None) -> SpanModel:
     """Learn from the votes on every candidate in the ``text`` of ``docs``; no labels are needed.
 
     Without candidates, as in an empty table, the labelers keep their presumed accuracies.
+    ``candidates`` may name a column of ``candidate_spans``, which is read instead of the text.
     """
-    candidates = docs.select(F.inline(_candidates(whole_text())))
-    patterns = sorted(candidates.groupBy("votes", "traits").count().collect())
+    voted = docs.select(F.inline(_stored_or_searched(candidates)))
+    patterns = sorted(voted.groupBy("votes", "traits").count().collect())
     ballots = np.array([row.votes for row in patterns]).reshape(-1, len(PRESUMED_ACCURACY))
     counts = np.array([row["count"] for row in patterns], float)
     accuracies, soft_labels = estimate_accuracies(ballots, counts)
@@ -85,7 +91,9 @@ def estimate_accuracies(ballots: np.ndarray, counts: np.ndarray) -> tuple[np.nda
     return accuracies, sigmoid(ballots @ _log_odds(accuracies))
 
 
-def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
+def find_personal_data(
+    docs: DataFrame, model: SpanModel, candidates: str | None = None
+) -> DataFrame:
     """Add ``pii_spans``: the personal data in the ``text`` of every row, in text order.
 
     A span has a ``kind``, a ``start`` and an excluded ``end`` in code points, a ``probability`` and
@@ -97,8 +105,11 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     Null and empty texts have no spans, and texts of any length are searched whole. Each row is
     searched alone, so repeated rows get equal spans and an empty table gives no rows. Other columns
     pass through, null or not, unless they are named like the added one.
+
+    ``candidates`` may name a column of ``candidate_spans``, which is read instead of the text.
     """
-    return with_fields(docs, F.struct(_spans(model).alias("pii_spans")), ["pii_spans"])
+    spans = _spans(model, _stored_or_searched(candidates))
+    return with_fields(docs, F.struct(spans.alias("pii_spans")), ["pii_spans"])
 
 
 def mask_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -108,12 +119,16 @@ def mask_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     stay as they are.
     """
     masked = let(
-        _spans(model),
+        _spans(model, candidate_spans()),
         lambda spans: F.when(F.size(spans) > 0, _masked(spans)).otherwise(F.col("text")),
     )
     return docs.withColumn("text", masked)
 
 
+def _stored_or_searched(candidates: str | None) -> Column:
+    return named(candidates) if candidates else candidate_spans()
+
+
 def _candidates(text: Column) -> Column:
     def in_text(text: Column) -> Column:
         def of_all_finders(has_digit: Column) -> Column:
@@ -169,7 +184,7 @@ def _step(measure: Column) -> Column:
     return F.least(measure, F.lit(_STEPS - 1)).cast("int")
 
 
-def _spans(model: SpanModel) -> Column:
+def _spans(model: SpanModel, candidates: Column) -> Column:
     def judged(candidate: Column) -> Column:
         fields = (candidate[name].alias(name) for name in ("kind", "start", "end", "is_certain"))
         return F.struct(*fields, model.probability(candidate).alias("probability"))
@@ -182,7 +197,7 @@ def _spans(model: SpanModel) -> Column:
             spans, lambda span, at: span["is_certain"] | (span["end"] > _before(reach, at))
         )
 
-    scored = F.transform(_candidates(whole_text()), judged)
+    scored = F.transform(candidates, judged)
     accepted = F.filter(scored, lambda span: span["is_certain"] | (span["probability"] > 0.5))
     ordered = F.sort_array(F.transform(accepted, sortable))["span"]
     return let(ordered, lambda spans: let(_reach(spans), lambda r: without_contained(spans, r)))

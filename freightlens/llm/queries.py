op3: search each text for personal data once

Symptom: Finding personal data took 403 CPU seconds per GB of documents.
Evidence: Fitting the span model and applying it each ran every pattern and labeler over all texts: two stages of 97 and 103 JVM seconds on the large input.
Fix: Store each document's candidate spans in a scratch table, without the text. fit_span_model and find_personal_data can read that column instead of searching again.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 308 -> 217 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2947 -> 978 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.12 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 308 -> 151 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -55,7 +55,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def count_of(kind: str) -> Column:
         return _count(F.filter(certain, lambda span: span["kind"] == kind)).alias(f"n_{kind}")
 
-    return pii.find_personal_data(docs, pii.fit_span_model(docs)).select(
+    # The search is nearly all of the work, and its result is far smaller than the texts.
+    searched = materialize(docs.select("doc_id", pii.candidate_spans().alias("candidates")))
+    model = pii.fit_span_model(searched, candidates="candidates")
+    return pii.find_personal_data(searched, model, candidates="candidates").select(
         "doc_id",
         *map(count_of, CERTAIN_KINDS),
         _sha256(_span_list(certain)).alias("base_sha256"),

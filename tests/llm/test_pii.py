@@ -10,6 +10,7 @@ import pytest
 from freightlens.llm import pii
 from freightlens.llm.pii_labelers import CERTAIN_KINDS, PRESUMED_ACCURACY
 from freightlens.llm.queries import personal_data
+from freightlens.workspace import materialize
 from tests.builders import by_key, executed_plan, records
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored_texts, with_clashing_columns
 
@@ -90,6 +91,24 @@ def test_personal_data_is_masked_and_all_else_stays(spark, model):
     assert [row["text"] for row in records(masked)] == [expected[text] for text in texts]
 
 
+def test_stored_candidates_give_the_model_and_spans_of_the_texts(spark, model):
+    texts = [*MASKED, *HARMLESS, *ODD_TEXTS]
+    docs = documents(spark, texts, [number % 3 or None for number in range(len(texts))])
+    stored = materialize(docs.withColumn("found", pii.candidate_spans()))
+    assert pii.fit_span_model(stored.drop("text"), candidates="found") == model
+
+    from_store = pii.find_personal_data(stored.union(stored), model, candidates="found")
+    both = pii.find_personal_data(from_store.withColumnRenamed("pii_spans", "from_store"), model)
+    rows = records(both.select("from_store", "pii_spans"))
+    assert len(rows) == 2 * len(texts)
+    assert all(row["from_store"] == row["pii_spans"] for row in rows)
+
+
+def test_the_query_takes_an_empty_table(spark, tmp_path):
+    documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
+    assert personal_data(spark, str(tmp_path)).collect() == []
+
+
 def test_reliabilities_are_recovered_from_votes_alone():
     draw = np.random.default_rng(0)
     accuracies = np.array([0.6, 0.95, 0.7, 0.9, 0.65, 0.8, 0.97, 0.75])
@@ -113,6 +132,8 @@ def test_the_query_lists_certain_and_added_spans_without_python(spark, small_tab
     result = personal_data(spark, small_tables)
     rows = by_key(result, "doc_id", *result.columns[1:])
     assert not re.search("Python|Pandas|Arrow|Exchange", executed_plan(result))
+    assert "regexp_extract_all" not in executed_plan(result)
+    assert not any("documents.parquet" in file for file in result.inputFiles())
     texts, with_additions = stored_texts(small_tables), 0
     assert rows.keys() == texts.keys()
     for doc_id, text in texts.items():
