op3: skip personal data patterns that cannot match

Symptom: One search for personal data still took 233 CPU seconds per GB.
Evidence: The search stage took 111 of 115 JVM seconds on the large input. Any digit set off six or more patterns over the whole text, and the name pattern ran on every text and tried all titles behind each sentence start.
Fix: Extract a text's numbers once and run a pattern only if they have the shape it needs. Look for names only where a capital follows a word or a title, and test for a capital before trying the titles.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 308 -> 217 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2947 -> 978 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.12 GB, longest task 36 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 308 -> 151 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from freightlens.llm.columns import let, named, running, whole_text, with_fields
 from freightlens.llm.logistic import fit_logistic, sigmoid
-from freightlens.llm.pii_labelers import FINDERS, PRESUMED_ACCURACY, Mention, votes
+from freightlens.llm.pii_labelers import (
+    FINDERS,
+    PRESUMED_ACCURACY,
+    Finder,
+    Mention,
+    numbers_in,
+    votes,
+)
 
 _CONTEXT_CHARS = 40
 
@@ -131,16 +138,16 @@ def _stored_or_searched(candidates: str | None) -> Column:
 
 def _candidates(text: Column) -> Column:
     def in_text(text: Column) -> Column:
-        def of_all_finders(has_digit: Column) -> Column:
-            found = (_found_by(number, text, has_digit) for number in range(len(FINDERS)))
+        def of_all_finders(numbers: Column) -> Column:
+            found = (_found_by(number, text, numbers) for number in range(len(FINDERS)))
             return F.flatten(F.array_compact(F.array(*found)))
 
-        return let(text.rlike("[0-9]"), of_all_finders)
+        return let(numbers_in(text), of_all_finders)
 
     return let(text, in_text)
 
 
-def _found_by(number: int, text: Column, has_digit: Column) -> Column:
+def _found_by(number: int, text: Column, numbers: Column) -> Column:
     """The candidates of one finder, or null. Their offsets add up from the matches and the gaps."""
     finder = FINDERS[number]
 
@@ -174,10 +181,18 @@ def _found_by(number: int, text: Column, has_digit: Column) -> Column:
         located = let(F.split(text, finder.pattern), lambda gaps: locate(values, gaps))
         return F.when(F.size(values) > 0, located)
 
-    worth_a_search = has_digit if finder.has_digits else F.lit(True)
+    matches = F.regexp_extract_all(text, F.lit(finder.pattern), 0)
+    return F.when(_worth_a_search(finder, text, numbers), let(matches, if_any))
+
+
+def _worth_a_search(finder: Finder, text: Column, numbers: Column) -> Column:
+    """Whether a text has what the finder's spans need, the cheapest test first."""
+    possible = numbers.rlike(finder.digits) if finder.digits else F.lit(True)
     if finder.signs:
-        worth_a_search &= reduce(operator.or_, map(text.contains, finder.signs.split()))
-    return F.when(worth_a_search, let(F.regexp_extract_all(text, F.lit(finder.pattern), 0), if_any))
+        possible &= reduce(operator.or_, map(text.contains, finder.signs.split()))
+    if finder.hint:
+        possible &= text.rlike(finder.hint)
+    return possible
 
 
 def _step(measure: Column) -> Column:

@@ -53,16 +53,17 @@ def _whole_word(words: str) -> str:
 class Finder:
     """One way to propose spans of a kind, with what the labelers need to know about them.
 
-    A text is searched if it holds one of the ``signs``, and a digit if ``has_digits``. Spans of a
-    ``certain`` finder that are well formed count whatever the votes say. A ``vague`` pattern
-    mostly matches harmless text.
+    A text is searched only if it has what a span needs: one of the ``signs``, a match of ``hint``,
+    and a match of ``digits`` in its ``numbers_in``. Spans of a ``certain`` finder that are well
+    formed count whatever the votes say. A ``vague`` pattern mostly matches harmless text.
     """
 
     kind: str
     pattern: str
     cues: str
     signs: str = ""
-    has_digits: bool = True
+    digits: str | None = r"\d"
+    hint: str | None = None
     well_formed: Callable[[Column], Column] | None = None
     known: str | None = None
     known_ending: str | None = None
@@ -71,6 +72,11 @@ class Finder:
     vague: bool = False
 
 
+def numbers_in(text: Column) -> Column:
+    """A line for each run of digits and their separators: far less to search than the text."""
+    return F.array_join(F.regexp_extract_all(text, F.lit("[0-9][0-9 ./-]*+"), 0), "\n")
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
@@ -112,6 +118,8 @@ _IP_CUES = "address client host ip login server"
 _PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _CAPITALISED = r"\p{Lu}\p{Ll}{1,20}+"
+# A lookbehind is tried at each distance, so one test for a capital spares trying every title there.
+_AFTER_TITLE = rf"(?<=(?=\p{{Lu}}){any_of(TITLES)}\.? )"
 
 # Kinds are reported in the order in which they first appear here.
 FINDERS = (
@@ -120,7 +128,7 @@ FINDERS = (
         rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         _MAIL_CUES,
         signs="@",
-        has_digits=False,
+        digits=None,
         well_formed=lambda value: F.lit(True),
         known=r"(?i)@(?:gmail|gmx|hotmail|icloud|mail\d*|outlook|proton|yahoo)\.",
         known_ending=r"(?i)\.(?:com|de|edu|es|fr|gov|io|net|org|uk)$",
@@ -131,6 +139,7 @@ FINDERS = (
         "ip",
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         _IP_CUES,
+        digits=r"\d\.\d++\.\d++\.\d",
         well_formed=_is_ip,
         impersonal=r"^(?:0|10|127|192\.168|255)\.",
         certain=True,
@@ -139,6 +148,7 @@ FINDERS = (
         "card",
         "[0-9](?:[ -]?[0-9]){12,}+",
         "amex card carte credit debit karte mastercard tarjeta visa",
+        digits=r"\d(?:[ -]?\d){12}",
         well_formed=_is_card,
         known="^(?:4|5[1-5]|3[47]|6011|65)",
         certain=True,
@@ -158,7 +168,7 @@ FINDERS = (
         r"(?<![\w.-])[\w.-]{1,64}+ ?[\[(]at[\])] ?[\w-]++(?:(?: ?[\[(]dot[\])] ?|\.)[\w-]++)++",
         _MAIL_CUES,
         signs="[at] (at)",
-        has_digits=False,
+        digits=None,
         well_formed=_matching(r"\W[A-Za-z]{2,12}$"),
         known_ending=r"(?i)\W(?:com|de|edu|es|fr|gov|io|net|org|uk)$",
     ),
@@ -174,6 +184,7 @@ FINDERS = (
         "phone",
         r"(?<![\w+.-])(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w|[ .-]\d)",
         _PHONE_CUES,
+        digits=r"\d{3}[ .-]\d{3}",
         well_formed=_matching(r"^(?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])\d{3}[.-]\d{4}$|^\(?0"),
         impersonal=r"^\(?8(?:00|33|44|55|66|77|88)\D",
     ),
@@ -181,13 +192,14 @@ FINDERS = (
         "ssn",
         r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
         "security ssn taxpayer",
-        signs="-",
+        digits=r"\d{3}-\d\d-\d{4}",
         well_formed=_matching(r"^(?!000|666|9)\d+-(?!00)\d+-(?!0000)"),
     ),
     Finder(
         "iban",
         r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?(?!\w)",
         "account compte cuenta iban konto",
+        digits=r"\d\d",
         well_formed=_is_iban,
         known="^(?:AT|BE|CH|DE|ES|FR|GB|IE|IT|NL|PL|PT|SE)",
     ),
@@ -195,12 +207,14 @@ FINDERS = (
         "birth_date",
         r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})(?!\w)",
         "birth birthday born dob geboren nacimiento naissance",
+        digits=r"\d[./-]\d\d?[./-]\d\d",
         vague=True,
     ),
     Finder(
         "address",
         rf"(?<![\w.,])\d{{1,5}}(?: {_CAPITALISED}){{1,3}} {any_of(STREET_TYPES)}(?!\p{{L}})",
         "address deliver home live lives resides ship",
+        digits=r"\d ",
         known_ending=f" {any_of(STREET_TYPES)}$",
     ),
     Finder(
@@ -208,7 +222,7 @@ FINDERS = (
         rf"(?<![\w-]){any_of(KEY_PREFIXES)}[\w-]{{16,}}+",
         "credentials key secret token",
         signs=KEY_PREFIXES,
-        has_digits=False,
+        digits=None,
         known=f"^{any_of(KEY_PREFIXES)}",
     ),
     Finder(
@@ -221,11 +235,12 @@ FINDERS = (
     Finder(
         "name",
         rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])"
-        rf"(?=\p{{L}}{{2,21}}+ \p{{Lu}}|(?<={any_of(TITLES)}\.? ))"
+        rf"(?=\p{{L}}{{2,21}}+ \p{{Lu}}|{_AFTER_TITLE})"
         rf"(?!{any_of(TITLES + ' ' + LEAD_INS)}\b)"
         rf"{_CAPITALISED}(?:(?: \p{{Lu}}\.)? {_CAPITALISED}){{0,2}}(?![\p{{L}}\p{{N}}])",
         f"{TITLES} dear name named patient regards signed sincerely",
-        has_digits=False,
+        digits=None,
+        hint=rf" (?=\p{{Lu}})(?:(?<![.!?] )|{_AFTER_TITLE})",
         known=f"^{any_of(GIVEN_NAMES)} ",
         known_ending=f" {any_of(FAMILY_NAMES)}$",
         impersonal=_whole_word(NOT_PEOPLE),

@@ -6,9 +6,10 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from freightlens.llm import pii
-from freightlens.llm.pii_labelers import CERTAIN_KINDS, PRESUMED_ACCURACY
+from freightlens.llm.pii_labelers import CERTAIN_KINDS, FINDERS, PRESUMED_ACCURACY, numbers_in
 from freightlens.llm.queries import personal_data
 from freightlens.workspace import materialize
 from tests.builders import by_key, executed_plan, records
@@ -91,6 +92,32 @@ def test_personal_data_is_masked_and_all_else_stays(spark, model):
     assert [row["text"] for row in records(masked)] == [expected[text] for text in texts]
 
 
+def searched_by(finder):
+    return pii._worth_a_search(finder, F.col("text"), numbers_in(F.col("text")))
+
+
+def test_no_text_with_a_match_is_passed_over(spark):
+    draw = random.Random(1)
+    samples = [*MASKED, *HARMLESS, "1.2.1984", "01/2/1984", "(030) 1234.567", "ghp_" + "z" * 20]
+    samples += ["Señora. Ñu", "Mr Ed", "A𐐨 𐐀b", "Ann B. Cole"]
+    texts = list(samples)
+    for sample in samples * 200:
+        cut = draw.randrange(len(sample))
+        edit = draw.choice([*" ./-:(7Aa\n𐐨", ""])
+        texts.append(sample[:cut] + edit + sample[cut + draw.randrange(2) :])
+    counts = []
+    for finder in FINDERS:
+        matches = F.col("text").rlike(finder.pattern)
+        counts.append(F.array(F.count_if(matches), F.count_if(matches & searched_by(finder))))
+    for matching, searched in documents(spark, texts).agg(*counts).first():
+        assert matching == searched > 0
+
+
+def test_plain_numbers_and_sentence_starts_cause_no_search(spark):
+    docs = documents(spark, ["It weighs 3.5kg. That is item 7, not 1-2! Nothing more."])
+    assert not any(docs.select(*map(searched_by, FINDERS)).first())
+
+
 def test_stored_candidates_give_the_model_and_spans_of_the_texts(spark, model):
     texts = [*MASKED, *HARMLESS, *ODD_TEXTS]
     docs = documents(spark, texts, [number % 3 or None for number in range(len(texts))])
