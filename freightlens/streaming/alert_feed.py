@@ -25,7 +25,7 @@ from freightlens.streaming.dashboard import (
     is_anomaly,
     strictest_baselines,
 )
-from freightlens.streaming.kpis import SERVICE_SECOND
+from freightlens.streaming.kpis import SERVICE_SECOND, WINDOW_SECONDS
 from freightlens.streaming.status import EVENT_TIME, status_events
 from freightlens.streaming.stores import PERIOD, AppendStore, History, periods_of
 from freightlens.workspace import cached, materialize, scratch_scope
@@ -56,12 +56,12 @@ class AlertFeed:
 
         def process(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                open_quarter, size = batch.agg(F.max(_quarter_received()), F.count("*")).first()
+                open_quarter, sizes = _last_quarter_and_sizes(batch)
                 if open_quarter is None:
                     return
                 # A replayed batch that was stored whole keeps the quarters that it was given.
                 if self._totals.last_load() != batch_id:
-                    self._store(_spread(batch, size), service_rules, batch_id)
+                    self._store(_spread(batch, sizes), service_rules, batch_id)
             self._publish(through=open_quarter - 1)
 
         self.changes.create(ALERT_CHANGES)
@@ -70,7 +70,8 @@ class AlertFeed:
     def close(self) -> None:
         """Publish the last quarter too, once no more messages will come for it."""
         if self._totals.last_load() is not None:
-            last_quarter = self._totals.read().agg(F.max("quarter")).first()[0]
+            unpublished = self._totals.read().where(self._is_open())
+            last_quarter = unpublished.agg(F.max("quarter")).first()[0]
             if last_quarter is not None:
                 self._publish(through=last_quarter)
 
@@ -89,10 +90,15 @@ class AlertFeed:
     def _first_open_quarter(self) -> Column:
         return F.lit(self.changes.last_load()).cast("long") + 1
 
+    def _is_open(self) -> Column:
+        """Whether a ``quarter`` is unpublished, as a range by which Parquet skips older loads."""
+        first_open = self._first_open_quarter()
+        return first_open.isNull() | (F.col("quarter") >= first_open)
+
     def _publish(self, through: int) -> None:
         """Append the changes of all open quarters up to one, as a load with that one's number."""
         totals = self._totals.read().where(F.col("quarter") <= through)
-        closing = totals.where(~holds(F.col("quarter") < self._first_open_quarter()))
+        closing = totals.where(self._is_open())
         if not (touched := periods_of(closing)):
             return
         with scratch_scope(totals.sparkSession):
@@ -101,31 +107,57 @@ class AlertFeed:
             self.changes.append(_changes(events, seconds.drop(PERIOD)), through)
 
 
-def _spread(messages: DataFrame, size: int) -> DataFrame:
+def _last_quarter_and_sizes(messages: DataFrame) -> tuple[int | None, list[int]]:
+    """The last quarter in which a message was received, and the size of each filled partition."""
+    by_partition = messages.withColumn("part", F.spark_partition_id()).groupBy("part")
+    filled = by_partition.agg(F.max(_quarter_received()), F.count("*")).collect()
+    quarters = (quarter for _, quarter, _ in filled if quarter is not None)
+    return max(quarters, default=None), [size for _, _, size in filled]
+
+
+def _spread(messages: DataFrame, sizes: Collection[int]) -> DataFrame:
     """Decoding costs far more than a shuffle, and a backlog may come as a single file."""
     cores = messages.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _MIN_MESSAGES_PER_TASK)
-    if tasks < 2:
-        return messages
+    tasks = min(cores, sum(sizes) // _MIN_MESSAGES_PER_TASK)
     # The splits of a file may be empty, so only the partitions with rows count.
-    filled = messages.select(F.spark_partition_id()).distinct().count()
-    return messages.repartition(tasks) if filled < tasks else messages
+    return messages.repartition(tasks) if len(sizes) < tasks else messages
 
 
 def _quarter_received() -> Column:
     return period_number("received_at", QUARTER_SECONDS) + 1
 
 
+def _slot() -> Column:
+    """The number of the stretch of time, one window long, that holds a ``second``."""
+    return F.floor(F.col("second") / WINDOW_SECONDS)
+
+
+def _within_reach(closing: DataFrame) -> DataFrame:
+    """Per service, ``as_of`` quarter and ``slot``: ``since`` and ``until`` when to sum.
+
+    A new total moves the windows that end up to one window after it, and none of those starts more
+    than one window before it.
+    """
+    around = F.explode(F.sequence(_slot() - 1, _slot() + 1)).alias("slot")
+    return (
+        closing.select(*SERVICE_SECOND, F.col("quarter").alias("as_of"), around)
+        .groupBy("service_level", "as_of", "slot")
+        .agg(
+            (F.min("second") - WINDOW_SECONDS).alias("since"),
+            (F.max("second") + WINDOW_SECONDS).alias("until"),
+        )
+    )
+
+
 def _alerting_seconds(totals: DataFrame, closing: DataFrame, touched: Collection[int]) -> DataFrame:
     """Per ``as_of`` quarter, the seconds whose KPIs it moved while they alert before or after."""
     period, quarter, as_of = F.col(PERIOD), F.col("quarter"), F.col("as_of")
     # A window is shorter than a period, so it reaches no further than the adjacent ones.
     nearby = totals.where(period.isin(sorted({p + step for p in touched for step in (-1, 0, 1)})))
-    around = F.explode(F.sequence(period - 1, period + 1)).alias(PERIOD)
-    wanted = closing.select("service_level", quarter.alias("as_of"), around).distinct()
+    slotted, wanted = nearby.withColumn("slot", _slot()), _within_reach(closing)
     per_second = (
-        attach(nearby, wanted, ["service_level", PERIOD], how="inner", nulls_match=True)
-        .where(quarter <= as_of)
+        attach(slotted, wanted, ["service_level", "slot"], how="inner", nulls_match=True)
+        .where((quarter <= as_of) & F.col("second").between(F.col("since"), F.col("until")))
         .groupBy(*SERVICE_SECOND, PERIOD, "as_of")
         .agg(
             *(F.sum(name).alias(name) for name in kpis.TOTALS),

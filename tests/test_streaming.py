@@ -13,7 +13,7 @@ from freightlens.delivery import tracking, transit
 from freightlens.ml.supervised import random_forest, train
 from freightlens.sources.schemas import DASHBOARD_METRICS, STATUS_MESSAGES, TABLES
 from freightlens.sources.streams import read_parquet_stream, state_on_disk
-from freightlens.streaming import dashboard, kpis, scoring, status, stores
+from freightlens.streaming import alert_feed, dashboard, kpis, scoring, status, stores
 from freightlens.streaming.alert_feed import AlertFeed
 from freightlens.streaming.monitor import LiveMonitor
 from freightlens.streaming.stores import AppendStore, History, KeyedStore
@@ -284,6 +284,43 @@ def test_the_feed_publishes_each_change_once_as_its_quarter_closes(
     assert published() == [*expected, (at(1), 1, "withdrawn", 0.5)]
 
 
+def test_closing_a_quarter_goes_back_only_to_what_it_can_change(
+    spark, services, tmp_path, monkeypatch
+):
+    inbox, feed = Inbox(spark, tmp_path, "status_messages"), AlertFeed(spark, f"{tmp_path}/out")
+    # These are numbered by their second. Three of them share a window with the late ones at 1800.
+    early = [message(second, second, 1.0) for second in (100, 1_499, 1_500, 1_801, 2_100, 2_101)]
+    # Made-up payloads that are missing, empty or name no known service.
+    odd = [(1, at(), None), (2, at(), "{}"), message(3, 1_800, 9.0, level="unknown")]
+    feed.start(inbox.receive(early + odd), services).awaitTermination()
+    feed.close()
+    late = [message(number, 1_800, 4.0, received=900) for number in (1_800, 4)]
+    feed.start(inbox.receive(late), services).awaitTermination()
+
+    scanned, summed, slide_sums = [], [], kpis.slide_sums
+
+    def noting_scans(rows):
+        scanned.append(rows_scanned(rows))
+        return stores.periods_of(rows)
+
+    def noting_seconds(per_second, *arguments):
+        summed.extend(row.second for row in per_second.collect())
+        return slide_sums(per_second, *arguments)
+
+    monkeypatch.setattr(alert_feed, "periods_of", noting_scans)
+    monkeypatch.setattr(kpis, "slide_sums", noting_seconds)
+    feed.close()
+    changes = feed.changes.read().where(F.col("as_of") == at(0.5))
+    assert by_key(changes, "message_id", "change_type", "avg_delay") == {
+        4: ("raised", 3.0),
+        1_800: ("raised", 3.0),
+        1_801: ("revised", 3.0),
+        2_100: ("revised", 2.5),
+    }
+    assert sorted(summed) == [at(0, second).timestamp() for second in (1_500, 1_800, 1_801, 2_100)]
+    assert scanned[0] == 1
+
+
 def test_late_good_news_withdraws_an_alert(spark, services, tmp_path, capsys):
     inbox = Inbox(spark, tmp_path, "status_messages")
     monitor = LiveMonitor(spark, str(tmp_path / "out"), echo=True)
